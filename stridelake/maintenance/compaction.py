@@ -24,13 +24,12 @@ def compact(table: SegmentedTable, target_file_bytes: int = TARGET_FILE_BYTES) -
         if size < file_count * target_file_bytes / 2:
             small[segment.partition("/")[2]][segment] = (file_count, size)
 
-    chosen, files_wanted = [], 0
+    file_counts = {}
     for segments in small.values():
         file_count, size = map(sum, zip(*segments.values()))
         wanted = math.ceil(size / target_file_bytes)
         if wanted < file_count:
-            chosen += segments
-            files_wanted += wanted
-    if chosen:
-        table.rewrite(chosen, files_wanted)
-    return bool(chosen)
+            file_counts[tuple(segments)] = wanted
+    if file_counts:
+        table.rewrite(file_counts)
+    return bool(file_counts)

@@ -45,8 +45,9 @@ def upsert_first(
         .where(F.col("_new") & (F.col("_place") == 1))
     )
     with materialized(winners) as changed:
-        displaced = changed.where("_displaces").select(*keys)
-        table.patch(None if displaced.isEmpty() else displaced, changed.select(*table.schema.names), load, within)
+        displaces = changed.agg(F.bool_or("_displaces")).first()[0]
+        remove = changed.where("_displaces").select(*keys) if displaces else None
+        table.patch(remove, None if displaces is None else changed.select(*table.schema.names), load, within)
 
 
 def merge_customers(table: StoredTable, delivery: DataFrame, load: str | None = None) -> None:

@@ -119,6 +119,13 @@ def _update(lake: Lake, arrivals: _Arrivals, load: str, update_customers: Callab
     progress.append({**entry, "done": True})
 
 
+def _take_in(lake: Lake, arrivals: _Arrivals) -> str:
+    load = f"landed before {arrivals.end}"
+    delivery = lake.table("customer_landing").where(arrivals.is_new)
+    _update(lake, arrivals, load, lambda table: merge_customers(table, delivery, load))
+    return load
+
+
 def _after_last_arrival(lake: Lake) -> int | None:
     latest = union_all(lake.table(name).select("landedat") for name in LANDING_TABLES).agg(F.max("landedat"))
     arrival = latest.first()[0]
@@ -133,18 +140,13 @@ def update_zones(lake: Lake, landed_before: int | None = None) -> str | None:
     up to which the deliveries are complete.
     """
     last = _progress(lake).latest()
-    if last and not last["done"]:
-        arrivals = _Arrivals(last["start"], last["end"])
-    else:
-        if last is None and lake.find("customer_trusted"):
-            raise RuntimeError("these zones come from a full build, which does not record the arrivals it covered")
-        end = _after_last_arrival(lake) if landed_before is None else landed_before
-        if end is None or (last and end <= last["end"]):
-            return None
-        arrivals = _Arrivals(last["end"] if last else None, end)
-    load = f"landed before {arrivals.end}"
-    delivery = lake.table("customer_landing").where(arrivals.is_new)
-    _update(lake, arrivals, load, lambda table: merge_customers(table, delivery, load))
+    if last is None and lake.find("customer_trusted"):
+        raise RuntimeError("these zones come from a full build, which does not record the arrivals it covered")
+    load = _take_in(lake, _Arrivals(last["start"], last["end"])) if last and not last["done"] else None
+    start = last["end"] if last else None
+    end = _after_last_arrival(lake) if landed_before is None else landed_before
+    if end is not None and (start is None or start < end):
+        load = _take_in(lake, _Arrivals(start, end))
     return load
 
 

@@ -19,8 +19,8 @@ TARGET = "distancefromobject"
 PREDICTORS = (*AXES, "magnitude")
 COEFFICIENTS = ("intercept", *(f"weight_{name}" for name in PREDICTORS))
 
-# Predictors count as linearly dependent if their correlation matrix has an eigenvalue below this.
-_SINGULAR_BELOW = 1e-12
+# A predictor's relative spread, or an eigenvalue of the predictors' correlations, below this is rounding noise.
+_NOISE = 1e-12
 
 
 def valid_matches(matches: DataFrame) -> DataFrame:
@@ -52,13 +52,15 @@ def correlations(matches: DataFrame) -> DataFrame:
 def _least_squares(moments: Row) -> list[float | None]:
     """Solve the normal equations for `COEFFICIENTS`; they are all None if there is no single best fit."""
     no_fit = [None] * len(COEFFICIENTS)
-    if moments["rows"] < len(COEFFICIENTS) or not all(moments["varies"]):
+    if moments["rows"] < len(COEFFICIENTS):
         return no_fit
     covariances = np.array(moments["covariances"]).reshape(len(PREDICTORS), -1)
     among_predictors, with_target = covariances[:, :-1], covariances[:, -1]
     scales = np.sqrt(np.diag(among_predictors))
+    if (scales <= _NOISE * np.abs(moments["means"])).any():
+        return no_fit
     correlation = among_predictors / np.outer(scales, scales)
-    if not np.isfinite(correlation).all() or np.linalg.eigvalsh(correlation)[0] < _SINGULAR_BELOW:
+    if np.linalg.eigvalsh(correlation)[0] < _NOISE:
         return no_fit
     weights = np.linalg.solve(correlation, with_target / scales) / scales
     return [float(moments["target_mean"] - weights @ moments["means"]), *weights.tolist()]
@@ -84,7 +86,6 @@ def fit_distance_model(lake: Lake, matches: DataFrame, cutoff: int, max_magnitud
             F.count("*").alias("rows"),
             F.avg(TARGET).alias("target_mean"),
             F.array(*map(F.avg, PREDICTORS)).alias("means"),
-            F.array(*map(_varies, PREDICTORS)).alias("varies"),
             F.array(*(F.covar_pop(a, b) for a in PREDICTORS for b in (*PREDICTORS, TARGET))).alias("covariances"),
         )
         .first()

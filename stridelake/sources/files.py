@@ -34,7 +34,8 @@ def new_folder(parent: str, prefix: str) -> str:
 
 
 def _is_own(path: str) -> bool:
-    return path in _made_in_this_run or path.rpartition("/")[0] in _made_in_this_run
+    parent, _, name = path.rpartition("/")
+    return path in _made_in_this_run or (parent in _made_in_this_run and name != "..")
 
 
 def remove_if_own(spark: SparkSession, path: str) -> bool:

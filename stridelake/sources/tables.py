@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from stridelake.operators.joins import drop_keys, keep_keys
 from stridelake.schemas import STRING, extended, require_schema
+from stridelake.session import side_by_side
 from stridelake.sources import catalog, files
 
 log = logging.getLogger(__name__)
@@ -268,22 +270,23 @@ class SegmentedTable(StoredTable):
         super().__init__(*arguments, **options)
         self._in_catalog: set[str] | None = None
 
-    def rewrite(self, segments: Sequence[str], file_count: int) -> None:
-        """Replace `segments` by about `file_count` files with the same rows, which are counted to be sure."""
+    def rewrite(self, file_counts: Mapping[tuple[str, ...], int]) -> None:
+        """Replace each group of segments by that many files with the same rows, which are counted to be sure."""
         base = self.version()
-        rows = self._scan(segments).drop(SEGMENT)
-
-        def same_row_count(written: DataFrame) -> None:
-            before, after = rows.count(), written.count()
-            if before != after:
-                raise RuntimeError(f"rewriting {self.name} turned {before} rows into {after}")
-
-        if self.partition_by:
-            packed = rows.repartitionByRange(file_count, *self._partition_columns, *self.schema.names)
-        else:
-            packed = rows.coalesce(file_count)
-        written = self._write(packed, same_row_count)
-        self._commit(base, sorted(set(base.folders) - set(segments)) + written, None)
+
+        def rewritten(segments: tuple[str, ...]) -> list[str]:
+            rows = self._scan(segments).drop(SEGMENT)
+
+            def same_row_count(written: DataFrame) -> None:
+                before, after = rows.count(), written.count()
+                if before != after:
+                    raise RuntimeError(f"rewriting {self.name} turned {before} rows into {after}")
+
+            return self._write(rows.coalesce(file_counts[segments]), same_row_count)
+
+        self._add_partitions(base.folders)
+        written = chain.from_iterable(side_by_side(self.spark, rewritten, file_counts))
+        self._commit(base, [*sorted(set(base.folders).difference(*file_counts)), *written], None)
 
     @property
     def _segments_table(self) -> str:

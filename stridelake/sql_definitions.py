@@ -12,6 +12,11 @@ def _text(package: str, name: str) -> str:
     return resources.files(f"stridelake.{package}").joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
 
 
+def with_zone_tables(statement: str) -> str:
+    """`statement` after the definitions of the zone tables, so that it needs only the landing tables."""
+    return f"{_text('plans', 'zone_tables')}SELECT * FROM (\n{statement}\n)"
+
+
 def definition(package: str, name: str) -> str:
-    """A statement over the landing tables alone: the file `name`, after the definitions of the zone tables."""
-    return f"{_text('plans', 'zone_tables')}SELECT * FROM (\n{_text(package, name)})"
+    """The complete statement for the file `name` of a package."""
+    return with_zone_tables(_text(package, name))

@@ -2,15 +2,19 @@
 
 import math
 from collections import Counter
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stridelake.sources.landing import LANDING_SCHEMAS
+from stridelake.sources.tables import StoredTable
 
 SPARK_TYPE_OF = {
     "VARCHAR": "string",
@@ -62,6 +66,31 @@ def data_files(uri):
     return {path: path.stat().st_mtime_ns for path in local_path(uri).rglob("*.parquet")}
 
 
+@contextmanager
+def stop_at_commit(table_name, after=False, surfaces_as=InterruptedError):
+    """Expect the block to be cut short when a table's new files are written: before their commit, or right after."""
+    commit = StoredTable._commit
+
+    def stopping(table, *arguments):
+        if after or table.name != table_name:
+            commit(table, *arguments)
+        if table.name == table_name:
+            raise InterruptedError("stopped by the test")
+
+    with mock.patch.object(StoredTable, "_commit", stopping), pytest.raises(surfaces_as, match="stopped by the test"):
+        yield
+
+
+def visit_greedily(pairs):
+    """The (left, right, weight) pairs that are accepted, heaviest first, while both their ends are free."""
+    taken, accepted = set(), []
+    for left, right, weight in sorted(pairs, key=lambda pair: (-pair[2], pair[0], pair[1])):
+        if not {("left", left), ("right", right)} & taken:
+            taken |= {("left", left), ("right", right)}
+            accepted.append((left, right, weight))
+    return accepted
+
+
 def run_sql(statement, folder):
     """The columns, as names and Spark types, and the rows that DuckDB computes over the tables in `folder`."""
     with duckdb.connect() as connection:
