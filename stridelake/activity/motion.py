@@ -37,10 +37,12 @@ def intensity_totals() -> list[Column]:
 
 
 def merged_intensity_totals() -> list[Column]:
+    """Aggregates that turn the `intensity_totals` of several groups into those of their union."""
     return [merge(name).alias(name) for name, merge in INTENSITY_MEASURES.items()]
 
 
 def mean_magnitude() -> Column:
+    """The mean that `intensity_totals` stand for; null if no reading had a magnitude."""
     return F.try_divide("magnitude_sum", "magnitude_count").alias("mean_magnitude")
 
 

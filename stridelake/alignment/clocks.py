@@ -28,7 +28,7 @@ def nearest_matches(trainer: DataFrame, motion: DataFrame, owners: DataFrame, to
     phone = zones.on_own_trainer(motion.select(*TRUSTED_MOTION.names), owners).drop("sensorreadingtime")
     pairs = join_nearest(
         _timed_trainer_readings(trainer, owners),
-        keep_first(phone, ["user_", "timestamp_"], AXES),
+        keep_first(phone, ["timestamp_", "user_"], AXES),
         key="serialnumber",
         left_time="sensorreadingtime",
         right_time="timestamp_",
@@ -59,6 +59,18 @@ def clock_offsets(trainer: DataFrame, motion: DataFrame, owners: DataFrame, reac
     )
 
 
+def corrected_matches(trainer: DataFrame, motion: DataFrame, owners: DataFrame, min_support: int = 10) -> DataFrame:
+    """One training row per match, after allowing for the `offset_ms` between each trainer and its owner's phone.
+
+    An offset is believed if it has `min_support` votes in `clock_offsets`. Otherwise the clocks count as equal.
+    """
+    offsets = clock_offsets(trainer, motion, owners).where(F.col("support") >= min_support)
+    clocks = materialize(owners.join(offsets.select("email", "offset_ms"), "email", "left").fillna({"offset_ms": 0}))
+    phone = zones.on_own_trainer(motion.select(*TRUSTED_MOTION.names), clocks)
+    shifted = phone.withColumn("sensorreadingtime", F.try_add("timestamp_", "offset_ms"))
+    return zones.as_training_rows(join_readings(trainer, shifted, zones.MATCH_KEYS), "offset_ms")
+
+
 def match_coverage(trainer: DataFrame, motion: DataFrame, curated: DataFrame) -> DataFrame:
     """Per curated customer: the distinct times of phone, trainer and both, and their part of the training table."""
     owners = curated.select("email", "serialnumber")

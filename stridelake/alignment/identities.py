@@ -16,7 +16,8 @@ from stridelake.sources.scratch import materialize
 def _links(records: DataFrame) -> DataFrame:
     """Link every account to the least one with the same plain email or phone: n - 1 links for a group of n."""
     trait = ["kind", "value"]
-    kinds = as_rows([{"kind": "email", "value": plain_form("email")}, {"kind": "phone", "value": phone_digits("phone")}])
+    values = {"email": plain_form("email"), "phone": phone_digits("phone")}
+    kinds = as_rows({"kind": kind, "value": value} for kind, value in values.items())
     traits = records.select("email", kinds).where(present("value"))
     groups = traits.groupBy(*trait).agg(F.min("email").alias("least"), F.max("email").alias("greatest"))
     shared = groups.where(F.col("least") != F.col("greatest")).drop("greatest")

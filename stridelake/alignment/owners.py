@@ -30,7 +30,8 @@ def reading_owners(trainer: DataFrame, motion: DataFrame, curated: DataFrame) ->
     shared = holder_counts(curated).where(F.col("holders") > 1)
     sharers = lookup_join(curated.select("email", "serialnumber"), shared, ["serialnumber"], "left_semi")
     timed = trainer.where(present("sensorreadingtime")).select(*MATCH_KEYS)
-    instants = lookup_join(timed, shared, ["serialnumber"]).groupBy(*MATCH_KEYS).agg(F.max("holders").alias("holder_count"))
+    on_shared_serials = lookup_join(timed, shared, ["serialnumber"])
+    instants = on_shared_serials.groupBy(*MATCH_KEYS).agg(F.max("holders").alias("holder_count"))
     candidates = (
         on_own_trainer(motion.select("user_", "timestamp_"), sharers)
         .distinct()
@@ -39,7 +40,8 @@ def reading_owners(trainer: DataFrame, motion: DataFrame, curated: DataFrame) ->
     )
     count = F.zeroifnull("candidates")
     return join_readings(instants, candidates, MATCH_KEYS, "left").select(
-        *MATCH_KEYS,
+        "serialnumber",
+        "sensorreadingtime",
         "holder_count",
         count.alias("candidate_count"),
         F.when(count == 0, "none").when(count == 1, "resolved").otherwise("ambiguous").alias("owner_status"),
@@ -55,7 +57,8 @@ def orphan_owners(trainer: DataFrame, motion: DataFrame, customers: DataFrame) -
     listed = customers.select("serialnumber").distinct()
     orphans = materialize(lookup_join(_trainer_instants(trainer), listed, ["serialnumber"], "left_anti").distinct())
     timed = orphans.where(present("instant"))
-    witnesses = lookup_join(_phone_instants(motion, customers), timed.select("instant").distinct(), ["instant"], "left_semi")
+    instants = timed.select("instant").distinct()
+    witnesses = lookup_join(_phone_instants(motion, customers), instants, ["instant"], "left_semi")
     is_best = F.col("place") == 1
     evidence = (
         best_partners(timed, materialize(witnesses.distinct()), count=2)
@@ -75,8 +78,8 @@ def assign_owners(trainer: DataFrame, motion: DataFrame, customers: DataFrame, m
 
     Evidence is the number of distinct instants that both reported. `on_record` says whether fulfilment agrees.
     """
-    instants = _trainer_instants(trainer).where(present("instant")).distinct()
-    candidates = frequent_partners(instants, _phone_instants(motion, customers).distinct(), min_shared_times)
+    instants = _trainer_instants(trainer).where(present("instant"))
+    candidates = frequent_partners(instants, _phone_instants(motion, customers), min_shared_times)
     recorded = customers.select("serialnumber", "email").distinct().withColumn("on_record", F.lit(True))
     return (
         greedy_matching(candidates, "serialnumber", "email", "shared")

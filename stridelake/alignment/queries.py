@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.alignment import clocks, identities, owners
-from stridelake.plans.zones import curated_serials, trusted_serials
+from stridelake.plans.zones import curated_serials, matched_readings, trusted_serials
 from stridelake.sources.lake import Lake
 from stridelake.sources.landing import LandingData
 
@@ -22,6 +22,13 @@ def device_clock_offset(spark: SparkSession, data_dir: str) -> DataFrame:
     return clocks.clock_offsets(data.trainer, data.motion, trusted_serials(data.customers))
 
 
+def machine_learning_curated_clock_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training table with each trainer's clock corrected, which brings in the customers whose clock is off."""
+    data = LandingData(spark, data_dir)
+    rows = clocks.corrected_matches(data.trainer, data.motion, trusted_serials(data.customers))
+    return Lake.scratch(spark).save("machine_learning_curated_clock_corrected", rows)
+
+
 def customer_match_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each curated customer's phone and trainer data lines up."""
     data = LandingData(spark, data_dir)
@@ -47,6 +54,13 @@ def device_owner_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     return Lake.scratch(spark).save("device_owner_assignment", assignment)
 
 
+def machine_learning_curated_reassigned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training table with owners taken from the readings' evidence instead of the serials on record."""
+    lake, data = Lake.scratch(spark), LandingData(spark, data_dir)
+    assignment = lake.save("device_owner_assignment", owners.assign_owners(data.trainer, data.motion, data.customers))
+    return lake.save("machine_learning_curated_reassigned", matched_readings(data.trainer, data.motion, assignment))
+
+
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of accounts linked by respelled emails or shared phones, and whether their consent agrees."""
     return identities.identity_clusters(LandingData(spark, data_dir).customers)

@@ -1,4 +1,8 @@
-"""How many rows each of the lake's five joins takes in, loses and multiplies, worked out from key counts."""
+"""How many rows each of the lake's five joins takes in, loses and multiplies.
+
+The joins are not carried out. Each key contributes a *share* of the figures, worked out from its row counts, so a
+huge fan-out costs nothing to report.
+"""
 
 from __future__ import annotations
 
@@ -7,76 +11,90 @@ from pyspark.sql import functions as F
 
 from stridelake.operators.joins import join_readings
 from stridelake.operators.rows import as_rows, count_copies, present, union_all
-from stridelake.plans.zones import MATCH_KEYS, on_own_trainer, trusted_serials
+from stridelake.plans.zones import MATCH_KEYS, holder_counts, on_own_trainer, trusted_serials
 from stridelake.sources.scratch import materialize
 
-_FIGURES = ("left_rows", "right_rows", "output_rows", "matched_left_rows", "max_fanout")
-
-
-def _part(join_name: str, **figures: Column) -> dict[str, object]:
-    return {"join_name": join_name} | {name: F.zeroifnull(F.lit(figures.get(name, 0)).cast("long")) for name in _FIGURES}
+JOIN_NAMES = ("motion_customer", "customer_motion", "device_customer", "device_owner", "owner_motion")
 
+_Count = Column | int
 
-def _matching(left: Column, partners: Column) -> dict[str, Column]:
-    """The figures for keys that have `left` rows, each with that many `partners`."""
-    return {
-        "output_rows": F.sum(left * partners),
-        "matched_left_rows": F.sum(F.when(partners > 0, left)),
-        "max_fanout": F.max(F.when(left > 0, partners)),
-    }
 
+def _share(join_name: str, left: _Count = 0, right: _Count = 0, matched: _Count = 0, partners: _Count = 0) -> dict:
+    """Some `left` and `right` rows of a join, and some `matched` left rows that have `partners` partners each."""
+    counts = {"left": left, "right": right, "matched": matched, "partners": partners}
+    return {"join_name": join_name} | {name: F.lit(count).cast("long") for name, count in counts.items()}
 
-def _whole(join_name: str, key: str, left: Column, right: Column) -> dict[str, object]:
-    return _part(join_name, left_rows=F.sum(left), right_rows=F.sum(right), **_matching(left, F.when(present(key), right)))
 
+def _key_share(join_name: str, key: str, left: Column, right: Column) -> dict:
+    """The share of one value of the join's `key`, all of whose left rows pair with all of its right rows."""
+    return _share(join_name, left, right, matched=F.when(present(key) & (right > 0), left), partners=right)
 
-def join_multiplicities(customers: DataFrame, motion: DataFrame, trainer: DataFrame) -> DataFrame:
-    """For each inner join that the zones stand for: rows on either side, pairs, unmatched left rows, most partners.
 
-    motion_customer and customer_motion join phone readings with trusted customers. device_customer and
-    device_owner join landing and trusted trainer readings with curated customers. owner_motion joins the pairs
-    of device_owner with the trusted phone readings. No join is carried out, so a huge fan-out costs nothing.
-    """
-    reading_counts = motion.groupBy(F.col("user_").alias("email")).agg(F.count("*").alias("readings"))
-    accounts = materialize(
-        trusted_serials(customers).withColumn("trusted", F.lit(1)).join(reading_counts, "email", "full").fillna(0)
-    )
+def _shares_by_email(accounts: DataFrame) -> DataFrame:
     readings, trusted = F.col("readings"), F.col("trusted")
-    by_email = [
-        _whole("motion_customer", "email", readings, trusted),
-        _whole("customer_motion", "email", trusted, readings * trusted),
-        _part("owner_motion", right_rows=F.sum(readings * trusted)),
+    shares = [
+        _key_share("motion_customer", "email", readings, trusted),
+        _key_share("customer_motion", "email", trusted, readings * trusted),
+        _share("owner_motion", right=readings * trusted),
     ]
+    return accounts.select(as_rows(shares))
+
 
-    curated = accounts.where(readings * trusted > 0).select("email", "serialnumber")
+def _shares_by_serial(trainer: DataFrame, curated: DataFrame) -> DataFrame:
     serials = count_copies(readings=trainer.select("serialnumber"), holders=curated.select("serialnumber"))
-    holders = F.col("holders")
+    readings, holders = F.col("readings"), F.col("holders")
     trusted_readings = F.when(present("serialnumber"), readings * holders)
-    by_serial = [
-        _whole("device_customer", "serialnumber", readings, holders),
-        _whole("device_owner", "serialnumber", trusted_readings, holders),
-        _part("owner_motion", left_rows=F.sum(trusted_readings * holders)),
+    shares = [
+        _key_share("device_customer", "serialnumber", readings, holders),
+        _key_share("device_owner", "serialnumber", trusted_readings, holders),
+        _share("owner_motion", left=trusted_readings * holders),
     ]
+    return serials.select(as_rows(shares))
+
 
+def _shares_by_instant(trainer: DataFrame, motion: DataFrame, curated: DataFrame) -> DataFrame:
     phone = on_own_trainer(motion.select("user_", "timestamp_"), curated)
     instants = join_readings(
         phone.groupBy("user_", *MATCH_KEYS).agg(F.count("*").alias("partners")),
         trainer.groupBy(*MATCH_KEYS).agg(F.count("*").alias("readings")),
         MATCH_KEYS,
     )
-    matched = instants.groupBy("serialnumber", "partners").agg(F.sum("readings").alias("readings"))
-    weighted = matched.join(serials.drop("readings"), "serialnumber")
-    by_instant = [_part("owner_motion", **_matching(readings * holders, F.col("partners")))]
+    share = _share("owner_motion", matched=F.col("readings") * F.col("holders"), partners=F.col("partners"))
+    return (
+        instants.groupBy("serialnumber", "partners")
+        .agg(F.sum("readings").alias("readings"))
+        .join(holder_counts(curated), "serialnumber")
+        .select(as_rows([share]))
+    )
+
+
+def join_multiplicities(customers: DataFrame, motion: DataFrame, trainer: DataFrame) -> DataFrame:
+    """For each inner join that the zones stand for: rows on either side, pairs, unmatched left rows, most partners.
 
-    parts = [accounts.select(as_rows(by_email)), serials.select(as_rows(by_serial)), weighted.select(as_rows(by_instant))]
+    motion_customer and customer_motion join phone readings with trusted customers. device_customer and
+    device_owner join landing and trusted trainer readings with curated customers. owner_motion joins the pairs
+    of device_owner with the trusted phone readings.
+    """
+    reading_counts = motion.groupBy(F.col("user_").alias("email")).agg(F.count("*").alias("readings"))
+    trusted = trusted_serials(customers).withColumn("trusted", F.lit(1))
+    accounts = materialize(trusted.join(reading_counts, "email", "full").fillna(0))
+    curated = accounts.where("trusted > 0 AND readings > 0").select("email", "serialnumber")
+    even_if_empty = customers.sparkSession.range(0, 1, numPartitions=1).select(as_rows(map(_share, JOIN_NAMES)))
+    shares = [
+        even_if_empty,
+        _shares_by_email(accounts),
+        _shares_by_serial(trainer, curated),
+        _shares_by_instant(trainer, motion, curated),
+    ]
+    matched, partners = F.col("matched"), F.col("partners")
     return (
-        union_all(parts)
+        union_all(shares)
         .groupBy("join_name")
         .agg(
-            F.sum("left_rows").alias("left_rows"),
-            F.sum("right_rows").alias("right_rows"),
-            F.sum("output_rows").alias("output_rows"),
-            (F.sum("left_rows") - F.sum("matched_left_rows")).alias("unmatched_left_rows"),
-            F.max("max_fanout").alias("max_fanout"),
+            F.sum("left").alias("left_rows"),
+            F.sum("right").alias("right_rows"),
+            F.sum(matched * partners).alias("output_rows"),
+            (F.sum("left") - F.sum(matched)).alias("unmatched_left_rows"),
+            F.zeroifnull(F.max(F.when(matched > 0, partners))).alias("max_fanout"),
         )
     )

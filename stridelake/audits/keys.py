@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.functions.text import plain_form
-from stridelake.operators.joins import lookup_join
 from stridelake.operators.rows import present, union_all
 from stridelake.plans.zones import consents, sending_emails, trusted_serials
 from stridelake.schemas import CUSTOMER, MOTION_FEED, TRAINER_FEED
@@ -61,7 +60,9 @@ def shared_serials(customers: DataFrame, motion: DataFrame, trainer: DataFrame)
     return counted.withColumn("surplus_rows", surplus)
 
 
-def _near_misses(feed: str, readings: DataFrame, reading_key: str, customers: DataFrame, customer_key: str) -> DataFrame:
+def _near_misses(
+    feed: str, readings: DataFrame, reading_key: str, customers: DataFrame, customer_key: str
+) -> DataFrame:
     listed = (
         customers.where(present(customer_key))
         .groupBy(F.col(customer_key).alias("customer_key"))

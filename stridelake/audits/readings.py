@@ -14,7 +14,7 @@ from stridelake.operators.ordered import BlockedWindow
 from stridelake.operators.percentiles import exact_percentiles
 from stridelake.operators.rows import present, union_all
 from stridelake.plans.zones import MATCH_KEYS, consents, curated_serials, holder_counts, on_own_trainer
-from stridelake.schemas import MOTION_FEED, TRAINER_FEED
+from stridelake.schemas import MOTION_FEED, TRAINER_FEED, Feed
 from stridelake.sources.scratch import materialize
 
 PERCENT_POINTS = (1, 5, 25, 50, 75, 95, 99)
@@ -22,35 +22,51 @@ PERCENT_POINTS = (1, 5, 25, 50, 75, 95, 99)
 
 def _keyed_feeds(motion: DataFrame, trainer: DataFrame) -> list[DataFrame]:
     """Each feed's rows that have a key and a time, with `feed`, `key_value` and `reading_time` for those."""
-    renamed = {
-        MOTION_FEED.name: motion.withColumnsRenamed({"user_": "key_value", "timestamp_": "reading_time"}),
-        TRAINER_FEED.name: trainer.withColumnsRenamed({"serialnumber": "key_value", "sensorreadingtime": "reading_time"}),
-    }
-    return [rows.where(present("key_value", "reading_time")).withColumn("feed", F.lit(feed)) for feed, rows in renamed.items()]
 
+    def keyed(rows: DataFrame, feed: Feed, key: str, instant: str) -> DataFrame:
+        renamed = rows.where(present(key, instant)).withColumnsRenamed({key: "key_value", instant: "reading_time"})
+        return renamed.withColumn("feed", F.lit(feed.name))
 
-def repeated_readings(motion: DataFrame, trainer: DataFrame) -> DataFrame:
-    """The instants that a phone or trainer reported more than once. Over one `distinct_values` is a conflict."""
+    return [
+        keyed(motion, MOTION_FEED, "user_", "timestamp_"),
+        keyed(trainer, TRAINER_FEED, "serialnumber", "sensorreadingtime"),
+    ]
 
-    def repeats(readings: DataFrame) -> DataFrame:
-        per_value = readings.groupBy(*readings.drop("landedat").columns).agg(
-            F.count("*").alias("rows"), F.min("landedat").alias("first"), F.max("landedat").alias("last")
-        )
-        return per_value.groupBy("feed", "key_value", "reading_time").agg(
-            F.sum("rows").alias("row_count"),
-            F.count("*").alias("distinct_values"),
-            F.min("first").alias("first_landedat"),
-            F.max("last").alias("last_landedat"),
+
+def repeated_readings(motion: DataFrame, trainer: DataFrame) -> DataFrame:
+    """The instants that a phone or trainer reported more than once. Over one `distinct_values` is a conflict.
+
+    Few instants repeat. Counting bare hashes finds the suspects, and only their rows are compared in full.
+    """
+    instant = ["feed", "key_value", "reading_time"]
+    feeds = [rows.withColumn("_hash", F.xxhash64(*instant)) for rows in _keyed_feeds(motion, trainer)]
+    hashes = union_all(rows.select("_hash") for rows in feeds).groupBy("_hash").count()
+    suspects = materialize(hashes.where(F.col("count") > 1).select("_hash"))
+
+    def compared(readings: DataFrame) -> DataFrame:
+        return (
+            lookup_join(readings, suspects, ["_hash"], "left_semi")
+            .groupBy(*readings.drop("landedat", "_hash").columns)
+            .agg(F.count("*").alias("rows"), F.min("landedat").alias("first"), F.max("landedat").alias("last"))
+            .groupBy(*instant)
+            .agg(
+                F.sum("rows").alias("row_count"),
+                F.count("*").alias("distinct_values"),
+                F.min("first").alias("first_landedat"),
+                F.max("last").alias("last_landedat"),
+            )
         )
 
-    return union_all(map(repeats, _keyed_feeds(motion, trainer))).where(F.col("row_count") > 1)
+    return union_all(map(compared, feeds)).where(F.col("row_count") > 1)
 
 
 def _out_of_order(readings: DataFrame) -> DataFrame:
     """The readings that are older than one of their key that landed strictly before them."""
     delivery = ["feed", "key_value", "landedat"]
-    deliveries = readings.groupBy(*delivery).agg(F.min("reading_time").alias("oldest"), F.max("reading_time").alias("newest"))
-    with_past = BlockedWindow.in_time(["feed", "key_value"], "landedat").max_before(materialize(deliveries), F.col("newest"), "seen")
+    extremes = [F.min("reading_time").alias("oldest"), F.max("reading_time").alias("newest")]
+    deliveries = materialize(readings.groupBy(*delivery).agg(*extremes))
+    by_arrival = BlockedWindow.in_time(["feed", "key_value"], "landedat")
+    with_past = by_arrival.max_before(deliveries, F.col("newest"), "seen")
     overtaken = materialize(with_past.where(F.col("oldest") < F.col("seen")).select(*delivery, "seen"))
     return lookup_join(readings, overtaken, delivery).where(F.col("reading_time") < F.col("seen"))
 
@@ -62,36 +78,34 @@ def lateness(motion: DataFrame, trainer: DataFrame) -> DataFrame:
     readings = union_all(_keyed_feeds(motion, trainer)).select(
         "feed", "key_value", "reading_time", "landedat", utc_day("landedat").alias("landed_day"), delay
     )
-    totals = readings.groupBy(*group).agg(F.count("*").alias("reading_count"), F.max("delay").alias("max_delay_ms"))
+    percents = {"p50_delay_ms": 50, "p99_delay_ms": 99, "max_delay_ms": 100}
+    disorder = _out_of_order(readings).groupBy(*group).agg(F.count("*").alias("out_of_order_count"))
     return (
-        totals.join(exact_percentiles(readings, group, "delay", {"p50_delay_ms": 50, "p99_delay_ms": 99}), group)
-        .join(_out_of_order(readings).groupBy(*group).count(), group, "left")
-        .select(
-            *group,
-            "reading_count",
-            "p50_delay_ms",
-            "p99_delay_ms",
-            "max_delay_ms",
-            F.zeroifnull("count").alias("out_of_order_count"),
-        )
+        exact_percentiles(readings, group, "delay", percents)
+        .withColumnRenamed("row_count", "reading_count")
+        .join(disorder, group, "left")
+        .fillna({"out_of_order_count": 0})
     )
 
 
 def sensor_quantiles(
     motion: DataFrame, trainer: DataFrame, percent_points: Sequence[int] = PERCENT_POINTS, rank_error: float = 0.0002
 ) -> DataFrame:
-    """Estimate percentiles of each sensor column's finite values. An estimate is one of the values, and its rank is
-    off by at most `rank_error` times their number."""
+    """Estimate percentiles of each sensor column's finite values.
+
+    An estimate is one of the values, and its rank is off by at most `rank_error` times their number.
+    """
     columns = [(motion, AXES), (trainer, ["distancefromobject"])]
     values = union_all(
         rows.select(*(F.col(name).cast("double") for name in names)).unpivot([], list(names), "column_name", "value")
         for rows, names in columns
     )
     estimates = F.percentile_approx("value", [point / 100 for point in percent_points], round(1 / rank_error))
+    points = F.map_from_arrays(F.lit(list(percent_points)), estimates)
     return (
         values.where(is_finite("value"))
         .groupBy("column_name")
-        .agg(F.count("*").alias("value_count"), F.map_from_arrays(F.lit(list(percent_points)), estimates).alias("points"))
+        .agg(F.count("*").alias("value_count"), points.alias("points"))
         .select("column_name", F.explode("points").alias("percent_point", "estimate"), "value_count")
         .select("column_name", "percent_point", "value_count", "estimate")
     )
@@ -102,9 +116,10 @@ def drop_reasons(customers: DataFrame, motion: DataFrame, trainer: DataFrame) ->
     curated = curated_serials(customers, motion)
     phone = on_own_trainer(motion.select("user_", "timestamp_"), curated).select(*MATCH_KEYS).distinct()
     instants = trainer.groupBy(*MATCH_KEYS, utc_day("landedat").alias("landed_day")).count()
+    has_keys = present(*MATCH_KEYS)
     per_serial = (
-        join_readings(instants.where(present(*MATCH_KEYS)), phone.withColumn("has_motion", F.lit(True)), MATCH_KEYS, "left")
-        .unionByName(instants.where(~present(*MATCH_KEYS)), allowMissingColumns=True)
+        join_readings(instants.where(has_keys), phone.withColumn("has_motion", F.lit(True)), MATCH_KEYS, "left")
+        .unionByName(instants.where(~has_keys), allowMissingColumns=True)
         .groupBy("serialnumber", "landed_day", present("sensorreadingtime").alias("has_time"), "has_motion")
         .agg(F.sum("count").alias("count"))
     )

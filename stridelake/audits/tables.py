@@ -10,7 +10,7 @@ from pyspark.sql.types import StructField
 
 from stridelake.functions.sensors import is_finite
 from stridelake.operators.rows import as_rows, union_all
-from stridelake.schemas import OWNER_KEYS, STRING, ZONE_SCHEMAS, require_schema
+from stridelake.schemas import STRING, ZONE_SCHEMAS, owner_key, require_schema
 from stridelake.session import side_by_side
 from stridelake.sources.lake import Lake
 
@@ -29,7 +29,7 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
             F.lit(name.rpartition("_")[2]).alias("zone_name"),
             F.zeroifnull(F.sum("count")).alias("row_count"),
             F.count("*").alias("distinct_rows"),
-            F.count_distinct(OWNER_KEYS[name]).alias("distinct_keys"),
+            F.count_distinct(owner_key(rows.schema)).alias("distinct_keys"),
         )
 
     return union_all(counted(name, rows) for name, rows in tables.items())

@@ -6,7 +6,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.audits.tables import check_zone_schemas, row_counts
 from stridelake.consent.erasure import erase_closed_accounts
@@ -16,10 +16,13 @@ from stridelake.maintenance.compaction import TARGET_FILE_BYTES, compact
 from stridelake.maintenance.zone_updates import refresh_zones, update_zones
 from stridelake.plans.build import LANDING_TABLES, build_lake, build_zones
 from stridelake.plans.jobs import ZONE_JOBS, WriteOptions
+from stridelake.ready_made import all_queries
 from stridelake.schemas import FEEDS, ZONE_SCHEMAS
 from stridelake.session import build_session
 from stridelake.sources.lake import Lake
 from stridelake.sources.landing import LandingData
+from stridelake.streaming.jobs import STREAM_JOBS, start_job
+from stridelake.streaming.landing import take_in_deliveries
 
 # The exit status of a command that ran to its end but found something that a person has to act on.
 NEEDS_ATTENTION = 3
@@ -46,13 +49,23 @@ def _build(lake: Lake, arguments: Namespace) -> None:
 
 
 def _update(lake: Lake, arguments: Namespace) -> None:
-    """Take newly landed rows into all zone tables."""
-    print(update_zones(lake, arguments.landed_before) or "nothing new has landed")
+    """Update all zone tables, from new JSON files if a landing folder is given and else from new landing rows."""
+    if arguments.landing_folder:
+        load = take_in_deliveries(lake, arguments.landing_folder)
+    else:
+        load = update_zones(lake, arguments.landed_before)
+    print(load or "nothing new has landed")
+
+
+def _stream(lake: Lake, arguments: Namespace) -> None:
+    """Keep one table current from delivered Parquet files, resuming where the last run stopped."""
+    start_job(lake, arguments.table, arguments.inbox, arguments.every).awaitTermination()
 
 
 def _refresh(lake: Lake, arguments: Namespace) -> None:
     """Carry a full customer export through all zone tables."""
-    print(refresh_zones(lake, lake.spark.read.parquet(arguments.export), arguments.name).count(), "training rows changed")
+    changes = refresh_zones(lake, lake.spark.read.parquet(arguments.export), arguments.name)
+    print(changes.count(), "training rows changed")
 
 
 def _erase(lake: Lake, arguments: Namespace) -> int:
@@ -69,6 +82,13 @@ def _compact(lake: Lake, arguments: Namespace) -> None:
     print("compacted" if compact(lake.open(arguments.table), arguments.target_file_bytes) else "nothing to compact")
 
 
+def _unused(lake: Lake, arguments: Namespace) -> None:
+    """List the folders that no recent version of any table uses, for the storage's retention job."""
+    for table in lake.stored_tables():
+        for folder in table.unused_folders(arguments.keep_versions):
+            print(folder)
+
+
 def _audit(lake: Lake, _: Namespace) -> int:
     """Check the stored zone tables' schemas, count their rows and look for rows without consent."""
     check_zone_schemas(lake).where("all_null").show(truncate=False)
@@ -78,15 +98,23 @@ def _audit(lake: Lake, _: Namespace) -> int:
     return 0 if leaks.where("leaked_rows > 0").isEmpty() else NEEDS_ATTENTION
 
 
-def _sql(lake: Lake, arguments: Namespace) -> None:
-    """Run a SQL statement over the lake's tables, and show or store its result."""
-    result = lake.sql(arguments.statement)
+def _show_or_store(result: DataFrame, lake: Lake, arguments: Namespace) -> None:
     if arguments.save_as:
         lake.save(arguments.save_as, result)
     else:
         result.show(arguments.show, truncate=False)
 
 
+def _sql(lake: Lake, arguments: Namespace) -> None:
+    """Run a SQL statement over the lake's tables, and show or store its result."""
+    _show_or_store(lake.sql(arguments.statement), lake, arguments)
+
+
+def _query(lake: Lake, arguments: Namespace) -> None:
+    """Run a ready-made query on a folder of landing tables, and show or store its result."""
+    _show_or_store(all_queries()[arguments.name](lake.spark, arguments.data_dir), lake, arguments)
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="stridelake", description=__doc__)
     parser.add_argument("--database", required=True, help="the catalog database of the lake's tables")
@@ -114,7 +142,14 @@ def _parser() -> ArgumentParser:
     build.add_argument("--landing-folder", help="holds one subfolder of JSON-lines files per feed")
     build.add_argument("--build-id", help="give the same one again to resume a build that stopped")
 
-    command(_update).add_argument("--landed-before", type=int, help="epoch milliseconds up to which files are complete")
+    update = command(_update).add_mutually_exclusive_group()
+    update.add_argument("--landing-folder", help="holds one subfolder of JSON-lines files per feed")
+    update.add_argument("--landed-before", type=int, help="epoch milliseconds up to which the rows are complete")
+
+    stream = command(_stream)
+    stream.add_argument("table", choices=STREAM_JOBS)
+    stream.add_argument("--inbox", required=True, help="holds one subfolder of Parquet files per landing table")
+    stream.add_argument("--every", help="keep running, with a batch at this interval, such as '15 minutes'")
 
     for subparser in (command(_refresh), command(_erase)):
         subparser.add_argument("export", help="the Parquet file or folder of the export")
@@ -124,12 +159,16 @@ def _parser() -> ArgumentParser:
     compaction.add_argument("table")
     compaction.add_argument("--target-file-bytes", type=int, default=TARGET_FILE_BYTES)
 
+    command(_unused).add_argument("--keep-versions", type=int, default=2, help="how many versions count as recent")
     command(_audit)
 
-    sql = command(_sql)
+    sql, query = command(_sql), command(_query)
     sql.add_argument("statement")
-    sql.add_argument("--save-as", metavar="TABLE", help="store the whole result as this table")
-    sql.add_argument("--show", type=int, default=50, metavar="ROWS", help="how many rows to print")
+    query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of %(choices)s")
+    query.add_argument("data_dir", help="a folder of Parquet landing tables")
+    for subparser in (sql, query):
+        subparser.add_argument("--save-as", metavar="TABLE", help="store the whole result as this table")
+        subparser.add_argument("--show", type=int, default=50, metavar="ROWS", help="how many rows to print")
     return parser
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stridelake.operators.joins import lookup_join
 from stridelake.operators.rows import present, union_all
-from stridelake.schemas import BIGINT, OWNER_KEYS, STRING, schema_of
+from stridelake.schemas import BIGINT, STRING, owner_key, schema_of
 from stridelake.session import side_by_side
 from stridelake.sources.lake import Lake
 from stridelake.sources.scratch import materialized
@@ -39,26 +39,27 @@ def closed_keys(customers: DataFrame, export: DataFrame) -> DataFrame:
 
 
 def _erase(table: StoredTable, closed: DataFrame, load: str) -> None:
-    key = OWNER_KEYS[table.name]
+    key = owner_key(table.schema)
     kind = "serialnumber" if key == "serialnumber" else "email"
     table.patch(remove=closed.where(present(kind)).select(F.col(kind).alias(key)), load=load)
 
 
 def _row_counts(table: StoredTable, request: str, load: str) -> DataFrame:
-    states = union_all([table.read(before=load).select(F.lit(1).alias("was")), table.read().select(F.lit(1).alias("now"))])
+    was, now = table.read(before=load), table.read()
+    states = union_all([was.select(F.lit(1).alias("was")), now.select(F.lit(1).alias("now"))])
     before, after = F.count("was"), F.count("now")
     return states.select(F.lit(request), F.lit(table.name), before, before - after, after).toDF(*LOG_SCHEMA.names)
 
 
 def erase_closed_accounts(lake: Lake, export: DataFrame, request: str) -> Erasure:
-    """Delete from the lake's stored landing, label and zone tables the accounts that `export` no longer has.
+    """Delete the accounts that `export` no longer has from every stored table with an email or serial column.
 
     Trainer readings go if their serial was listed by closed accounts only. Nothing is rebuilt, so other rows
     keep their copies. The counts are added to the table erasure_log. Running the same `request` again finishes
     an erasure that was stopped, and otherwise changes nothing.
     """
     load = f"erasure {request}"
-    tables = [table for name in OWNER_KEYS if (table := lake.find(name))]
+    tables = [table for table in lake.stored_tables() if owner_key(table.schema)]
     log = lake.growing("erasure_log", LOG_SCHEMA)
     if not log.has_load(load):
         with materialized(closed_keys(lake.open("customer_landing").read(before=load), export)) as closed:

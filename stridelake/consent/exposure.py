@@ -11,13 +11,13 @@ from stridelake.functions.text import pseudonym
 from stridelake.operators.joins import join_readings, lookup_join
 from stridelake.operators.rows import as_rows, present, union_all
 from stridelake.plans.zones import MATCH_KEYS, consents, curated_serials, holder_counts, on_own_trainer
-from stridelake.schemas import OWNER_KEYS, ZONE_SCHEMAS
+from stridelake.schemas import ZONE_SCHEMAS, owner_key
 from stridelake.sources.lake import Lake
 from stridelake.sources.scratch import materialize
 
 
 def _rows_per_key(lake: Lake, name: str) -> DataFrame:
-    key = OWNER_KEYS[name]
+    key = owner_key(ZONE_SCHEMAS[name])
     counts = lake.table(name).groupBy(F.col(key).alias("key_value")).agg(F.count("*").alias("row_count"))
     return counts.withColumns({"table_name": F.lit(name), "is_serial": F.lit(key == "serialnumber")})
 
@@ -72,11 +72,16 @@ def exposed_decliners(customers: DataFrame, motion: DataFrame, trainer: DataFram
     pairs = materialize(lookup_join(declining, holders, ["serialnumber"], like=listed).distinct())
 
     moments = on_own_trainer(motion.select("user_", "timestamp_"), pairs.drop("holders")).distinct()
-    at_risk = lookup_join(trainer.select(*MATCH_KEYS), pairs.select("serialnumber").distinct(), ["serialnumber"], "left_semi")
+    serials = pairs.select("serialnumber").distinct()
+    at_risk = lookup_join(trainer.select(*MATCH_KEYS), serials, ["serialnumber"], "left_semi")
     exposure = (
         join_readings(moments, at_risk.groupBy(*MATCH_KEYS).count(), MATCH_KEYS)
         .groupBy("serialnumber", F.col("user_").alias("email"))
-        .agg(F.sum("count").alias("count"), F.min("timestamp_").alias("first_exposed"), F.max("timestamp_").alias("last_exposed"))
+        .agg(
+            F.sum("count").alias("count"),
+            F.min("timestamp_").alias("first_exposed"),
+            F.max("timestamp_").alias("last_exposed"),
+        )
     )
     return pairs.join(exposure, ["serialnumber", "email"], "left").select(
         "serialnumber",

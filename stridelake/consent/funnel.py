@@ -24,8 +24,8 @@ def funnel_by_month(customers: DataFrame, motion: DataFrame, trainer: DataFrame)
         )
     )
     curated = curated_serials(customers, motion)
-    phone = on_own_trainer(motion.select("user_", "timestamp_"), curated)
-    matched = join_readings(phone, trainer.select(*MATCH_KEYS), MATCH_KEYS, "left_semi")
+    phone = on_own_trainer(motion.select("user_", "timestamp_"), curated).select("user_", *MATCH_KEYS)
+    matched = join_readings(phone.distinct(), trainer.select(*MATCH_KEYS).distinct(), MATCH_KEYS, "left_semi")
     training = matched.select(F.col("user_").alias("email")).distinct()
     return (
         accounts.join(curated.select("email", F.lit(True).alias("curated")), "email", "left")

@@ -19,6 +19,7 @@ def is_finite(value: Column | str) -> Column:
 
 
 def has_finite_axes() -> Column:
+    """Whether a phone reading has a number on all three axes."""
     return is_finite("x") & is_finite("y") & is_finite("z")
 
 
@@ -29,4 +30,5 @@ def magnitude() -> Column:
 
 
 def has_valid_distance() -> Column:
+    """Whether a trainer reading is a distance rather than an error code."""
     return F.col("distancefromobject").between(MIN_DISTANCE, MAX_DISTANCE)

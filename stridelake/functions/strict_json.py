@@ -40,6 +40,7 @@ _STRICT_OPTIONS = {
 
 
 def is_blank(line: Column) -> Column:
+    """Whether `line` holds nothing but JSON white space."""
     return line.rlike(rf"\A{_SPACE}\z")
 
 
@@ -67,6 +68,10 @@ def is_one_value(text: Column) -> Column:
     return _parse_whole(text, "string").isNotNull()
 
 
+def _unmarked(text: Column) -> Column:
+    return F.substr(text, F.lit(2))
+
+
 def _value_type(value: Column) -> Column:
     first = F.substring(value, 1, 1)
     return (
@@ -84,43 +89,54 @@ def object_members(text: Column) -> Column:
     """The top-level members of `text` in order, repeats included; null unless it is exactly one object.
 
     A member has its `key`, the `type` of its value (null, string, boolean, array, struct, bigint or double)
-    and the value as `text`, with strings unescaped.
+    and the value as `literal`, for `literal_value`.
     """
+    quote = F.lit('"')
 
     def member(entry: Column) -> Column:
-        value = entry["value"]
+        key, value = entry["key"], entry["value"]
+        quoted = F.concat(quote, _unmarked(value), quote)
         # The parser puts quotes around the infinity that it makes of an enormous number.
-        plain = F.when(value.startswith(_STRING_MARK), F.substr(value, F.lit(2))).otherwise(_unquoted(value))
-        return F.struct(
-            F.substr(entry["key"], F.lit(2)).alias("key"), _value_type(value).alias("type"), plain.alias("text")
-        )
+        literal = F.when(value.startswith(_STRING_MARK), quoted).otherwise(F.btrim(value, quote))
+        return F.struct(_unmarked(key).alias("key"), _value_type(value).alias("type"), literal.alias("literal"))
 
     return F.transform(F.map_entries(F.get(_parse_whole(text, "map<string,string>"), 0)), member)
 
 
-def _unquoted(literal: Column) -> Column:
-    return F.btrim(literal, F.lit('"'))
+def _flat_object(keys: Sequence[str], types: Sequence[DataType]) -> str:
+    """A pattern for `is_flat`. It captures the last literal of each key and then the closing brace."""
+    colon = f'"{_SPACE}:{_SPACE}'
+    names = [re.escape(key) for key in keys]
+    known = [f"(?i:{name}){colon}({_SURE_LITERALS[kind.simpleString()]}|null)" for name, kind in zip(names, types)]
+    other = f'(?!(?i:{"|".join(names)})"){_UNESCAPED}{colon}(?:"{_UNESCAPED}"|{_NUMBER}|true|false|null)'
+    comma_or_end = rf'{_SPACE}(?:,{_SPACE}(?=")|(?=\}}))'
+    member = f'"(?:{"|".join([*known, other])}){comma_or_end}'
+    return rf"{_SPACE}\{{{_SPACE}(?:{member})*+(?=\}}{_SPACE}\z)(\}})"
 
 
-def flat_literals(line: Column, keys: Sequence[str], types: Sequence[DataType]) -> Column:
-    """A shortcut for the usual line: a flat object without escapes in which all `keys` surely have their `types`.
+def is_flat(line: Column, keys: Sequence[str], types: Sequence[DataType]) -> Column:
+    """Whether `line` is of the usual kind: a flat object without escapes whose `keys` surely have their `types`.
 
-    One pattern checks such a line and captures the last literal of each key, in any ASCII case. The result is
-    an array of "}" followed by these literals, for `literal_text`. For other lines it starts with "".
+    Keys match in any ASCII case. One pattern can check and read such a line, which is far cheaper than parsing it.
     """
-    colon = f'"{_SPACE}:{_SPACE}'
-    names = [re.escape(key) for key in keys]
-    members = [f"(?i:{name}){colon}({_SURE_LITERALS[kind.simpleString()]}|null)" for name, kind in zip(names, types)]
-    members.append(f'(?!(?i:{"|".join(names)})"){_UNESCAPED}{colon}(?:"{_UNESCAPED}"|{_NUMBER}|true|false|null)')
-    member = rf'"(?:{"|".join(members)}){_SPACE}(?:,{_SPACE}(?=")|(?=\}}))'
-    pattern = rf"(?s)\A(?:{_SPACE}\{{{_SPACE}(?:{member})*+(?=\}}{_SPACE}\z)(\}}))?.*+"
+    return line.rlike(rf"\A{_flat_object(keys, types)}")
+
+
+def flat_literals(line: Column, keys: Sequence[str], types: Sequence[DataType]) -> Column:
+    """If `line` `is_flat`, an array of "}" and the last literal of each key. Otherwise it starts with ""."""
     groups = [len(keys) + 1, *range(1, len(keys) + 1)]
-    return F.split(F.regexp_replace(line, pattern, "\n".join(f"${group}" for group in groups)), "\n")
+    captured = "\n".join(f"${group}" for group in groups)
+    return F.split(F.regexp_replace(line, rf"(?s)\A(?:{_flat_object(keys, types)})?.*+", captured), "\n")
+
 
+def literal_value(literal: Column, data_type: DataType) -> Column:
+    """The value of a literal that fits `data_type`; null for null and for the empty literal of an absent key.
 
-def literal_text(literal: Column) -> Column:
-    """The value of a literal from `flat_literals` as text; null for null and for an absent key."""
-    return F.when(~literal.isin("", "null"), _unquoted(literal))
+    The literal of a string is its unescaped text between quotes.
+    """
+    if data_type.simpleString() == "string":
+        return F.when(literal.startswith('"'), F.substr(literal, F.lit(2), F.length(literal) - 2))
+    return F.when(~literal.isin("", "null"), literal.cast(data_type.simpleString()))
 
 
 def with_uniform_values(line: Column) -> Column:

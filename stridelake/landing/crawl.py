@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stridelake.functions.strict_json import object_members, with_uniform_values
 from stridelake.functions.text import ascii_lower
+from stridelake.landing.parse import by_feed
 from stridelake.operators.rows import as_rows
 from stridelake.schemas import FEEDS
 from stridelake.sources import files
@@ -62,17 +63,17 @@ def schema_drift(lines: DataFrame) -> DataFrame:
 
     A key is missing if none of the file's objects has it in any case.
     """
-    pinned = F.coalesce(*(F.when(F.col("feed") == name, F.lit(list(feed.keys))) for name, feed in FEEDS.items()))
-    known = _lower_cased(pinned)
+    pinned = by_feed(lambda feed: F.lit(list(feed.keys)))
+    known = by_feed(lambda feed: F.lit([key.lower() for key in feed.keys]))
     keys = F.col("members.key")
-    unpinned = _lower_cased(F.array_except(keys, pinned))
     findings = {
-        "respelled": F.array_intersect(unpinned, known),
-        "unexpected": F.array_except(unpinned, known),
+        "respelled": F.array_intersect("unpinned", known),
+        "unexpected": F.array_except("unpinned", known),
         "missing": known,
     }
     layouts = _object_layouts(lines.where(F.col("feed").isin(*FEEDS)), "feed", "filepath")
-    suspected = layouts.select(
+    compared = layouts.withColumn("unpinned", _lower_cased(F.array_except(keys, pinned)))
+    suspected = compared.select(
         "feed",
         "filepath",
         "lines",

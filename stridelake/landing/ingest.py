@@ -4,20 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from stridelake.functions.strict_json import packed_objects
-from stridelake.landing.parse import good_records, judge_lines, rejected_lines, without_accepted_text
+from stridelake.landing.parse import good_records, judge_lines, rejected_lines, suspect_lines
 from stridelake.schemas import FEEDS, Feed
 from stridelake.sources import files
 from stridelake.sources.lake import Lake
 from stridelake.sources.scratch import cached
 
 
-def read_feed_lines(spark: SparkSession, landing_folder: str, feed: Feed) -> DataFrame:
+def read_feed_lines(reader: DataFrameReader | DataStreamReader, landing_folder: str, feed: Feed) -> DataFrame:
     """`filepath`, `feed` and `rawline` for every line of every file under `<landing_folder>/<feed>`."""
-    text = spark.read.text(files.join(landing_folder, feed.name), lineSep="\n", recursiveFileLookup=True)
+    text = reader.text(files.join(landing_folder, feed.name), lineSep="\n", recursiveFileLookup=True)
     return text.select(
         F.col("_metadata.file_path").alias("filepath"), F.lit(feed.name).alias("feed"), F.col("value").alias("rawline")
     )
@@ -45,8 +46,8 @@ def ingest_feed(lake: Lake, landing_folder: str, feed: Feed) -> DataFrame:
 
     Every line is parsed once. A rerun replaces both tables, so it adds no rows.
     """
-    lines = read_feed_lines(lake.spark, landing_folder, feed)
-    with cached(without_accepted_text(judge_lines(lines, [feed]))) as judged:
+    lines = read_feed_lines(lake.spark.read, landing_folder, feed)
+    with cached(judge_lines(lines, [feed])) as judged:
         lake.save(f"{feed.name}_quarantine", rejected_lines(judged))
         lake.snapshot(feed.table, feed.schema).replace(good_records(judged, feed))
     return lake.table(feed.table)
@@ -54,7 +55,7 @@ def ingest_feed(lake: Lake, landing_folder: str, feed: Feed) -> DataFrame:
 
 def quarantine_lines(lake: Lake, lines: DataFrame) -> DataFrame:
     """Store every line that the pinned schemas reject, with its reason, as the table landing_quarantine."""
-    return lake.save("landing_quarantine", rejected_lines(judge_lines(lines)))
+    return lake.save("landing_quarantine", rejected_lines(judge_lines(suspect_lines(lines))))
 
 
 def split_packed_lines(lines: DataFrame) -> DataFrame:

@@ -2,103 +2,126 @@
 
 A line is good if it is exactly one strict JSON object whose known keys hold null or their column's type. Keys
 match in any ASCII case, the last of repeated keys counts, unknown keys are ignored and absent ones give null.
+
+Nearly all lines are flat objects, which one pattern checks and reads. Only the others are parsed member by member.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
 from stridelake.functions import strict_json
 from stridelake.functions.text import ascii_lower
 from stridelake.operators.rows import as_rows
-from stridelake.schemas import DOUBLE, FEEDS, INT, Feed
+from stridelake.schemas import FEEDS, Feed
 
 GOOD, BLANK = "good", "blank"
 
 
 def is_rejected() -> Column:
+    """Whether a judged line belongs in quarantine."""
     return ~F.col("verdict").isin(GOOD, BLANK)
 
 
-def _has_type(member: Column, data_type: DataType) -> Column:
-    if data_type == INT:
-        return (member["type"] == "bigint") & member["text"].try_cast(INT).isNotNull()
-    if data_type == DOUBLE:
-        return member["type"].isin("bigint", "double")
-    return member["type"] == data_type.simpleString()
+def by_feed(expression: Callable[[Feed], Column], feeds: Iterable[Feed] = FEEDS.values()) -> Column:
+    """The `expression` for each line's own feed; null for lines of other feeds."""
+    return F.coalesce(*(F.when(F.col("feed") == feed.name, expression(feed)) for feed in feeds))
+
+
+def _is_flat(feed: Feed) -> Column:
+    return strict_json.is_flat(F.col("rawline"), feed.keys, feed.types)
+
+
+def _flat_literals(feed: Feed) -> Column:
+    return strict_json.flat_literals(F.col("rawline"), feed.keys, feed.types)
+
+
+def _pinned_keys(feed: Feed) -> Column:
+    """The feed's keys as an array of lower-case `name` and column `type`."""
+    pairs = zip(feed.keys, feed.types)
+    keys = (f"named_struct('name', '{key.lower()}', 'type', '{kind.simpleString()}')" for key, kind in pairs)
+    return F.expr(f"array({', '.join(keys)})")
+
+
+def _fits(member: Column, column_type: Column) -> Column:
+    """Whether a member's value may go into a column of `column_type`; null if there is no such member."""
+    is_small = member["literal"].try_cast("int").isNotNull()
+    takes_integer = (column_type == "double") | ((column_type == "int") & is_small)
+    return member["type"].isin("null", column_type) | ((member["type"] == "bigint") & takes_integer)
+
+
+def _with_known_members(lines: DataFrame, feeds: Sequence[Feed], wanted: Column) -> DataFrame:
+    """Add to the `wanted` one-object lines each pinned key's member, as `_known`, and the `_mistyped` keys."""
+    pinned = by_feed(_pinned_keys, feeds)
+
+    def last_member(key: Column) -> Column:
+        return F.get("_last_first", (F.array_position("_names", key["name"]) - 1).cast("int"))
+
+    def name_if_mistyped(key: Column, member: Column) -> Column:
+        return F.when(~_fits(member, key["type"]), key["name"])
 
+    return (
+        lines.withColumn("_last_first", F.when(wanted, F.reverse(strict_json.object_members(F.col("rawline")))))
+        .withColumn("_names", F.transform("_last_first", lambda member: ascii_lower(member["key"])))
+        .withColumn("_known", F.when(F.col("_names").isNotNull(), F.transform(pinned, last_member)))
+        .withColumn("_mistyped", F.array_join(F.sort_array(F.zip_with(pinned, "_known", name_if_mistyped)), ","))
+    )
 
-def _known_members(feed: Feed) -> Column:
-    def last_named(name: Column) -> Column:
-        return F.try_element_at(F.filter("_members", lambda member: ascii_lower(member["key"]) == name), F.lit(-1))
 
-    return F.transform(F.lit([key.lower() for key in feed.keys]), last_named)
+def _is_record_of(feed: Feed) -> Column:
+    return (F.col("feed") == feed.name) & (F.col("verdict") == GOOD)
 
 
-def _mistyped_keys(feed: Feed) -> Column:
-    checks = {}
-    for place, (key, field) in enumerate(zip(feed.keys, feed.schema)):
-        member = F.col("_known")[place]
-        checks[key.lower()] = (member["type"] != "null") & ~_has_type(member, field.dataType)
-    return F.concat_ws(",", *(F.when(checks[name], name) for name in sorted(checks)))
+def _record(feed: Feed, literals: Column) -> Column:
+    values = [
+        strict_json.literal_value(literals[place], field.dataType).alias(field.name)
+        for place, field in enumerate(feed.schema)
+    ]
+    return F.when(_is_record_of(feed), F.struct(*values))
 
 
 def judge_lines(lines: DataFrame, feeds: Iterable[Feed] = FEEDS.values()) -> DataFrame:
-    """Add to the `rawline`s of `feeds` what the pinned schemas make of them; lines of other feeds are left out.
+    """Add to the lines of `feeds` what the pinned schemas make of them; lines of other feeds are left out.
 
-    `verdict` is good, blank, wrong_type, multiple_objects, not_object or malformed. `bad_keys` lists the
-    mistyped keys, sorted. `fields` holds a good line's values as text, for `good_records`.
+    `verdict` is good, blank, wrong_type, multiple_objects, not_object or malformed, and `bad_keys` lists the
+    mistyped keys, sorted. A good line's typed values are in a struct that is named after its feed. Only a
+    rejected line keeps its `rawline`.
     """
     feeds = list(feeds)
-    line = F.col("rawline")
-
-    def by_feed(expression: Callable[[Feed], Column]) -> Column:
-        return F.coalesce(*(F.when(F.col("feed") == feed.name, expression(feed)) for feed in feeds))
-
-    literals = by_feed(lambda feed: strict_json.flat_literals(line, feed.keys, [f.dataType for f in feed.schema]))
-    is_flat = F.col("_literals")[0] != ""
-    is_object = F.col("_members").isNotNull()
-    verdict = (
-        F.when(is_flat | (F.col("_mistyped") == ""), GOOD)
-        .when(F.col("_mistyped").isNotNull(), "wrong_type")
+    line, flat, mistyped = F.col("rawline"), F.col("_flat"), F.col("_mistyped")
+    is_flat = flat[0] != ""
+    judgement = {
+        "verdict": F.when(is_flat | (mistyped == ""), GOOD)
+        .when(mistyped.isNotNull(), "wrong_type")
         .when(strict_json.is_blank(line), BLANK)
         .when(strict_json.packed_objects(line).isNotNull(), "multiple_objects")
         .when(strict_json.is_one_value(line), "not_object")
-        .otherwise("malformed")
-    )
-    flat_fields = F.transform(F.slice("_literals", 2, F.size("_literals")), strict_json.literal_text)
-    judgement = {
-        "verdict": verdict,
-        "bad_keys": F.nullif("_mistyped", F.lit("")),
-        "fields": F.when(is_flat, flat_fields).otherwise(F.col("_known")["text"]),
+        .otherwise("malformed"),
+        "bad_keys": F.nullif(mistyped, F.lit("")),
+        "_literals": F.when(is_flat, F.slice(flat, 2, F.size(flat))).otherwise(F.col("_known.literal")),
     }
+    scanned = lines.where(F.col("feed").isin(*(feed.name for feed in feeds)))
+    parsed = _with_known_members(scanned.withColumn("_flat", by_feed(_flat_literals, feeds)), feeds, ~is_flat)
     # Behind a generator, a filter on the verdict cannot be pushed down, where it would parse each line again.
-    return (
-        lines.where(F.col("feed").isin(*(feed.name for feed in feeds)))
-        .withColumn("_literals", literals)
-        .withColumn("_members", F.when(~is_flat, strict_json.object_members(line)))
-        .withColumn("_known", F.when(is_object, by_feed(_known_members)))
-        .withColumn("_mistyped", F.when(is_object, by_feed(_mistyped_keys)))
-        .select(*lines.columns, as_rows([judgement]))
-    )
+    judged = parsed.select(*lines.columns, as_rows([judgement]))
+    records = {feed.name: _record(feed, F.col("_literals")) for feed in feeds}
+    return judged.withColumns({**records, "rawline": F.when(is_rejected(), line)}).drop("_literals")
+
 
+def suspect_lines(lines: DataFrame) -> DataFrame:
+    """The lines of known feeds that are not plainly good. Every rejected line is among them."""
+    return lines.where(~by_feed(_is_flat))
 
-def good_records(judged: DataFrame, feed: Feed) -> DataFrame:
-    """One row in the feed's schema for each of its good lines."""
-    columns = [F.col("fields")[place].cast(field.dataType).alias(field.name) for place, field in enumerate(feed.schema)]
-    return judged.where((F.col("feed") == feed.name) & (F.col("verdict") == GOOD)).select(*columns)
+
+def good_records(judged: DataFrame, feed: Feed, *extra: str) -> DataFrame:
+    """One row in the feed's schema for each of its good lines, followed by the line's `extra` columns."""
+    return judged.where(_is_record_of(feed)).select(f"{feed.name}.*", *extra)
 
 
 def rejected_lines(judged: DataFrame) -> DataFrame:
     """The lines that are neither good nor blank: where they came from, `reason`, `bad_keys` and `rawline`."""
     origin = [name for name in ("filepath", "linenumber", "feed") if name in judged.columns]
     return judged.where(is_rejected()).select(*origin, F.col("verdict").alias("reason"), "bad_keys", "rawline")
-
-
-def without_accepted_text(judged: DataFrame) -> DataFrame:
-    """Forget the raw text of all but the rejected lines, which halves what a load has to cache."""
-    return judged.withColumn("rawline", F.when(is_rejected(), F.col("rawline")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridelake.landing import crawl, deliveries, ingest
+from stridelake.landing import crawl, deliveries, ingest, json_tables
 from stridelake.schemas import CUSTOMER_FEED, MOTION_FEED, TRAINER_FEED, Feed
 from stridelake.sources.lake import Lake
 from stridelake.sources.landing import LandingData
@@ -59,12 +59,20 @@ def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_table_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files, records and bytes per feed, also stored as properties of the feeds' catalog tables."""
     lake, lines = Lake.scratch(spark), LandingData(spark, data_dir).lines
-    deliveries.register_json_feeds(lake, ingest.write_landing_folder(lines, lake.root))
+    json_tables.register_json_feeds(lake, ingest.write_landing_folder(lines, lake.root))
     statistics = materialize(deliveries.feed_statistics(lines))
     deliveries.store_feed_statistics(lake, statistics)
     return statistics
 
 
+def landing_json_table_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many values of each column are lost by querying the JSON files in place instead of loading them."""
+    lake = Lake.scratch(spark)
+    landing_folder = ingest.write_landing_folder(LandingData(spark, data_dir).lines, lake.root)
+    json_tables.register_json_feeds(lake, landing_folder)
+    return json_tables.json_table_losses(lake, landing_folder)
+
+
 def landing_redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that were delivered again under a new name."""
     return deliveries.redelivered_files(LandingData(spark, data_dir).lines)

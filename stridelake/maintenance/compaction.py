@@ -6,18 +6,22 @@ import math
 from collections import defaultdict
 
 from stridelake.sources import files
-from stridelake.sources.tables import SegmentedTable
+from stridelake.sources.segments import SegmentedTable
+from stridelake.sources.tables import StoredTable
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 
 
-def compact(table: SegmentedTable, target_file_bytes: int = TARGET_FILE_BYTES) -> bool:
+def compact(table: StoredTable, target_file_bytes: int = TARGET_FILE_BYTES) -> bool:
     """Rewrite the segments with small files into fewer files near the target size; return whether any were.
 
     Files are small if they average under half the target. A partition that would not end up with fewer files is
     left alone, so a second call does nothing. Readers get the new files only after their rows have been
     counted, and a stop before that leaves the table as it was.
+    A snapshot is written in one go and is never compacted.
     """
+    if not isinstance(table, SegmentedTable):
+        return False
     small = defaultdict(dict)
     for segment in table.version().folders:
         file_count, size = files.parquet_usage(table.spark, files.join(table.path, segment))

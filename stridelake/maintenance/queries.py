@@ -13,17 +13,13 @@ from stridelake.plans.queries import built_lake, scratch_lake
 from stridelake.plans.zones import trusted_motion
 from stridelake.schemas import CUSTOMER, TRUSTED_MOTION
 from stridelake.sources.lake import Lake
-from stridelake.sources.landing import CUTOFF, LandingData
-
-
-def _two_loads(rows: DataFrame, cutoff: int) -> dict[str, DataFrame]:
-    return {"first": rows.where(F.col("landedat") < cutoff), "second": rows.where(F.col("landedat") >= cutoff)}
+from stridelake.sources.landing import CUTOFF, LandingData, two_loads
 
 
 def customer_trusted_upsert(spark: SparkSession, data_dir: str, cutoff: int = CUTOFF) -> DataFrame:
     """customer_trusted after merging in the records that landed from `cutoff` on, and what that did to each."""
     table = Lake.scratch(spark).growing("customer_trusted", CUSTOMER)
-    for load, delivery in _two_loads(LandingData(spark, data_dir).customers, cutoff).items():
+    for load, delivery in two_loads(LandingData(spark, data_dir).customers, cutoff).items():
         merge_customers(table, delivery, load)
     return merge_outcome(table, "second")
 
@@ -40,7 +36,7 @@ def accelerometer_trusted_by_day(
 def accelerometer_day_backfill(spark: SparkSession, data_dir: str, cutoff: int = CUTOFF) -> DataFrame:
     """Each day's trusted readings before and after adding those that landed from `cutoff` on."""
     lake, data = Lake.scratch(spark), LandingData(spark, data_dir)
-    for load, delivery in _two_loads(data.motion, cutoff).items():
+    for load, delivery in two_loads(data.motion, cutoff).items():
         by_day.add_delivery(lake, delivery, data.customers, load)
     return by_day.delivery_report(lake, "second")
 

@@ -7,22 +7,22 @@ which each table takes once. An update that was stopped is therefore finished by
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.consent.reconcile import apply_consent_changes, backfill, consent_changes
-from stridelake.functions.instants import DAY, period_index
+from stridelake.consent.reconcile import apply_consent_changes, consent_changes
 from stridelake.maintenance.upsert import merge_customers
 from stridelake.operators.joins import join_readings, lookup_join
 from stridelake.operators.rows import count_copies, repeat_rows, union_all
 from stridelake.plans import zones
 from stridelake.plans.build import LANDING_TABLES
-from stridelake.schemas import BIGINT, OWNER_KEYS, TRAINING, ZONE_SCHEMAS, extended
+from stridelake.schemas import BIGINT, TRAINING, ZONE_SCHEMAS, extended, owner_key
 from stridelake.session import side_by_side
-from stridelake.sources.files import Journal
+from stridelake.sources.journal import Journal
 from stridelake.sources.lake import Lake
 from stridelake.sources.scratch import materialized
 from stridelake.sources.tables import StoredTable
@@ -47,30 +47,72 @@ class _Arrivals:
 
 
 def _zone(lake: Lake, name: str) -> StoredTable:
-    holds_readings = OWNER_KEYS[name] != "email"
-    return lake.growing(name, ZONE_SCHEMAS[name], lake.by_hash(OWNER_KEYS[name]) if holds_readings else ())
+    """A zone table. Readings are bucketed by their owner, so that a change to one owner rewrites one bucket."""
+    key = owner_key(ZONE_SCHEMAS[name])
+    return lake.growing(name, ZONE_SCHEMAS[name], () if key == "email" else lake.by_hash(key))
 
 
 def _progress(lake: Lake) -> Journal:
     return Journal(lake.spark, lake.path("_zone_updates"))
 
 
-def _update_motion_and_curated(lake: Lake, arrivals: _Arrivals, load: str) -> None:
+@contextmanager
+def _recorded(lake: Lake, arrivals: _Arrivals, load: str) -> Iterator[None]:
+    """Note that an update has begun and, only if the block gets to its end, that its input is processed."""
+    progress = _progress(lake)
+    last = progress.latest()
+    if last and not last["done"] and last["load"] != load:
+        raise RuntimeError(f"the update '{last['load']}' was stopped and has to be run again first")
+    entry = {"load": load, "start": arrivals.start, "end": arrivals.end}
+    progress.append({**entry, "done": False})
+    yield
+    progress.append({**entry, "done": True})
+
+
+def _create_zones(lake: Lake, arrivals: _Arrivals, load: str) -> None:
+    def stored(name: str, rows: DataFrame) -> DataFrame:
+        table = _zone(lake, name)
+        table.append(rows, load)
+        return table.read()
+
+    customers, motion, trainer = (lake.table(name).where(arrivals.is_new) for name in LANDING_TABLES)
+    trusted = stored("customer_trusted", zones.trusted_customers(customers))
+    curated = stored("customers_curated", zones.curated_customers(trusted, motion))
+    with materialized(zones.with_holders(curated)) as owners:
+        readings = {
+            "accelerometer_trusted": zones.trusted_motion(motion, trusted),
+            "step_trainer_trusted": zones.trusted_trainer_readings(trainer, curated),
+            "machine_learning_curated": zones.matches_per_holder(trainer, motion, owners),
+        }
+        side_by_side(lake.spark, lambda name: stored(name, readings[name]), readings)
+
+
+def _update_motion(lake: Lake, arrivals: _Arrivals, load: str) -> None:
     customers, motion = _zone(lake, "customer_trusted"), lake.table("accelerometer_landing")
-    trusted, history = customers.read(), motion.where(arrivals.is_old)
-    admitted = zones.trusted_motion(motion.where(arrivals.is_new), trusted)
-    users = [zones.consenting_users(rows) for rows in (customers.read(before=load), trusted)]
-    with materialized(consent_changes(*users)) as changes:
+    was, now = customers.read(before=load), customers.read()
+    admitted = zones.trusted_motion(motion.where(arrivals.is_new), now)
+    history = motion.where(arrivals.is_old)
+    with materialized(consent_changes(zones.consenting_users(was), zones.consenting_users(now))) as changes:
         apply_consent_changes(_zone(lake, "accelerometer_trusted"), changes, history, admitted, load)
-        curated = _zone(lake, "customers_curated")
-        known_senders = curated.read(before=load).select(F.col("email").alias("user_"))
-        senders = union_all([known_senders, admitted, backfill(history, changes)])
-        curated.replace(zones.curated_customers(trusted, senders), load)
+
+
+def _update_curated(lake: Lake, load: str) -> None:
+    curated = _zone(lake, "customers_curated")
+    known_senders = curated.read(before=load).select(F.col("email").alias("user_"))
+    senders = union_all([known_senders, _zone(lake, "accelerometer_trusted").written_by(load)])
+    curated.replace(zones.curated_customers(_zone(lake, "customer_trusted").read(), senders), load)
+
+
+def _owner_changes(lake: Lake, load: str) -> DataFrame:
+    """Each email, serial and holder count of before or after `load`: is it `current`, and has it `changed`?"""
+    curated = _zone(lake, "customers_curated")
+    compared = count_copies(was=zones.with_holders(curated.read(before=load)), now=zones.with_holders(curated.read()))
+    return compared.withColumns({"current": F.col("now") > 0, "changed": F.col("was") != F.col("now")})
 
 
 def _update_trainer(lake: Lake, arrivals: _Arrivals, owners: DataFrame, load: str) -> None:
     trainer = lake.table("step_trainer_landing")
-    serials = owners.where("changed").select("serialnumber")
+    serials = owners.where("changed").select("serialnumber").distinct()
     redone = lookup_join(trainer.where(arrivals.is_old), serials, ["serialnumber"], "left_semi")
     rows = zones.trusted_trainer_readings(redone.unionByName(trainer.where(arrivals.is_new)), owners.where("current"))
     _zone(lake, "step_trainer_trusted").patch(serials, rows, load)
@@ -82,15 +124,15 @@ def _update_training(lake: Lake, arrivals: _Arrivals, owners: DataFrame, load: s
     trainer = lake.table("step_trainer_landing").where(landed).withColumn("new_trainer", arrivals.is_new)
     current = owners.where("current").select("email", "serialnumber", "holders", "changed")
 
-    # A serial is matched again on the days for which it has new readings, or on all days if an owner changed.
-    day = period_index("sensorreadingtime", DAY)
+    # A serial is matched again over the span of time of its new readings, or over all time if an owner changed.
+    time = F.col("sensorreadingtime")
     triggers = [trainer.where("new_trainer"), zones.on_own_trainer(motion.where("new_phone"), current)]
     scope = (
         union_all([*(rows.select(*zones.MATCH_KEYS) for rows in triggers), current.where("changed")])
         .groupBy("serialnumber")
-        .agg(F.collect_set(day).alias("days"), F.bool_or("changed").alias("all_days"))
+        .agg(F.min(time).alias("earliest"), F.max(time).alias("latest"), F.bool_or("changed").alias("all_time"))
     )
-    in_scope = F.col("all_days") | F.array_contains("days", day)
+    in_scope = F.col("all_time") | time.between(F.col("earliest"), F.col("latest"))
     with materialized(scope) as serials, materialized(lookup_join(current, serials, ["serialnumber"])) as users:
         phone = zones.on_own_trainer(motion, users).where(in_scope)
         device = lookup_join(trainer, serials, ["serialnumber"]).where(in_scope)
@@ -100,29 +142,23 @@ def _update_training(lake: Lake, arrivals: _Arrivals, owners: DataFrame, load: s
         _zone(lake, "machine_learning_curated").patch(stale, rows, load)
 
 
-def _update(lake: Lake, arrivals: _Arrivals, load: str, update_customers: Callable[[StoredTable], None]) -> None:
-    progress = _progress(lake)
-    last = progress.latest()
-    if last and not last["done"] and last["load"] != load:
-        raise RuntimeError(f"the update '{last['load']}' was stopped and has to be run again first")
-    entry = {"load": load, "start": arrivals.start, "end": arrivals.end}
-    progress.append({**entry, "done": False})
-
-    update_customers(_zone(lake, "customer_trusted"))
-    _update_motion_and_curated(lake, arrivals, load)
-    curated = _zone(lake, "customers_curated")
-    compared = count_copies(was=zones.with_holders(curated.read(before=load)), now=zones.with_holders(curated.read()))
-    flags = {"current": F.col("now") > 0, "changed": F.col("was") != F.col("now")}
-    with materialized(compared.withColumns(flags)) as owners:
-        steps = [_update_trainer, _update_training]
-        side_by_side(lake.spark, lambda step: step(lake, arrivals, owners, load), steps)
-    progress.append({**entry, "done": True})
+def _follow_customers(lake: Lake, arrivals: _Arrivals, load: str) -> None:
+    """Bring the other four tables in line with what `load` did to customer_trusted, and with the new readings."""
+    _update_motion(lake, arrivals, load)
+    _update_curated(lake, load)
+    with materialized(_owner_changes(lake, load)) as owners:
+        side_by_side(lake.spark, lambda step: step(lake, arrivals, owners, load), [_update_trainer, _update_training])
 
 
 def _take_in(lake: Lake, arrivals: _Arrivals) -> str:
     load = f"landed before {arrivals.end}"
-    delivery = lake.table("customer_landing").where(arrivals.is_new)
-    _update(lake, arrivals, load, lambda table: merge_customers(table, delivery, load))
+    with _recorded(lake, arrivals, load):
+        if arrivals.start is None:
+            _create_zones(lake, arrivals, load)
+        else:
+            delivery = lake.table("customer_landing").where(arrivals.is_new)
+            merge_customers(_zone(lake, "customer_trusted"), delivery, load)
+            _follow_customers(lake, arrivals, load)
     return load
 
 
@@ -158,8 +194,10 @@ def refresh_zones(lake: Lake, export: DataFrame, export_name: str) -> DataFrame:
     """
     last = _progress(lake).latest()
     end = last["end"] if last else _after_last_arrival(lake) or 0
-    load = f"export {export_name}"
-    _update(lake, _Arrivals(end, end), load, lambda table: table.replace(zones.trusted_customers(export), load))
+    nothing_new, load = _Arrivals(end, end), f"export {export_name}"
+    with _recorded(lake, nothing_new, load):
+        _zone(lake, "customer_trusted").replace(zones.trusted_customers(export), load)
+        _follow_customers(lake, nothing_new, load)
 
     delta = (F.col("copies_after") - F.col("copies_before")).alias("copies_delta")
     changes = lake.snapshot(CHANGE_TABLE, extended(TRAINING, copies_delta=BIGINT))

@@ -17,14 +17,18 @@ from stridelake.sources.scratch import materialize
 MEANS = [f"mean_{axis}" for axis in AXES]
 
 
-def window_means(motion: DataFrame, customers: DataFrame, length: int = 10 * SECOND, min_readings: int = 10) -> DataFrame:
+def window_means(
+    motion: DataFrame, customers: DataFrame, length: int = 10 * SECOND, min_readings: int = 10
+) -> DataFrame:
     """The mean of each axis per consenting user and window of time that has `min_readings` usable readings."""
     windows = (
         motion.where(present("timestamp_") & has_finite_axes())
         .groupBy("user_", period_start("timestamp_", length).alias("window_start"))
         .agg(F.count("*").alias("readings"), *(F.avg(axis).alias(mean) for axis, mean in zip(AXES, MEANS)))
+        .where(F.col("readings") >= min_readings)
+        .drop("readings")
     )
-    return of_consenting_users(windows.where(F.col("readings") >= min_readings).drop("readings"), customers, like=motion)
+    return of_consenting_users(windows, customers, like=motion)
 
 
 def learn_centres(points: DataFrame, count: int, restarts: int = 4) -> list[tuple[float, ...]]:

@@ -21,7 +21,7 @@ from stridelake.operators.rows import present
 from stridelake.plans.zones import trusted_motion
 from stridelake.sources import files
 from stridelake.sources.lake import Lake
-from stridelake.sources.scratch import materialized
+from stridelake.sources.scratch import materialize, materialized
 
 READING_KEYS = ["user_", "timestamp_"]
 
@@ -34,7 +34,8 @@ TRAINER_FEATURES = {"clearance": "least(distancefromobject, 600)"}
 def _labelled(readings: DataFrame, labels: DataFrame) -> DataFrame:
     """The annotated readings, with `label` 1 if any annotation calls them a step and otherwise 0."""
     verdicts = labels.where(F.col("isstep").isin(0, 1)).groupBy(*READING_KEYS).agg(F.max("isstep").alias("label"))
-    return join_readings(readings, verdicts, READING_KEYS)
+    # Spark splits a skewed join only if no aggregate feeds it directly.
+    return join_readings(readings, materialize(verdicts), READING_KEYS)
 
 
 def train_step_model(
@@ -46,7 +47,8 @@ def train_step_model(
     counted per combination of feature values; the fit iterates over those counts, with both classes weighted alike.
     """
     is_early = F.col("timestamp_") < before
-    derive = SQLTransformer(statement=f"SELECT *, {', '.join(f'{sql} AS {name}' for name, sql in features.items())} FROM __THIS__")
+    columns = ", ".join(f"{sql} AS {name}" for name, sql in features.items())
+    derive = SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__")
     examples = derive.transform(_labelled(readings.where(is_early), labels.where(is_early)))
     with materialized(examples.groupBy(*features, "label").count()) as counts:
         class_sizes = dict(counts.groupBy("label").agg(F.sum("count")).collect())
@@ -64,6 +66,7 @@ def train_step_model(
 
 
 def load_step_model(spark: SparkSession, path: str | None) -> PipelineModel | None:
+    """The model that `train_step_model` saved, or None where it had nothing to learn from."""
     return None if path is None else PipelineModel.read().session(spark).load(path)
 
 
@@ -81,7 +84,8 @@ def score_steps(readings: DataFrame, model: PipelineModel | None) -> DataFrame:
 def recall_by_class(scored: DataFrame, labels: DataFrame) -> DataFrame:
     """For each `label` among the scored readings: their number, and the share that was predicted right."""
     is_right = (F.col("predicted_step") == F.col("label")).cast("int")
-    return _labelled(scored, labels).groupBy("label").agg(F.count("*").alias("examples"), F.avg(is_right).alias("recall"))
+    classes = _labelled(scored, labels).groupBy("label")
+    return classes.agg(F.count("*").alias("examples"), F.avg(is_right).alias("recall"))
 
 
 def scorable_motion(motion: DataFrame, customers: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Counting the instants that two kinds of sender have in common, when no key links them.
 
-Both inputs have two columns, a sender and `instant`, and hold distinct rows without nulls. Senders meet through
+Both inputs have two columns without nulls, a sender and `instant`; repeated rows count once. Senders meet through
 a join on the instant. An instant that many senders of both kinds report, such as the time a reset clock starts
 from, would pair them all with each other. Such crowded instants are kept out of that join. They nominate only
 the pairs that could not be found without them, and are then counted exactly for every pair found.
@@ -13,11 +13,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stridelake.operators.joins import join_readings, lookup_join
+from stridelake.operators.joins import HOT_KEY_ROWS, join_readings, lookup_join
 from stridelake.operators.rows import count_copies, union_all
 from stridelake.sources.scratch import materialize
 
-# An instant is crowded if it has more senders than this of each kind. No result depends on the number.
+# An instant is crowded if it has more rows than this on both sides, or is a hot key on one. No result depends on it.
 CROWD = 16
 
 # Given both sides' rows at crowded instants, returns those rows whose pairs have to be examined.
@@ -37,27 +37,37 @@ def _spread_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
     return join_readings(rows, columns, ["instant", "_row", "_column"]).select(_sender(left), _sender(right))
 
 
-def _shared_instants(left: DataFrame, right: DataFrame, nominate: _Nominate, crowd: int) -> DataFrame:
-    pair = [_sender(left), _sender(right)]
-    crowded = materialize(
+def _crowded_instants(left: DataFrame, right: DataFrame, crowd: int) -> DataFrame:
+    return (
         count_copies(left=left.select("instant"), right=right.select("instant"))
-        .where(F.least("left", "right") > crowd)
-        .select("instant", (F.col("left") + F.col("right")).alias("senders"))
+        .where((F.least("left", "right") > crowd) | (F.greatest("left", "right") >= HOT_KEY_ROWS))
+        .select("instant", (F.col("left") + F.col("right")).alias("rows"))
     )
+
+
+def _quiet_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
+    """One row per pair and common instant. No instant has many rows, so one shuffle can serve dedupe and join."""
+    sides = (rows.repartition("instant").distinct() for rows in (left, right))
+    return join_readings(*sides, ["instant"]).select(_sender(left), _sender(right), F.lit(1).alias("shared"))
+
+
+def _shared_instants(left: DataFrame, right: DataFrame, nominate: _Nominate, crowd: int) -> DataFrame:
+    pair = [_sender(left), _sender(right)]
+
+    def total(*parts: DataFrame) -> DataFrame:
+        return union_all(parts).groupBy(*pair).agg(F.sum("shared").alias("shared"))
+
+    crowded = materialize(_crowded_instants(left, right, crowd))
     if crowded.isEmpty():
-        return join_readings(left, right, ["instant"]).groupBy(*pair).agg(F.count("*").alias("shared"))
+        return total(_quiet_pairs(left, right))
 
-    quiet_left = lookup_join(left, crowded, ["instant"], "left_anti")
-    quiet_right = lookup_join(right, crowded, ["instant"], "left_anti")
-    busy_left = materialize(lookup_join(left, crowded, ["instant"]))
-    busy_right = materialize(lookup_join(right, crowded, ["instant"]))
-    quiet = join_readings(quiet_left, quiet_right, ["instant"]).select(*pair, F.lit(1).alias("shared"))
-    nominated = _spread_pairs(*nominate(busy_left, busy_right)).withColumn("shared", F.lit(0))
-    found = materialize(union_all([quiet, nominated]).groupBy(*pair).agg(F.sum("shared").alias("shared")))
+    quiet = _quiet_pairs(*(lookup_join(rows, crowded, ["instant"], "left_anti") for rows in (left, right)))
+    busy_left, busy_right = (materialize(lookup_join(rows, crowded, ["instant"]).distinct()) for rows in (left, right))
+    found = materialize(total(quiet, _spread_pairs(*nominate(busy_left, busy_right)).withColumn("shared", F.lit(0))))
 
-    probes = lookup_join(found.select(*pair), busy_left.drop("senders"), pair[:1])
-    busy = join_readings(probes, busy_right, [pair[1], "instant"], "left_semi").select(*pair, F.lit(1).alias("shared"))
-    return union_all([found, busy]).groupBy(*pair).agg(F.sum("shared").alias("shared"))
+    probes = lookup_join(found.select(*pair), busy_left.drop("rows"), [_sender(left)])
+    confirmed = join_readings(probes, busy_right, ["instant", _sender(right)], "left_semi")
+    return total(found, confirmed.select(*pair, F.lit(1).alias("shared")))
 
 
 def frequent_partners(left: DataFrame, right: DataFrame, at_least: int, crowd: int = CROWD) -> DataFrame:
@@ -68,7 +78,7 @@ def frequent_partners(left: DataFrame, right: DataFrame, at_least: int, crowd: i
     """
 
     def without_most_crowded(busy: DataFrame) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy(_sender(busy)).orderBy(F.desc("senders"), "instant"))
+        place = F.row_number().over(Window.partitionBy(_sender(busy)).orderBy(F.desc("rows"), "instant"))
         most_crowded = busy.withColumn("_place", place).where(F.col("_place") < at_least)
         return busy.join(most_crowded, [_sender(busy), "instant"], "left_anti")
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +12,9 @@ from stridelake.operators.joins import lookup_join
 from stridelake.operators.rows import as_rows, union_all
 from stridelake.sources.scratch import materialize
 
+# The most pairs that one task is given to finish a matching with. No result depends on the number.
+SEQUENTIAL_PAIRS = 2_000_000
+
 
 def _contract(edges: DataFrame, seed: int) -> DataFrame:
     """Add to each edge what its ends become: a node's least neighbour, or itself, in an order set by `seed`."""
@@ -45,20 +51,47 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def _first_at_both_ends(pairs: DataFrame) -> DataFrame:
+    left, right, weight = pairs.columns
+    turn = F.struct((-F.col(weight)).alias("rank"), left, right, weight)
+    firsts = [pairs.groupBy(end).agg(F.min(turn).alias("turn")).select("turn") for end in (left, right)]
+    return firsts[0].join(firsts[1], "turn").select("turn.*").drop("rank")
+
+
+def _visit_in_turn(pairs: DataFrame) -> DataFrame:
+    left, right, weight = pairs.columns
+
+    def accept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        taken = set()
+        for batch in batches:
+            verdicts = []
+            for pair in batch.to_pylist():
+                ends = {(left, pair[left]), (right, pair[right])}
+                verdicts.append(taken.isdisjoint(ends))
+                if verdicts[-1]:
+                    taken |= ends
+            yield batch.filter(pa.array(verdicts, pa.bool_()))
+
+    return pairs.repartition(1).sortWithinPartitions(F.desc(weight), left, right).mapInArrow(accept, pairs.schema)
+
+
 def greedy_matching(pairs: DataFrame, left: str, right: str, weight: str) -> DataFrame:
     """The pairs accepted by going through them by descending `weight`, then `left`, then `right`, and accepting
     each whose two ends are both still free.
 
     A pair that comes first at both its ends is accepted whatever happens elsewhere. Each pass takes all such
-    pairs at once and drops their rivals, until no pair is left.
+    pairs at once and drops their rivals, which usually removes most of what is left. A block of tied pairs yields
+    only one match per pass; once passes stall like that, a rest of at most `SEQUENTIAL_PAIRS` is visited in turn.
     """
     remaining = materialize(pairs.select(left, right, weight))
-    turn = F.struct((-F.col(weight)).alias("rank"), left, right, weight).alias("turn")
-    accepted = []
-    while not accepted or not remaining.isEmpty():
-        firsts = [remaining.groupBy(end).agg(F.min(turn).alias("turn")).select("turn") for end in (left, right)]
-        winners = materialize(firsts[0].join(firsts[1], "turn").select("turn.*").drop("rank"))
+    accepted, count, stalled = [remaining.limit(0)], remaining.count(), False
+    while count:
+        if stalled and count <= SEQUENTIAL_PAIRS:
+            return union_all([*accepted, _visit_in_turn(remaining)])
+        winners = materialize(_first_at_both_ends(remaining))
         accepted.append(winners)
         free_left = lookup_join(remaining, winners.select(left), [left], "left_anti")
         remaining = materialize(lookup_join(free_left, winners.select(right), [right], "left_anti", like=remaining))
+        before, count = count, remaining.count()
+        stalled = count > before / 2
     return union_all(accepted)

@@ -91,7 +91,8 @@ def drop_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
 def join_readings(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join of two tables that both grow with the readings, on keys that include a time.
 
-    The time spreads a hot account or serial over all tasks. Neither side is ever broadcast: readings compress
-    so well that a small file says little about their size in memory.
+    The time spreads a hot account or serial over all tasks. What can stay hot is a mass of rows of one instant:
+    callers either aggregate both sides first, or neither, in which case the adaptive skew join splits it.
+    Neither side is ever broadcast: readings compress so well that a small file says little about their size.
     """
     return left.join(right.hint("merge"), list(keys), how)

@@ -36,6 +36,7 @@ class BlockedWindow:
 
     @classmethod
     def in_time(cls, keys: Sequence[str], instant: str, block_length: int = HOUR) -> BlockedWindow:
+        """A window in the order of `instant`. A block cannot hold more rows than it has milliseconds."""
         return cls(keys, [instant], period_index(instant, block_length))
 
     def row_number(self, rows: DataFrame, name: str) -> DataFrame:

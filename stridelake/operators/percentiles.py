@@ -12,35 +12,40 @@ from stridelake.operators.joins import lookup_join
 from stridelake.sources.scratch import materialize
 
 
+def _rank_buckets(bucketed: DataFrame, keys: Sequence[str], percents: Sequence[int]) -> DataFrame:
+    """For each group and `_percent`, the bucket that holds its value and that value's `_rank` in the bucket."""
+    count, group = F.col("count"), Window.partitionBy(*keys)
+    return (
+        bucketed.groupBy(*keys, "_bucket")
+        .count()
+        .withColumn("_below", F.sum(count).over(group.orderBy("_bucket")) - count)
+        .withColumn("row_count", F.sum(count).over(group))
+        .withColumn("_percent", F.explode(F.lit(list(percents))))
+        .withColumn("_rank", period_index(F.col("row_count") * F.col("_percent") + 99, 100) - F.col("_below"))
+        .where(F.col("_rank").between(1, count))
+        .select(*keys, "row_count", "_bucket", "_percent", "_rank")
+    )
+
+
 def exact_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int], bucket_width: int = 1 << 20
+    rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int], bucket_width: int = 1 << 14
 ) -> DataFrame:
-    """Per group, and for each name in `percents`, the value at ascending rank ceil(percent * n / 100).
+    """Per group its `row_count` n and, for each name in `percents`, the value at rank ceil(percent * n / 100).
 
     `value` is a whole number, and neither it nor the keys may be null. A histogram finds the bucket in which
     each rank lies; a second pass counts the distinct values of those buckets alone. Both passes aggregate
     before they shuffle.
     """
-    count = F.col("count")
     bucketed = rows.select(*keys, value, period_index(value, bucket_width).alias("_bucket"))
-    group = Window.partitionBy(*keys)
-    rank = period_index(F.col("_total") * F.col("_percent") + 99, 100)
-    targets = materialize(
-        bucketed.groupBy(*keys, "_bucket")
-        .count()
-        .withColumns({"_below": F.sum(count).over(group.orderBy("_bucket")) - count, "_total": F.sum(count).over(group)})
-        .withColumn("_percent", F.explode(F.lit(sorted(set(percents.values())))))
-        .withColumn("_rank", rank - F.col("_below"))
-        .where(F.col("_rank").between(1, count))
-        .select(*keys, "_bucket", "_percent", "_rank")
-    )
-    reached = F.sum(count).over(Window.partitionBy(*keys, "_percent").orderBy(value))
+    targets = materialize(_rank_buckets(bucketed, keys, sorted(set(percents.values()))))
+    reached = F.sum("count").over(Window.partitionBy(*keys, "_percent").orderBy(value))
+    picks = [F.min(F.when(F.col("_percent") == point, F.col(value))).alias(name) for name, point in percents.items()]
     return (
         lookup_join(bucketed, targets, [*keys, "_bucket"])
-        .groupBy(*keys, "_percent", "_rank", value)
+        .groupBy(*keys, "row_count", "_percent", "_rank", value)
         .count()
         .withColumn("_reached", reached)
         .where(F.col("_reached") >= F.col("_rank"))
-        .groupBy(*keys)
-        .agg(*(F.min(F.when(F.col("_percent") == percent, F.col(value))).alias(name) for name, percent in percents.items()))
+        .groupBy(*keys, "row_count")
+        .agg(*picks)
     )

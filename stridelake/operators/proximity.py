@@ -38,7 +38,7 @@ def join_within(
 ) -> DataFrame:
     """The pairs of a left and a right row with the same key whose times are at most `tolerance` apart."""
     pairs = join_readings(
-        _in_cells_within_reach(left, left_time, tolerance), _in_own_cell(right, right_time, tolerance), [key, "_cell"]
+        _in_cells_within_reach(left, left_time, tolerance), _in_own_cell(right, right_time, tolerance), ["_cell", key]
     )
     return pairs.where(_distance(left_time, right_time) <= tolerance).drop("_cell")
 
@@ -51,7 +51,7 @@ def join_nearest(
     A series has one row per time, and of two equally near rows the earlier wins. Each right row is given the
     times of its two neighbours, so the join itself can tell the nearest and emits no other candidates.
     """
-    in_order = Window.partitionBy(series, key, "_cell").orderBy(right_time)
+    in_order = Window.partitionBy("_cell", series, key).orderBy(right_time)
     candidates = _in_cells_within_reach(right, right_time, tolerance).withColumns(
         {"_previous": F.lag(right_time).over(in_order), "_next": F.lead(right_time).over(in_order)}
     )
@@ -61,5 +61,5 @@ def join_nearest(
         & (F.col("_previous").isNull() | (distance < _distance(left_time, "_previous")))
         & (F.col("_next").isNull() | (distance <= _distance(left_time, "_next")))
     )
-    pairs = join_readings(_in_own_cell(left, left_time, tolerance), candidates, [key, "_cell"])
+    pairs = join_readings(_in_own_cell(left, left_time, tolerance), candidates, ["_cell", key])
     return pairs.where(is_nearest).drop("_cell", "_previous", "_next")

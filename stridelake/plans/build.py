@@ -14,7 +14,7 @@ from stridelake.operators.rows import union_all
 from stridelake.plans.jobs import ZONE_JOBS, WriteOptions
 from stridelake.schemas import FEEDS, ZONE_SCHEMAS, require_schema
 from stridelake.session import side_by_side
-from stridelake.sources.files import Journal
+from stridelake.sources.journal import Journal
 from stridelake.sources.lake import Lake
 from stridelake.sources.tables import Check
 
@@ -27,7 +27,7 @@ def finishing_attempt(lake: Lake, name: str, build_id: str) -> int | None:
     """The attempt in which a build finished a table. It is recorded in the very step that publishes the table."""
     table = lake.find(name)
     for load in table.version().loads if table else ():
-        build, _, attempt = (load or "").rpartition(" attempt ")
+        build, _, attempt = load.rpartition(" attempt ")
         if build == f"build {build_id}":
             return int(attempt)
     return None

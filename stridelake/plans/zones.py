@@ -17,8 +17,8 @@ from stridelake.sources.scratch import materialize
 _DECIDING = ["registrationdate", "serialnumber"]
 RECORD_ORDER = _DECIDING + [name for name in CUSTOMER.names if name not in (*_DECIDING, "email")]
 
-# What a trainer reading shares with the phone reading that it matches.
-MATCH_KEYS = ["serialnumber", "sensorreadingtime"]
+# What a trainer reading shares with the phone reading that it matches. The time leads because it sorts faster.
+MATCH_KEYS = ["sensorreadingtime", "serialnumber"]
 
 
 def consents() -> Column:

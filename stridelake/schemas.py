@@ -103,18 +103,13 @@ ZONE_SCHEMAS = {
     "machine_learning_curated": TRAINING,
 }
 
-# The column that ties each table's rows to a customer.
-OWNER_KEYS = {
-    "customer_landing": "email",
-    "accelerometer_landing": "user_",
-    "step_trainer_landing": "serialnumber",
-    "step_labels": "user_",
-    "customer_trusted": "email",
-    "accelerometer_trusted": "user_",
-    "customers_curated": "email",
-    "step_trainer_trusted": "serialnumber",
-    "machine_learning_curated": "accelerometer_user",
-}
+# The columns that tie a row to a customer, the most direct first.
+_OWNER_COLUMNS = ("email", "user_", "accelerometer_user", "serialnumber")
+
+
+def owner_key(schema: StructType) -> str | None:
+    """The column that says whose a table's rows are: an email if there is one, else a serial, else None."""
+    return next((name for name in _OWNER_COLUMNS if name in schema.names), None)
 
 
 @dataclass(frozen=True)
@@ -125,6 +120,10 @@ class Feed:
     keys: tuple[str, ...]
     schema: StructType
 
+    @property
+    def types(self) -> list[DataType]:
+        return [field.dataType for field in self.schema]
+
     @property
     def table(self) -> str:
         return f"{self.name}_landing"

@@ -25,6 +25,7 @@ def literal(value: object) -> str:
 
 
 def ensure_database(spark: SparkSession, database: str, location: str) -> None:
+    """Create the database unless it exists."""
     folder = literal(files.absolute(spark, location))
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {folder}")
 
@@ -105,6 +106,7 @@ def register_view(spark: SparkSession, database: str, view: str, query: str) ->
 
 
 def set_properties(spark: SparkSession, database: str, table: str, properties: Mapping[str, object]) -> None:
+    """Set table properties, whose values are stored as text."""
     pairs = ", ".join(f"{literal(key)} = {literal(value)}" for key, value in properties.items())
     spark.sql(f"ALTER TABLE {quoted(database, table)} SET TBLPROPERTIES ({pairs})")
 

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import json
 import uuid
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -42,6 +42,7 @@ def remove_if_own(spark: SparkSession, path: str) -> bool:
     """Remove a folder from `new_folder`, or one directly inside it. Any other path is left alone."""
     if not _is_own(path):
         return False
+    _made_in_this_run.discard(path)
     system, location = _locate(spark, path)
     return system.delete(location, True)
 
@@ -55,6 +56,11 @@ def new_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return path
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     system, location = _locate(spark, path)
     system.mkdirs(location)
@@ -85,39 +91,17 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
-class Journal:
-    """A folder of small JSON records, numbered from 1. A record appears whole or not at all."""
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._spark = spark
-        self._folder = folder
-
-    def __len__(self) -> int:
-        system, pattern = _locate(self._spark, join(self._folder, "*.json"))
-        return len(system.globStatus(pattern) or ())
-
-    def read(self, number: int) -> dict[str, Any]:
-        system, location = _locate(self._spark, self._path(number))
-        stream = system.open(location)
-        try:
-            return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
-
-    def latest(self) -> dict[str, Any] | None:
-        count = len(self)
-        return self.read(count) if count else None
-
-    def append(self, record: dict[str, Any], number: int | None = None) -> None:
-        """Add a record. Given its expected `number`, fail if another writer has taken that meanwhile."""
-        draft = join(self._folder, f"{uuid.uuid4().hex}.draft")
-        system, location = _locate(self._spark, draft)
-        stream = system.create(location, False)
-        try:
-            stream.write(json.dumps(record).encode())
-        finally:
-            stream.close()
-        move(self._spark, draft, self._path(number or len(self) + 1))
-
-    def _path(self, number: int) -> str:
-        return join(self._folder, f"{number:08d}.json")
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, which must not exist yet. Nobody can see it half written."""
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    system, location = _locate(spark, draft)
+    with closing(system.create(location, False)) as stream:
+        stream.write(text.encode())
+    move(spark, draft, path)

@@ -11,7 +11,13 @@ from pyspark.sql.types import StructType
 from stridelake.functions.instants import DAY
 from stridelake.sources import catalog, files
 from stridelake.sources.scratch import scratch_folder
-from stridelake.sources.tables import SegmentedTable, SnapshotTable, StoredTable
+from stridelake.sources.segments import SegmentedTable
+from stridelake.sources.tables import Partitioning, SnapshotTable, StoredTable, version_journal
+
+_LAYOUTS = {kind.layout: kind for kind in (SnapshotTable, SegmentedTable)}
+
+# Every write adds a folder and a catalog partition to each bucket, so more buckets would cost more than they save.
+_MAX_BUCKETS = 256
 
 
 class Lake:
@@ -36,9 +42,19 @@ class Lake:
         return catalog.read_table(self.spark, self.database, name)
 
     def find(self, name: str) -> StoredTable | None:
-        return StoredTable.find(self.spark, self.database, name, self.path(name))
+        """The stored table `name` in the layout in which it was last written; None until a write has finished."""
+        record = version_journal(self.spark, self.path(name)).latest()
+        if record is None:
+            return None
+        kind, schema = _LAYOUTS[record["layout"]], StructType.fromJson(record["schema"])
+        return kind(self.spark, self.database, name, self.path(name), schema, record["partition_by"])
+
+    def stored_tables(self) -> list[StoredTable]:
+        """Every finished table under the root."""
+        return [table for name in files.subfolders(self.spark, self.root) if (table := self.find(name))]
 
     def open(self, name: str) -> StoredTable:
+        """Like `find`, for a table that has to exist."""
         table = self.find(name)
         if table is None:
             raise FileNotFoundError(f"no finished table is stored under {self.path(name)}")
@@ -48,10 +64,17 @@ class Lake:
         """A table to be written whole."""
         return SnapshotTable(self.spark, self.database, name, self.path(name), schema, partition_by)
 
-    def growing(self, name: str, schema: StructType, partition_by: Sequence[str] = ()) -> StoredTable:
-        """A table to append to and patch. One that is already stored keeps the layout it has."""
-        fresh = SegmentedTable(self.spark, self.database, name, self.path(name), schema, partition_by)
-        return self.find(name) or fresh
+    def growing(self, name: str, schema: StructType, partition_by: Partitioning = ()) -> StoredTable:
+        """A table to append to and patch. One that is already stored keeps its partitions.
+
+        An unpartitioned snapshot becomes the first segment, so that appending to it does not rewrite it.
+        """
+        stored = self.find(name)
+        if stored and stored.partition_by:
+            return stored
+        if stored:
+            schema, partition_by = stored.schema, ()
+        return SegmentedTable(self.spark, self.database, name, self.path(name), schema, partition_by)
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Store and register `rows` as the whole of table `name`, and read them back."""
@@ -61,7 +84,7 @@ class Lake:
 
     def register_all(self) -> list[str]:
         """Register every finished table under the root, and return their names."""
-        tables = [table for name in files.subfolders(self.spark, self.root) if (table := self.find(name))]
+        tables = self.stored_tables()
         for table in tables:
             table.register()
         return [table.name for table in tables]
@@ -75,11 +98,12 @@ class Lake:
         finally:
             self.spark.catalog.setCurrentDatabase(earlier)
 
-    def by_hash(self, key: str) -> list[str]:
-        """Partitions that confine each value of `key` to one of as many buckets as the cluster has cores."""
-        return [f"pmod(xxhash64({key}), {self.spark.sparkContext.defaultParallelism}) AS key_bucket"]
+    def by_hash(self, key: str) -> Partitioning:
+        """Partitions that confine each value of `key` to one bucket. A new table gets about one bucket per core."""
+        buckets = min(self.spark.sparkContext.defaultParallelism, _MAX_BUCKETS)
+        return {"key_bucket": f"pmod(xxhash64({key}), {buckets})"}
 
     @staticmethod
-    def by_period(instant: str, length: int = DAY) -> list[str]:
+    def by_period(instant: str, length: int = DAY) -> Partitioning:
         """Partitions that each cover `length` milliseconds of the column `instant`."""
-        return [f"{instant} div {length} AS period"]
+        return {"period": f"{instant} div {length}"}

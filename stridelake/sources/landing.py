@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stridelake.schemas import BIGINT, CUSTOMER, LABELS, LINES, MOTION, TRAINER, extended
 from stridelake.sources import catalog, files
@@ -24,6 +25,11 @@ LANDING_SCHEMAS = {
 CUTOFF = 1_710_460_800_000
 
 
+def two_loads(rows: DataFrame, cutoff: int) -> dict[str, DataFrame]:
+    """The rows that landed before `cutoff`, as the load "first", and the others as "second"."""
+    return {"first": rows.where(F.col("landedat") < cutoff), "second": rows.where(F.col("landedat") >= cutoff)}
+
+
 @dataclass(frozen=True)
 class LandingData:
     """Reads the tables in `folder` under their pinned schemas."""

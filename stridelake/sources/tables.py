@@ -1,58 +1,76 @@
 """Parquet tables that can be rewritten while they are read and after a job was killed.
 
-A write goes to a new folder under the table's path. One small journal record then names the folders that make
-up the table, and the catalog is pointed at them. Until that record exists the table is unchanged. A write may
-carry a *load* name; a table takes each name once, which is what makes reruns and replayed batches harmless.
+Spark's own overwrite deletes a table before it has the new rows, and its append adds a repeated load twice. Here
+a write goes to a new folder under the table's path. One small journal record then names the folders that make up
+the table, and the catalog is pointed at them. Until that record exists the table is unchanged.
+
+A write may carry a *load* name. A table takes each name once, which makes reruns and replayed batches harmless.
 There must be one writer per table at a time.
 """
 
 from __future__ import annotations
 
 import logging
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
-from itertools import chain
-from urllib.parse import unquote
+from dataclasses import dataclass, field
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stridelake.operators.joins import drop_keys, keep_keys
-from stridelake.schemas import STRING, extended, require_schema
-from stridelake.session import side_by_side
+from stridelake.operators.rows import no_rows
+from stridelake.schemas import require_schema
 from stridelake.sources import catalog, files
+from stridelake.sources.journal import Journal
 
 log = logging.getLogger(__name__)
 
 # Is given the rows just written, before any reader can see them, and raises to stop their publication.
 Check = Callable[[DataFrame], None]
 
-SEGMENT = "segment"
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Columns of the table, or the names of derived partition columns with the SQL that computes each.
+Partitioning = Sequence[str] | Mapping[str, str]
+
+
+def batch_load(stream: str, number: int) -> str:
+    """The load name of a stream's batch. Only the latest batch can be replayed, so tables forget the earlier ones."""
+    return f"batch {number} of stream {stream}"
+
+
+def _origin(load: str) -> str:
+    return re.sub(r"\Abatch \d+ of stream ", "batches of stream ", load)
 
 
 @dataclass(frozen=True)
 class Version:
-    """A state of a table: the load name of every write so far, and the folders that hold its rows."""
+    """A state of a table: the folders that hold its rows, and for each load so far the version that took it."""
 
-    loads: tuple[str | None, ...] = ()
-    folders: tuple[str, ...] = ()
+    number: int = 0
+    folders: Sequence[str] = ()
+    loads: Mapping[str, int] = field(default_factory=dict)
 
+    def followed_by(self, folders: Sequence[str], load: str | None) -> Version:
+        """The next version, which holds `folders` and has taken `load`."""
+        if load is None:
+            return Version(self.number + 1, folders, self.loads)
+        others = {name: number for name, number in self.loads.items() if _origin(name) != _origin(load)}
+        return Version(self.number + 1, folders, {**others, load: self.number + 1})
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(0).where(F.lit(False)).select(*columns)
 
-
-def _journal(spark: SparkSession, path: str) -> files.Journal:
-    return files.Journal(spark, files.join(path, "_versions"))
+def version_journal(spark: SparkSession, path: str) -> Journal:
+    """The versions of the table stored under `path`, each with the table's layout, schema and partitioning."""
+    return Journal(spark, files.join(path, "_versions"))
 
 
 class StoredTable(ABC):
     """A table with a pinned schema, stored under `path` and known to the catalog as `database.name`."""
 
+    layout: ClassVar[str]
+
     def __init__(
         self,
         spark: SparkSession,
@@ -60,47 +78,55 @@ class StoredTable(ABC):
         name: str,
         path: str,
         schema: StructType,
-        partition_by: Sequence[str] = (),
+        partition_by: Partitioning = (),
     ) -> None:
         self.spark = spark
         self.database = database
         self.name = name
         self.path = files.absolute(spark, path)
         self.schema = schema
-        self.partition_by = tuple(partition_by)
-        self._versions = _journal(spark, self.path)
-
-    @staticmethod
-    def find(spark: SparkSession, database: str, name: str, path: str) -> StoredTable | None:
-        """The table stored under `path`, in the layout in which it was last written."""
-        record = _journal(spark, path).latest()
-        if record is None:
-            return None
-        kind = SegmentedTable if record["segmented"] else SnapshotTable
-        return kind(spark, database, name, path, StructType.fromJson(record["schema"]), record["partition_by"])
+        if not isinstance(partition_by, Mapping):
+            partition_by = {column: catalog.quoted(column) for column in partition_by}
+        self.partition_by = dict(partition_by)
+        self._journal = version_journal(spark, self.path)
 
     def version(self, before: str | None = None) -> Version:
         """The current state or, if the table has taken the load `before`, the state that this load found."""
-        record = self._versions.latest()
-        if record and before is not None and before in record["loads"]:
-            number = record["loads"].index(before)
-            record = self._versions.read(number) if number else None
-        return Version(tuple(record["loads"]), tuple(record["folders"])) if record else Version()
+        current = self._version_at(len(self._journal))
+        return self._version_at(current.loads[before] - 1) if before in current.loads else current
 
     def has_load(self, load: str | None) -> bool:
-        return load is not None and load in self.version().loads
+        """Whether a write with this load name has been committed."""
+        return load in self.version().loads
 
     def read(self, where: Column | None = None, before: str | None = None) -> DataFrame:
         """The rows of `version(before)`. Later writes do not change what the returned frame reads."""
         rows = self._scan(self.version(before).folders)
         return (rows if where is None else rows.where(where)).select(*self.schema.names)
 
+    def written_by(self, load: str) -> DataFrame:
+        """The rows in the files of a load: all that it added, and any that it had to rewrite."""
+        number = self.version().loads[load]
+        folders = set(self._version_at(number).folders) - set(self._version_at(number - 1).folders)
+        return self._scan(sorted(folders)).select(*self.schema.names)
+
+    def stored_schema(self) -> StructType:
+        """The columns that the table's files really have."""
+        folders = self.version().folders
+        if not folders:
+            return self.schema
+        stored = self.spark.read.option("mergeSchema", True).parquet(*map(self._at, folders)).schema
+        in_folder_names = set(self.partition_by) - set(stored.names)
+        return StructType(stored.fields + [column for column in self.schema if column.name in in_folder_names])
+
     def partitions_of(self, rows: DataFrame) -> Column:
         """A condition for `read` and `patch` that selects the partitions in which `rows` belong."""
-        wanted = rows.selectExpr(*self.partition_by).distinct().collect() if self.partition_by else []
         condition = F.lit(True)
-        for name in self._partition_columns:
-            values = {row[name] for row in wanted}
+        if not self.partition_by:
+            return condition
+        partitions = self._with_partitions(rows).select(*self.partition_by).distinct().collect()
+        for name in self.partition_by:
+            values = {partition[name] for partition in partitions}
             listed = F.col(name).isin(*(values - {None}))
             condition &= (listed | F.col(name).isNull()) if None in values else listed
         return condition
@@ -111,6 +137,7 @@ class StoredTable(ABC):
             self._commit(base, self._write(self._laid_out(rows), check), load)
 
     def append(self, rows: DataFrame, load: str | None = None) -> None:
+        """Add `rows` to the table."""
         self.patch(add=rows, load=load)
 
     def patch(
@@ -138,82 +165,93 @@ class StoredTable(ABC):
         if stale or written or load is not None:
             self._commit(base, sorted(set(base.folders) - set(stale)) + written, load)
 
-    def vacuum(self) -> list[str]:
-        """Remove the superseded and abandoned folders that this run wrote; frames that read them break.
+    def register(self) -> None:
+        """Point the catalog at the current version, for instance in a session with an empty catalog."""
+        version = self.version()
+        if version.number:
+            self._publish(version.folders)
+
+    def unused_folders(self, keep_versions: int = 1) -> list[str]:
+        """The superseded and abandoned folders: those that none of the latest `keep_versions` versions uses.
+
+        A write that is still under way looks abandoned, so ask only while the table has no other writer.
+        """
+        if keep_versions < 1:
+            raise ValueError("the current version has to be kept")
+        latest = len(self._journal)
+        kept = [self._version_at(number) for number in range(max(latest - keep_versions, 0) + 1, latest + 1)]
+        used = {folder for version in kept for folder in version.folders}
+        used_in_part = {folder.partition("/")[0] for folder in used if "/" in folder}
+        writes = {write for write in files.subfolders(self.spark, self.path) if write.startswith("write-")}
+        parts = {folder for write in used_in_part for folder in self._partition_folders(write)}
+        return [self._at(folder) for folder in sorted(((writes - used_in_part) | parts) - used)]
+
+    def vacuum(self, keep_versions: int = 1) -> list[str]:
+        """Remove those `unused_folders` that this run wrote; frames that read them break.
 
         Folders of other runs are never removed. They are returned, for the storage's retention job.
         """
-        live = self.version().folders
-        partly_live = {folder.partition("/")[0] for folder in live if "/" in folder}
-        found = [
-            files.join(top, name) if top in partly_live else top
-            for top in files.subfolders(self.spark, self.path)
-            if top.startswith("write-")
-            for name in (files.subfolders(self.spark, self._at(top)) if top in partly_live else [top])
-        ]
-        unused = [self._at(folder) for folder in sorted(set(found) - set(live))]
+        unused = self.unused_folders(keep_versions)
         left = [folder for folder in unused if not files.remove_if_own(self.spark, folder)]
+        self._forget({folder.removeprefix(self._at("")) for folder in set(unused) - set(left)})
         if left:
-            log.warning("%s no longer uses these folders of other runs: %s", self.name, ", ".join(left))
+            log.warning("%s has %d unused folders of other runs, such as %s", self.name, len(left), left[0])
         return left
 
-    def stored_schema(self) -> StructType:
-        """The columns that the table's files really have."""
-        folders = self.version().folders
-        if not folders:
-            return self.schema
-        stored = self.spark.read.option("mergeSchema", True).parquet(*map(self._at, folders)).schema
-        in_folder_names = [name for name in self.partition_by if name in self.schema.names]
-        return StructType(stored.fields + [self.schema[n] for n in in_folder_names if n not in stored.names])
-
-    def register(self) -> None:
-        """Point the catalog at the current version, for instance in a session with an empty catalog."""
-        version = self.version()
-        if version.loads:
-            self._publish(version.folders)
-
     def _at(self, folder: str) -> str:
         return files.join(self.path, folder)
 
+    def _version_at(self, number: int) -> Version:
+        if number == 0:
+            return Version()
+        record = self._journal.read(number)
+        return Version(number, tuple(record["folders"]), record["loads"])
+
     def _unless_loaded(self, load: str | None) -> Version | None:
         base = self.version()
-        if load is None or load not in base.loads:
+        if load not in base.loads:
             return base
         # The run that took the load may have been stopped before it reached the catalog.
         self._publish(base.folders)
         return None
 
+    def _partition_folders(self, write: str) -> list[str]:
+        folders = [write]
+        for _ in self.partition_by:
+            folders = [files.join(top, name) for top in folders for name in files.subfolders(self.spark, self._at(top))]
+        return folders
+
+    def _with_partitions(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns({name: F.expr(sql) for name, sql in self.partition_by.items()})
+
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         require_schema(self.name, rows.schema, self.schema)
         if not self.partition_by:
             return rows
         # Rebalancing gives a partition few files, yet splits a large partition over many tasks.
-        return self._with_partitions(rows).hint("rebalance", *self._partition_columns)
+        return self._with_partitions(rows).hint("rebalance", *self.partition_by)
 
     def _write_folder(self, rows: DataFrame, check: Check | None) -> str:
         folder = files.new_folder(self.path, "write")
-        rows.write.partitionBy(*self._partition_columns).parquet(folder)
+        rows.write.partitionBy(*self.partition_by).parquet(folder)
         if check:
             check(self.spark.read.schema(rows.schema).parquet(folder).select(*self.schema.names))
         return folder.rpartition("/")[2]
 
     def _commit(self, base: Version, folders: Sequence[str], load: str | None) -> None:
+        version = base.followed_by(folders, load)
         record = {
-            "segmented": isinstance(self, SegmentedTable),
+            "layout": self.layout,
             "schema": self.schema.jsonValue(),
             "partition_by": self.partition_by,
-            "loads": [*base.loads, load],
-            "folders": folders,
+            "folders": version.folders,
+            "loads": version.loads,
         }
-        self._versions.append(record, number=len(base.loads) + 1)
+        self._journal.append(record, version.number)
         self._publish(folders)
 
-    @property
-    def _partition_columns(self) -> list[str]:
-        return [expression.split()[-1] for expression in self.partition_by]
-
-    def _with_partitions(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("*", *(key for key in self.partition_by if key not in self.schema.names))
+    def _forget(self, removed: set[str]) -> None:
+        """Take removed folders out of the catalog, if it has entries for them."""
 
     @abstractmethod
     def _scan(self, folders: Sequence[str]) -> DataFrame:
@@ -235,7 +273,9 @@ class StoredTable(ABC):
 
 
 class SnapshotTable(StoredTable):
-    """A table that is one folder and is rewritten whole. `partition_by` names columns of the schema."""
+    """An external table that is one folder and is rewritten whole. It can be partitioned by its own columns."""
+
+    layout = "snapshot"
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -247,104 +287,10 @@ class SnapshotTable(StoredTable):
 
     def _publish(self, folders: Sequence[str]) -> None:
         location = self._at(folders[0])
-        catalog.register_table(self.spark, self.database, self.name, location, self.schema, self.partition_by)
+        catalog.register_table(self.spark, self.database, self.name, location, self.schema, list(self.partition_by))
 
     def _to_rewrite(
         self, folders: Sequence[str], remove: DataFrame | None, adding: bool, within: Column | None
     ) -> list[str]:
         untouched = not adding and (remove is None or keep_keys(self._scan(folders), remove).isEmpty())
         return [] if untouched else list(folders)
-
-
-class SegmentedTable(StoredTable):
-    """A table that grows by appends and is patched in parts.
-
-    A segment is the rows of one write in one partition. An append adds segments, and a patch rewrites only the
-    segments that lose a row. The segments are partitions of the catalog table `<name>_segments`; `<name>` is a
-    view of the current ones, so that readers switch from one version to the next in one step.
-
-    `partition_by` holds column names or expressions of the form `<sql> AS <name>`.
-    """
-
-    def __init__(self, *arguments, **options) -> None:
-        super().__init__(*arguments, **options)
-        self._in_catalog: set[str] | None = None
-
-    def rewrite(self, file_counts: Mapping[tuple[str, ...], int]) -> None:
-        """Replace each group of segments by that many files with the same rows, which are counted to be sure."""
-        base = self.version()
-
-        def rewritten(segments: tuple[str, ...]) -> list[str]:
-            rows = self._scan(segments).drop(SEGMENT)
-
-            def same_row_count(written: DataFrame) -> None:
-                before, after = rows.count(), written.count()
-                if before != after:
-                    raise RuntimeError(f"rewriting {self.name} turned {before} rows into {after}")
-
-            return self._write(rows.coalesce(file_counts[segments]), same_row_count)
-
-        self._add_partitions(base.folders)
-        written = chain.from_iterable(side_by_side(self.spark, rewritten, file_counts))
-        self._commit(base, [*sorted(set(base.folders).difference(*file_counts)), *written], None)
-
-    @property
-    def _segments_table(self) -> str:
-        return catalog.quoted(self.database, f"{self.name}_segments")
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        self._add_partitions(folders)
-        return self.spark.table(self._segments_table).where(self._in_segments(folders))
-
-    def _write(self, rows: DataFrame, check: Check | None = None) -> list[str]:
-        folders = [self._write_folder(rows, check)]
-        for _ in self.partition_by:
-            folders = [
-                files.join(folder, name)
-                for folder in folders
-                for name in files.subfolders(self.spark, self._at(folder))
-            ]
-        return folders
-
-    def _publish(self, folders: Sequence[str]) -> None:
-        self._add_partitions(folders)
-        columns = ", ".join(map(catalog.quoted, self.schema.names))
-        query = f"SELECT {columns} FROM {self._segments_table} WHERE {self._in_segments(folders)}"
-        catalog.register_view(self.spark, self.database, self.name, query)
-
-    def _to_rewrite(
-        self, folders: Sequence[str], remove: DataFrame | None, adding: bool, within: Column | None
-    ) -> list[str]:
-        if remove is None or not folders:
-            return []
-        stored = self._scan(folders) if within is None else self._scan(folders).where(within)
-        return [row[SEGMENT] for row in keep_keys(stored, remove).select(SEGMENT).distinct().collect()]
-
-    @staticmethod
-    def _in_segments(folders: Sequence[str]) -> str:
-        return f"{SEGMENT} IN ({', '.join(map(catalog.literal, folders))})" if folders else "false"
-
-    def _add_partitions(self, folders: Sequence[str]) -> None:
-        if self._in_catalog is None:
-            schema = self._with_partitions(no_rows(self.spark, self.schema)).schema
-            catalog.create_table(
-                self.spark,
-                self.database,
-                f"{self.name}_segments",
-                self.path,
-                extended(schema, **{SEGMENT: STRING}),
-                [*self._partition_columns, SEGMENT],
-            )
-            self._in_catalog = set()
-        missing = [self._partition_clause(folder) for folder in folders if folder not in self._in_catalog]
-        if missing:
-            self.spark.sql(f"ALTER TABLE {self._segments_table} ADD IF NOT EXISTS {' '.join(missing)}")
-            self._in_catalog.update(folders)
-
-    def _partition_clause(self, folder: str) -> str:
-        values = [unquote(part.partition("=")[2]) for part in folder.split("/")[1:]]
-        spec = ", ".join(
-            f"{catalog.quoted(name)} = {catalog.literal(None if value == _NULL_PARTITION else value)}"
-            for name, value in zip([*self._partition_columns, SEGMENT], [*values, folder])
-        )
-        return f"PARTITION ({spec}) LOCATION {catalog.literal(self._at(folder))}"

@@ -13,8 +13,9 @@ from stridelake.operators.joins import lookup_join
 from stridelake.operators.rows import present, union_all
 from stridelake.plans.zones import consents
 from stridelake.schemas import BIGINT, STRING, TRUSTED_MOTION, schema_of
+from stridelake.session import side_by_side
 from stridelake.sources.lake import Lake
-from stridelake.sources.scratch import cached, materialized
+from stridelake.sources.scratch import materialized
 from stridelake.streaming.runner import start_batches
 
 CURRENT_CONSENT = schema_of(user_=STRING, lastupdatedate=BIGINT, consenting=BooleanType())
@@ -31,20 +32,25 @@ def follow_consent(lake: Lake, customers: DataFrame, motion: DataFrame, every: s
     received = lake.growing("accelerometer_received", TRUSTED_MOTION)
     trusted = lake.growing("accelerometer_trusted", TRUSTED_MOTION, lake.by_hash("user_"))
 
+    def keep_readings(batch: DataFrame, load: str) -> None:
+        received.append(batch.where(~present("consenting")).select(*TRUSTED_MOTION.names), load)
+
+    def note_statements(batch: DataFrame, load: str) -> None:
+        newest_first = [F.desc_nulls_last("lastupdatedate"), "consenting"]
+        upsert_first(statements, batch.where(present("consenting")), ["user_"], newest_first, load)
+
+    def consenting(before: str | None = None) -> DataFrame:
+        return statements.read(F.col("consenting"), before).select("user_")
+
     def apply(batch: DataFrame, load: str) -> None:
-        with cached(batch):
-            readings = batch.where(~present("consenting")).select(*TRUSTED_MOTION.names)
-            received.append(readings, load)
-            newest_first = [F.desc_nulls_last("lastupdatedate"), "consenting"]
-            upsert_first(statements, batch.where(present("consenting")), ["user_"], newest_first, load)
-
-            was, now = (rows.where("consenting").select("user_") for rows in (statements.read(before=load), statements.read()))
-            with materialized(consent_changes(was, now)) as changes:
-                admitted = lookup_join(readings, now, ["user_"], "left_semi")
-                apply_consent_changes(trusted, changes, received.read(before=load), admitted, load)
+        side_by_side(lake.spark, lambda step: step(batch, load), [keep_readings, note_statements])
+        admitted = lookup_join(received.written_by(load), consenting(), ["user_"], "left_semi")
+        with materialized(consent_changes(consenting(before=load), consenting())) as changes:
+            apply_consent_changes(trusted, changes, received.read(before=load), admitted, load)
         trusted.vacuum()
 
     records = customers.where(present("email")).select(
         F.col("email").alias("user_"), "lastupdatedate", consents().alias("consenting")
     )
-    return start_batches(lake, "consent", union_all([motion.select(*TRUSTED_MOTION.names), records]), apply, every)
+    both = union_all([motion.select(*TRUSTED_MOTION.names), records])
+    return start_batches(both, apply, [statements, received, trusted], every)

@@ -7,21 +7,36 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stridelake.landing.ingest import write_landing_folder
 from stridelake.models import steps
 from stridelake.plans.zones import curated_serials, trusted_customers, with_holders
-from stridelake.schemas import CUSTOMER, TRAINER, TRAINING, TRUSTED_MOTION
+from stridelake.schemas import CUSTOMER, FEEDS, TRAINER, TRAINING, TRUSTED_MOTION
+from stridelake.sources import files
 from stridelake.sources.lake import Lake
-from stridelake.sources.landing import CUTOFF, LandingData
+from stridelake.sources.landing import CUTOFF, LandingData, two_loads
 from stridelake.sources.scratch import materialize
-from stridelake.streaming import consent, readings, zones
+from stridelake.streaming import consent, landing, readings, zones
 from stridelake.streaming.runner import replay
 
 
 def stream_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger of good, bad and blank lines per file, after loading all three feeds as a stream."""
     lake = Lake.scratch(spark)
-    replay(lake, [LandingData(spark, data_dir).lines], lambda lines: zones.load_lines(lake, lines))
-    return zones.read_ledger(lake)
+    replay(lake, [LandingData(spark, data_dir).lines], lambda lines: landing.load_lines(lake, lines))
+    return landing.read_ledger(lake)
+
+
+def lake_update_from_json(spark: SparkSession, data_dir: str, cutoff: int = CUTOFF) -> DataFrame:
+    """The training table of a lake that takes in the JSON files from before `cutoff`, and in a second run the rest."""
+    lake = Lake.scratch(spark)
+    inbox = lake.path("inbox")
+    for name, lines in two_loads(LandingData(spark, data_dir).lines, cutoff).items():
+        delivery = write_landing_folder(lines, lake.root)
+        for feed in FEEDS:
+            files.make_folder(spark, files.join(inbox, feed))
+            files.move(spark, files.join(delivery, feed), files.join(inbox, feed, name))
+        landing.take_in_deliveries(lake, inbox)
+    return lake.growing("machine_learning_curated", TRAINING).read()
 
 
 def stream_customer_trusted(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Streams that clean, summarise and score readings. Each function starts its job and returns the running query.
 
 The devices' clocks are reset or run ahead, so a watermark on them would drop good readings. Lateness is judged
-row by row against `landedat` instead, and the state is the output table itself, partitioned by day, of which a
-batch reads and rewrites only the days it concerns.
+row by row against `landedat` instead, and the state is the output table itself, partitioned by time, of which a
+batch reads and rewrites only the periods it concerns.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stridelake.activity.motion import intensity_totals, mean_magnitude, merged_intensity_totals
-from stridelake.functions.instants import DAY, HOUR, MINUTE, at_most_after, period_start
+from stridelake.functions.instants import DAY, HOUR, MINUTE, WEEK, at_most_after, period_start
 from stridelake.functions.sensors import AXES
 from stridelake.maintenance.upsert import upsert_first
 from stridelake.models import steps
@@ -21,8 +21,9 @@ from stridelake.operators.rows import present
 from stridelake.operators.spans import merge_spans, short_spans, split_at_blocks
 from stridelake.plans.zones import of_consenting_users
 from stridelake.schemas import BIGINT, DOUBLE, INT, MOTION, STRING, TRUSTED_MOTION, extended, schema_of
+from stridelake.session import side_by_side
 from stridelake.sources.lake import Lake
-from stridelake.sources.scratch import cached, materialized
+from stridelake.sources.scratch import materialized
 from stridelake.streaming.runner import start_batches
 
 DELIVERED_MOTION = extended(MOTION, landedat=BIGINT)
@@ -36,7 +37,12 @@ HOURLY_TOTALS = schema_of(
     peak_magnitude=DOUBLE,
 )
 TRAINER_SESSIONS = schema_of(
-    serialnumber=STRING, session_start=BIGINT, session_end=BIGINT, reading_count=BIGINT, min_distance=INT, max_distance=INT
+    serialnumber=STRING,
+    session_start=BIGINT,
+    session_end=BIGINT,
+    reading_count=BIGINT,
+    min_distance=INT,
+    max_distance=INT,
 )
 _SESSION_MEASURES = {"reading_count": F.sum, "min_distance": F.min, "max_distance": F.max}
 
@@ -53,9 +59,9 @@ def drop_resends(lake: Lake, motion: DataFrame, customers: DataFrame, every: str
     table = lake.growing("accelerometer_deduplicated", DELIVERED_MOTION, lake.by_period("timestamp_"))
 
     def apply(batch: DataFrame, load: str) -> None:
-        upsert_first(table, of_consenting_users(batch, customers), ["user_", "timestamp_"], ["landedat", *AXES], load)
+        upsert_first(table, of_consenting_users(batch, customers), ["timestamp_", "user_"], ["landedat", *AXES], load)
 
-    return start_batches(lake, table.name, motion.where(present("timestamp_")), apply, every)
+    return start_batches(motion.where(present("timestamp_")), apply, [table], every)
 
 
 def total_by_hour(
@@ -66,19 +72,24 @@ def total_by_hour(
     Readings without a time, or that land more than `max_delay` after it, go to accelerometer_late instead.
     """
     hour = ["user_", "hour_start"]
-    table = lake.growing("hourly_motion", HOURLY_TOTALS, lake.by_period("hour_start"))
+    table = lake.growing("hourly_motion", HOURLY_TOTALS, lake.by_period("hour_start", WEEK))
     late = lake.growing("accelerometer_late", DELIVERED_MOTION)
+    on_time = _is_on_time("timestamp_", max_delay)
 
-    def apply(batch: DataFrame, load: str) -> None:
-        on_time = _is_on_time("timestamp_", max_delay)
+    def set_aside(batch: DataFrame, load: str) -> None:
         late.append(of_consenting_users(batch.where(~on_time), customers), load)
+
+    def add_up(batch: DataFrame, load: str) -> None:
         totals = batch.where(on_time).groupBy("user_", period_start("timestamp_", HOUR).alias("hour_start"))
         with materialized(of_consenting_users(totals.agg(*intensity_totals()), customers, like=batch)) as arrived:
-            days = table.partitions_of(arrived)
-            both = keep_keys(table.read(days), arrived.select(*hour)).unionByName(arrived)
-            table.patch(arrived.select(*hour), both.groupBy(*hour).agg(*merged_intensity_totals()), load, days)
+            weeks = table.partitions_of(arrived)
+            both = keep_keys(table.read(weeks), arrived.select(*hour)).unionByName(arrived)
+            table.patch(arrived.select(*hour), both.groupBy(*hour).agg(*merged_intensity_totals()), load, weeks)
+
+    def apply(batch: DataFrame, load: str) -> None:
+        side_by_side(lake.spark, lambda step: step(batch, load), [set_aside, add_up])
 
-    return start_batches(lake, table.name, motion.select(*DELIVERED_MOTION.names), apply, every)
+    return start_batches(motion.select(*DELIVERED_MOTION.names), apply, [table, late], every)
 
 
 def read_hourly_motion(lake: Lake) -> DataFrame:
@@ -94,16 +105,19 @@ def track_sessions(
 
     A delayed reading may extend a stored session or join two of them.
     """
-    table = lake.growing("trainer_sessions", TRAINER_SESSIONS, lake.by_period("session_end"))
-    distance = F.col("distancefromobject")
-    totals = [F.count("*").alias("reading_count"), F.min(distance).alias("min_distance"), F.max(distance).alias("max_distance")]
+    table = lake.growing("trainer_sessions", TRAINER_SESSIONS, lake.by_period("session_end", WEEK))
+    totals = [
+        F.count("*").alias("reading_count"),
+        F.min("distancefromobject").alias("min_distance"),
+        F.max("distancefromobject").alias("max_distance"),
+    ]
 
     def apply(batch: DataFrame, load: str) -> None:
         with materialized(short_spans(batch, "serialnumber", "sensorreadingtime", gap, totals)) as arrived:
             earliest = arrived.agg(F.min("start")).first()[0]
             if earliest is None:
                 return
-            recent = F.col("period") >= (earliest - gap) // DAY
+            recent = F.col("period") >= (earliest - gap) // WEEK
             firsts = arrived.groupBy("serialnumber").agg(F.min("start").alias("first_new"))
             reopened = (
                 lookup_join(table.read(recent), firsts, ["serialnumber"])
@@ -115,7 +129,7 @@ def track_sessions(
             table.patch(reopened.select("serialnumber", "session_start"), merged, load, recent)
 
     usable = trainer.where(present("serialnumber") & _is_on_time("sensorreadingtime", max_delay))
-    return start_batches(lake, table.name, usable, apply, every)
+    return start_batches(usable, apply, [table], every)
 
 
 def detect_steps(
@@ -128,4 +142,4 @@ def detect_steps(
     def apply(batch: DataFrame, load: str) -> None:
         table.append(steps.score_steps(steps.scorable_motion(batch, customers), model).drop("step_probability"), load)
 
-    return start_batches(lake, table.name, motion.select(*TRUSTED_MOTION.names), apply, every)
+    return start_batches(motion.select(*TRUSTED_MOTION.names), apply, [table], every)

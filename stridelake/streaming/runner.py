@@ -9,38 +9,58 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from stridelake.maintenance.compaction import compact
 from stridelake.operators.rows import union_all
 from stridelake.session import session_settings, side_by_side
 from stridelake.sources import files
 from stridelake.sources.lake import Lake
+from stridelake.sources.tables import StoredTable, batch_load
 
+# After this many batches a stream compacts its tables, and frees the files that as many versions have not used.
+UPKEEP_BATCHES = 50
 
-def read_deliveries(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+
+def read_deliveries(
+    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
+) -> DataFrame:
     """Stream the Parquet files that appear anywhere under `folder`, oldest first and each once."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     return (reader if files_per_batch is None else reader.option("maxFilesPerTrigger", files_per_batch)).parquet(folder)
 
 
 def start_batches(
-    lake: Lake, name: str, stream: DataFrame, apply: Callable[[DataFrame, str], None], every: str | None = None
+    stream: DataFrame,
+    apply: Callable[[DataFrame, str], None],
+    tables: Sequence[StoredTable],
+    every: str | None = None,
 ) -> StreamingQuery:
     """Call `apply` with each batch and its load name, `every` such interval or else until no file is left.
 
-    The checkpoint is kept in the lake under `name`. After a stop the unfinished batch comes again with the same
-    load name, so tables that took it already do not take it twice.
+    `tables` are those that `apply` writes; the checkpoint is kept with the first. After a stop the unfinished batch
+    comes again with the same load name, so tables that took it already do not take it twice. Spark's own file sink
+    would give the same guarantee, but rows in it could not be erased, corrected or compacted afterwards.
     """
+    main = tables[0]
+
+    def process(batch: DataFrame, number: int) -> None:
+        apply(batch, batch_load(main.name, number))
+        if (number + 1) % UPKEEP_BATCHES == 0:
+            for table in tables:
+                compact(table)
+                table.vacuum(keep_versions=UPKEEP_BATCHES)
+
     writer = (
-        stream.writeStream.foreachBatch(lambda batch, number: apply(batch, f"{name} batch {number}"))
-        .option("checkpointLocation", lake.path("_checkpoints", name))
+        stream.writeStream.foreachBatch(process)
+        .option("checkpointLocation", files.join(main.path, "_checkpoint"))
         .trigger(**({"availableNow": True} if every is None else {"processingTime": every}))
     )
     # State keeps its number of partitions for good and is not adapted. Unless the session names one, use the cores.
-    partitions = "spark.sql.shuffle.partitions"
+    spark, partitions = main.spark, "spark.sql.shuffle.partitions"
     settings = {
-        partitions: lake.spark.conf.get(partitions, None) or str(lake.spark.sparkContext.defaultParallelism),
+        partitions: spark.conf.get(partitions, None) or str(spark.sparkContext.defaultParallelism),
         "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     }
-    with session_settings(lake.spark, settings):
+    with session_settings(spark, settings):
         return writer.start()
 
 
@@ -71,4 +91,5 @@ def replay(lake: Lake, tables: Sequence[DataFrame], start: Callable[..., Streami
             files.move(spark, files.join(folder, "waiting", name), files.join(folder, "inbox", name))
         if due:
             inboxes = (files.join(folder, "inbox") for folder in folders)
-            start(*(read_deliveries(spark, inbox, table.schema) for inbox, table in zip(inboxes, tables))).awaitTermination()
+            streams = (read_deliveries(spark, inbox, table.schema) for inbox, table in zip(inboxes, tables))
+            start(*streams).awaitTermination()

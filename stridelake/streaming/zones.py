@@ -1,4 +1,4 @@
-"""The landing load and the zone jobs as streams. Each function starts its job and returns the running query.
+"""The zone jobs as streams. Each function starts its job and returns the running query.
 
 Batch boundaries and restarts never affect the tables. `every` is explained at `start_batches`.
 """
@@ -10,59 +10,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stridelake.functions.instants import DAY, HOUR
-from stridelake.landing import parse
 from stridelake.maintenance.upsert import merge_customers, upsert_first
 from stridelake.operators.rows import repeat_rows
 from stridelake.plans import zones
-from stridelake.schemas import (
-    BIGINT,
-    CURATED_CUSTOMER,
-    CUSTOMER,
-    FEEDS,
-    STRING,
-    TRAINER,
-    TRAINING,
-    TRUSTED_MOTION,
-    extended,
-    schema_of,
-)
-from stridelake.session import side_by_side
+from stridelake.schemas import BIGINT, CURATED_CUSTOMER, CUSTOMER, TRAINER, TRAINING, TRUSTED_MOTION, extended
 from stridelake.sources.lake import Lake
-from stridelake.sources.scratch import cached
 from stridelake.streaming.runner import start_batches
 
-LEDGER = schema_of(feed=STRING, filepath=STRING, good_lines=BIGINT, bad_lines=BIGINT, blank_lines=BIGINT)
 PROMOTED_CUSTOMER = extended(CURATED_CUSTOMER, first_landedat=BIGINT)
 
 
-def load_lines(lake: Lake, lines: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Append good lines to `<feed>_landing`, rejected ones to landing_quarantine, and counts to landing_ledger."""
-
-    def apply(batch: DataFrame, load: str) -> None:
-        verdict = F.col("verdict")
-        with cached(parse.without_accepted_text(parse.judge_lines(batch))) as judged:
-            outputs = {feed.table: parse.good_records(judged, feed) for feed in FEEDS.values()}
-            outputs["landing_quarantine"] = parse.rejected_lines(judged)
-            outputs["landing_ledger"] = judged.groupBy("feed", "filepath").agg(
-                F.count_if(verdict == parse.GOOD).alias("good_lines"),
-                F.count_if(parse.is_rejected()).alias("bad_lines"),
-                F.count_if(verdict == parse.BLANK).alias("blank_lines"),
-            )
-            side_by_side(lake.spark, lambda name: lake.growing(name, outputs[name].schema).append(outputs[name], load), outputs)
-
-    return start_batches(lake, "landing", lines, apply, every)
-
-
-def read_ledger(lake: Lake) -> DataFrame:
-    """The good, bad and blank lines of each file that `load_lines` has seen, over all batches."""
-    entries = lake.growing("landing_ledger", LEDGER).read()
-    return entries.groupBy("feed", "filepath").agg(*(F.sum(name).alias(name) for name in LEDGER.names[2:]))
-
-
 def trust_customers(lake: Lake, customers: DataFrame, every: str | None = None) -> StreamingQuery:
     """Upsert customer records into customer_trusted. An earlier registration replaces a stored one, however late."""
     table = lake.growing("customer_trusted", CUSTOMER, lake.by_hash("email"))
-    return start_batches(lake, table.name, customers, lambda batch, load: merge_customers(table, batch, load), every)
+    return start_batches(customers, lambda batch, load: merge_customers(table, batch, load), [table], every)
 
 
 def trust_motion(lake: Lake, motion: DataFrame, customers: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -72,7 +33,7 @@ def trust_motion(lake: Lake, motion: DataFrame, customers: DataFrame, every: str
     def apply(batch: DataFrame, load: str) -> None:
         table.append(zones.trusted_motion(batch, customers), load)
 
-    return start_batches(lake, table.name, motion.select(*TRUSTED_MOTION.names), apply, every)
+    return start_batches(motion.select(*TRUSTED_MOTION.names), apply, [table], every)
 
 
 def promote_customers(lake: Lake, motion: DataFrame, trusted: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -83,7 +44,7 @@ def promote_customers(lake: Lake, motion: DataFrame, trusted: DataFrame, every:
         senders = batch.groupBy(F.col("user_").alias("email")).agg(F.min("landedat").alias("first_landedat"))
         upsert_first(table, trusted.join(senders, "email"), ["email"], ["first_landedat"], load)
 
-    return start_batches(lake, table.name, motion.select("user_", "landedat"), apply, every)
+    return start_batches(motion.select("user_", "landedat"), apply, [table], every)
 
 
 def trust_trainer_readings(
@@ -95,7 +56,7 @@ def trust_trainer_readings(
     def apply(batch: DataFrame, load: str) -> None:
         table.append(zones.trusted_trainer_readings(batch, curated, once), load)
 
-    return start_batches(lake, table.name, trainer.select(*TRAINER.names), apply, every)
+    return start_batches(trainer.select(*TRAINER.names), apply, [table], every)
 
 
 def _with_arrival(readings: DataFrame, name: str, disorder: int) -> DataFrame:
@@ -136,4 +97,4 @@ def match_readings(
             batch.write.format("noop").mode("append").save()
         table.append(repeat_rows(batch, "holders"), load)
 
-    return start_batches(lake, table.name, zones.as_training_rows(pairs, "holders"), apply, every)
+    return start_batches(zones.as_training_rows(pairs, "holders"), apply, [table], every)

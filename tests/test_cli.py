@@ -6,6 +6,7 @@ import uuid
 import pytest
 
 from stridelake import cli
+from stridelake.schemas import FEEDS, ZONE_SCHEMAS
 from tests.support import customer, write_tables
 
 
@@ -35,6 +36,9 @@ def test_build_query_audit_and_erase(run, tmp_path, capsys):
     assert "rows=2" in training_rows()
     assert run("job", "machine_learning_curated", "--once") == 0
     assert "rows=1" in training_rows()
+    run("unused", "--keep-versions", "1")
+    (superseded,) = capsys.readouterr().out.splitlines()
+    assert "/machine_learning_curated/write-" in superseded
     assert run("audit") == 0
 
     export = write_tables(tmp_path / "export", customer_refresh=[customer("b")])
@@ -66,3 +70,38 @@ def test_update_compact_and_refresh(run, tmp_path, capsys):
         "compacted",
         "1 training rows changed",
     ]
+
+
+def test_an_update_from_json_reads_each_file_once(run, tmp_path, capsys):
+    for feed in FEEDS:
+        (tmp_path / feed).mkdir()
+    run("update", "--landing-folder", str(tmp_path))
+    (tmp_path / "customer" / "delivery.json").write_text('{"email":"a","shareWithResearchAsOfDate":1}')
+    for _ in range(2):
+        run("update", "--landing-folder", str(tmp_path))
+    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == ["nothing", "landed", "nothing"]
+    run("sql", "SELECT concat('rows=', count(*)) AS n FROM customer_landing JOIN customer_trusted USING (email)")
+    assert "rows=1" in capsys.readouterr().out
+
+
+def test_the_zone_streams_feed_each_other(run, tmp_path, capsys):
+    inbox = tmp_path / "inbox"
+    write_tables(
+        inbox,
+        customer_landing=[customer("a")],
+        accelerometer_landing=[("a", 2, 0.0, 0.0, 0.0, 9), ("stranger", 2, 0.0, 0.0, 0.0, 9)],
+        step_trainer_landing=[(2, "S", 0, 0)],
+    )
+    for folder in list(inbox.iterdir()):
+        folder.rename(folder.with_suffix(""))
+    for table in ZONE_SCHEMAS:
+        run("stream", table, "--inbox", str(inbox))
+        run("sql", f"SELECT concat('rows=', count(*)) AS n FROM {table}")
+        assert "rows=1" in capsys.readouterr().out
+
+
+def test_a_ready_made_query_can_be_stored_in_the_lake(run, tmp_path, capsys):
+    folder = write_tables(tmp_path, customer_landing=[customer("twice"), customer("twice"), customer("once")])
+    run("query", "duplicate_email_report", folder, "--save-as", "duplicates")
+    run("sql", "SELECT concat_ws(',', collect_list(email)) FROM duplicates")
+    assert "|twice " in capsys.readouterr().out

@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from stridelake.consent import erasure, exposure, history, reconcile
+from stridelake.maintenance import by_day
 from stridelake.plans import zones
 from stridelake.plans.build import LANDING_TABLES, build_zones
 from stridelake.schemas import TRUSTED_MOTION
@@ -58,17 +59,27 @@ def test_erasure_leaves_no_erased_row_in_any_file_even_after_a_stop(small_lake,
 
 def test_erasure_names_the_folders_of_earlier_runs_instead_of_removing_them(small_lake, export, monkeypatch):
     monkeypatch.setattr(files, "_made_in_this_run", set())
-    to_purge = [local_path(folder) for folder in erasure.erase_closed_accounts(small_lake, export, "april").folders_to_purge]
+    outcome = erasure.erase_closed_accounts(small_lake, export, "april")
+    to_purge = [local_path(folder) for folder in outcome.folders_to_purge]
     assert len(to_purge) == 9 and all(folder.exists() for folder in to_purge)
     for folder in {path.parent for path in data_files(small_lake.root)} - set(to_purge):
         assert "closed-" not in stored_text(str(folder))
 
 
+def test_erasure_reaches_derived_tables_that_name_an_owner(small_lake, export):
+    history.merge_into_history(small_lake, small_lake.table("customer_landing").fillna({"lastupdatedate": 1}))
+    by_day.add_delivery(small_lake, *map(small_lake.table, ["accelerometer_landing", "customer_trusted"]), "first")
+    erasure.erase_closed_accounts(small_lake, export, "april")
+    assert small_lake.table("consent_history").count() == small_lake.table(by_day.TABLE).count() == 1
+    assert "closed-" not in stored_text(small_lake.root)
+
+
 def test_the_leak_audit_stores_the_leaking_keys(small_lake, export):
     exposure.audit_leaks(small_lake, {"then": small_lake.table("customer_landing"), "now": export})
     leaks = small_lake.table("consent_leaks")
     assert leaks.where("basis = 'then'").isEmpty()
-    assert_same_rows(leaks.where("table_name = 'step_trainer_trusted'"), [("step_trainer_trusted", "now", "lone-serial", 1)])
+    trainer = leaks.where("table_name = 'step_trainer_trusted'")
+    assert_same_rows(trainer, [("step_trainer_trusted", "now", "lone-serial", 1)])
     training = leaks.where("table_name = 'machine_learning_curated'").select("key_value", "row_count")
     assert_same_rows(training, [("closed-alone", 1), ("closed-sharing", 2)])
 

@@ -5,13 +5,13 @@ import random
 
 import pytest
 
-from stridelake.landing import crawl, deliveries, ingest, parse, queries
+from stridelake.landing import crawl, deliveries, ingest, json_tables, parse, queries
 from stridelake.plans.build import build_lake
 from stridelake.plans.queries import lake_build_from_json
 from stridelake.schemas import FEEDS, MOTION_FEED, ZONE_SCHEMAS
 from stridelake.sources import catalog
 from stridelake.sql_definitions import definition
-from stridelake.streaming.queries import stream_landing_ingest
+from stridelake.streaming.queries import lake_update_from_json, stream_landing_ingest
 from tests import line_rules
 from tests.awkward import ODD_LINES
 from tests.support import assert_matches_sql, assert_same_rows, frame, local_path, read_rows, write_tables
@@ -66,8 +66,10 @@ def test_reports_agree_with_a_line_by_line_reading(spark, any_dir, query, rule):
 
 
 def test_damaged_lines_are_judged_like_a_strict_parser(spark, damaged_lines):
-    judged = parse.judge_lines(frame(spark, damaged_lines, "landing_lines"))
-    assert_same_rows(parse.rejected_lines(judged), line_rules.quarantine(damaged_lines))
+    lines = frame(spark, damaged_lines, "landing_lines")
+    judged = parse.judge_lines(lines)
+    for candidates in (judged, parse.judge_lines(parse.suspect_lines(lines))):
+        assert_same_rows(parse.rejected_lines(candidates), line_rules.quarantine(damaged_lines))
     for feed in FEEDS.values():
         assert_same_rows(parse.good_records(judged, feed), line_rules.records(damaged_lines, feed))
 
@@ -81,7 +83,12 @@ def test_damaged_lines_are_split_and_crawled_like_a_strict_parser(spark, damaged
 
 def test_very_long_lines_are_read_whole(spark):
     long_user = "\\n{" * 200_000 + "end"
-    texts = [f'{{"user":"{long_user}"}}', '{"x":1}' * 5_000, "{" + '"x":1,' * 20_000 + '"x":2}', '{"a":"' + '\\"' * 200_000]
+    texts = [
+        f'{{"user":"{long_user}"}}',
+        '{"x":1}' * 5_000,
+        "{" + '"x":1,' * 20_000 + '"x":2}',
+        '{"a":"' + '\\"' * 200_000,
+    ]
     rows = as_lines(texts)
     judged = parse.judge_lines(frame(spark, rows, "landing_lines"))
     assert_same_rows(parse.good_records(judged, MOTION_FEED), line_rules.records(rows, MOTION_FEED))
@@ -125,13 +132,13 @@ def test_each_feed_gets_one_schema_proposal(spark, tmp_path):
     folder = local_path(crawl.write_schema_proposals(crawl.infer_columns(lines), str(tmp_path)))
     (proposal,) = folder.glob("feed=accelerometer/*.json")
     columns = [json.loads(line) for line in proposal.read_text().splitlines()]
-    assert [(column["column_name"], column["inferred_type"]) for column in columns] == [("a", "string"), ("b", "bigint")]
+    assert [(each["column_name"], each["inferred_type"]) for each in columns] == [("a", "string"), ("b", "bigint")]
     assert len(list(folder.glob("feed=weather/*.json"))) == 1
 
 
 def test_statistics_become_table_properties(spark, lake):
     lines = frame(spark, as_lines(['{"user":"é"}', ""]), "landing_lines")
-    deliveries.register_json_feeds(lake, ingest.write_landing_folder(lines, lake.root))
+    json_tables.register_json_feeds(lake, ingest.write_landing_folder(lines, lake.root))
     deliveries.store_feed_statistics(lake, deliveries.feed_statistics(lines))
     assert catalog.describe(spark, lake.database, "accelerometer_landing")["table_properties"] == {
         "object_count": "1",
@@ -144,10 +151,19 @@ def test_statistics_become_table_properties(spark, lake):
     assert lake.table("accelerometer_landing").first().user == "é"
 
 
-def test_a_build_from_json_equals_the_joins_over_the_good_lines(spark, any_dir, tmp_path):
+def test_a_json_table_loses_respelled_keys_and_shows_parts_of_bad_lines(spark, tmp_path):
+    lines = as_lines(['{"user":"a","timestamp":1}', '{"user":"a","timeStamp":2}', '{"x":1}{"x":2}', "", "not json"])
+    losses = queries.landing_json_table_losses(spark, write_tables(tmp_path, landing_lines=lines)).collect()
+    assert len(losses) == 18
+    seen = [row[1:] for row in losses if row.table_values or row.loaded_values]
+    assert_same_rows(seen, [("user_", 2, 2, 0), ("timestamp_", 1, 2, 1), ("x", 1, 0, -1)])
+
+
+@pytest.mark.parametrize("query", [lake_build_from_json, lake_update_from_json])
+def test_a_lake_from_json_equals_the_joins_over_the_good_lines(spark, any_dir, tmp_path, query):
     lines = read_rows(any_dir, "landing_lines")
     parsed = write_tables(tmp_path, **{feed.table: line_rules.records(lines, feed) for feed in FEEDS.values()})
-    assert_matches_sql(lake_build_from_json(spark, any_dir), definition("plans", "machine_learning_curated"), parsed)
+    assert_matches_sql(query(spark, any_dir), definition("plans", "machine_learning_curated"), parsed)
 
 
 def test_a_second_build_from_json_leaves_the_same_rows(spark, lake, awkward):

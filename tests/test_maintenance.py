@@ -76,7 +76,7 @@ def test_a_backfill_keeps_stored_files_and_is_added_once(spark, lake):
     assert_same_rows(by_day.delivery_report(lake, "second"), expected)
 
 
-@pytest.mark.parametrize("partition_by", [(), ("timestamp_ % 2 AS parity",)])
+@pytest.mark.parametrize("partition_by", [(), {"parity": "timestamp_ % 2"}])
 def test_compaction_keeps_every_row_in_fewer_files(lake, awkward, partition_by):
     motion = awkward.motion.select(*TRUSTED_MOTION.names)
     table = lake.growing("motion", TRUSTED_MOTION, partition_by)
@@ -117,6 +117,8 @@ def test_compaction_that_loses_rows_is_not_published(spark, lake, monkeypatch):
 
 def test_updates_survive_a_stop_at_every_table_and_end_like_a_full_build(spark, awkward, awkward_dir):
     lake = scratch_lake(spark, awkward_dir)
+    with stop_at_commit("step_trainer_trusted"):
+        zone_updates.update_zones(lake, landed_before=CUTOFF - DAY)
     zone_updates.update_zones(lake, landed_before=CUTOFF - DAY)
     for name in list(ZONE_SCHEMAS)[:-1]:
         with stop_at_commit(name):
@@ -143,7 +145,7 @@ def test_new_readings_alone_rewrite_nothing(spark, tmp_path):
     )
     lake = scratch_lake(spark, folder)
     zone_updates.update_zones(lake, landed_before=5)
-    readings = [lake.open(name) for name in ("accelerometer_trusted", "step_trainer_trusted", "machine_learning_curated")]
+    readings = list(map(lake.open, ["accelerometer_trusted", "step_trainer_trusted", "machine_learning_curated"]))
     first = [set(table.version().folders) for table in readings]
     zone_updates.update_zones(lake)
     assert all(folders < set(table.version().folders) for folders, table in zip(first, readings))

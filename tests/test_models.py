@@ -10,16 +10,15 @@ from pyspark.sql import functions as F
 
 from stridelake.activity.motion import active_users
 from stridelake.activity.queries import approx_active_users
-from stridelake.alignment.queries import device_owner_assignment
 from stridelake.audits.queries import approx_sensor_quantiles
 from stridelake.functions.instants import DAY, HOUR
 from stridelake.models import anomalies, distance, positions, queries, steps
 from stridelake.schemas import TRAINING
 from stridelake.sources.lake import Lake
 from stridelake.sources.landing import CUTOFF
-from stridelake.sql_definitions import with_zone_tables
+from stridelake.sql_definitions import definition, with_zone_tables
 from stridelake.streaming.queries import stream_step_scoring
-from tests.support import assert_same_rows, customer, frame, read_rows, run_sql, visit_greedily
+from tests.support import assert_same_rows, customer, frame, read_rows, run_sql
 
 VALID_MATCHES = "FROM matches WHERE distancefromobject BETWEEN 0 AND 4000 AND magnitude IS NOT NULL"
 
@@ -28,13 +27,21 @@ def select(folder, statement):
     return run_sql(with_zone_tables(statement), folder)[1]
 
 
+def defined(folder, package, name):
+    return run_sql(definition(package, name), folder)[1]
+
+
 def match(instant, clearance, x, y=0.0, z=0.0, user="a"):
     return (instant, "S", clearance, instant, user, x, y, z)
 
 
+def on_unit_sphere(t):
+    return math.cos(t) * math.cos(t * t), math.sin(t) * math.cos(t * t), math.sin(t * t)
+
+
 def held_out_recall(scored, folder):
-    labels = select(folder, "SELECT user_, timestamp_, max(isstep) FROM step_labels WHERE isstep IN (0, 1) GROUP BY ALL")
-    truth = {(user, instant): label for user, instant, label in labels if instant >= CUTOFF}
+    labels = "SELECT user_, timestamp_, max(isstep) FROM step_labels WHERE isstep IN (0, 1) GROUP BY ALL"
+    truth = {(user, instant): label for user, instant, label in select(folder, labels) if instant >= CUTOFF}
     outcomes = [(truth.get((row.user_, row.timestamp_)), row.predicted_step) for row in scored]
     return np.mean([np.mean([guess == label for known, guess in outcomes if known == label]) for label in (0, 1)])
 
@@ -58,7 +65,8 @@ def test_every_usable_reading_of_the_stream_is_scored(spark, any_dir):
 
 
 def test_later_labels_are_only_used_for_the_recall(spark):
-    matches = frame(spark, [match(t, 100 + 300 * (t % 2), 13.0 - 4 * (t % 2)) for t in range(40)] + [match(50, 0, 1e200)], TRAINING)
+    alternating = [match(t, 100 + 300 * (t % 2), 13.0 - 4 * (t % 2)) for t in range(40)]
+    matches = frame(spark, [*alternating, match(50, 0, 1e200)], TRAINING)
 
     def classify(flip):
         lake = Lake.scratch(spark)
@@ -94,7 +102,7 @@ def test_the_distance_model_is_the_least_squares_fit(spark, request, folder):
     [
         (lambda t: (t * 0.1, t * 0.2 + 0.3, t % 3), 8, "train_rows test_rows baseline_rmse"),
         (lambda t: (t, t * t % 7, 0.1), 8, "train_rows test_rows baseline_rmse"),
-        (lambda t: (math.cos(t) * math.cos(t * t), math.sin(t) * math.cos(t * t), math.sin(t * t)), 8, "train_rows test_rows baseline_rmse"),
+        (on_unit_sphere, 8, "train_rows test_rows baseline_rmse"),
         (lambda t: (t, t * t % 7, t % 3), 4, "train_rows test_rows baseline_rmse"),
         (lambda t: (t, t * t % 7, t % 3), 0, "train_rows test_rows"),
         (lambda t: (t, t * t % 7, t % 3), 99, " ".join([*distance.COEFFICIENTS, "train_rows test_rows"])),
@@ -117,9 +125,7 @@ def test_a_constant_variable_has_no_correlation(spark):
 
 def test_four_positions_explain_most_of_the_spread(spark, sample_dir):
     rows = queries.phone_position_clusters(spark, sample_dir).collect()
-    windows = """SELECT user_, timestamp_ // 10000 * 10000, avg(x), avg(y), avg(z) FROM trusted_readings
-        WHERE timestamp_ + magnitude IS NOT NULL GROUP BY ALL HAVING count(*) >= 10"""
-    assert_same_rows([row[:5] for row in rows], select(sample_dir, windows))
+    assert_same_rows([row[:5] for row in rows], defined(sample_dir, "models", "window_means"))
     centres = dict(sorted({(row.cluster_id, row[6:]) for row in rows}))
     assert list(centres) == [0, 1, 2, 3]
     points = np.array([row[2:5] for row in rows])
@@ -131,8 +137,8 @@ def test_four_positions_explain_most_of_the_spread(spark, sample_dir):
 @pytest.mark.parametrize("distinct_points", [0, 1, 3, 4])
 def test_there_are_no_more_centres_than_distinct_points(spark, distinct_points):
     levels = [float(level) for level in range(distinct_points)] + [0.0] * 20 * bool(distinct_points)
-    readings = [("a", (window - 2) * 10_000 + tick, x, 0.0, 0.0) for window, x in enumerate(levels) for tick in range(10)]
-    motion = frame(spark, [*readings, ("a", 5, math.nan, 0.0, 0.0), ("a", None, 1.0, 0.0, 0.0)], "accelerometer_landing")
+    usable = [("a", window * 10_000 + tick, x, 0.0, 0.0) for window, x in enumerate(levels, -2) for tick in range(10)]
+    motion = frame(spark, [*usable, ("a", 5, math.nan, 0.0, 0.0), ("a", None, 1.0, 0.0, 0.0)], "accelerometer_landing")
     rows = positions.position_clusters(motion, frame(spark, [customer("a")], "customer_landing")).collect()
     assert len(rows) == len(levels) and len({row.cluster_id for row in rows}) == distinct_points
     assert all(row.centre_x == row.mean_x for row in rows)
@@ -142,16 +148,15 @@ def test_planted_odd_sessions_rank_first_for_their_customer(spark, lake):
     draw = random.Random(5)
 
     def session(user, number, vigour, swing=150):
-        waves = [math.sin(tick * 1.3) for tick in range(40)]
-        return [
-            match(number * HOUR + tick * 200, round(300 - swing * wave + draw.gauss(0, 9)), 9.8 + vigour * wave + draw.gauss(0, 0.2), user=user)
-            for tick, wave in enumerate(waves)
-        ]
+        for tick in range(40):
+            wave = math.sin(tick * 1.3)
+            clearance = round(300 - swing * wave + draw.gauss(0, 9))
+            yield match(number * HOUR + tick * 200, clearance, 9.8 + vigour * wave + draw.gauss(0, 0.2), user=user)
 
     usual = {"gentle": 1.0, "brisk": 4.0, "steady": 2.0, "unremarkable": 3.0}
     rows = [row for user, vigour in usual.items() for number in range(30) for row in session(user, number, vigour)]
-    rows += session("gentle", 77, 4.0) + session("brisk", 77, 1.0) + session("steady", 77, 2.0, swing=0)
-    rows += session("newcomer", 0, 2.5) + [match(5, None, 1.0), match(6, 300, math.nan), match(7, 300, 1e200)]
+    rows += [*session("gentle", 77, 4.0), *session("brisk", 77, 1.0), *session("steady", 77, 2.0, swing=0)]
+    rows += [*session("newcomer", 0, 2.5), match(5, None, 1.0), match(6, 300, math.nan), match(7, 300, 1e200)]
     ranked = anomalies.rank_sessions(lake, frame(spark, rows, TRAINING)).collect()
     assert len(ranked) == 124
     flagged = {(row.user_, row.session_start, row.anomaly_rank) for row in ranked if row.is_anomaly}
@@ -169,15 +174,11 @@ def test_each_customers_sessions_are_ranked_by_their_score(spark, any_dir):
 
 
 def test_active_users_are_exact_while_they_are_few(spark, any_dir):
-    exact = """WITH days AS (SELECT user_, epoch_ms(timestamp_)::DATE AS day FROM accelerometer_trusted)
-        SELECT day, count(*), count(DISTINCT user_),
-            (SELECT count(DISTINCT user_) FROM days AS week WHERE days.day - week.day BETWEEN 0 AND 6)
-        FROM days WHERE day IS NOT NULL GROUP BY day"""
-    assert_same_rows(approx_active_users(spark, any_dir), select(any_dir, exact))
+    assert_same_rows(approx_active_users(spark, any_dir), defined(any_dir, "activity", "exact_active_users"))
 
 
 def test_many_active_users_are_estimated_closely_and_repeats_change_nothing(spark):
-    motion = spark.range(150_000).select(F.col("id").cast("string").alias("user_"), (F.col("id") % 2 * DAY).alias("timestamp_"))
+    motion = spark.range(150_000).selectExpr("CAST(id AS STRING) AS user_", f"id % 2 * {DAY} AS timestamp_")
     customers = motion.select(F.col("user_").alias("email"), F.lit(1).alias("sharewithresearchasofdate"))
     estimates = [
         [tuple(row)[2:] for row in active_users(readings, customers).orderBy("reading_day").collect()]
@@ -191,7 +192,8 @@ def test_quantiles_are_within_their_rank_error(spark, any_dir):
     tables = dict.fromkeys("xyz", "accelerometer_landing") | {"distancefromobject": "step_trainer_landing"}
     estimates = approx_sensor_quantiles(spark, any_dir).orderBy("percent_point").collect()
     for column, table in tables.items():
-        values = sorted(row[column] for row in read_rows(any_dir, table) if row[column] is not None and math.isfinite(row[column]))
+        known = (row[column] for row in read_rows(any_dir, table) if row[column] is not None)
+        values = sorted(filter(math.isfinite, known))
         own = [row for row in estimates if row.column_name == column]
         assert [row.percent_point for row in own] == ([1, 5, 25, 50, 75, 95, 99] if values else [])
         assert [row.estimate for row in own] == sorted(row.estimate for row in own)
@@ -200,12 +202,3 @@ def test_quantiles_are_within_their_rank_error(spark, any_dir):
             slack = 0.001 * len(values) + 1
             assert row.value_count == len(values) and first <= last
             assert first - slack <= row.percent_point * len(values) / 100 <= last + slack
-
-
-def test_owners_are_assigned_as_by_a_sequential_visit(spark, any_dir):
-    candidates = """SELECT serialnumber, user_, count(DISTINCT timestamp_) AS shared
-        FROM step_trainer_landing JOIN accelerometer_trusted ON timestamp_ = sensorreadingtime
-        WHERE serialnumber IS NOT NULL GROUP BY ALL HAVING shared >= 3"""
-    recorded = set(select(any_dir, "SELECT serialnumber, email FROM customer_landing"))
-    expected = [(*pair, pair[:2] in recorded) for pair in visit_greedily(select(any_dir, candidates))]
-    assert_same_rows(device_owner_assignment(spark, any_dir), expected)

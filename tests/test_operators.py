@@ -4,12 +4,13 @@ import math
 import random
 from collections import Counter, defaultdict
 from itertools import accumulate
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from stridelake.functions.instants import DAY, HOUR, at_most_after, period_index, utc_day
-from stridelake.operators import joins
+from stridelake.operators import graphs, joins
 from stridelake.operators.coincidence import best_partners, frequent_partners
 from stridelake.operators.graphs import connected_components, greedy_matching
 from stridelake.operators.ordered import BlockedWindow, as_of_join, lag_within
@@ -47,8 +48,10 @@ def test_gaps_are_compared_without_overflow(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, salted, draw, how):
     keys = ["hot"] * 9 + ["hot stranger"] * 3 + ["a", "b", None, None]
-    facts = frame(spark, [(n % 5, draw.choice(keys), n % 2) for n in range(200)] + [(0, "rare", 0)], "v int, k string, n long")
-    lookup = frame(spark, [("hot", 0, 1), ("hot", 0, 2), ("a", 1, 3), ("rare", 0, 4), (None, 0, 5)], "k string, n int, w int")
+    fact_rows = [(n % 5, draw.choice(keys), n % 2) for n in range(200)] + [(0, "rare", 0)]
+    lookup_rows = [("hot", 0, 1), ("hot", 0, 2), ("a", 1, 3), ("rare", 0, 4), (None, 0, 5)]
+    facts = frame(spark, fact_rows, "v int, k string, n long")
+    lookup = frame(spark, lookup_rows, "k string, n int, w int")
     result = joins.lookup_join(facts.repartition(6), lookup, ["k", "n"], how)
     assert result.columns[:3] == facts.columns
     assert_same_rows(result, facts.join(lookup, ["k", "n"], how).select(*result.columns))
@@ -63,7 +66,8 @@ def test_identical_rows_of_a_hot_key_go_to_many_tasks(spark, salted):
 
 def test_only_a_lookup_within_the_threshold_is_broadcast(spark, awkward, request):
     def plan():
-        joined = joins.lookup_join(awkward.trainer, awkward.customers.select("serialnumber"), ["serialnumber"], "left_semi")
+        serials = awkward.customers.select("serialnumber")
+        joined = joins.lookup_join(awkward.trainer, serials, ["serialnumber"], "left_semi")
         return joined._jdf.queryExecution().executedPlan().toString()
 
     assert "BroadcastHashJoin" in plan() and "Exchange hashpartitioning" not in plan()
@@ -111,8 +115,13 @@ def test_a_bounded_lag_looks_across_blocks(spark, draw):
 def test_an_as_of_join_finds_the_version_in_force(spark, draw, monkeypatch, hot_key_rows):
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", hot_key_rows)
     events = [(key, t) for key in "abc" for t in near_full_hours(draw, 40, 3)] * 2
-    versions = [(key, t, draw.choice([None, "x", "y"])) for key, n in (("a", 20), ("b", 2), ("d", 2)) for t in near_full_hours(draw, n, 3)]
-    result = as_of_join(frame(spark, events, "k string, t long"), frame(spark, versions, "k string, since long, v string"), "k", "t", "since")
+    versions = [
+        (key, since, draw.choice([None, "x", "y"]))
+        for key, count in (("a", 20), ("b", 2), ("d", 2))
+        for since in near_full_hours(draw, count, 3)
+    ]
+    frames = frame(spark, events, "k string, t long"), frame(spark, versions, "k string, since long, v string")
+    result = as_of_join(*frames, "k", "t", "since")
 
     def in_force(key, instant):
         return next(((since, v) for k, since, v in reversed(versions) if k == key and since <= instant), (None, None))
@@ -122,7 +131,8 @@ def test_an_as_of_join_finds_the_version_in_force(spark, draw, monkeypatch, hot_
 
 @pytest.mark.parametrize("gap", [0, 7_001, HOUR // 2, 3 * HOUR])
 def test_sessions_of_any_length_are_found(spark, draw, gap):
-    times = list(accumulate((draw.choice([0, 1, gap // 2, gap, gap, gap, gap + 1]) for _ in range(300)), initial=-9 * gap - 9))
+    strides = [draw.choice([0, 1, gap // 2, gap, gap, gap, gap + 1]) for _ in range(300)]
+    times = list(accumulate(strides, initial=-9 * gap - 9))
     expected = []
     for instant in times:
         if expected and instant - expected[-1][2] <= gap:
@@ -135,14 +145,16 @@ def test_sessions_of_any_length_are_found(spark, draw, gap):
 
 
 def test_a_long_span_swallows_those_inside_it(spark):
-    spans = [("k", -5, 5 * HOUR, 10), *(("k", 2 * HOUR + at, 2 * HOUR + at, 1) for at in (0, 500, 1000)), ("k", 5 * HOUR + 3, 5 * HOUR + 3, 1)]
+    moments = [2 * HOUR, 2 * HOUR + 500, 2 * HOUR + 1000, 5 * HOUR + 3]
+    spans = [("k", -5, 5 * HOUR, 10), *(("k", moment, moment, 1) for moment in moments)]
     pieces = split_at_blocks(frame(spark, spans, "k string, start long, end long, n long"), {"n": F.sum})
     assert_same_rows(merge_spans(pieces, "k", 2, {"n": F.sum}), [("k", -5, 5 * HOUR, 13), spans[-1]])
 
 
 @pytest.mark.parametrize("tolerance", [0, 3])
 def test_proximity_joins(spark, draw, tolerance):
-    left = [("k", draw.randint(-40, 40)) for _ in range(90)] + [("k", LARGEST), ("k", SMALLEST), ("other", 0), (None, 0)]
+    left = [("k", draw.randint(-40, 40)) for _ in range(90)]
+    left += [("k", LARGEST), ("k", SMALLEST), ("other", 0), (None, 0)]
     right = sorted({("k", draw.choice("pq"), draw.randint(-40, 40)) for _ in range(50)} | {("k", "p", LARGEST - 1)})
     frames = frame(spark, left, "k string, a long"), frame(spark, right, "k string, s string, b long")
     close = [[(k, a, s, b) for key, s, b in right if key == k and abs(a - b) <= tolerance] for k, a in left]
@@ -157,11 +169,12 @@ def test_proximity_joins(spark, draw, tolerance):
 
 
 def test_percentiles_are_exact(spark, draw):
-    groups = {"one": [5], "equal": [3] * 7, "hundred": list(range(100)), "wide": [draw.randint(-90, 90) for _ in range(501)]}
+    wide = [draw.randint(-90, 90) for _ in range(501)]
+    groups = {"one": [5], "equal": [3] * 7, "hundred": list(range(100)), "wide": wide}
     rows = frame(spark, [(key, value) for key, values in groups.items() for value in values], "k string, v long")
     percents = {"p1": 1, "p50": 50, "p99": 99, "p100": 100}
     expected = [
-        (key, *(sorted(values)[math.ceil(len(values) * percent / 100) - 1] for percent in percents.values()))
+        (key, len(values), *(sorted(values)[math.ceil(len(values) * point / 100) - 1] for point in percents.values()))
         for key, values in groups.items()
     ]
     assert_same_rows(exact_percentiles(rows, ["k"], "v", percents, bucket_width=8), expected)
@@ -177,13 +190,23 @@ def test_components_follow_long_chains_and_big_stars(spark, draw):
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, [chain, star, pair, loop]))
 
 
-def test_greedy_matching_equals_a_sequential_visit(spark, draw):
+@pytest.mark.parametrize("sequential_pairs", [0, 1_000])
+def test_greedy_matching_equals_a_sequential_visit(spark, draw, monkeypatch, sequential_pairs):
+    monkeypatch.setattr(graphs, "SEQUENTIAL_PAIRS", sequential_pairs)
     tangle = [(f"n{a}", f"n{b}", draw.randint(1, 3)) for a in range(12) for b in range(12) if draw.random() < 0.3]
     staircase = [(f"s{step // 2}", f"s{(step + 1) // 2}", 100 - step) for step in range(9)]
     result = greedy_matching(frame(spark, tangle + staircase, "l string, r string, w long"), "l", "r", "w")
     assert_same_rows(result, visit_greedily(tangle + staircase))
 
 
+def test_a_block_of_tied_pairs_does_not_take_a_pass_per_match(spark):
+    tied = [(f"l{a:03}", f"r{b:03}", 3) for a in range(300) for b in range(200)]
+    with mock.patch.object(graphs, "materialize", wraps=graphs.materialize) as written:
+        result = greedy_matching(frame(spark, tied, "l string, r string, w long"), "l", "r", "w")
+    assert_same_rows(result, visit_greedily(tied))
+    assert written.call_count == 3
+
+
 @pytest.mark.parametrize("crowd", [0, 3, 1000])
 def test_crowded_instants_do_not_change_who_coincides(spark, draw, crowd):
     def senders(prefix):
@@ -191,7 +214,8 @@ def test_crowded_instants_do_not_change_who_coincides(spark, draw, crowd):
         return {(f"{prefix}{n:02}", draw.choice(instants)) for n in range(20) for _ in range(draw.randint(1, 16))}
 
     left, right = senders("l"), senders("r")
-    frames = frame(spark, left, "l string, instant long"), frame(spark, right, "r string, instant long")
+    repeated = [*left, *sorted(left)[::3]]
+    frames = frame(spark, repeated, "l string, instant long"), frame(spark, right, "r string, instant long")
     shared = Counter((a, b) for a, s in left for b, t in right if s == t)
     assert_same_rows(frequent_partners(*frames, 3, crowd), [(*pair, n) for pair, n in shared.items() if n >= 3])
     best = [
@@ -209,4 +233,5 @@ def test_an_instant_that_everyone_reports_does_not_pair_everyone(spark):
 
     partners = frequent_partners(senders("l"), senders("r"), 3)
     assert tuple(partners.agg(F.count("*"), F.bool_and(F.col("l") == F.col("r"))).first()) == (100_000, True)
-    assert dict(best_partners(senders("l"), senders("r"), 2).groupBy("shared").count().collect()) == {3: 100_000, 1: 100_000}
+    best = best_partners(senders("l"), senders("r"), 2)
+    assert dict(best.groupBy("shared").count().collect()) == {3: 100_000, 1: 100_000}

@@ -56,6 +56,7 @@ DEFINED_BY = {
     audits.landing_lateness_report: ("audits", "lateness"),
     alignment.nearest_reading_match: ("alignment", "nearest_matches"),
     alignment.device_clock_offset: ("alignment", "clock_offsets"),
+    alignment.machine_learning_curated_clock_corrected: ("alignment", "corrected_matches"),
     alignment.customer_match_coverage: ("alignment", "match_coverage"),
     alignment.step_trainer_reading_owner: ("alignment", "reading_owners"),
     alignment.orphan_serial_recovery: ("alignment", "orphan_owners"),

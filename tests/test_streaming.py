@@ -10,7 +10,7 @@ from stridelake.plans.zones import curated_serials, trusted_customers, with_hold
 from stridelake.schemas import FEEDS
 from stridelake.sources.landing import LANDING_SCHEMAS
 from stridelake.sql_definitions import definition
-from stridelake.streaming import consent, readings, zones
+from stridelake.streaming import consent, landing, readings, runner, zones
 from stridelake.streaming.runner import read_deliveries, replay
 from tests import line_rules
 from tests.support import (
@@ -19,7 +19,6 @@ from tests.support import (
     customer,
     data_files,
     frame,
-    local_path,
     read_rows,
     stop_at_commit,
 )
@@ -59,12 +58,16 @@ class Inbox:
 
 
 def test_the_landing_load_survives_stops(lake, awkward, awkward_dir):
-    replay_with_stops(lake, [awkward.lines], lambda lines: zones.load_lines(lake, lines), "customer_landing")
+    replay_with_stops(lake, [awkward.lines], lambda lines: landing.load_lines(lake, lines), "customer_landing")
     lines = read_rows(awkward_dir, "landing_lines")
     for feed in FEEDS.values():
         assert_same_rows(lake.table(feed.table), line_rules.records(lines, feed))
     assert_same_rows(lake.table("landing_quarantine"), line_rules.quarantine(lines))
-    assert_same_rows(zones.read_ledger(lake), line_rules.ledger(lines))
+    assert_same_rows(landing.read_ledger(lake), line_rules.ledger(lines))
+
+
+def curated(data):
+    return curated_serials(data.customers, data.motion)
 
 
 JOBS = {
@@ -85,12 +88,12 @@ JOBS = {
     ),
     "step_trainer_trusted": lambda lake, data: (
         [data.trainer],
-        lambda trainer: zones.trust_trainer_readings(lake, trainer, curated_serials(data.customers, data.motion), True),
+        lambda trainer: zones.trust_trainer_readings(lake, trainer, curated(data), once=True),
         ("plans", "step_trainer_trusted_once"),
     ),
     "machine_learning_curated": lambda lake, data: (
         [data.trainer, data.motion],
-        lambda *streams: zones.match_readings(lake, *streams, with_holders(curated_serials(data.customers, data.motion))),
+        lambda trainer, motion: zones.match_readings(lake, trainer, motion, with_holders(curated(data))),
         ("streaming", "matches_landed_within_a_day"),
     ),
     "accelerometer_deduplicated": lambda lake, data: (
@@ -168,3 +171,15 @@ def test_the_stream_join_waits_exactly_a_day_and_then_forgets(spark, lake, tmp_p
     query.awaitTermination()
     assert_same_rows(lake.table("machine_learning_curated").select("sensorreadingtime"), [(1,)])
     assert json.loads(query.lastProgress.json)["stateOperators"][0]["numRowsTotal"] == 4
+
+
+def test_a_long_running_stream_keeps_its_table_small(spark, lake, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "UPKEEP_BATCHES", 2)
+    motion = Inbox(spark, tmp_path, "accelerometer_landing")
+    for instant in range(6):
+        motion.deliver(("a", instant))
+    zones.trust_motion(lake, motion.stream(), frame(spark, [customer("a")], "customer_landing")).awaitTermination()
+    assert_same_rows(lake.table("accelerometer_trusted").select("timestamp_"), [(instant,) for instant in range(6)])
+    table = lake.open("accelerometer_trusted")
+    assert (len(table.version().folders), len(table.version().loads)) == (1, 1)
+    assert len(data_files(table.path)) == lake.sql("SHOW PARTITIONS accelerometer_trusted_segments").count() == 4

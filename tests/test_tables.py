@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stridelake.schemas import BIGINT, INT, STRING, SchemaMismatch, require_schema, schema_of
 from stridelake.sources import catalog, files, scratch
+from stridelake.sources.journal import Journal
 from stridelake.sources.lake import Lake
 from tests.support import assert_same_rows, data_files, frame, local_path
 
@@ -93,6 +94,23 @@ def test_a_patch_rewrites_only_the_segments_that_lose_a_row(spark, lake, rows):
     assert table.version() == unchanged
 
 
+def test_a_snapshot_can_go_on_growing_without_being_rewritten(lake, rows):
+    built = lake.save("t", rows(("a", 1))).inputFiles()
+    table = lake.growing("t", SCHEMA, lake.by_hash("k"))
+    table.append(rows(("b", 2)), "more")
+    assert set(built) < set(table.read().inputFiles())
+    assert_holds(lake, table, [("a", 1), ("b", 2)])
+    assert_same_rows(table.written_by("more"), [("b", 2)])
+
+
+def test_a_journal_of_any_length_is_found_by_a_new_reader(spark, tmp_path):
+    writer = Journal(spark, str(tmp_path))
+    for count in range(20):
+        assert len(Journal(spark, str(tmp_path))) == count
+        writer.append({"count": count})
+    assert Journal(spark, str(tmp_path)).latest() == {"count": 19}
+
+
 def test_a_new_catalog_finds_the_stored_tables(spark, tmp_path, rows):
     root = str(tmp_path / "lake with space")
     first = Lake(spark, "first_catalog", root)

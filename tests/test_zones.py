@@ -44,7 +44,8 @@ def test_trusting_twice_or_repeating_rows_changes_nothing(awkward):
 
 
 def test_a_shared_serial_multiplies_readings_unless_told_not_to(spark):
-    customers = frame(spark, [customer("p"), customer("q"), customer("r", "T"), customer(None, "U")], "customer_landing")
+    records = [customer("p"), customer("q"), customer("r", "T"), customer(None, "U")]
+    customers = frame(spark, records, "customer_landing")
     motion = frame(spark, [("p", 10), ("q", 10), ("p", 11), ("r", 10), (None, 10)], "accelerometer_landing")
     trainer = frame(spark, [(10, "S"), (11, "S"), (10, "T"), (10, "U"), (10, None)], "step_trainer_landing")
     curated = zones.curated_customers(zones.trusted_customers(customers), motion)
@@ -116,7 +117,8 @@ def test_own_sql_sees_all_tables_by_name(spark, any_dir):
 
 
 def test_the_schema_check_flags_lost_values_and_refuses_retyped_files(spark, tmp_path):
-    folder = write_tables(tmp_path, customer_landing=[customer("a")], accelerometer_landing=[("a", None, 1.0, 1.0, 1.0, 0)])
+    timeless = [("a", None, 1.0, 1.0, 1.0, 0)]
+    folder = write_tables(tmp_path, customer_landing=[customer("a")], accelerometer_landing=timeless)
     lake = queries.built_lake(spark, folder)
     lost = check_zone_schemas(lake).where("all_null AND table_name NOT LIKE 'customer%'")
     assert_same_rows(lost, [("accelerometer_trusted", "timestamp_", 1, "bigint", 1, True)])
