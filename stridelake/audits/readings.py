@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.functions.instants import utc_day
+from stridelake.functions.instants import elapsed, utc_day
 from stridelake.functions.sensors import AXES, is_finite
 from stridelake.operators.joins import join_readings, lookup_join
 from stridelake.operators.ordered import BlockedWindow
@@ -74,7 +74,7 @@ def _out_of_order(readings: DataFrame) -> DataFrame:
 def lateness(motion: DataFrame, trainer: DataFrame) -> DataFrame:
     """Per feed and day of arrival: the exact median, 99th percentile and greatest delay, and the rows out of order."""
     group = ["feed", "landed_day"]
-    delay = (F.col("landedat") - F.col("reading_time")).alias("delay")
+    delay = elapsed(F.col("landedat"), F.col("reading_time")).alias("delay")
     readings = union_all(_keyed_feeds(motion, trainer)).select(
         "feed", "key_value", "reading_time", "landedat", utc_day("landedat").alias("landed_day"), delay
     )

@@ -14,6 +14,7 @@ from stridelake.schemas import TRUSTED_MOTION
 from stridelake.session import side_by_side
 from stridelake.sources.lake import Lake
 from stridelake.sources.landing import LandingData
+from stridelake.sources.tables import SHARDS
 
 
 def consent_leak_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +33,7 @@ def customer_trusted_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def consent_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """accelerometer_trusted patched for the later export; `backfilled` marks the readings of new consent."""
     lake, data = Lake.scratch(spark), LandingData(spark, data_dir)
-    table = lake.growing("accelerometer_trusted", TRUSTED_MOTION, lake.by_hash("user_"))
+    table = lake.growing("accelerometer_trusted", TRUSTED_MOTION, SHARDS)
     table.append(zones.trusted_motion(data.motion, data.customers))
     reconcile.reconcile_motion(table, data.motion, data.export)
     earlier = zones.consenting_users(data.customers).withColumn("backfilled", F.lit(False))

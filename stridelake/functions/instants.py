@@ -11,6 +11,8 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 WEEK = 7 * DAY
 
+_LEAST, _GREATEST = -(2**63), 2**63 - 1
+
 
 def period_index(instant: Column | str, length: int) -> Column:
     """`instant` divided by `length` and rounded down, exactly, also before 1970."""
@@ -19,8 +21,9 @@ def period_index(instant: Column | str, length: int) -> Column:
 
 
 def period_start(instant: Column | str, length: int) -> Column:
-    """`instant` rounded down to a multiple of `length`."""
-    return period_index(instant, length) * length
+    """`instant` rounded down to a multiple of `length`, or to the least bigint if no multiple is that small."""
+    index = period_index(instant, length)
+    return F.when(index <= _LEAST // length, _LEAST).otherwise(index * length)
 
 
 def utc_day(instant: Column | str) -> Column:
@@ -33,6 +36,11 @@ def utc_month(instant: Column | str) -> Column:
     return F.trunc(utc_day(instant), "month")
 
 
+def elapsed(later: Column, earlier: Column) -> Column:
+    """`later - earlier`, or the nearest bigint where a corrupt clock makes that overflow; null if either is null."""
+    return F.coalesce(F.try_subtract(later, earlier), F.when(later > earlier, _GREATEST).when(later < earlier, _LEAST))
+
+
 def at_most_after(later: Column, earlier: Column, limit: int) -> Column:
-    """Whether `later - earlier <= limit`, also where the difference overflows; null if either is null."""
-    return F.coalesce(F.try_subtract(later, earlier) <= limit, later < earlier)
+    """Whether no more than `limit` milliseconds have `elapsed`; null if either instant is null."""
+    return elapsed(later, earlier) <= limit

@@ -19,12 +19,14 @@ _UNESCAPED = r'[^"\\\x00-\x1f]*+'
 _INTEGER = r"-?(?:0|[1-9][0-9]*+)"
 _NUMBER = _INTEGER + r"(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 
-# Literals that are certain to fit each column type.
-_SURE_LITERALS = {
-    "string": f'"{_UNESCAPED}"',
-    "bigint": r"-?(?:0|[1-9][0-9]{0,17}+)",
-    "int": r"-?(?:0|[1-9][0-9]{0,8}+)",
-    "double": _NUMBER,
+# Values that are certain to fit each column type. The group captures the value's literal, for `literal_value`.
+_SHORT_BIGINT = r"-?(?:0|[1-9][0-9]{0,17}+)"
+_SHORT_INT = r"-?(?:0|[1-9][0-9]{0,8}+)"
+_SURE_VALUES = {
+    "string": f'("{_UNESCAPED}|(?=null))(?:"|null)',
+    "bigint": f"({_SHORT_BIGINT}(?!null)|(?=null))(?:null)?+",
+    "int": f"({_SHORT_INT}(?!null)|(?=null))(?:null)?+",
+    "double": f"({_NUMBER}(?!null)|(?=null))(?:null)?+",
 }
 
 _STRING_MARK = "s"
@@ -91,13 +93,11 @@ def object_members(text: Column) -> Column:
     A member has its `key`, the `type` of its value (null, string, boolean, array, struct, bigint or double)
     and the value as `literal`, for `literal_value`.
     """
-    quote = F.lit('"')
 
     def member(entry: Column) -> Column:
         key, value = entry["key"], entry["value"]
-        quoted = F.concat(quote, _unmarked(value), quote)
         # The parser puts quotes around the infinity that it makes of an enormous number.
-        literal = F.when(value.startswith(_STRING_MARK), quoted).otherwise(F.btrim(value, quote))
+        literal = F.when(value.startswith(_STRING_MARK), value).otherwise(F.btrim(value, F.lit('"')))
         return F.struct(_unmarked(key).alias("key"), _value_type(value).alias("type"), literal.alias("literal"))
 
     return F.transform(F.map_entries(F.get(_parse_whole(text, "map<string,string>"), 0)), member)
@@ -107,7 +107,7 @@ def _flat_object(keys: Sequence[str], types: Sequence[DataType]) -> str:
     """A pattern for `is_flat`. It captures the last literal of each key and then the closing brace."""
     colon = f'"{_SPACE}:{_SPACE}'
     names = [re.escape(key) for key in keys]
-    known = [f"(?i:{name}){colon}({_SURE_LITERALS[kind.simpleString()]}|null)" for name, kind in zip(names, types)]
+    known = [f"(?i:{name}){colon}{_SURE_VALUES[kind.simpleString()]}" for name, kind in zip(names, types)]
     other = f'(?!(?i:{"|".join(names)})"){_UNESCAPED}{colon}(?:"{_UNESCAPED}"|{_NUMBER}|true|false|null)'
     comma_or_end = rf'{_SPACE}(?:,{_SPACE}(?=")|(?=\}}))'
     member = f'"(?:{"|".join([*known, other])}){comma_or_end}'
@@ -123,20 +123,19 @@ def is_flat(line: Column, keys: Sequence[str], types: Sequence[DataType]) -> Col
 
 
 def flat_literals(line: Column, keys: Sequence[str], types: Sequence[DataType]) -> Column:
-    """If `line` `is_flat`, an array of "}" and the last literal of each key. Otherwise it starts with ""."""
-    groups = [len(keys) + 1, *range(1, len(keys) + 1)]
-    captured = "\n".join(f"${group}" for group in groups)
+    """If `line` `is_flat`, an array of the last literal of each key and then "}". Otherwise all are empty."""
+    captured = "\n".join(f"${group}" for group in range(1, len(keys) + 2))
     return F.split(F.regexp_replace(line, rf"(?s)\A(?:{_flat_object(keys, types)})?.*+", captured), "\n")
 
 
 def literal_value(literal: Column, data_type: DataType) -> Column:
-    """The value of a literal that fits `data_type`; null for null and for the empty literal of an absent key.
+    """The value of a literal that fits `data_type`.
 
-    The literal of a string is its unescaped text between quotes.
+    A number's literal is its text, a string's is its unescaped text after one extra character, and that of null
+    or of an absent key is empty.
     """
-    if data_type.simpleString() == "string":
-        return F.when(literal.startswith('"'), F.substr(literal, F.lit(2), F.length(literal) - 2))
-    return F.when(~literal.isin("", "null"), literal.cast(data_type.simpleString()))
+    kind = data_type.simpleString()
+    return F.when(literal != "", _unmarked(literal) if kind == "string" else literal.cast(kind))
 
 
 def with_uniform_values(line: Column) -> Column:
@@ -145,7 +144,7 @@ def with_uniform_values(line: Column) -> Column:
     The result has the keys, value types and validity of `line`, and is shared by most lines of a feed.
     """
     opening = f'{_SPACE}[{{,]{_SPACE}"{_UNESCAPED}"{_SPACE}:{_SPACE}'
-    number = _SURE_LITERALS["bigint"] + r"(?:(?<point>\.)[0-9]++)?(?![0-9.eE])"
+    number = _SHORT_BIGINT + r"(?:(?<point>\.)[0-9]++)?(?![0-9.eE])"
     pattern = rf'\G(?<key>(?:{opening}(?:null|true|false))*+{opening})(?:(?<quote>"){_UNESCAPED}"|{number})'
     return F.regexp_replace(line, pattern, "${key}${quote}1${point}1${quote}")
 

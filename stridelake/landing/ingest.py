@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -24,14 +24,22 @@ def read_feed_lines(reader: DataFrameReader | DataStreamReader, landing_folder:
     )
 
 
+def _as_file_line(text: Column) -> Column:
+    """`text` with its white space changed so that it is judged the same after a round trip through a file.
+
+    A line feed would split it, and a byte order mark would vanish if it happened to open the file.
+    """
+    unbroken = F.replace(text, F.lit("\n"), F.lit("\r"))
+    return F.when(text.startswith("\ufeff"), F.concat(F.lit(" "), unbroken)).otherwise(unbroken)
+
+
 def write_landing_folder(lines: DataFrame, parent: str, feeds: Iterable[Feed] = FEEDS.values()) -> str:
     """Write rows of `feed` and `rawline` as a new landing folder in `parent`, ready for `ingest_feed`.
 
     Each of `feeds` gets a subfolder, even without lines. Other lines end up in `feed=<name>`.
     """
     spark, folder = lines.sparkSession, files.new_folder(parent, "landing")
-    # To JSON a carriage return is the same as a line feed, but it does not end the line.
-    lines.select("feed", F.replace("rawline", F.lit("\n"), F.lit("\r"))).write.partitionBy("feed").text(folder)
+    lines.select("feed", _as_file_line(F.col("rawline"))).write.partitionBy("feed").text(folder)
     written = files.subfolders(spark, folder)
     for feed in feeds:
         if f"feed={feed.name}" in written:

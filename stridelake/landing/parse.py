@@ -77,7 +77,7 @@ def _is_record_of(feed: Feed) -> Column:
 
 def _record(feed: Feed, literals: Column) -> Column:
     values = [
-        strict_json.literal_value(literals[place], field.dataType).alias(field.name)
+        strict_json.literal_value(F.get(literals, place), field.dataType).alias(field.name)
         for place, field in enumerate(feed.schema)
     ]
     return F.when(_is_record_of(feed), F.struct(*values))
@@ -92,7 +92,7 @@ def judge_lines(lines: DataFrame, feeds: Iterable[Feed] = FEEDS.values()) -> Dat
     """
     feeds = list(feeds)
     line, flat, mistyped = F.col("rawline"), F.col("_flat"), F.col("_mistyped")
-    is_flat = flat[0] != ""
+    is_flat = F.element_at(flat, -1) == "}"
     judgement = {
         "verdict": F.when(is_flat | (mistyped == ""), GOOD)
         .when(mistyped.isNotNull(), "wrong_type")
@@ -101,7 +101,7 @@ def judge_lines(lines: DataFrame, feeds: Iterable[Feed] = FEEDS.values()) -> Dat
         .when(strict_json.is_one_value(line), "not_object")
         .otherwise("malformed"),
         "bad_keys": F.nullif(mistyped, F.lit("")),
-        "_literals": F.when(is_flat, F.slice(flat, 2, F.size(flat))).otherwise(F.col("_known.literal")),
+        "_literals": F.when(is_flat, flat).otherwise(F.col("_known.literal")),
     }
     scanned = lines.where(F.col("feed").isin(*(feed.name for feed in feeds)))
     parsed = _with_known_members(scanned.withColumn("_flat", by_feed(_flat_literals, feeds)), feeds, ~is_flat)

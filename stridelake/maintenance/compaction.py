@@ -26,7 +26,7 @@ def compact(table: StoredTable, target_file_bytes: int = TARGET_FILE_BYTES) -> b
     for segment in table.version().folders:
         file_count, size = files.parquet_usage(table.spark, files.join(table.path, segment))
         if size < file_count * target_file_bytes / 2:
-            small[segment.partition("/")[2]][segment] = (file_count, size)
+            small[table.partition_of(segment)][segment] = (file_count, size)
 
     file_counts = {}
     for segments in small.values():

@@ -15,39 +15,52 @@ from stridelake.sources.scratch import materialized
 from stridelake.sources.tables import StoredTable
 
 
+def _stored_rivals(table: StoredTable, arrivals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    stored, arrived = table.read(table.partitions_of(arrivals)), arrivals.select(*keys)
+    return keep_keys(stored, arrived) if fits_broadcast(arrived) else stored
+
+
+def _winners(best: DataFrame, rivals: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """The rows of `best` that come before their key's rival, with whether there is one that each `_displaces`."""
+    contest = Window.partitionBy(*keys).orderBy(*order, "_new")
+    return (
+        rivals.withColumn("_new", F.lit(False))
+        .unionByName(best.withColumn("_new", F.lit(True)))
+        .withColumns({"_place": F.row_number().over(contest), "_displaces": F.lead("_new").over(contest).isNotNull()})
+        .where(F.col("_new") & (F.col("_place") == 1))
+    )
+
+
 def upsert_first(
     table: StoredTable,
     arrivals: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column | str],
     load: str | None = None,
+    rivals: DataFrame | None = None,
 ) -> None:
     """Make `table` hold each key's first row in `order`, out of what it holds and `arrivals`.
 
-    Only the partitions that the arrivals belong in are read, so the table's partitioning has to follow from the
-    keys. New keys are appended, and a segment is rewritten only if one of its rows is beaten.
+    New keys are appended, and a segment is rewritten only if one of its rows is beaten. Only the partitions that
+    the arrivals belong in are read, so partition values have to follow from the keys. A caller that can narrow
+    the search further passes `rivals`: stored rows that include all with an arrival's key.
     """
-    arrivals = arrivals.select(*table.schema.names)
+    columns = table.schema.names
+    arrivals = arrivals.select(*columns)
     best = keep_first(arrivals, keys, order)
     if table.has_load(load) or not table.version().folders:
         table.append(best, load)
         return
 
-    within = table.partitions_of(arrivals)
-    stored = table.read(within)
-    if fits_broadcast(arrivals.select(*keys)):
-        stored = keep_keys(stored, arrivals.select(*keys))
-    contest = Window.partitionBy(*keys).orderBy(*order, "_new")
-    winners = (
-        stored.withColumn("_new", F.lit(False))
-        .unionByName(best.withColumn("_new", F.lit(True)))
-        .withColumns({"_place": F.row_number().over(contest), "_displaces": F.lead("_new").over(contest).isNotNull()})
-        .where(F.col("_new") & (F.col("_place") == 1))
-    )
-    with materialized(winners) as changed:
-        displaces = changed.agg(F.bool_or("_displaces")).first()[0]
-        remove = changed.where("_displaces").select(*keys) if displaces else None
-        table.patch(remove, None if displaces is None else changed.select(*table.schema.names), load, within)
+    if rivals is None:
+        rivals = _stored_rivals(table, arrivals, keys)
+    with materialized(_winners(best, rivals, keys, order)) as winners:
+        inserts, displaces = winners.agg(F.count("*") > 0, F.bool_or("_displaces")).first()
+        if displaces:
+            beaten = winners.where("_displaces").select(*keys)
+            table.patch(beaten, winners.select(*columns), load, table.partitions_of(beaten))
+        else:
+            table.patch(add=winners.select(*columns) if inserts else None, load=load)
 
 
 def merge_customers(table: StoredTable, delivery: DataFrame, load: str | None = None) -> None:

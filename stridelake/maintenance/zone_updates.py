@@ -20,12 +20,12 @@ from stridelake.operators.joins import join_readings, lookup_join
 from stridelake.operators.rows import count_copies, repeat_rows, union_all
 from stridelake.plans import zones
 from stridelake.plans.build import LANDING_TABLES
-from stridelake.schemas import BIGINT, TRAINING, ZONE_SCHEMAS, extended, owner_key
+from stridelake.schemas import BIGINT, TRAINING, ZONE_SCHEMAS, extended
 from stridelake.session import side_by_side
 from stridelake.sources.journal import Journal
 from stridelake.sources.lake import Lake
 from stridelake.sources.scratch import materialized
-from stridelake.sources.tables import StoredTable
+from stridelake.sources.tables import SHARDS, StoredTable
 
 CHANGE_TABLE = "machine_learning_curated_changes"
 
@@ -47,9 +47,7 @@ class _Arrivals:
 
 
 def _zone(lake: Lake, name: str) -> StoredTable:
-    """A zone table. Readings are bucketed by their owner, so that a change to one owner rewrites one bucket."""
-    key = owner_key(ZONE_SCHEMAS[name])
-    return lake.growing(name, ZONE_SCHEMAS[name], () if key == "email" else lake.by_hash(key))
+    return lake.growing(name, ZONE_SCHEMAS[name], SHARDS)
 
 
 def _progress(lake: Lake) -> Journal:
@@ -186,6 +184,16 @@ def update_zones(lake: Lake, landed_before: int | None = None) -> str | None:
     return load
 
 
+def _changed_copies(training: StoredTable, users: DataFrame, load: str) -> DataFrame:
+    """The training rows of `users` whose number of copies `load` changed, with `copies_delta`."""
+    was, now = (
+        lookup_join(rows, users, ["accelerometer_user"], "left_semi")
+        for rows in (training.read(before=load), training.read())
+    )
+    delta = (F.col("now") - F.col("was")).alias("copies_delta")
+    return count_copies(was=was, now=now).where("was != now").select(*TRAINING.names, delta)
+
+
 def refresh_zones(lake: Lake, export: DataFrame, export_name: str) -> DataFrame:
     """Let a full `export` take the place of all earlier customer records, over the readings taken in so far.
 
@@ -198,10 +206,10 @@ def refresh_zones(lake: Lake, export: DataFrame, export_name: str) -> DataFrame:
     with _recorded(lake, nothing_new, load):
         _zone(lake, "customer_trusted").replace(zones.trusted_customers(export), load)
         _follow_customers(lake, nothing_new, load)
-
-    delta = (F.col("copies_after") - F.col("copies_before")).alias("copies_delta")
     changes = lake.snapshot(CHANGE_TABLE, extended(TRAINING, copies_delta=BIGINT))
-    changes.replace(training_copies(lake, load).select(*TRAINING.names, delta).where("copies_delta != 0"), load)
+    changed = _owner_changes(lake, load).where("changed").select(F.col("email").alias("accelerometer_user"))
+    with materialized(changed) as users:
+        changes.replace(_changed_copies(_zone(lake, "machine_learning_curated"), users, load), load)
     return changes.read()
 
 

@@ -16,6 +16,9 @@ from stridelake.sources.scratch import materialize
 
 MEANS = [f"mean_{axis}" for axis in AXES]
 
+# Only corrupt readings get this large. Learning treats greater values as this, so that squared distances stay finite.
+_HUGE = 1e100
+
 
 def window_means(
     motion: DataFrame, customers: DataFrame, length: int = 10 * SECOND, min_readings: int = 10
@@ -35,7 +38,8 @@ def learn_centres(points: DataFrame, count: int, restarts: int = 4) -> list[tupl
     """Up to `count` distinct centres, sorted. k-means can settle in a poor optimum, so the best of several is kept."""
     if points.isEmpty():
         return []
-    vectors = VectorAssembler(inputCols=MEANS, outputCol="features").transform(points).select("features")
+    bounded = points.withColumns({mean: F.greatest(F.least(mean, F.lit(_HUGE)), F.lit(-_HUGE)) for mean in MEANS})
+    vectors = VectorAssembler(inputCols=MEANS, outputCol="features").transform(bounded).select("features")
 
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=count, seed=seed, initSteps=count, tol=1e-3).fit(vectors)

@@ -20,14 +20,14 @@ class Journal:
 
     def __len__(self) -> int:
         # A stream adds a record per batch, so probing ahead is far cheaper than listing the folder.
-        step = 1
+        count, step = self._seen, 1
         while step:
-            if files.exists(self._spark, self._path(self._seen + step)):
-                self._seen += step
-                step *= 2
+            if files.exists(self._spark, self._path(count + step)):
+                count, step = count + step, step * 2
             else:
                 step //= 2
-        return self._seen
+        self._seen = count
+        return count
 
     def read(self, number: int) -> dict[str, Any]:
         return json.loads(files.read_text(self._spark, self._path(number)))

@@ -8,7 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from stridelake.functions.instants import DAY
 from stridelake.sources import catalog, files
 from stridelake.sources.scratch import scratch_folder
 from stridelake.sources.segments import SegmentedTable
@@ -16,9 +15,6 @@ from stridelake.sources.tables import Partitioning, SnapshotTable, StoredTable,
 
 _LAYOUTS = {kind.layout: kind for kind in (SnapshotTable, SegmentedTable)}
 
-# Every write adds a folder and a catalog partition to each bucket, so more buckets would cost more than they save.
-_MAX_BUCKETS = 256
-
 
 class Lake:
     """Opens and creates the tables under `root`, which the catalog knows in `database`."""
@@ -97,13 +93,3 @@ class Lake:
             return self.spark.sql(statement, args=parameters)
         finally:
             self.spark.catalog.setCurrentDatabase(earlier)
-
-    def by_hash(self, key: str) -> Partitioning:
-        """Partitions that confine each value of `key` to one bucket. A new table gets about one bucket per core."""
-        buckets = min(self.spark.sparkContext.defaultParallelism, _MAX_BUCKETS)
-        return {"key_bucket": f"pmod(xxhash64({key}), {buckets})"}
-
-    @staticmethod
-    def by_period(instant: str, length: int = DAY) -> Partitioning:
-        """Partitions that each cover `length` milliseconds of the column `instant`."""
-        return {"period": f"{instant} div {length}"}

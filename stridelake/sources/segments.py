@@ -36,19 +36,23 @@ class SegmentedTable(StoredTable):
 
     layout = "segments"
 
+    def partition_of(self, segment: str) -> str:
+        """What the segments that may be merged with each other have in common."""
+        return segment.partition("/")[2] if self.is_partitioned_by_value else ""
+
     def rewrite(self, file_counts: Mapping[tuple[str, ...], int]) -> None:
         """Replace each group of segments by that many files with the same rows, which are counted to be sure."""
         base = self.version()
 
         def rewritten(segments: tuple[str, ...]) -> list[str]:
-            rows = self._scan(segments).drop(SEGMENT)
+            rows = self._scan(segments).select(*self.schema.names)
 
             def same_row_count(written: DataFrame) -> None:
                 before, after = rows.count(), written.count()
                 if before != after:
                     raise RuntimeError(f"rewriting {self.name} turned {before} rows into {after}")
 
-            return self._write(rows.coalesce(file_counts[segments]), same_row_count)
+            return self._write(self._with_partitions(rows.coalesce(file_counts[segments])), same_row_count)
 
         self._add_to_catalog(base.folders)
         written = chain.from_iterable(side_by_side(self.spark, rewritten, file_counts))
@@ -73,7 +77,8 @@ class SegmentedTable(StoredTable):
         if remove is None or not folders:
             return []
         stored = self._scan(folders) if within is None else self._scan(folders).where(within)
-        return [row[SEGMENT] for row in keep_keys(stored, remove).select(SEGMENT).distinct().collect()]
+        hits = keep_keys(stored, remove).select(SEGMENT)
+        return [row[SEGMENT] for row in (hits.take(1) if len(folders) == 1 else hits.distinct().collect())]
 
     @property
     def _segments_table(self) -> str:
@@ -90,17 +95,17 @@ class SegmentedTable(StoredTable):
     def _add_to_catalog(self, folders: Sequence[str]) -> None:
         missing = sorted(set(folders) - self._in_catalog)
         if missing:
-            added = (f"{self._partition(folder)} LOCATION {catalog.literal(self._at(folder))}" for folder in missing)
+            added = (f"{self._spec(folder)} LOCATION {catalog.literal(self._at(folder))}" for folder in missing)
             self.spark.sql(f"ALTER TABLE {self._segments_table} ADD IF NOT EXISTS {' '.join(added)}")
             self._in_catalog.update(missing)
 
     def _forget(self, removed: set[str]) -> None:
         gone = [segment for segment in self._in_catalog if {segment, segment.partition("/")[0]} & removed]
         if gone:
-            self.spark.sql(f"ALTER TABLE {self._segments_table} DROP IF EXISTS {', '.join(map(self._partition, gone))}")
+            self.spark.sql(f"ALTER TABLE {self._segments_table} DROP IF EXISTS {', '.join(map(self._spec, gone))}")
             self._in_catalog.difference_update(gone)
 
-    def _partition(self, segment: str) -> str:
+    def _spec(self, segment: str) -> str:
         values = [unquote(part.partition("=")[2]) for part in segment.split("/")[1:]]
         spec = ", ".join(
             f"{catalog.quoted(name)} = {catalog.literal(None if value == _NULL_PARTITION else value)}"

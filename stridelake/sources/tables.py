@@ -35,6 +35,15 @@ Check = Callable[[DataFrame], None]
 # Columns of the table, or the names of derived partition columns with the SQL that computes each.
 Partitioning = Sequence[str] | Mapping[str, str]
 
+# Splits each write by the task that wrote a row, which needs no shuffle. One owner's rows lie together, in a delivery
+# as after a join, so deleting them rewrites few shards.
+SHARDS = {"shard": "spark_partition_id() % 256"}
+
+
+def by_period(instant: str, length: int) -> Partitioning:
+    """Partitions, numbered in the column `period`, that each cover `length` milliseconds of the column `instant`."""
+    return {"period": f"{instant} div {length}"}
+
 
 def batch_load(stream: str, number: int) -> str:
     """The load name of a stream's batch. Only the latest batch can be replayed, so tables forget the earlier ones."""
@@ -90,6 +99,11 @@ class StoredTable(ABC):
         self.partition_by = dict(partition_by)
         self._journal = version_journal(spark, self.path)
 
+    @property
+    def is_partitioned_by_value(self) -> bool:
+        """Whether a row's values determine its partition."""
+        return self.partition_by not in ({}, SHARDS)
+
     def version(self, before: str | None = None) -> Version:
         """The current state or, if the table has taken the load `before`, the state that this load found."""
         current = self._version_at(len(self._journal))
@@ -122,7 +136,7 @@ class StoredTable(ABC):
     def partitions_of(self, rows: DataFrame) -> Column:
         """A condition for `read` and `patch` that selects the partitions in which `rows` belong."""
         condition = F.lit(True)
-        if not self.partition_by:
+        if not self.is_partitioned_by_value:
             return condition
         partitions = self._with_partitions(rows).select(*self.partition_by).distinct().collect()
         for name in self.partition_by:
@@ -226,10 +240,9 @@ class StoredTable(ABC):
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         require_schema(self.name, rows.schema, self.schema)
-        if not self.partition_by:
-            return rows
+        placed = self._with_partitions(rows)
         # Rebalancing gives a partition few files, yet splits a large partition over many tasks.
-        return self._with_partitions(rows).hint("rebalance", *self.partition_by)
+        return placed.hint("rebalance", *self.partition_by) if self.is_partitioned_by_value else placed
 
     def _write_folder(self, rows: DataFrame, check: Check | None) -> str:
         folder = files.new_folder(self.path, "write")

@@ -16,6 +16,7 @@ from stridelake.schemas import BIGINT, STRING, TRUSTED_MOTION, schema_of
 from stridelake.session import side_by_side
 from stridelake.sources.lake import Lake
 from stridelake.sources.scratch import materialized
+from stridelake.sources.tables import SHARDS
 from stridelake.streaming.runner import start_batches
 
 CURRENT_CONSENT = schema_of(user_=STRING, lastupdatedate=BIGINT, consenting=BooleanType())
@@ -30,7 +31,7 @@ def follow_consent(lake: Lake, customers: DataFrame, motion: DataFrame, every: s
     """
     statements = lake.growing("current_consent", CURRENT_CONSENT)
     received = lake.growing("accelerometer_received", TRUSTED_MOTION)
-    trusted = lake.growing("accelerometer_trusted", TRUSTED_MOTION, lake.by_hash("user_"))
+    trusted = lake.growing("accelerometer_trusted", TRUSTED_MOTION, SHARDS)
 
     def keep_readings(batch: DataFrame, load: str) -> None:
         received.append(batch.where(~present("consenting")).select(*TRUSTED_MOTION.names), load)

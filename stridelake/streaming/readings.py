@@ -16,7 +16,7 @@ from stridelake.functions.instants import DAY, HOUR, MINUTE, WEEK, at_most_after
 from stridelake.functions.sensors import AXES
 from stridelake.maintenance.upsert import upsert_first
 from stridelake.models import steps
-from stridelake.operators.joins import keep_keys, lookup_join
+from stridelake.operators.joins import fits_broadcast, keep_keys, lookup_join
 from stridelake.operators.rows import present
 from stridelake.operators.spans import merge_spans, short_spans, split_at_blocks
 from stridelake.plans.zones import of_consenting_users
@@ -24,6 +24,7 @@ from stridelake.schemas import BIGINT, DOUBLE, INT, MOTION, STRING, TRUSTED_MOTI
 from stridelake.session import side_by_side
 from stridelake.sources.lake import Lake
 from stridelake.sources.scratch import materialized
+from stridelake.sources.tables import by_period
 from stridelake.streaming.runner import start_batches
 
 DELIVERED_MOTION = extended(MOTION, landedat=BIGINT)
@@ -56,10 +57,18 @@ def drop_resends(lake: Lake, motion: DataFrame, customers: DataFrame, every: str
 
     A resend is recognised however late it comes. Within one delivery the least axes win.
     """
-    table = lake.growing("accelerometer_deduplicated", DELIVERED_MOTION, lake.by_period("timestamp_"))
+    table = lake.growing("accelerometer_deduplicated", DELIVERED_MOTION, by_period("timestamp_", DAY))
+    instant = F.col("timestamp_")
+    minute = instant - instant % MINUTE
 
     def apply(batch: DataFrame, load: str) -> None:
-        upsert_first(table, of_consenting_users(batch, customers), ["timestamp_", "user_"], ["landedat", *AXES], load)
+        # Late readings touch many stored days but few of their minutes, and only those need to be shuffled.
+        with materialized(batch.select("user_", minute.alias("minute")).distinct()) as touched:
+            rivals = table.read(table.partitions_of(touched.withColumnRenamed("minute", "timestamp_")))
+            if fits_broadcast(touched):
+                rivals = keep_keys(rivals.withColumn("minute", minute), touched).drop("minute")
+            trusted = of_consenting_users(batch, customers)
+            upsert_first(table, trusted, ["timestamp_", "user_"], ["landedat", *AXES], load, rivals)
 
     return start_batches(motion.where(present("timestamp_")), apply, [table], every)
 
@@ -72,7 +81,7 @@ def total_by_hour(
     Readings without a time, or that land more than `max_delay` after it, go to accelerometer_late instead.
     """
     hour = ["user_", "hour_start"]
-    table = lake.growing("hourly_motion", HOURLY_TOTALS, lake.by_period("hour_start", WEEK))
+    table = lake.growing("hourly_motion", HOURLY_TOTALS, by_period("hour_start", WEEK))
     late = lake.growing("accelerometer_late", DELIVERED_MOTION)
     on_time = _is_on_time("timestamp_", max_delay)
 
@@ -105,7 +114,7 @@ def track_sessions(
 
     A delayed reading may extend a stored session or join two of them.
     """
-    table = lake.growing("trainer_sessions", TRAINER_SESSIONS, lake.by_period("session_end", WEEK))
+    table = lake.growing("trainer_sessions", TRAINER_SESSIONS, by_period("session_end", WEEK))
     totals = [
         F.count("*").alias("reading_count"),
         F.min("distancefromobject").alias("min_distance"),

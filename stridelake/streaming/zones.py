@@ -15,6 +15,7 @@ from stridelake.operators.rows import repeat_rows
 from stridelake.plans import zones
 from stridelake.schemas import BIGINT, CURATED_CUSTOMER, CUSTOMER, TRAINER, TRAINING, TRUSTED_MOTION, extended
 from stridelake.sources.lake import Lake
+from stridelake.sources.tables import SHARDS
 from stridelake.streaming.runner import start_batches
 
 PROMOTED_CUSTOMER = extended(CURATED_CUSTOMER, first_landedat=BIGINT)
@@ -22,7 +23,7 @@ PROMOTED_CUSTOMER = extended(CURATED_CUSTOMER, first_landedat=BIGINT)
 
 def trust_customers(lake: Lake, customers: DataFrame, every: str | None = None) -> StreamingQuery:
     """Upsert customer records into customer_trusted. An earlier registration replaces a stored one, however late."""
-    table = lake.growing("customer_trusted", CUSTOMER, lake.by_hash("email"))
+    table = lake.growing("customer_trusted", CUSTOMER, SHARDS)
     return start_batches(customers, lambda batch, load: merge_customers(table, batch, load), [table], every)
 
 

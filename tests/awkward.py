@@ -68,6 +68,7 @@ ODD_LINES = [
     '{"timestamp":5,"timeStamp":"bad","email":"first","Email":1,"serialNumber":"a","serialNumber":2}',
     '{"user":"gone","USER":null,"email":"gone","email":null,"serialnumber":"gone","serialNumber":null}',
     '{"user":"null","email":"","serialNumber":"s"}',
+    '{"x":1null,"lastUpdateDate":1null,"distanceFromObject":1null}',
     '{"\\u0075ser":"\\"q\\" \\u00e9\\ud83d\\ude00\\n","\\u0065mail":"\\\\","serial\\u004eumber":" \\/ "}',
     '{"u\u017fer":1,"\u00c9":1,"\u00e9":"x","":null,"end":0,"a,b":true}',
     '{ "user" : "spaced" ,\n "phone" : "1" , "sensorReadingTime" : 3 }',

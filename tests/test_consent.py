@@ -10,6 +10,7 @@ from stridelake.plans.build import LANDING_TABLES, build_zones
 from stridelake.schemas import TRUSTED_MOTION
 from stridelake.sources import files
 from stridelake.sources.landing import LandingData
+from stridelake.sources.tables import SHARDS
 from tests.support import assert_same_rows, customer, data_files, frame, local_path, stop_at_commit, write_tables
 
 
@@ -97,7 +98,7 @@ def test_a_pseudonymized_export_holds_neither_emails_nor_the_salt(lake, awkward)
 
 
 def test_reconciling_survives_stops_repeats_and_consent_that_comes_back(lake, awkward):
-    table = lake.growing("accelerometer_trusted", TRUSTED_MOTION, lake.by_hash("user_"))
+    table = lake.growing("accelerometer_trusted", TRUSTED_MOTION, SHARDS)
     table.append(zones.trusted_motion(awkward.motion, awkward.customers))
     with stop_at_commit(table.name):
         reconcile.reconcile_motion(table, awkward.motion, awkward.export)

@@ -117,6 +117,11 @@ def test_ingest_registers_an_external_table_quarantines_and_can_be_rerun(spark,
     assert catalog.describe(spark, lake.database, "accelerometer_landing")["type"] == "EXTERNAL"
 
 
+def test_an_archived_line_with_a_byte_order_mark_is_rejected_even_if_it_opens_a_file(spark, tmp_path):
+    folder = write_tables(tmp_path, landing_lines=as_lines(['\ufeff{"x":1}']))
+    assert queries.accelerometer_landing_ingest(spark, folder).isEmpty()
+
+
 def test_quarantining_twice_adds_no_rows(lake, awkward):
     assert ingest.quarantine_lines(lake, awkward.lines).count() == ingest.quarantine_lines(lake, awkward.lines).count()
 

@@ -144,6 +144,14 @@ def test_there_are_no_more_centres_than_distinct_points(spark, distinct_points):
     assert all(row.centre_x == row.mean_x for row in rows)
 
 
+def test_a_corrupt_axis_does_not_stop_the_clustering(spark):
+    levels = [1e200, -1e308, 0.0, 1.0, 2.0, 3.0]
+    readings = [("a", window * 10_000 + tick, x, 0.0, 0.0) for window, x in enumerate(levels) for tick in range(10)]
+    motion = frame(spark, readings, "accelerometer_landing")
+    rows = positions.position_clusters(motion, frame(spark, [customer("a")], "customer_landing")).collect()
+    assert len(rows) == len(levels) and all(math.isfinite(row.centre_x) for row in rows)
+
+
 def test_planted_odd_sessions_rank_first_for_their_customer(spark, lake):
     draw = random.Random(5)
 

@@ -9,7 +9,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from stridelake.functions.instants import DAY, HOUR, at_most_after, period_index, utc_day
+from stridelake.functions.instants import DAY, HOUR, at_most_after, period_index, period_start, utc_day
 from stridelake.operators import graphs, joins
 from stridelake.operators.coincidence import best_partners, frequent_partners
 from stridelake.operators.graphs import connected_components, greedy_matching
@@ -35,6 +35,8 @@ def test_periods_round_down_over_the_whole_range(spark):
     instants = [SMALLEST, -DAY - 1, -DAY, -1, 0, DAY - 1, 2**53 + 1, LARGEST]
     rows = frame(spark, [(instant,) for instant in instants], "t long")
     assert_same_rows(rows.select("t", period_index("t", DAY)), [(instant, instant // DAY) for instant in instants])
+    starts = [(instant, max(instant // DAY * DAY, SMALLEST)) for instant in instants]
+    assert_same_rows(rows.select("t", period_start("t", DAY)), starts)
     days = dict(rows.select("t", utc_day("t").cast("string")).collect())
     assert (days[-1], days[DAY - 1], days[LARGEST]) == ("1969-12-31", "1970-01-01", None)
 

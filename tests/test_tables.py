@@ -7,6 +7,7 @@ from stridelake.schemas import BIGINT, INT, STRING, SchemaMismatch, require_sche
 from stridelake.sources import catalog, files, scratch
 from stridelake.sources.journal import Journal
 from stridelake.sources.lake import Lake
+from stridelake.sources.tables import SHARDS
 from tests.support import assert_same_rows, data_files, frame, local_path
 
 SCHEMA = schema_of(k=STRING, v=BIGINT)
@@ -15,7 +16,7 @@ LAYOUTS = {
     "partitioned snapshot": lambda lake: lake.snapshot("t", SCHEMA, ["k"]),
     "segmented": lambda lake: lake.growing("t", SCHEMA),
     "partitioned segments": lambda lake: lake.growing("t", SCHEMA, ["k"]),
-    "hashed segments": lambda lake: lake.growing("t", SCHEMA, lake.by_hash("k")),
+    "sharded segments": lambda lake: lake.growing("t", SCHEMA, SHARDS),
 }
 
 
@@ -96,7 +97,7 @@ def test_a_patch_rewrites_only_the_segments_that_lose_a_row(spark, lake, rows):
 
 def test_a_snapshot_can_go_on_growing_without_being_rewritten(lake, rows):
     built = lake.save("t", rows(("a", 1))).inputFiles()
-    table = lake.growing("t", SCHEMA, lake.by_hash("k"))
+    table = lake.growing("t", SCHEMA, SHARDS)
     table.append(rows(("b", 2)), "more")
     assert set(built) < set(table.read().inputFiles())
     assert_holds(lake, table, [("a", 1), ("b", 2)])
