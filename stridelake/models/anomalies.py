@@ -25,34 +25,47 @@ FEATURES = ("mean_magnitude", "magnitude_swing", "mean_distance", "distance_swin
 _MAX_MAGNITUDE = 1000.0
 
 
+def _mean(total: str) -> Column:
+    return F.col(total) / F.col("reading_count")
+
+
+def _swing(name: str) -> Column:
+    return F.sqrt(F.greatest(_mean(f"{name}_squares") - F.pow(_mean(f"{name}_sum"), 2), F.lit(0.0)))
+
+
 def session_features(matches: DataFrame, gap: int = MINUTE, min_readings: int = 10) -> DataFrame:
     """The `FEATURES` of each session of matched readings that has `min_readings`, enough to show a pattern.
 
     The swings are standard deviations. `coupling` is the correlation of magnitude and distance, which is strongly
     negative while the phone really moves with the steps.
     """
-    force, distance = F.least("magnitude", F.lit(_MAX_MAGNITUDE)), F.col("distancefromobject").cast("double")
-    terms = {"m": force, "d": distance, "mm": force * force, "dd": distance * distance, "md": force * distance}
-    sums = [F.count("*").alias("reading_count"), *(F.sum(term).alias(name) for name, term in terms.items())]
+    magnitude, distance = F.least("magnitude", F.lit(_MAX_MAGNITUDE)), F.col("distancefromobject").cast("double")
+    terms = {
+        "reading_count": F.lit(1),
+        "magnitude_sum": magnitude,
+        "magnitude_squares": magnitude * magnitude,
+        "distance_sum": distance,
+        "distance_squares": distance * distance,
+        "products": magnitude * distance,
+    }
     readings = valid_matches(matches).withColumnRenamed("accelerometer_user", "user_")
-    sessions = merge_spans(
-        short_spans(readings, "user_", "sensorreadingtime", gap, sums),
-        "user_",
-        gap,
-        dict.fromkeys(["reading_count", *terms], F.sum),
-        keep=F.col("reading_count") >= min_readings,
-    )
+    sums = [F.sum(term).alias(name) for name, term in terms.items()]
+    spans = short_spans(readings, "user_", "sensorreadingtime", gap, sums)
+    is_long = F.col("reading_count") >= min_readings
+    sessions = merge_spans(spans, "user_", gap, dict.fromkeys(terms, F.sum), keep=is_long)
 
-    mean = {name: F.col(name) / F.col("reading_count") for name in terms}
-    swing = {name: F.sqrt(F.greatest(mean[name * 2] - mean[name] * mean[name], F.lit(0.0))) for name in "md"}
-    coupling = F.when(swing["m"] * swing["d"] > 1e-3, (mean["md"] - mean["m"] * mean["d"]) / (swing["m"] * swing["d"]))
-    values = (mean["m"], swing["m"], mean["d"], swing["d"], F.zeroifnull(coupling))
+    covariance = _mean("products") - _mean("magnitude_sum") * _mean("distance_sum")
+    swings = _swing("magnitude") * _swing("distance")
     return sessions.select(
         "user_",
         F.col("start").alias("session_start"),
         F.col("end").alias("session_end"),
         "reading_count",
-        *(value.alias(name) for name, value in zip(FEATURES, values)),
+        _mean("magnitude_sum").alias("mean_magnitude"),
+        _swing("magnitude").alias("magnitude_swing"),
+        _mean("distance_sum").alias("mean_distance"),
+        _swing("distance").alias("distance_swing"),
+        F.when(swings > 1e-3, covariance / swings).otherwise(0.0).alias("coupling"),
     )
 
 

@@ -54,6 +54,7 @@ def build_zones(
             log.info("%s is already finished", name)
             lake.open(name).register()
         else:
+            log.info("building %s", name)
             options = WriteOptions(load=f"build {build_id} attempt {attempt}", check=(checks or {}).get(name))
             ZONE_JOBS[name](lake.spark, lake.database, lake.path(name), options=options)
 

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.plans import zones
-from stridelake.schemas import TRUSTED_MOTION, ZONE_SCHEMAS
+from stridelake.schemas import MOTION_FEED, TRUSTED_MOTION, ZONE_SCHEMAS
 from stridelake.sources.catalog import read_table
 from stridelake.sources.tables import Check, SnapshotTable
 
@@ -55,10 +55,13 @@ def build_accelerometer_trusted(
     customer_trusted: str = "customer_trusted",
     options: WriteOptions = WriteOptions(),
 ) -> DataFrame:
-    """Write accelerometer_trusted: the phone readings of the trusted customers."""
-    rows = zones.trusted_motion(
-        read_table(spark, database, accelerometer_landing), read_table(spark, database, customer_trusted)
-    )
+    """Write accelerometer_trusted: the phone readings of the trusted customers.
+
+    The landing table may also have the feed's own field names, as one declared over the JSON files does.
+    """
+    motion = read_table(spark, database, accelerometer_landing)
+    renamed = motion.withColumnsRenamed(dict(zip(MOTION_FEED.keys, MOTION_FEED.schema.names)))
+    rows = zones.trusted_motion(renamed, read_table(spark, database, customer_trusted))
     return _publish(rows, database, "accelerometer_trusted", output_path, options)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stridelake.functions.instants import DAY, HOUR
 from stridelake.maintenance.upsert import merge_customers, upsert_first
+from stridelake.operators.joins import fits_broadcast, lookup_join
 from stridelake.operators.rows import repeat_rows
 from stridelake.plans import zones
 from stridelake.schemas import BIGINT, CURATED_CUSTOMER, CUSTOMER, TRAINER, TRAINING, TRUSTED_MOTION, extended
@@ -87,6 +88,9 @@ def match_readings(
     for files that are seen up to `disorder` out of turn. `motion_like` is a static table with the stream's hot users.
     """
     table = lake.growing("machine_learning_curated", TRAINING)
+    if fits_broadcast(owners):
+        # Readings of other serials can never match. Without a shuffle to pay for, keep them out of the state.
+        trainer = lookup_join(trainer, owners, ["serialnumber"], "left_semi")
     phone = _with_arrival(zones.on_own_trainer(motion, owners, motion_like), "phone_arrival", disorder)
     device = _with_arrival(trainer, "trainer_arrival", disorder)
     arrival, wait = F.col("trainer_arrival"), _interval(patience)

@@ -6,7 +6,7 @@ import random
 import pytest
 
 from stridelake.landing import crawl, deliveries, ingest, json_tables, parse, queries
-from stridelake.plans.build import build_lake
+from stridelake.plans.build import build_lake, build_zones
 from stridelake.plans.queries import lake_build_from_json
 from stridelake.schemas import FEEDS, MOTION_FEED, ZONE_SCHEMAS
 from stridelake.sources import catalog
@@ -164,6 +164,17 @@ def test_a_json_table_loses_respelled_keys_and_shows_parts_of_bad_lines(spark, t
     assert_same_rows(seen, [("user_", 2, 2, 0), ("timestamp_", 1, 2, 1), ("x", 1, 0, -1)])
 
 
+def test_the_zones_can_be_built_straight_from_json_tables(spark, lake):
+    lines = [
+        *as_lines(['{"email":"a","serialNumber":"S","shareWithResearchAsOfDate":0}'], "customer"),
+        *as_lines(['{"user":"a","timestamp":7,"x":1.5}'], "accelerometer"),
+        *as_lines(['{"sensorReadingTime":7,"serialNumber":"S","distanceFromObject":210}'], "step_trainer"),
+    ]
+    json_tables.register_json_feeds(lake, ingest.write_landing_folder(frame(spark, lines, "landing_lines"), lake.root))
+    build_zones(lake)
+    assert_same_rows(lake.table("machine_learning_curated"), [(7, "S", 210, 7, "a", 1.5, None, None)])
+
+
 @pytest.mark.parametrize("query", [lake_build_from_json, lake_update_from_json])
 def test_a_lake_from_json_equals_the_joins_over_the_good_lines(spark, any_dir, tmp_path, query):
     lines = read_rows(any_dir, "landing_lines")
