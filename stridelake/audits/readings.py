@@ -102,8 +102,11 @@ def sensor_quantiles(
     )
     estimates = F.percentile_approx("value", [point / 100 for point in percent_points], round(1 / rank_error))
     points = F.map_from_arrays(F.lit(list(percent_points)), estimates)
+    # A column's summaries are merged in one task, so there should be a few per core rather than one per file.
+    summaries = 4 * motion.sparkSession.sparkContext.defaultParallelism
     return (
         values.where(is_finite("value"))
+        .coalesce(summaries)
         .groupBy("column_name")
         .agg(F.count("*").alias("value_count"), points.alias("points"))
         .select("column_name", F.explode("points").alias("percent_point", "estimate"), "value_count")

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from stridelake.maintenance.upsert import upsert_first
 from stridelake.operators.joins import lookup_join
 from stridelake.operators.ordered import BlockedWindow, as_of_join
 from stridelake.operators.rows import present
@@ -20,29 +19,38 @@ PERIODS = schema_of(email=STRING, valid_from=BIGINT, valid_to=BIGINT, consenting
 
 
 def _turning_points(statements: DataFrame) -> DataFrame:
+    """Each email's first state and every later change of it, with the time from which it is valid."""
+    states = statements.groupBy("email", "lastupdatedate").agg(F.bool_and("consenting").alias("consenting"))
     in_time = BlockedWindow.in_time(["email"], "lastupdatedate")
-    compared = in_time.max_before(statements, F.struct("lastupdatedate", "consenting"), "previous")
+    compared = in_time.max_before(states, F.struct("lastupdatedate", "consenting"), "previous")
     turns = compared.where(~F.col("consenting").eqNullSafe(F.col("previous.consenting")))
     return turns.select("email", F.col("lastupdatedate").alias("valid_from"), "consenting")
 
 
-def merge_into_history(lake: Lake, customers: DataFrame, load: str | None = None) -> DataFrame:
+def _periods(turns: DataFrame) -> DataFrame:
+    in_time = BlockedWindow.in_time(["email"], "valid_from")
+    return in_time.min_after(turns, F.col("valid_from"), "valid_to").select(*PERIODS.names)
+
+
+def merge_into_history(lake: Lake, customers: DataFrame) -> DataFrame:
     """Merge customer records into the table consent_history, and return it: one row per email and period.
 
     At each `lastupdatedate` an email consents only if all its records of that time do. A period lasts until
     the state changes; `valid_to` is exclusive, and null for the last. A late record may split an old period, which
-    periods alone could not resolve, so the statements behind them are kept too, as consent_statements. Only
-    the emails in `customers` are worked out again.
+    periods alone could not resolve, so the statements behind them are kept too, as consent_statements. Only the
+    emails with a statement that is not there yet are worked out again, which makes a repeated merge harmless.
     """
+    history, statements = lake.growing("consent_history", PERIODS), lake.growing("consent_statements", STATEMENTS)
     dated = customers.where(present("email", "lastupdatedate")).withColumn("consenting", consents())
-    statements = lake.growing("consent_statements", STATEMENTS)
-    upsert_first(statements, dated, ["email", "lastupdatedate"], ["consenting"], load)
-
-    history = lake.growing("consent_history", PERIODS)
-    emails = dated.select("email").distinct()
-    with materialized(_turning_points(lookup_join(statements.read(), emails, ["email"], "left_semi"))) as turns:
-        periods = BlockedWindow.in_time(["email"], "valid_from").min_after(turns, F.col("valid_from"), "valid_to")
-        history.patch(emails, periods.select(*PERIODS.names), load)
+    unseen = dated.select(*STATEMENTS.names).distinct().join(statements.read(), STATEMENTS.names, "left_anti")
+    with materialized(unseen) as news:
+        if not news.isEmpty():
+            emails = news.select("email").distinct()
+            earlier = lookup_join(statements.read(), emails, ["email"], "left_semi")
+            with materialized(_turning_points(earlier.unionByName(news))) as turns:
+                history.patch(emails, _periods(turns))
+            # This comes last, so that after a stop the same statements count as new again.
+            statements.append(news)
     return history.read()
 
 

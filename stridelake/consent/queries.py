@@ -51,8 +51,8 @@ def closed_account_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
 def consent_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which each customer did or did not agree to research, with the later export merged in."""
     lake, data = Lake.scratch(spark), LandingData(spark, data_dir)
-    history.merge_into_history(lake, data.customers, "customer_landing")
-    return history.merge_into_history(lake, data.export, "customer_refresh")
+    history.merge_into_history(lake, data.customers)
+    return history.merge_into_history(lake, data.export)
 
 
 def accelerometer_since_consent(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,6 +50,7 @@ def zone_compaction(spark: SparkSession, data_dir: str, target_file_bytes: int =
         delivery = motion.where(F.col("landedat").between(week * WEEK, (week + 1) * WEEK - 1))
         table.append(trusted_motion(delivery, customers), f"week {week}")
     compact(table, target_file_bytes)
+    table.vacuum()
     return (
         table.read()
         .groupBy("user_")

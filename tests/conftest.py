@@ -4,12 +4,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from stridelake.operators import joins
-from stridelake.session import session_settings
 from stridelake.sources.lake import Lake
 from stridelake.sources.landing import LandingData
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import as_if_huge, write_tables
 
 
 def pytest_addoption(parser):
@@ -79,8 +77,6 @@ def lake(spark):
 
 
 @pytest.fixture
-def salted(spark, monkeypatch):
-    """Make small tables take the paths of huge ones: nothing is broadcast, and a few rows make a key hot."""
-    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 3)
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+def salted(spark):
+    with as_if_huge(spark):
         yield

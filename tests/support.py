@@ -13,6 +13,8 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from stridelake.operators import joins
+from stridelake.session import session_settings
 from stridelake.sources.landing import LANDING_SCHEMAS
 from stridelake.sources.tables import StoredTable
 
@@ -81,6 +83,14 @@ def stop_at_commit(table_name, after=False, surfaces_as=InterruptedError):
         yield
 
 
+@contextmanager
+def as_if_huge(spark):
+    """Make small tables take the paths of huge ones: nothing is broadcast, and a few rows make a key hot."""
+    no_broadcasts = session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with no_broadcasts, mock.patch.object(joins, "HOT_KEY_ROWS", 3):
+        yield
+
+
 def visit_greedily(pairs):
     """The (left, right, weight) pairs that are accepted, heaviest first, while both their ends are free."""
     taken, accepted = set(), []

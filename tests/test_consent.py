@@ -113,6 +113,9 @@ def test_a_late_record_splits_a_stored_period_and_merging_it_again_changes_nothi
     early = frame(spark, [customer("a", lastupdatedate=10), customer("a", lastupdatedate=30)], "customer_landing")
     late = frame(spark, [customer("a", consent=None, lastupdatedate=20)], "customer_landing")
     assert_same_rows(history.merge_into_history(lake, early), [("a", 10, None, True)])
+    with stop_at_commit("consent_statements"):
+        history.merge_into_history(lake, late)
     for _ in range(2):
         periods = history.merge_into_history(lake, late)
         assert_same_rows(periods, [("a", 10, 20, True), ("a", 20, 30, False), ("a", 30, None, True)])
+    assert lake.table("consent_statements").count() == 3

@@ -1,5 +1,8 @@
 """Every query whose result can be stated in SQL returns exactly the rows, columns and types of that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
+
 import pytest
 
 from stridelake.activity import queries as activity
@@ -12,7 +15,7 @@ from stridelake.models import queries as models
 from stridelake.plans import queries as plans
 from stridelake.sql_definitions import definition
 from stridelake.streaming import queries as streaming
-from tests.support import assert_matches_sql
+from tests.support import as_if_huge, assert_matches_sql
 
 DEFINED_BY = {
     plans.customer_landing_to_trusted: ("plans", "customer_trusted"),
@@ -78,31 +81,29 @@ DEFINED_BY = {
     streaming.stream_trainer_sessions: ("streaming", "trainer_sessions"),
 }
 
-each_query = pytest.mark.parametrize("query", DEFINED_BY, ids=lambda query: query.__name__)
-
-
-def check(spark, query, folder):
-    assert_matches_sql(query(spark, folder), definition(*DEFINED_BY[query]), folder)
-
-
-@each_query
-def test_on_awkward_tables(spark, awkward_dir, query):
-    check(spark, query, awkward_dir)
-
 
-@pytest.mark.thorough
-@each_query
-def test_on_sample_tables(spark, sample_dir, query):
-    check(spark, query, sample_dir)
+@pytest.fixture(
+    scope="module",
+    params=[
+        pytest.param(("awkward_dir", nullcontext), id="awkward"),
+        pytest.param(("awkward_dir", as_if_huge), id="salted", marks=pytest.mark.thorough),
+        pytest.param(("sample_dir", nullcontext), id="sample", marks=pytest.mark.thorough),
+        pytest.param(("empty_dir", nullcontext), id="empty", marks=pytest.mark.thorough),
+    ],
+)
+def comparisons(request, spark):
+    """The outcome of each selected query's comparison. Small jobs leave most cores idle, so several run at once."""
+    tables, conditions = request.param
+    folder = request.getfixturevalue(tables)
+    selected = {item.callspec.params["query"] for item in request.session.items if item.module is request.module}
 
+    def compare(query):
+        assert_matches_sql(query(spark, folder), definition(*DEFINED_BY[query]), folder)
 
-@pytest.mark.thorough
-@each_query
-def test_on_empty_tables(spark, empty_dir, query):
-    check(spark, query, empty_dir)
+    with conditions(spark), ThreadPoolExecutor(max_workers=5) as pool:
+        return {query: pool.submit(compare, query) for query in DEFINED_BY if query in selected}
 
 
-@pytest.mark.thorough
-@each_query
-def test_with_salted_joins(spark, awkward_dir, salted, query):
-    check(spark, query, awkward_dir)
+@pytest.mark.parametrize("query", DEFINED_BY, ids=lambda query: query.__name__)
+def test_the_query_returns_what_its_statement_does(comparisons, query):
+    comparisons[query].result()
