@@ -9,11 +9,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from stridelake.functions.sensors import is_finite
-from stridelake.operators.rows import as_rows, union_all
+from stridelake.operators.rows import as_rows, present, union_all
 from stridelake.schemas import STRING, ZONE_SCHEMAS, owner_key, require_schema
 from stridelake.session import side_by_side
 from stridelake.sources.lake import Lake
 
+# The landing columns on which the consent gate and the joins depend.
+VITAL_COLUMNS = {
+    "customer_landing": ["email", "serialnumber", "sharewithresearchasofdate"],
+    "accelerometer_landing": ["user_", "timestamp_"],
+    "step_trainer_landing": ["serialnumber", "sensorreadingtime"],
+}
+
 
 def _null_count(column: str) -> Column:
     return F.count("*") - F.count(column)
@@ -60,6 +67,17 @@ def column_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def lost_vital_columns(lake: Lake) -> list[str]:
+    """The `VITAL_COLUMNS` that are null in all rows, as after a renamed key. Each leaves the training table empty."""
+    return [
+        f"{name}.{column}"
+        for name, columns in VITAL_COLUMNS.items()
+        if not lake.table(name).isEmpty()
+        for column in columns
+        if lake.table(name).where(present(column)).isEmpty()
+    ]
+
+
 def check_zone_schemas(lake: Lake) -> DataFrame:
     """List the columns that the zone tables' files have, with their nulls; `all_null` marks one that lost its values.
 

@@ -8,8 +8,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stridelake.audits.tables import check_zone_schemas, row_counts
-from stridelake.consent.erasure import erase_closed_accounts
+from stridelake.audits.tables import check_zone_schemas, lost_vital_columns, row_counts
+from stridelake.consent.erasure import closed_share, erase_closed_accounts
 from stridelake.consent.exposure import audit_leaks
 from stridelake.landing.ingest import ingest_feed
 from stridelake.maintenance.compaction import TARGET_FILE_BYTES, compact
@@ -24,7 +24,7 @@ from stridelake.sources.landing import LandingData
 from stridelake.streaming.jobs import STREAM_JOBS, start_job
 from stridelake.streaming.landing import take_in_deliveries
 
-# The exit status of a command that ran to its end but found something that a person has to act on.
+# The exit status of a command that found something that a person has to act on.
 NEEDS_ATTENTION = 3
 
 
@@ -70,7 +70,12 @@ def _refresh(lake: Lake, arguments: Namespace) -> None:
 
 def _erase(lake: Lake, arguments: Namespace) -> int:
     """Erase the accounts that a full customer export no longer has, and list the folders left to purge."""
-    erasure = erase_closed_accounts(lake, lake.spark.read.parquet(arguments.export), arguments.name)
+    export = lake.spark.read.parquet(arguments.export)
+    share = closed_share(lake.table("customer_landing"), export)
+    if share > arguments.max_closed_share:
+        print(f"nothing was erased: the export lacks {share:.0%} of the accounts, which is above --max-closed-share")
+        return NEEDS_ATTENTION
+    erasure = erase_closed_accounts(lake, export, arguments.name)
     erasure.report.show(truncate=False)
     for folder in erasure.folders_to_purge:
         print("purge", folder)
@@ -90,12 +95,15 @@ def _unused(lake: Lake, arguments: Namespace) -> None:
 
 
 def _audit(lake: Lake, _: Namespace) -> int:
-    """Check the stored zone tables' schemas, count their rows and look for rows without consent."""
+    """Check the stored zone tables' schemas, count their rows, and look for lost keys and rows without consent."""
+    lost = lost_vital_columns(lake)
+    for column in lost:
+        print(column, "is null in every row")
     check_zone_schemas(lake).where("all_null").show(truncate=False)
     row_counts({name: lake.table(name) for name in [*LANDING_TABLES, *ZONE_SCHEMAS]}).show(truncate=False)
     leaks = audit_leaks(lake, {"customer_landing": lake.table("customer_landing")})
     leaks.show(truncate=False)
-    return 0 if leaks.where("leaked_rows > 0").isEmpty() else NEEDS_ATTENTION
+    return NEEDS_ATTENTION if lost or not leaks.where("leaked_rows > 0").isEmpty() else 0
 
 
 def _show_or_store(result: DataFrame, lake: Lake, arguments: Namespace) -> None:
@@ -151,7 +159,9 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--inbox", required=True, help="holds one subfolder of Parquet files per landing table")
     stream.add_argument("--every", help="keep running, with a batch at this interval, such as '15 minutes'")
 
-    for subparser in (command(_refresh), command(_erase)):
+    refresh, erase = command(_refresh), command(_erase)
+    erase.add_argument("--max-closed-share", type=float, default=0.5, help="refuse an export that lacks more accounts")
+    for subparser in (refresh, erase):
         subparser.add_argument("export", help="the Parquet file or folder of the export")
         subparser.add_argument("--name", required=True, help="give the same one again to finish a run that stopped")
 

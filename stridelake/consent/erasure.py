@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.operators.joins import lookup_join
-from stridelake.operators.rows import present, union_all
+from stridelake.operators.rows import count_copies, present, union_all
 from stridelake.schemas import BIGINT, STRING, owner_key, schema_of
 from stridelake.session import side_by_side
 from stridelake.sources.lake import Lake
@@ -38,6 +38,13 @@ def closed_keys(customers: DataFrame, export: DataFrame) -> DataFrame:
     return union_all([listed.where(is_closed).select("email").distinct(), serials.where("closed").drop("closed")])
 
 
+def closed_share(customers: DataFrame, export: DataFrame) -> float:
+    """The share of the accounts that `export` lacks. A high one suggests a cut-off or wrong export."""
+    accounts = count_copies(known=customers.select("email"), exported=export.select("email"))
+    is_closed = (F.col("exported") == 0).cast("double")
+    return accounts.where(present("email") & (F.col("known") > 0)).agg(F.avg(is_closed)).first()[0] or 0.0
+
+
 def _erase(table: StoredTable, closed: DataFrame, load: str) -> None:
     key = owner_key(table.schema)
     kind = "serialnumber" if key == "serialnumber" else "email"

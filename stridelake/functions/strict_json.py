@@ -7,21 +7,25 @@ ignores whatever follows the first value on a line. These expressions use its pa
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+# Parts of Java patterns. Their repeats are possessive (*+), so a line of any length is matched without backtracking.
+_AFTER_LAST_MATCH = r"\G"
 _SPACE = r"[ \t\r\n]*+"
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _UNESCAPED = r'[^"\\\x00-\x1f]*+'
 _INTEGER = r"-?(?:0|[1-9][0-9]*+)"
 _NUMBER = _INTEGER + r"(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 
-# Values that are certain to fit each column type. The group captures the value's literal, for `literal_value`.
+# Integers with too few digits to leave their type's range.
 _SHORT_BIGINT = r"-?(?:0|[1-9][0-9]{0,17}+)"
 _SHORT_INT = r"-?(?:0|[1-9][0-9]{0,8}+)"
+
+# Values that are certain to fit each column type, null among them. The group captures the value's literal.
 _SURE_VALUES = {
     "string": f'("{_UNESCAPED}|(?=null))(?:"|null)',
     "bigint": f"({_SHORT_BIGINT}(?!null)|(?=null))(?:null)?+",
@@ -46,6 +50,11 @@ def is_blank(line: Column) -> Column:
     return line.rlike(rf"\A{_SPACE}\z")
 
 
+def _null_unless(value: Column, test: Callable[[Column], Column]) -> Column:
+    """`value` if it passes `test`. Unlike `F.when`, this computes `value` once however often `test` uses it."""
+    return F.get(F.filter(F.array(value), test), 0)
+
+
 def _parse_whole(text: Column, value_type: str) -> Column:
     """An array that starts with the value of `text`; null unless `text` is exactly one value of `value_type`.
 
@@ -62,7 +71,7 @@ def _parse_whole(text: Column, value_type: str) -> Column:
         closes = last == '{"end":0}' if value_type == "string" else F.map_contains_key(last, "end")
         return result["corrupt"].isNull() & (F.size(result["values"]) == 2) & closes
 
-    return F.get(F.filter(F.array(parsed), is_whole), 0)["values"]
+    return _null_unless(parsed, is_whole)["values"]
 
 
 def is_one_value(text: Column) -> Column:
@@ -123,7 +132,7 @@ def is_flat(line: Column, keys: Sequence[str], types: Sequence[DataType]) -> Col
 
 
 def flat_literals(line: Column, keys: Sequence[str], types: Sequence[DataType]) -> Column:
-    """If `line` `is_flat`, an array of the last literal of each key and then "}". Otherwise all are empty."""
+    """If `line` `is_flat`, an array of the last literal of each key and then "}". Otherwise it ends with ""."""
     captured = "\n".join(f"${group}" for group in range(1, len(keys) + 2))
     return F.split(F.regexp_replace(line, rf"(?s)\A(?:{_flat_object(keys, types)})?.*+", captured), "\n")
 
@@ -139,14 +148,16 @@ def literal_value(literal: Column, data_type: DataType) -> Column:
 
 
 def with_uniform_values(line: Column) -> Column:
-    """`line` with its leading simple values replaced by one fixed value per type.
+    """`line` with its leading simple values replaced by one fixed value per type: "11", 11 or 1.1.
 
     The result has the keys, value types and validity of `line`, and is shared by most lines of a feed.
     """
-    opening = f'{_SPACE}[{{,]{_SPACE}"{_UNESCAPED}"{_SPACE}:{_SPACE}'
+    key = f'{_SPACE}[{{,]{_SPACE}"{_UNESCAPED}"{_SPACE}:{_SPACE}'
+    up_to_next_value = f"(?:{key}(?:null|true|false))*+{key}"
+    string = f'(?<quote>"){_UNESCAPED}"'
     number = _SHORT_BIGINT + r"(?:(?<point>\.)[0-9]++)?(?![0-9.eE])"
-    pattern = rf'\G(?<key>(?:{opening}(?:null|true|false))*+{opening})(?:(?<quote>"){_UNESCAPED}"|{number})'
-    return F.regexp_replace(line, pattern, "${key}${quote}1${point}1${quote}")
+    pattern = f"{_AFTER_LAST_MATCH}(?<kept>{up_to_next_value})(?:{string}|{number})"
+    return F.regexp_replace(line, pattern, "${kept}${quote}1${point}1${quote}")
 
 
 def packed_objects(line: Column) -> Column:
@@ -154,10 +165,13 @@ def packed_objects(line: Column) -> Column:
 
     Outside strings, "}" is followed by "{" only where one top-level object ends and the next begins.
     """
-    piece = rf'(?s)\G{_SPACE}(?=.)((?:"{_STRING_BODY}"?|[^"}}]++|\}}(?!{_SPACE}(?:\{{|\z)))*+\}}?)'
-    pieces = F.when(line.rlike(rf"\}}{_SPACE}\{{"), F.regexp_extract_all(line, F.lit(piece), 1))
+    string = f'"{_STRING_BODY}"?'
+    inner_brace = rf"\}}(?!{_SPACE}(?:\{{|\z))"
+    piece = rf'(?:{string}|[^"}}]++|{inner_brace})*+\}}?'
+    next_piece = f"(?s){_AFTER_LAST_MATCH}{_SPACE}(?=.)({piece})"
+    pieces = F.when(line.rlike(rf"\}}{_SPACE}\{{"), F.regexp_extract_all(line, F.lit(next_piece), 1))
 
     def are_objects(texts: Column) -> Column:
         return (F.size(texts) > 1) & F.forall(texts, lambda text: text.startswith("{") & is_one_value(text))
 
-    return F.get(F.filter(F.array(pieces), are_objects), 0)
+    return _null_unless(pieces, are_objects)

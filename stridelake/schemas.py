@@ -129,6 +129,7 @@ class Feed:
         return f"{self.name}_landing"
 
 
+# The JSON keys of each feed, as its source spells them.
 CUSTOMER_FEED = Feed(
     "customer",
     (

@@ -1,6 +1,7 @@
 """The command line, from JSON files to an audited lake."""
 
 import json
+import re
 import uuid
 
 import pytest
@@ -42,12 +43,18 @@ def test_build_query_audit_and_erase(run, tmp_path, capsys):
     assert run("audit") == 0
 
     export = write_tables(tmp_path / "export", customer_refresh=[customer("b")])
-    assert run("erase", f"{export}/customer_refresh.parquet", "--name", "april") == 0
+    erase = ["erase", f"{export}/customer_refresh.parquet", "--name", "april"]
+    assert run(*erase, "--max-closed-share", "0.4") == cli.NEEDS_ATTENTION
+    assert "rows=1" in training_rows()
+    assert run(*erase) == 0
     assert "rows=0" in training_rows()
 
     (tmp_path / "customer" / "delivery.json").write_text('{"email":"b"}')
     run("ingest", "customer", "--landing-folder", str(tmp_path))
     assert run("audit") == cli.NEEDS_ATTENTION
+    report = capsys.readouterr().out
+    assert "customer_landing.sharewithresearchasofdate is null in every row" in report
+    assert re.search(r"\|customer_trusted +\|customer_landing\|1 +\|1 +\|1 ", report)
 
 
 def test_update_compact_and_refresh(run, tmp_path, capsys):
