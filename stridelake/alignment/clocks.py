@@ -50,13 +50,14 @@ def clock_offsets(trainer: DataFrame, motion: DataFrame, owners: DataFrame, reac
     difference = F.col("sensorreadingtime") - F.col("timestamp_")
     votes = (
         join_within(device, phone, "serialnumber", "sensorreadingtime", "timestamp_", reach)
-        .groupBy(F.col("user_").alias("email"), "serialnumber", difference.alias("difference"))
+        .groupBy(F.col("user_").alias("email"), difference.alias("difference"))
         .count()
     )
     best = F.min(F.struct(-F.col("count"), F.abs("difference"), "difference"))
-    return votes.groupBy("email", "serialnumber").agg(
+    offsets = votes.groupBy("email").agg(
         F.sum("count").alias("pair_count"), best["difference"].alias("offset_ms"), F.max("count").alias("support")
     )
+    return owners.select("email", "serialnumber").join(offsets, "email")
 
 
 def corrected_matches(trainer: DataFrame, motion: DataFrame, owners: DataFrame, min_support: int = 10) -> DataFrame:

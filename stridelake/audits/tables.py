@@ -42,28 +42,29 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(counted(name, rows) for name, rows in tables.items())
 
 
-def _column_profile(table: str, field: StructField) -> dict[str, object]:
-    size = (F.length(field.name) if field.dataType == STRING else F.col(field.name)).cast("double")
+def _column_profile(table: str, rows: DataFrame, field: StructField) -> DataFrame:
+    value, count = F.col("value"), F.col("count")
+    size = (F.length(value) if field.dataType == STRING else value).cast("double")
     finite = F.when(is_finite(size), size)
-    return {
-        "table_name": table,
-        "column_name": field.name,
-        "row_count": F.count("*"),
-        "null_count": _null_count(field.name),
-        "distinct_count": F.count_distinct(field.name),
-        "min_value": F.min(finite),
-        "max_value": F.max(finite),
-    }
+    frequencies = rows.groupBy(F.col(field.name).alias("value")).count()
+    return frequencies.select(
+        F.lit(table).alias("table_name"),
+        F.lit(field.name).alias("column_name"),
+        F.zeroifnull(F.sum(count)).alias("row_count"),
+        F.zeroifnull(F.sum(F.when(value.isNull(), count))).alias("null_count"),
+        F.count(value).alias("distinct_count"),
+        F.min(finite).alias("min_value"),
+        F.max(finite).alias("max_value"),
+    )
 
 
 def column_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
     """For each column but `landedat`: nulls, exact distinct values, and the range of finite values or text lengths.
 
-    Each table is scanned once.
+    Each column is read once, by itself, and all its figures come from the frequencies of its values.
     """
     return union_all(
-        rows.select(as_rows(_column_profile(name, field) for field in rows.drop("landedat").schema))
-        for name, rows in tables.items()
+        _column_profile(name, rows, field) for name, rows in tables.items() for field in rows.drop("landedat").schema
     )
 
 

@@ -9,11 +9,13 @@ from stridelake.functions.instants import WEEK, period_index
 from stridelake.maintenance import by_day, zone_updates
 from stridelake.maintenance.compaction import TARGET_FILE_BYTES, compact
 from stridelake.maintenance.upsert import merge_customers, merge_outcome
+from stridelake.operators.joins import lookup_join
 from stridelake.plans.queries import built_lake, scratch_lake
-from stridelake.plans.zones import trusted_motion
+from stridelake.plans.zones import consenting_users
 from stridelake.schemas import CUSTOMER, TRUSTED_MOTION
 from stridelake.sources.lake import Lake
 from stridelake.sources.landing import CUTOFF, LandingData, two_loads
+from stridelake.sources.scratch import materialize
 
 
 def customer_trusted_upsert(spark: SparkSession, data_dir: str, cutoff: int = CUTOFF) -> DataFrame:
@@ -44,11 +46,11 @@ def accelerometer_day_backfill(spark: SparkSession, data_dir: str, cutoff: int =
 def zone_compaction(spark: SparkSession, data_dir: str, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Each user's readings in accelerometer_trusted, after one append per landing week and a compaction."""
     data = LandingData(spark, data_dir)
-    motion, customers = data.motion, data.customers
+    motion, users = data.motion, materialize(consenting_users(data.customers))
     table = Lake.scratch(spark).growing("accelerometer_trusted", TRUSTED_MOTION)
     for (week,) in sorted(motion.select(period_index("landedat", WEEK)).distinct().collect()):
         delivery = motion.where(F.col("landedat").between(week * WEEK, (week + 1) * WEEK - 1))
-        table.append(trusted_motion(delivery, customers), f"week {week}")
+        table.append(lookup_join(delivery.select(*TRUSTED_MOTION.names), users, ["user_"], "left_semi"), f"week {week}")
     compact(table, target_file_bytes)
     table.vacuum()
     return (

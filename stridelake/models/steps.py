@@ -11,7 +11,6 @@ from collections.abc import Mapping
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +26,7 @@ READING_KEYS = ["user_", "timestamp_"]
 
 # Features as SQL, which is saved with the model. They are capped so that knocks and an empty room carry no
 # special weight, and rounded to the sensors' precision so that they take a bounded number of values.
-PHONE_FEATURES = {"intensity": "round(least(sqrt(x * x + y * y + z * z), 16) * 100) / 100"}
+PHONE_FEATURES = {"intensity": "rint(least(sqrt(x * x + y * y + z * z), 16) * 100) / 100"}
 TRAINER_FEATURES = {"clearance": "least(distancefromobject, 600)"}
 
 
@@ -71,13 +70,19 @@ def load_step_model(spark: SparkSession, path: str | None) -> PipelineModel | No
 
 
 def score_steps(readings: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """Add `step_probability` and `predicted_step`. Without a model nothing is a step."""
+    """Add `step_probability` and `predicted_step`. Without a model nothing is a step.
+
+    The model's weights are applied as one column expression, which spares building a vector for every reading.
+    """
     if model is None:
         scored = readings.withColumn("step_probability", F.lit(0.0))
     else:
+        derive, assembler, regression = model.stages
+        weights = zip(assembler.getInputCols(), regression.coefficients.toArray().tolist())
+        log_odds = sum((F.col(name) * weight for name, weight in weights), F.lit(regression.intercept))
         # Rounding hides the last digits, which vary with the order in which the fit added up its tasks.
-        probability = F.round(vector_to_array(F.col("probability"))[1], 6)
-        scored = model.transform(readings).select(*readings.columns, probability.alias("step_probability"))
+        probability = F.rint(1e6 / (1 + F.exp(-log_odds))) / 1e6
+        scored = derive.transform(readings).select(*readings.columns, probability.alias("step_probability"))
     return scored.withColumn("predicted_step", (F.col("step_probability") >= 0.5).cast("int"))
 
 

@@ -13,7 +13,7 @@ from stridelake.activity.queries import approx_active_users
 from stridelake.audits.queries import approx_sensor_quantiles
 from stridelake.functions.instants import DAY, HOUR
 from stridelake.models import anomalies, distance, positions, queries, steps
-from stridelake.schemas import TRAINING
+from stridelake.schemas import MOTION, TRAINING
 from stridelake.sources.lake import Lake
 from stridelake.sources.landing import CUTOFF
 from stridelake.sql_definitions import definition, with_zone_tables
@@ -79,6 +79,15 @@ def test_later_labels_are_only_used_for_the_recall(spark):
     assert_same_rows(flipped_recall, [(0, 5, 0.0), (1, 5, 0.0)])
 
 
+def test_scores_are_those_of_the_saved_model(spark, lake):
+    readings = frame(spark, [("a", t, 8 + t / 5, 0.0, 0.0) for t in range(30)], MOTION)
+    labels = frame(spark, [("a", t, int(t + t % 3 * 4 > 20)) for t in range(30)], "step_labels")
+    model = steps.load_step_model(spark, steps.train_step_model(lake, readings, labels, steps.PHONE_FEATURES, 30))
+    own = {row.timestamp_: row.probability[1] for row in model.transform(readings).collect()}
+    scores = steps.score_steps(readings, model).select("timestamp_", "step_probability")
+    assert dict(scores.collect()) == pytest.approx(own, abs=1e-6)
+
+
 def test_nothing_is_learnt_from_one_class(spark, lake):
     matches = frame(spark, [match(t, 100, 12.0) for t in range(4)], TRAINING)
     labels = frame(spark, [("a", 0, 1), ("a", 0, 0), ("a", 1, 7), ("a", 3, 0)], "step_labels")
