@@ -17,8 +17,7 @@ def compact(table: StoredTable, target_file_bytes: int = TARGET_FILE_BYTES) -> b
 
     Files are small if they average under half the target. A partition that would not end up with fewer files is
     left alone, so a second call does nothing. Readers get the new files only after their rows have been
-    counted, and a stop before that leaves the table as it was.
-    A snapshot is written in one go and is never compacted.
+    counted, and a stop before that leaves the table as it was. Snapshots, written in one go, are left alone.
     """
     if not isinstance(table, SegmentedTable):
         return False

@@ -160,10 +160,12 @@ def _take_in(lake: Lake, arrivals: _Arrivals) -> str:
     return load
 
 
-def _after_last_arrival(lake: Lake) -> int | None:
-    latest = union_all(lake.table(name).select("landedat") for name in LANDING_TABLES).agg(F.max("landedat"))
-    arrival = latest.first()[0]
-    return None if arrival is None else arrival + 1
+def _after_last_arrival(lake: Lake, start: int | None = None) -> int | None:
+    """The instant just after the latest arrival, if there is one from `start` on. Older files are skipped."""
+    arrivals = union_all(lake.table(name).select("landedat") for name in LANDING_TABLES)
+    if start is not None:
+        arrivals = arrivals.where(F.col("landedat") >= start)
+    return arrivals.agg(F.max("landedat") + 1).first()[0]
 
 
 def update_zones(lake: Lake, landed_before: int | None = None) -> str | None:
@@ -178,7 +180,7 @@ def update_zones(lake: Lake, landed_before: int | None = None) -> str | None:
         raise RuntimeError("these zones come from a full build, which does not record the arrivals it covered")
     load = _take_in(lake, _Arrivals(last["start"], last["end"])) if last and not last["done"] else None
     start = last["end"] if last else None
-    end = _after_last_arrival(lake) if landed_before is None else landed_before
+    end = _after_last_arrival(lake, start) if landed_before is None else landed_before
     if end is not None and (start is None or start < end):
         load = _take_in(lake, _Arrivals(start, end))
     return load
