@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.sources import files
 
+Store = Callable[[DataFrame], DataFrame]
+
 _run_folders: dict[tuple[str, str], str] = {}
 
 
@@ -55,6 +57,13 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         files.remove_if_own(rows.sparkSession, folder)
 
 
+@contextmanager
+def working_tables() -> Iterator[Store]:
+    """A function like `materialize` whose copies all go at the end of the block, for jobs of many steps."""
+    with ExitStack() as copies:
+        yield lambda rows: copies.enter_context(materialized(rows))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for the block. A lost executor's share is computed again."""
