@@ -1,0 +1,31 @@
+"""Keeping texts out of a shuffle when only a few of them are wanted."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from stridelake.sources.scratch import materialize
+
+_CELL_BITS = 20
+
+
+def _cell(key: str) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(key), 64 - _CELL_BITS)
+
+
+def _pattern(key: str) -> Column:
+    bits = (f"shiftleft(1L, int(shiftright(xxhash64({key}), {6 * number}) & 63))" for number in range(3))
+    return F.expr(" | ".join(bits))
+
+
+def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Split `rows`, without a shuffle, into those whose `key` may be in `wanted` and those whose key surely is not.
+
+    This is a blocked Bloom filter of at most 2^20 longs whatever the input, so it is safe to broadcast. Beyond some
+    ten million keys more and more rows land on the first side, which callers treat exactly.
+    """
+    cells = wanted.groupBy(_cell(key).alias("_cell")).agg(F.bit_or(_pattern(key)).alias("_bits"))
+    probed = rows.join(F.broadcast(materialize(cells)), _cell(key) == F.col("_cell"), "left")
+    passes = F.coalesce("_bits", F.lit(0)).bitwiseAND(_pattern(key)) == _pattern(key)
+    return probed.where(passes).drop("_cell", "_bits"), probed.where(~passes).drop("_cell", "_bits")
