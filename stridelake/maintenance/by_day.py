@@ -24,9 +24,14 @@ def _dated(motion: DataFrame, customers: DataFrame, day_column: str) -> DataFram
     return trusted_motion(motion, customers).withColumn(day_column, utc_day("timestamp_"))
 
 
-def publish_by_day(lake: Lake, motion: DataFrame, customers: DataFrame, day_column: str = "reading_day") -> None:
-    """Write the trusted readings with one partition per day, replacing the table, and register the partitions."""
-    lake.snapshot(TABLE, _schema(day_column), [day_column]).replace(_dated(motion, customers, day_column))
+def publish_by_day(lake: Lake, motion: DataFrame, customers: DataFrame, day_column: str = "reading_day") -> list[str]:
+    """Write the trusted readings with one folder per day, replacing the table, and register the partitions.
+
+    Returns the superseded folders that `StoredTable.vacuum` left in place.
+    """
+    table = lake.plain(TABLE, _schema(day_column), [day_column])
+    table.replace(_dated(motion, customers, day_column))
+    return table.vacuum()
 
 
 def add_delivery(
@@ -34,9 +39,9 @@ def add_delivery(
 ) -> None:
     """Add a delivery's trusted readings to their days, however old these are.
 
-    Stored files stay as they are, and a `load` that the table has taken is not added again.
+    Stored files stay as they are, new days are registered, and a `load` that the table has taken is not added again.
     """
-    lake.growing(TABLE, _schema(day_column), [day_column]).append(_dated(motion, customers, day_column), load)
+    lake.plain(TABLE, _schema(day_column), [day_column]).append(_dated(motion, customers, day_column), load)
 
 
 def read_days(lake: Lake, days: Column | str = "", day_column: str = "reading_day") -> DataFrame:

@@ -5,27 +5,28 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 
-from stridelake.sources import files
-from stridelake.sources.segments import SegmentedTable
-from stridelake.sources.tables import StoredTable
+from stridelake.sources.plain import PlainTable
+from stridelake.sources.tables import SnapshotTable, StoredTable
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 
 
 def compact(table: StoredTable, target_file_bytes: int = TARGET_FILE_BYTES) -> bool:
-    """Rewrite the segments with small files into fewer files near the target size; return whether any were.
+    """Purge superseded rows, and merge small files into fewer near the target size; return whether anything changed.
 
     Files are small if they average under half the target. A partition that would not end up with fewer files is
     left alone, so a second call does nothing. Readers get the new files only after their rows have been
-    counted, and a stop before that leaves the table as it was. Snapshots, written in one go, are left alone.
+    counted, and a stop before that leaves the table as it was. Snapshots and partitioned plain tables, whose
+    writes are already balanced, are left alone.
     """
-    if not isinstance(table, SegmentedTable):
+    if isinstance(table, SnapshotTable) or (isinstance(table, PlainTable) and table.partition_by):
         return False
-    small = defaultdict(dict)
+    purged, small = table.purge(), defaultdict(dict)
     for segment in table.version().folders:
-        file_count, size = files.parquet_usage(table.spark, files.join(table.path, segment))
+        file_count, size = table.usage(segment)
         if size < file_count * target_file_bytes / 2:
-            small[table.partition_of(segment)][segment] = (file_count, size)
+            partition = segment.partition("/")[2] if table.is_partitioned_by_value else ""
+            small[partition][segment] = (file_count, size)
 
     file_counts = {}
     for segments in small.values():
@@ -35,4 +36,4 @@ def compact(table: StoredTable, target_file_bytes: int = TARGET_FILE_BYTES) -> b
             file_counts[tuple(segments)] = wanted
     if file_counts:
         table.rewrite(file_counts)
-    return bool(file_counts)
+    return purged or bool(file_counts)

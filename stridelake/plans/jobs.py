@@ -1,6 +1,7 @@
 """The five zone jobs. Each reads its inputs by catalog name, and writes and registers one Parquet table.
 
-A job returns the rows read back from its table, and running it again replaces them.
+A job returns the rows read back from its table. Its output path is an ordinary Parquet folder, and running the job
+again replaces the rows there. Superseded files are removed if this run wrote them, and else hidden and reported.
 """
 
 from __future__ import annotations
@@ -12,9 +13,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.plans import zones
-from stridelake.schemas import MOTION_FEED, TRUSTED_MOTION, ZONE_SCHEMAS
+from stridelake.schemas import TRUSTED_MOTION, ZONE_SCHEMAS
 from stridelake.sources.catalog import read_table
-from stridelake.sources.tables import Check, SnapshotTable
+from stridelake.sources.plain import PlainTable
+from stridelake.sources.tables import Check
 
 log = logging.getLogger(__name__)
 
@@ -30,8 +32,9 @@ class WriteOptions:
 
 def _publish(rows: DataFrame, database: str, name: str, path: str, options: WriteOptions) -> DataFrame:
     spark, schema = rows.sparkSession, ZONE_SCHEMAS[name]
-    table = SnapshotTable(spark, database, name, path, schema, options.partition_by)
+    table = PlainTable(spark, database, name, path, schema, options.partition_by)
     table.replace(rows, options.load, options.check)
+    table.vacuum()
     return read_table(spark, database, name, schema)
 
 
@@ -55,13 +58,10 @@ def build_accelerometer_trusted(
     customer_trusted: str = "customer_trusted",
     options: WriteOptions = WriteOptions(),
 ) -> DataFrame:
-    """Write accelerometer_trusted: the phone readings of the trusted customers.
-
-    The landing table may also have the feed's own field names, as one declared over the JSON files does.
-    """
-    motion = read_table(spark, database, accelerometer_landing)
-    renamed = motion.withColumnsRenamed(dict(zip(MOTION_FEED.keys, MOTION_FEED.schema.names)))
-    rows = zones.trusted_motion(renamed, read_table(spark, database, customer_trusted))
+    """Write accelerometer_trusted: the phone readings of the trusted customers."""
+    rows = zones.trusted_motion(
+        read_table(spark, database, accelerometer_landing), read_table(spark, database, customer_trusted)
+    )
     return _publish(rows, database, "accelerometer_trusted", output_path, options)
 
 

@@ -7,7 +7,7 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.landing.ingest import write_landing_folder
-from stridelake.plans import build, jobs, zones
+from stridelake.plans import build, crawl, jobs, zones
 from stridelake.sources.lake import Lake
 from stridelake.sources.landing import LandingData
 from stridelake.sources.scratch import materialize
@@ -123,6 +123,16 @@ def lake_build_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return build.build_report(lake, "drill")
 
 
+def zone_folder_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a crawler finds in the five output folders, after a build and a rerun with the later customer export."""
+    lake = LandingData(spark, data_dir).attach(built_lake(spark, data_dir), "customer_refresh")
+    folders = {name: lake.path(name) for name in jobs.ZONE_JOBS}
+    for name, job in jobs.ZONE_JOBS.items():
+        inputs = {"customer_landing": "customer_refresh"} if name == "customer_trusted" else {}
+        job(spark, lake.database, folders[name], **inputs)
+    return crawl.crawl_folders(spark, Lake.scratch(spark).database, folders)
+
+
 def zone_adhoc_sql(spark: SparkSession, data_dir: str, statement: str = STAGE_VERIFICATION_SQL) -> DataFrame:
     """Run `statement` with all landing, trusted and curated tables registered by name."""
     return built_lake(spark, data_dir).sql(statement)

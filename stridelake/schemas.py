@@ -103,6 +103,9 @@ ZONE_SCHEMAS = {
     "machine_learning_curated": TRAINING,
 }
 
+# The column that has the device's own time, in each landing table of readings.
+READING_TIMES = {"accelerometer_landing": "timestamp_", "step_trainer_landing": "sensorreadingtime"}
+
 # The columns that tie a row to a customer, the most direct first.
 _OWNER_COLUMNS = ("email", "user_", "accelerometer_user", "serialnumber")
 

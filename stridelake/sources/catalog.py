@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Mapping, Sequence
 from typing import Any
 
@@ -11,6 +12,8 @@ from pyspark.sql.types import StructType
 
 from stridelake.sources import files
 
+_FILE_FILTER = "pathGlobFilter"
+
 
 def quoted(*names: str) -> str:
     """A dotted SQL identifier."""
@@ -38,14 +41,24 @@ def describe(spark: SparkSession, database: str, table: str) -> dict[str, Any] |
     return json.loads(spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").first()[0])
 
 
-def _column_types(schema: StructType) -> list[tuple[str, str]]:
-    return [(field.name.lower(), field.dataType.simpleString()) for field in schema]
+def _column_types(schema: StructType, last: Sequence[str] = ()) -> list[tuple[str, str]]:
+    names = [*(name for name in schema.names if name not in last), *last]
+    return [(name.lower(), schema[name].dataType.simpleString()) for name in names]
+
+
+def kind_of(spark: SparkSession, database: str, table: str) -> str | None:
+    """EXTERNAL, MANAGED or VIEW; None if the name is free."""
+    name = quoted(database, table)
+    return spark.catalog.getTable(name).tableType if spark.catalog.tableExists(name) else None
 
 
-def _forget(spark: SparkSession, name: str, kind: str) -> None:
+def withdraw(spark: SparkSession, database: str, table: str) -> None:
+    """Take a view or an external table out of the catalog, if it is there. Its files stay."""
+    name, kind = quoted(database, table), kind_of(spark, database, table)
     if kind == "MANAGED":
         raise ValueError(f"{name} is a managed table; taking its name would delete its files")
-    spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
+    if kind:
+        spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
 
 
 def create_table(
@@ -55,13 +68,14 @@ def create_table(
     location: str,
     schema: StructType,
     partition_by: Sequence[str] = (),
-    file_format: str = "parquet",
+    only: str | None = None,
 ) -> None:
-    """Declare an external table, with no partitions yet, unless the name is taken."""
+    """Declare an external Parquet table, with no partitions yet, unless the name is taken."""
     columns = ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in schema)
+    options = f"OPTIONS ({_FILE_FILTER} {literal(only)})" if only else ""
     partitions = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {quoted(database, table)} ({columns}) USING {file_format} "
+        f"CREATE TABLE IF NOT EXISTS {quoted(database, table)} ({columns}) USING parquet {options} "
         f"{partitions} LOCATION {literal(files.absolute(spark, location))}"
     )
 
@@ -73,42 +87,62 @@ def register_table(
     location: str,
     schema: StructType,
     partition_by: Sequence[str] = (),
-    file_format: str = "parquet",
+    only: str | None = None,
 ) -> None:
-    """Make `database.table` mean the files at `location`, with all their partitions.
+    """Make `database.table` mean the Parquet files at `location` with all their partitions, or, of a folder without
+    partitions, `only` the files that match this pattern.
 
-    An unpartitioned table that keeps its columns is switched in one step, so readers never miss it.
+    A table that keeps its columns is changed in place, so readers never miss it. Any other is replaced, and a
+    partitioned one gets its name only once it has its partitions.
     """
-    name = quoted(database, table)
-    known = describe(spark, database, table)
-    if known:
-        only_moves = (
-            (known["type"], known.get("provider")) == ("EXTERNAL", file_format)
-            and not (partition_by or known.get("partition_columns"))
-            and _column_types(spark.table(name).schema) == _column_types(schema)
-        )
-        if only_moves:
-            spark.sql(f"ALTER TABLE {name} SET LOCATION {literal(files.absolute(spark, location))}")
-            return
-        _forget(spark, name, known["type"])
-    create_table(spark, database, table, location, schema, partition_by, file_format)
-    if partition_by:
+    name, location = quoted(database, table), files.absolute(spark, location)
+    known = describe(spark, database, table) or {}
+    fits = (
+        (known.get("type"), known.get("provider")) == ("EXTERNAL", "parquet")
+        and known.get("partition_columns", []) == list(partition_by)
+        and (_FILE_FILTER in known.get("storage_properties", {})) == bool(only)
+        and _column_types(spark.table(name).schema) == _column_types(schema, last=partition_by)
+    )
+    stays = fits and known["location"].replace(":///", ":/") == location
+    if fits and not (partition_by or only):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {literal(location)}")
+    elif stays and only:
+        spark.sql(f"ALTER TABLE {name} SET SERDEPROPERTIES ({_FILE_FILTER} = {literal(only)})")
+        spark.catalog.refreshTable(name)
+    elif stays:
         spark.catalog.recoverPartitions(name)
+    elif partition_by:
+        draft = f"{table}_{uuid.uuid4().hex[:12]}"
+        create_table(spark, database, draft, location, schema, partition_by)
+        spark.catalog.recoverPartitions(quoted(database, draft))
+        withdraw(spark, database, table)
+        spark.sql(f"ALTER TABLE {quoted(database, draft)} RENAME TO {name}")
+    else:
+        if known:
+            withdraw(spark, database, table)
+        create_table(spark, database, table, location, schema, only=only)
 
 
 def register_view(spark: SparkSession, database: str, view: str, query: str) -> None:
     """Make `database.view` mean `query`. An existing view is switched in one step."""
-    name = quoted(database, view)
-    kind = spark.catalog.getTable(name).tableType if spark.catalog.tableExists(name) else None
+    kind = kind_of(spark, database, view)
     if kind not in (None, "VIEW"):
-        _forget(spark, name, kind)
-    spark.sql(f"{'ALTER' if kind == 'VIEW' else 'CREATE'} VIEW {name} AS {query}")
+        withdraw(spark, database, view)
+    spark.sql(f"{'ALTER' if kind == 'VIEW' else 'CREATE'} VIEW {quoted(database, view)} AS {query}")
 
 
 def set_properties(spark: SparkSession, database: str, table: str, properties: Mapping[str, object]) -> None:
-    """Set table properties, whose values are stored as text."""
+    """Set properties of a table or view, whose values are stored as text."""
     pairs = ", ".join(f"{literal(key)} = {literal(value)}" for key, value in properties.items())
-    spark.sql(f"ALTER TABLE {quoted(database, table)} SET TBLPROPERTIES ({pairs})")
+    kind = "VIEW" if kind_of(spark, database, table) == "VIEW" else "TABLE"
+    spark.sql(f"ALTER {kind} {quoted(database, table)} SET TBLPROPERTIES ({pairs})")
+
+
+def locations(spark: SparkSession, database: str) -> dict[str, str]:
+    """Where the files of each table in the database lie, by the table's name."""
+    tables = spark.sql(f"SHOW TABLES IN {quoted(database)}").collect()
+    entries = {row.tableName: describe(spark, database, row.tableName) for row in tables if not row.isTemporary}
+    return {name: files.absolute(spark, entry["location"]) for name, entry in entries.items() if "location" in entry}
 
 
 def read_table(
@@ -131,7 +165,8 @@ def read_table(
         entry = describe(spark, database, table)
         if "location" not in entry:
             raise ValueError(f"view {database}.{table} does not have the columns {schema.simpleString()}")
-        rows = spark.read.schema(schema).format(entry["provider"]).load(entry["location"])
+        options = {key: value for key, value in entry.get("storage_properties", {}).items() if key != "path"}
+        rows = spark.read.load(entry["location"], entry["provider"], schema, **options)
     if isinstance(where, Column) or where.strip():
         rows = rows.where(where)
     return rows if schema is None else rows.select(*schema.names)

@@ -4,16 +4,25 @@ from __future__ import annotations
 
 import uuid
 from contextlib import closing
+from functools import lru_cache
 from typing import Any
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 _made_in_this_run: set[str] = set()
 
 
+@lru_cache(maxsize=1)
+def _hadoop(context: SparkContext) -> tuple[Any, Any]:
+    """The path class and the configuration. Looking them up costs more than most operations on a file."""
+    return context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    path_class, configuration = _hadoop(spark.sparkContext)
+    location = path_class(path)
+    return location.getFileSystem(configuration), location
 
 
 def join(folder: str, *names: str) -> str:
@@ -75,10 +84,24 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def parquet_usage(spark: SparkSession, path: str) -> tuple[int, int]:
-    """How many Parquet files a folder holds, and its size in bytes."""
+def parquet_files(spark: SparkSession, path: str) -> list[str]:
+    """The Parquet files in a folder and in its partition folders, relative to it."""
+    system, location = _locate(spark, path)
+    found = []
+    for status in system.listStatus(location):
+        name = status.getPath().getName()
+        if "=" in name and status.isDirectory():
+            found += (join(name, file) for file in parquet_files(spark, join(path, name)))
+        elif name.endswith(".parquet"):
+            found.append(name)
+    return found
+
+
+def parquet_usage(spark: SparkSession, path: str, prefix: str = "") -> tuple[int, int]:
+    """How many Parquet files in a folder have names that begin with `prefix`, and their size in bytes."""
     system, location = _locate(spark, path)
-    return len(system.globStatus(location.suffix("/*.parquet"))), system.getContentSummary(location).getLength()
+    sizes = [status.getLen() for status in system.globStatus(location.suffix(f"/{prefix}*.parquet"))]
+    return len(sizes), sum(sizes)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
@@ -100,7 +123,8 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file, which must not exist yet. Nobody can see it half written."""
-    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    folder, _, name = path.rpartition("/")
+    draft = join(folder, f"_{name}.{uuid.uuid4().hex}.draft")
     system, location = _locate(spark, draft)
     with closing(system.create(location, False)) as stream:
         stream.write(text.encode())

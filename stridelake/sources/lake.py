@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import uuid
 from collections.abc import Sequence
 
@@ -9,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stridelake.sources import catalog, files
+from stridelake.sources.journal import Journal
+from stridelake.sources.plain import PlainTable
 from stridelake.sources.scratch import scratch_folder
 from stridelake.sources.segments import SegmentedTable
-from stridelake.sources.tables import Partitioning, SnapshotTable, StoredTable, version_journal
+from stridelake.sources.tables import WRITES, Partitioning, SnapshotTable, StoredTable, version_journal
 
-_LAYOUTS = {kind.layout: kind for kind in (SnapshotTable, SegmentedTable)}
+_LAYOUTS = {kind.layout: kind for kind in (PlainTable, SnapshotTable, SegmentedTable)}
 
 
 class Lake:
@@ -37,18 +40,37 @@ class Lake:
         """Read a table by its catalog name."""
         return catalog.read_table(self.spark, self.database, name)
 
-    def find(self, name: str) -> StoredTable | None:
+    def find(self, name: str, path: str | None = None) -> StoredTable | None:
         """The stored table `name` in the layout in which it was last written; None until a write has finished."""
-        record = version_journal(self.spark, self.path(name)).latest()
+        path = path or self.path(name)
+        record = version_journal(self.spark, path).latest()
         if record is None:
             return None
         kind, schema = _LAYOUTS[record["layout"]], StructType.fromJson(record["schema"])
-        return kind(self.spark, self.database, name, self.path(name), schema, record["partition_by"])
+        return kind(self.spark, self.database, name, path, schema, record["partition_by"])
 
     def stored_tables(self) -> list[StoredTable]:
         """Every finished table under the root."""
         return [table for name in files.subfolders(self.spark, self.root) if (table := self.find(name))]
 
+    def note_output(self, name: str, path: str) -> None:
+        """Remember a table that is written outside the root, for sessions whose catalog does not know it."""
+        Journal(self.spark, self.path("_outputs")).append({"name": name, "path": files.absolute(self.spark, path)})
+
+    def catalog_paths(self) -> dict[str, str]:
+        """The path of each table of the database by its name, as far as the catalog shows one."""
+        located = catalog.locations(self.spark, self.database)
+        paths = {name: location.partition(f"/{WRITES}/")[0] for name, location in located.items()}
+        of_views = {name.removesuffix("_segments"): path for name, path in paths.items()}
+        return of_views | {name: path for name, path in paths.items() if name in of_views}
+
+    def tables_elsewhere(self) -> list[StoredTable]:
+        """The stored tables outside the root that the catalog names or that `note_output` was told of."""
+        outputs = Journal(self.spark, self.path("_outputs"))
+        noted = (outputs.read(number + 1) for number in range(len(outputs)))
+        places = {*self.catalog_paths().items(), *((record["name"], record["path"]) for record in noted)}
+        return [table for name, path in sorted(places) if path != self.path(name) and (table := self.find(name, path))]
+
     def open(self, name: str) -> StoredTable:
         """Like `find`, for a table that has to exist."""
         table = self.find(name)
@@ -56,17 +78,23 @@ class Lake:
             raise FileNotFoundError(f"no finished table is stored under {self.path(name)}")
         return table
 
-    def snapshot(self, name: str, schema: StructType, partition_by: Sequence[str] = ()) -> SnapshotTable:
+    def plain(self, name: str, schema: StructType, partition_by: Sequence[str] = ()) -> PlainTable:
+        """A table whose path other engines can read as an ordinary Parquet folder."""
+        return PlainTable(self.spark, self.database, name, self.path(name), schema, partition_by)
+
+    def snapshot(self, name: str, schema: StructType) -> SnapshotTable:
         """A table to be written whole."""
-        return SnapshotTable(self.spark, self.database, name, self.path(name), schema, partition_by)
+        if isinstance(self.find(name), PlainTable):
+            raise ValueError(f"{name} is published as a plain folder, whose readers would go on seeing the old rows")
+        return SnapshotTable(self.spark, self.database, name, self.path(name), schema)
 
     def growing(self, name: str, schema: StructType, partition_by: Partitioning = ()) -> StoredTable:
-        """A table to append to and patch. One that is already stored keeps its partitions.
+        """A table to append to and patch. One that is already stored keeps its partitions, and a plain one stays so.
 
-        An unpartitioned snapshot becomes the first segment, so that appending to it does not rewrite it.
+        A snapshot becomes the first segment, so that appending to it does not rewrite it.
         """
         stored = self.find(name)
-        if stored and stored.partition_by:
+        if stored and not isinstance(stored, SnapshotTable):
             return stored
         if stored:
             schema, partition_by = stored.schema, ()
@@ -87,9 +115,8 @@ class Lake:
 
     def sql(self, statement: str, **parameters: object) -> DataFrame:
         """Run a statement in which the lake's tables go by their bare names and `:name` is a parameter."""
-        earlier = self.spark.catalog.currentDatabase()
-        self.spark.catalog.setCurrentDatabase(catalog.quoted(self.database))
-        try:
-            return self.spark.sql(statement, args=parameters)
-        finally:
-            self.spark.catalog.setCurrentDatabase(earlier)
+        # A copy of the session, with the same catalog and settings, keeps the change of database from other threads.
+        session = copy.copy(self.spark)
+        session._jsparkSession = self.spark._jsparkSession.cloneSession()
+        session.sql(f"USE {catalog.quoted(self.database)}")
+        return session.sql(statement, args=parameters)

@@ -62,12 +62,3 @@ def working_tables() -> Iterator[Store]:
     """A function like `materialize` whose copies all go at the end of the block, for jobs of many steps."""
     with ExitStack() as copies:
         yield lambda rows: copies.enter_context(materialized(rows))
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` on the executors for the block. A lost executor's share is computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()

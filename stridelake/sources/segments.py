@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import cached_property
-from itertools import chain
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from stridelake.operators.joins import keep_keys
 from stridelake.operators.rows import no_rows
 from stridelake.schemas import STRING, extended
-from stridelake.session import side_by_side
-from stridelake.sources import catalog
-from stridelake.sources.tables import Check, StoredTable
-
-SEGMENT = "segment"
+from stridelake.sources import catalog, files
+from stridelake.sources.tables import SEGMENT, Check, StoredTable, Superseded, Version
 
 # What Spark writes into a folder's name for a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -26,37 +23,62 @@ def _in_segments(folders: Sequence[str]) -> str:
     return f"{SEGMENT} IN ({', '.join(map(catalog.literal, folders))})" if folders else "false"
 
 
+def _is_superseded(keys: Sequence[str]) -> str:
+    same_key = (f"stored.{name} <=> superseded.{name}" for name in map(catalog.quoted, keys))
+    return " AND ".join([*same_key, f"stored.{SEGMENT} < superseded._since"])
+
+
 class SegmentedTable(StoredTable):
     """A table made of segments, each being the rows of one write in one partition.
 
-    An append adds segments, and a patch rewrites only the segments that lose a row. The segments are partitions
-    of the external table `<name>_segments`; `<name>` is a view of the current ones, so that readers switch from
-    one version to the next in one step.
+    An append adds segments, a patch rewrites only the segments that lose a row, and superseding rewrites none. The
+    segments are partitions of the external table `<name>_segments`; `<name>` is a view of the current ones, so that
+    readers switch from one version to the next in one step.
     """
 
     layout = "segments"
 
-    def partition_of(self, segment: str) -> str:
-        """What the segments that may be merged with each other have in common."""
-        return segment.partition("/")[2] if self.is_partitioned_by_value else ""
-
-    def rewrite(self, file_counts: Mapping[tuple[str, ...], int]) -> None:
-        """Replace each group of segments by that many files with the same rows, which are counted to be sure."""
+    def supersede(self, keys: DataFrame, add: DataFrame | None = None, load: str | None = None) -> None:
+        """Hide the stored rows that agree with a row of `keys`, and add `add`. Only `add` and the keys are written.
+
+        Readers leave the hidden rows out by an anti-join with the keys that have gathered since the last `purge`.
+        """
+        base = self._unless_loaded(load)
+        if base is None:
+            return
+        if not base.folders or keys.isEmpty():
+            self.patch(add=add, load=load)
+        elif base.superseded and base.superseded.keys != keys.columns:
+            self.patch(keys, add, load)
+        else:
+            marks = keys.withColumn("_since", F.lit(self._next_write()))
+            if base.superseded:
+                marks = marks.unionByName(self._marks(base.superseded))
+            folder = files.new_folder(self._at(""), self._next_write())
+            marks.groupBy(*keys.columns).agg(F.max("_since").alias("_since")).write.parquet(folder)
+            written = [] if add is None else self._write(self._laid_out(add))
+            self._commit(base, [*base.folders, *written], load, Superseded(folder.rpartition("/")[2], keys.columns))
+
+    def drop_periods_before(self, first: int) -> None:
+        """Take the periods before `first` out of a table that is partitioned `by_period`, without reading any row."""
         base = self.version()
+        periods = {segment: segment.rpartition("=")[2] for segment in base.folders}
+        kept = [segment for segment, period in periods.items() if period == _NULL_PARTITION or int(period) >= first]
+        if len(kept) < len(base.folders):
+            self._commit(base, kept, None, base.superseded)
 
-        def rewritten(segments: tuple[str, ...]) -> list[str]:
-            rows = self._scan(segments).select(*self.schema.names)
-
-            def same_row_count(written: DataFrame) -> None:
-                before, after = rows.count(), written.count()
-                if before != after:
-                    raise RuntimeError(f"rewriting {self.name} turned {before} rows into {after}")
+    def _marks(self, superseded: Superseded) -> DataFrame:
+        schema = extended(StructType([self.schema[key] for key in superseded.keys]), _since=STRING)
+        return self.spark.read.schema(schema).parquet(self._at(superseded.folder))
 
-            return self._write(self._with_partitions(rows.coalesce(file_counts[segments])), same_row_count)
+    def _against_marks(self, superseded: Superseded, folders: Sequence[str], how: str) -> DataFrame:
+        stored, marks = self._scan(folders).alias("stored"), self._marks(superseded).alias("superseded")
+        return stored.join(marks, F.expr(_is_superseded(superseded.keys)), how)
 
-        self._add_to_catalog(base.folders)
-        written = chain.from_iterable(side_by_side(self.spark, rewritten, file_counts))
-        self._commit(base, [*sorted(set(base.folders).difference(*file_counts)), *written], None)
+    def _visible(self, version: Version, folders: Sequence[str]) -> DataFrame:
+        if version.superseded:
+            return self._against_marks(version.superseded, folders, "left_anti")
+        return self._scan(folders)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         self._add_to_catalog(folders)
@@ -65,20 +87,22 @@ class SegmentedTable(StoredTable):
     def _write(self, rows: DataFrame, check: Check | None = None) -> list[str]:
         return self._partition_folders(self._write_folder(rows, check))
 
-    def _publish(self, folders: Sequence[str]) -> None:
-        self._add_to_catalog(folders)
+    def _publish(self, version: Version) -> None:
+        self._add_to_catalog(version.folders)
+        source = f"{self._segments_table} AS stored"
+        if superseded := version.superseded:
+            marks = catalog.quoted("parquet", self._at(superseded.folder))
+            source += f" ANTI JOIN {marks} AS superseded ON {_is_superseded(superseded.keys)}"
         columns = ", ".join(map(catalog.quoted, self.schema.names))
-        query = f"SELECT {columns} FROM {self._segments_table} WHERE {_in_segments(folders)}"
+        query = f"SELECT {columns} FROM {source} WHERE {_in_segments(version.folders)}"
         catalog.register_view(self.spark, self.database, self.name, query)
 
-    def _to_rewrite(
-        self, folders: Sequence[str], remove: DataFrame | None, adding: bool, within: Column | None
-    ) -> list[str]:
-        if remove is None or not folders:
-            return []
-        stored = self._scan(folders) if within is None else self._scan(folders).where(within)
-        hits = keep_keys(stored, remove).select(SEGMENT)
-        return [row[SEGMENT] for row in (hits.take(1) if len(folders) == 1 else hits.distinct().collect())]
+    def _to_rewrite(self, base: Version, remove: DataFrame | None, adding: bool, within: Column | None) -> list[str]:
+        stale = super()._to_rewrite(base, remove, adding, within)
+        if remove is None or not base.superseded:
+            return stale
+        hidden = self._against_marks(base.superseded, base.folders, "left_semi")
+        return sorted({*stale, *(row[SEGMENT] for row in hidden.select(SEGMENT).distinct().collect())})
 
     @property
     def _segments_table(self) -> str:

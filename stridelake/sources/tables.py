@@ -1,8 +1,8 @@
 """Parquet tables that can be rewritten while they are read and after a job was killed.
 
 Spark's own overwrite deletes a table before it has the new rows, and its append adds a repeated load twice. Here
-a write goes to a new folder under the table's path. One small journal record then names the folders that make up
-the table, and the catalog is pointed at them. Until that record exists the table is unchanged.
+a write goes to a new, hidden folder under the table's path. One small journal record then names the folders that make
+up the table, and the catalog is pointed at them. Until that record exists the table is unchanged.
 
 A write may carry a *load* name. A table takes each name once, which makes reruns and replayed batches harmless.
 There must be one writer per table at a time.
@@ -13,8 +13,9 @@ from __future__ import annotations
 import logging
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Mapping, Sequence, Set
+from dataclasses import asdict, dataclass, field
+from itertools import chain
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +25,7 @@ from pyspark.sql.types import StructType
 from stridelake.operators.joins import drop_keys, keep_keys
 from stridelake.operators.rows import no_rows
 from stridelake.schemas import require_schema
+from stridelake.session import side_by_side
 from stridelake.sources import catalog, files
 from stridelake.sources.journal import Journal
 
@@ -35,6 +37,9 @@ Check = Callable[[DataFrame], None]
 # Columns of the table, or the names of derived partition columns with the SQL that computes each.
 Partitioning = Sequence[str] | Mapping[str, str]
 
+# The folder that holds a table's writes, how their names begin, and the column that names a row's folder.
+WRITES, WRITE_PREFIX, SEGMENT = "_writes", "write-", "segment"
+
 # Splits each write by the task that wrote a row, which needs no shuffle. One owner's rows lie together, in a delivery
 # as after a join, so deleting them rewrites few shards.
 SHARDS = {"shard": "spark_partition_id() % 256"}
@@ -45,6 +50,12 @@ def by_period(instant: str, length: int) -> Partitioning:
     return {"period": f"{instant} div {length}"}
 
 
+def is_among(column: str, values: Set[object]) -> Column:
+    """Whether a column has one of `values`, which may include None."""
+    listed = F.col(column).isin(*(values - {None}))
+    return (listed | F.isnull(column)) if None in values else listed
+
+
 def batch_load(stream: str, number: int) -> str:
     """The load name of a stream's batch. Only the latest batch can be replayed, so tables forget the earlier ones."""
     return f"batch {number} of stream {stream}"
@@ -54,6 +65,14 @@ def _origin(load: str) -> str:
     return re.sub(r"\Abatch \d+ of stream ", "batches of stream ", load)
 
 
+@dataclass(frozen=True)
+class Superseded:
+    """A small table, in `folder`, of the values of `keys` whose older rows no longer count."""
+
+    folder: str
+    keys: list[str]
+
+
 @dataclass(frozen=True)
 class Version:
     """A state of a table: the folders that hold its rows, and for each load so far the version that took it."""
@@ -61,13 +80,14 @@ class Version:
     number: int = 0
     folders: Sequence[str] = ()
     loads: Mapping[str, int] = field(default_factory=dict)
+    superseded: Superseded | None = None
 
-    def followed_by(self, folders: Sequence[str], load: str | None) -> Version:
+    def followed_by(self, folders: Sequence[str], load: str | None, superseded: Superseded | None) -> Version:
         """The next version, which holds `folders` and has taken `load`."""
         if load is None:
-            return Version(self.number + 1, folders, self.loads)
+            return Version(self.number + 1, folders, self.loads, superseded)
         others = {name: number for name, number in self.loads.items() if _origin(name) != _origin(load)}
-        return Version(self.number + 1, folders, {**others, load: self.number + 1})
+        return Version(self.number + 1, folders, {**others, load: self.number + 1}, superseded)
 
 
 def version_journal(spark: SparkSession, path: str) -> Journal:
@@ -76,7 +96,10 @@ def version_journal(spark: SparkSession, path: str) -> Journal:
 
 
 class StoredTable(ABC):
-    """A table with a pinned schema, stored under `path` and known to the catalog as `database.name`."""
+    """A table with a pinned schema, stored under `path` and known to the catalog as `database.name`.
+
+    A writer may set `sorted_by` to order the rows within its files, so that readers can skip most of a file.
+    """
 
     layout: ClassVar[str]
 
@@ -97,6 +120,7 @@ class StoredTable(ABC):
         if not isinstance(partition_by, Mapping):
             partition_by = {column: catalog.quoted(column) for column in partition_by}
         self.partition_by = dict(partition_by)
+        self.sorted_by: Sequence[str] = ()
         self._journal = version_journal(spark, self.path)
 
     @property
@@ -114,8 +138,9 @@ class StoredTable(ABC):
         return load in self.version().loads
 
     def read(self, where: Column | None = None, before: str | None = None) -> DataFrame:
-        """The rows of `version(before)`. Later writes do not change what the returned frame reads."""
-        rows = self._scan(self.version(before).folders)
+        """The rows of `version(before)`. The returned frame never shows the rows of later writes."""
+        version = self.version(before)
+        rows = self._visible(version, version.folders)
         return (rows if where is None else rows.where(where)).select(*self.schema.names)
 
     def written_by(self, load: str) -> DataFrame:
@@ -129,7 +154,7 @@ class StoredTable(ABC):
         folders = self.version().folders
         if not folders:
             return self.schema
-        stored = self.spark.read.option("mergeSchema", True).parquet(*map(self._at, folders)).schema
+        stored = self._schema_in_files(folders)
         in_folder_names = set(self.partition_by) - set(stored.names)
         return StructType(stored.fields + [column for column in self.schema if column.name in in_folder_names])
 
@@ -140,9 +165,7 @@ class StoredTable(ABC):
             return condition
         partitions = self._with_partitions(rows).select(*self.partition_by).distinct().collect()
         for name in self.partition_by:
-            values = {partition[name] for partition in partitions}
-            listed = F.col(name).isin(*(values - {None}))
-            condition &= (listed | F.col(name).isNull()) if None in values else listed
+            condition &= is_among(name, {partition[name] for partition in partitions})
         return condition
 
     def replace(self, rows: DataFrame, load: str | None = None, check: Check | None = None) -> None:
@@ -163,27 +186,60 @@ class StoredTable(ABC):
     ) -> None:
         """In one step, delete the rows that agree with a row of `remove` in all its columns, and add `add`.
 
-        `within` is a condition that all rows to delete are known to meet; it narrows the search for them.
+        `within` is a condition that all rows to delete are known to meet; it narrows the search for them. A patch
+        with `remove` also deletes whatever `supersede` has hidden.
         """
         base = self._unless_loaded(load)
         if base is None:
             return
-        stale = self._to_rewrite(base.folders, remove, add is not None, within)
+        stale = self._to_rewrite(base, remove, add is not None, within)
         rows = add
         if stale:
-            kept = self._scan(stale).select(*self.schema.names)
+            kept = self._visible(base, stale).select(*self.schema.names)
             if remove is not None:
                 kept = drop_keys(kept, remove)
             rows = kept if add is None else kept.unionByName(add)
         written = [] if rows is None else self._write(self._laid_out(rows))
-        if stale or written or load is not None:
-            self._commit(base, sorted(set(base.folders) - set(stale)) + written, load)
+        superseded = base.superseded if remove is None else None
+        if stale or written or load is not None or superseded != base.superseded:
+            self._commit(base, sorted(set(base.folders) - set(stale)) + written, load, superseded)
+
+    def supersede(self, keys: DataFrame, add: DataFrame | None = None, load: str | None = None) -> None:
+        """Like `patch`, but the deleted rows may stay in their files, unseen, until `purge`."""
+        self.patch(keys, add, load)
+
+    def purge(self) -> bool:
+        """Rewrite the folders in which `supersede` has hidden rows; return whether it had been used."""
+        superseded = self.version().superseded
+        if superseded:
+            self.patch(remove=no_rows(self.spark, self.schema).select(*superseded.keys))
+        return bool(superseded)
+
+    def usage(self, folder: str) -> tuple[int, int]:
+        """The number of files of one of the current version's folders, and their size in bytes."""
+        return files.parquet_usage(self.spark, self._at(folder))
+
+    def rewrite(self, file_counts: Mapping[tuple[str, ...], int]) -> None:
+        """Replace each group of folders by that many files with the same rows, which are counted to be sure."""
+        base = self.version()
+        groups = {folders: self._visible(base, folders).select(*self.schema.names) for folders in file_counts}
+
+        def rewritten(folders: tuple[str, ...]) -> list[str]:
+            def same_row_count(written: DataFrame) -> None:
+                before, after = groups[folders].count(), written.count()
+                if before != after:
+                    raise RuntimeError(f"rewriting {self.name} turned {before} rows into {after}")
+
+            return self._write(self._with_partitions(groups[folders].coalesce(file_counts[folders])), same_row_count)
+
+        written = chain.from_iterable(side_by_side(self.spark, rewritten, groups))
+        self._commit(base, [*sorted(set(base.folders).difference(*groups)), *written], None, base.superseded)
 
     def register(self) -> None:
         """Point the catalog at the current version, for instance in a session with an empty catalog."""
         version = self.version()
         if version.number:
-            self._publish(version.folders)
+            self._publish(version)
 
     def unused_folders(self, keep_versions: int = 1) -> list[str]:
         """The superseded and abandoned folders: those that none of the latest `keep_versions` versions uses.
@@ -195,8 +251,9 @@ class StoredTable(ABC):
         latest = len(self._journal)
         kept = [self._version_at(number) for number in range(max(latest - keep_versions, 0) + 1, latest + 1)]
         used = {folder for version in kept for folder in version.folders}
+        used |= {version.superseded.folder for version in kept if version.superseded}
         used_in_part = {folder.partition("/")[0] for folder in used if "/" in folder}
-        writes = {write for write in files.subfolders(self.spark, self.path) if write.startswith("write-")}
+        writes = set(files.subfolders(self.spark, self._at("")))
         parts = {folder for write in used_in_part for folder in self._partition_folders(write)}
         return [self._at(folder) for folder in sorted(((writes - used_in_part) | parts) - used)]
 
@@ -213,20 +270,21 @@ class StoredTable(ABC):
         return left
 
     def _at(self, folder: str) -> str:
-        return files.join(self.path, folder)
+        return files.join(self.path, WRITES, folder)
 
     def _version_at(self, number: int) -> Version:
         if number == 0:
             return Version()
         record = self._journal.read(number)
-        return Version(number, tuple(record["folders"]), record["loads"])
+        superseded = record["superseded"] and Superseded(**record["superseded"])
+        return Version(number, tuple(record["folders"]), record["loads"], superseded)
 
     def _unless_loaded(self, load: str | None) -> Version | None:
         base = self.version()
         if load not in base.loads:
             return base
         # The run that took the load may have been stopped before it reached the catalog.
-        self._publish(base.folders)
+        self._publish(base)
         return None
 
     def _partition_folders(self, write: str) -> list[str]:
@@ -242,54 +300,73 @@ class StoredTable(ABC):
         require_schema(self.name, rows.schema, self.schema)
         placed = self._with_partitions(rows)
         # Rebalancing gives a partition few files, yet splits a large partition over many tasks.
-        return placed.hint("rebalance", *self.partition_by) if self.is_partitioned_by_value else placed
+        placed = placed.hint("rebalance", *self.partition_by) if self.is_partitioned_by_value else placed
+        return placed.sortWithinPartitions(*self.partition_by, *self.sorted_by) if self.sorted_by else placed
+
+    def _next_write(self) -> str:
+        """How the names of the next version's folders begin. They sort after those of all earlier versions."""
+        return f"{WRITE_PREFIX}{len(self._journal) + 1:08d}"
 
     def _write_folder(self, rows: DataFrame, check: Check | None) -> str:
-        folder = files.new_folder(self.path, "write")
+        folder = files.new_folder(self._at(""), self._next_write())
         rows.write.partitionBy(*self.partition_by).parquet(folder)
         if check:
             check(self.spark.read.schema(rows.schema).parquet(folder).select(*self.schema.names))
         return folder.rpartition("/")[2]
 
-    def _commit(self, base: Version, folders: Sequence[str], load: str | None) -> None:
-        version = base.followed_by(folders, load)
-        record = {
-            "layout": self.layout,
-            "schema": self.schema.jsonValue(),
-            "partition_by": self.partition_by,
-            "folders": version.folders,
-            "loads": version.loads,
-        }
-        self._journal.append(record, version.number)
-        self._publish(folders)
+    def _commit(
+        self, base: Version, folders: Sequence[str], load: str | None, superseded: Superseded | None = None
+    ) -> None:
+        version = base.followed_by(folders, load, superseded)
+        record = {"layout": self.layout, "schema": self.schema.jsonValue(), "partition_by": self.partition_by}
+        self._journal.append(record | asdict(version), version.number)
+        self._publish(version)
+
+    def _schema_in_files(self, folders: Sequence[str]) -> StructType:
+        return self.spark.read.parquet(*map(self._at, folders), mergeSchema=True).schema
+
+    def _visible(self, version: Version, folders: Sequence[str]) -> DataFrame:
+        """The rows in `folders` that count in `version`."""
+        return self._scan(folders)
+
+    def _to_rewrite(self, base: Version, remove: DataFrame | None, adding: bool, within: Column | None) -> list[str]:
+        """The folders that a patch cannot keep."""
+        if remove is None or not base.folders:
+            return []
+        stored = self._scan(base.folders) if within is None else self._scan(base.folders).where(within)
+        hits = keep_keys(stored, remove)
+        if len(base.folders) == 1:
+            return [] if hits.isEmpty() else list(base.folders)
+        return [row[SEGMENT] for row in hits.select(SEGMENT).distinct().collect()]
 
     def _forget(self, removed: set[str]) -> None:
         """Take removed folders out of the catalog, if it has entries for them."""
 
     @abstractmethod
     def _scan(self, folders: Sequence[str]) -> DataFrame:
-        """The rows in `folders`, with their partition columns."""
+        """All rows in `folders`, with their partition columns and, if there can be several, their `SEGMENT`."""
 
     @abstractmethod
     def _write(self, rows: DataFrame, check: Check | None = None) -> list[str]:
         """Write rows where no reader looks yet, and return their folders."""
 
     @abstractmethod
-    def _publish(self, folders: Sequence[str]) -> None:
-        """Make the catalog name mean the rows in `folders`."""
-
-    @abstractmethod
-    def _to_rewrite(
-        self, folders: Sequence[str], remove: DataFrame | None, adding: bool, within: Column | None
-    ) -> list[str]:
-        """Those of `folders` that a patch cannot keep."""
+    def _publish(self, version: Version) -> None:
+        """Make the catalog name mean the rows of `version`."""
 
 
 class SnapshotTable(StoredTable):
-    """An external table that is one folder and is rewritten whole. It can be partitioned by its own columns."""
+    """An external table that is one folder without partitions, and is rewritten whole."""
 
     layout = "snapshot"
 
+    def adopt(self, folder: str) -> None:
+        """Make the Parquet files in `folder`, which this run has just written, the table's whole content."""
+        base, write = self.version(), files.new_folder(self._at(""), self._next_write())
+        files.make_folder(self.spark, self._at(""))
+        files.move(self.spark, folder, write)
+        self._commit(base, [write.rpartition("/")[2]], None)
+
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return no_rows(self.spark, self.schema)
@@ -298,12 +375,8 @@ class SnapshotTable(StoredTable):
     def _write(self, rows: DataFrame, check: Check | None = None) -> list[str]:
         return [self._write_folder(rows, check)]
 
-    def _publish(self, folders: Sequence[str]) -> None:
-        location = self._at(folders[0])
-        catalog.register_table(self.spark, self.database, self.name, location, self.schema, list(self.partition_by))
+    def _publish(self, version: Version) -> None:
+        catalog.register_table(self.spark, self.database, self.name, self._at(version.folders[0]), self.schema)
 
-    def _to_rewrite(
-        self, folders: Sequence[str], remove: DataFrame | None, adding: bool, within: Column | None
-    ) -> list[str]:
-        untouched = not adding and (remove is None or keep_keys(self._scan(folders), remove).isEmpty())
-        return [] if untouched else list(folders)
+    def _to_rewrite(self, base: Version, remove: DataFrame | None, adding: bool, within: Column | None) -> list[str]:
+        return list(base.folders) if adding else super()._to_rewrite(base, remove, adding, within)

@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stridelake.functions.instants import DAY
 from stridelake.landing import parse
 from stridelake.landing.ingest import read_feed_lines
 from stridelake.maintenance.zone_updates import update_zones
 from stridelake.operators.rows import union_all
-from stridelake.schemas import BIGINT, FEEDS, STRING, schema_of
+from stridelake.schemas import BIGINT, FEEDS, READING_TIMES, STRING, schema_of
 from stridelake.session import side_by_side
 from stridelake.sources.lake import Lake
-from stridelake.sources.scratch import cached
+from stridelake.sources.scratch import materialized
+from stridelake.sources.tables import by_period
 from stridelake.streaming.runner import start_batches
 
 LEDGER = schema_of(feed=STRING, filepath=STRING, good_lines=BIGINT, bad_lines=BIGINT, blank_lines=BIGINT)
@@ -39,22 +41,25 @@ def _outputs(judged: DataFrame, keep: Sequence[str]) -> dict[str, DataFrame]:
     return {"landing_ledger": ledger, "landing_quarantine": parse.rejected_lines(judged), **records}
 
 
-def load_lines(lake: Lake, lines: DataFrame, keep: Sequence[str] = (), every: str | None = None) -> StreamingQuery:
+def load_lines(
+    lake: Lake, lines: DataFrame, keep: Sequence[str] = (), by_day: bool = False, every: str | None = None
+) -> StreamingQuery:
     """Append good lines to `<feed>_landing`, rejected ones to landing_quarantine, and counts to landing_ledger.
 
-    `keep` names columns of `lines` that are stored with each record.
+    `keep` names columns of `lines` that are stored with each record. `by_day` partitions the readings by their
+    own day, so that later updates open only the days that they concern.
     """
     judged = parse.judge_lines(lines)
-    ledger, *others = (lake.growing(name, rows.schema) for name, rows in _outputs(judged, keep).items())
+    days = {name: by_period(time, DAY) for name, time in READING_TIMES.items() if by_day}
+    schemas = {name: rows.schema for name, rows in _outputs(judged, keep).items()}
+    tables = [lake.growing(name, schema, days.get(name, ())) for name, schema in schemas.items()]
 
     def apply(batch: DataFrame, load: str) -> None:
-        with cached(batch):
-            outputs = _outputs(batch, keep)
-            # The first write parses the lines and fills the cache for the others.
-            ledger.append(outputs[ledger.name], load)
-            side_by_side(lake.spark, lambda table: table.append(outputs[table.name], load), others)
+        with materialized(batch) as parsed:
+            outputs = _outputs(parsed, keep)
+            side_by_side(lake.spark, lambda table: table.append(outputs[table.name], load), tables)
 
-    return start_batches(judged, apply, [ledger, *others], every)
+    return start_batches(judged, apply, tables, every)
 
 
 def read_ledger(lake: Lake) -> DataFrame:
@@ -68,5 +73,5 @@ def take_in_deliveries(lake: Lake, landing_folder: str) -> str | None:
 
     This is the job to schedule. It returns the update's load name, or None if nothing was new.
     """
-    load_lines(lake, read_delivered_lines(lake.spark, landing_folder), keep=["landedat"]).awaitTermination()
+    load_lines(lake, read_delivered_lines(lake.spark, landing_folder), keep=["landedat"], by_day=True).awaitTermination()
     return update_zones(lake) if lake.find("landing_ledger") else None

@@ -68,6 +68,14 @@ def data_files(uri):
     return {path: path.stat().st_mtime_ns for path in local_path(uri).rglob("*.parquet")}
 
 
+def rows_in_files(paths):
+    return sum(pq.read_metadata(path).num_rows for path in paths)
+
+
+def plan_of(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 @contextmanager
 def stop_at_commit(table_name, after=False, surfaces_as=InterruptedError):
     """Expect the block to be cut short when a table's new files are written: before their commit, or right after."""

@@ -1,5 +1,8 @@
 """Stored tables, the catalog and scratch space."""
 
+from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,12 +11,13 @@ from stridelake.sources import catalog, files, scratch
 from stridelake.sources.journal import Journal
 from stridelake.sources.lake import Lake
 from stridelake.sources.tables import SHARDS
-from tests.support import assert_same_rows, data_files, frame, local_path
+from tests.support import assert_same_rows, data_files, frame, local_path, rows_in_files
 
 SCHEMA = schema_of(k=STRING, v=BIGINT)
 LAYOUTS = {
     "snapshot": lambda lake: lake.snapshot("t", SCHEMA),
-    "partitioned snapshot": lambda lake: lake.snapshot("t", SCHEMA, ["k"]),
+    "plain": lambda lake: lake.plain("t", SCHEMA),
+    "partitioned plain": lambda lake: lake.plain("t", SCHEMA, ["k"]),
     "segmented": lambda lake: lake.growing("t", SCHEMA),
     "partitioned segments": lambda lake: lake.growing("t", SCHEMA, ["k"]),
     "sharded segments": lambda lake: lake.growing("t", SCHEMA, SHARDS),
@@ -48,8 +52,46 @@ def test_writes_loads_and_earlier_versions(spark, lake, table, rows):
         table.patch(remove=frame(spark, [(None,)], "k string"), add=rows(("b", 3)), load="second")
     table.replace(rows(("ignored", 9)), load="first")
     assert_holds(lake, table, [("it's a/b=c%20", 1), ("b", 3), ("b", 3)])
-    assert_same_rows(pinned, [("it's a/b=c%20", 1), (None, 2), ("b", 3)])
-    assert_same_rows(table.read(before="second"), pinned)
+    earlier = [("it's a/b=c%20", 1), (None, 2), ("b", 3)]
+    assert_same_rows(table.read(before="second"), earlier)
+    if table.layout != "plain":
+        assert_same_rows(pinned, earlier)
+
+
+def test_superseded_rows_are_gone_for_readers_and_leave_the_files_when_purged(spark, lake, table, rows):
+    table.append(rows(("a", 1), (None, 2), ("b", 3)))
+    for key, value in [("a", 4), (None, 5), ("a", 6)]:
+        table.supersede(frame(spark, [(key,)], "k string"), rows((key, value)), f"load {value}")
+    table.append(rows(("a", 7)))
+    expected = [("b", 3), (None, 5), ("a", 6), ("a", 7)]
+    assert_holds(lake, table, expected)
+    assert_same_rows(table.read(before="load 6"), [("b", 3), (None, 5), ("a", 4)])
+    table.purge()
+    table.vacuum()
+    assert_holds(lake, table, expected)
+    assert rows_in_files(data_files(table.path)) == len(expected)
+
+
+@pytest.mark.parametrize("partition_by", [(), ["k"]])
+@pytest.mark.parametrize("moves", [3, 5])
+def test_a_plain_table_stopped_while_its_files_move_shows_no_mixture(spark, lake, rows, monkeypatch, partition_by, moves):
+    table, old, new = lake.plain("t", SCHEMA, partition_by), [("a", 1), ("b", 2)], [("b", 3), ("c", 4)]
+    table.replace(rows(*old))
+    allowed, move = iter(range(moves)), files.move
+    with monkeypatch.context() as stopped, pytest.raises(InterruptedError):
+        stopped.setattr(files, "move", lambda *paths: refuse() if next(allowed, None) is None else move(*paths))
+        table.replace(rows(*new), "load")
+    assert not (local_path(table.path) / "_SUCCESS").exists()
+    if partition_by:
+        assert catalog.kind_of(spark, lake.database, "t") is None
+    else:
+        assert sorted(lake.table("t").collect()) in (old, new)
+    assert_same_rows(table.read(), new)
+
+    table.replace(rows(*new), "load")
+    assert_holds(lake, table, new)
+    assert_same_rows(spark.read.parquet(table.path).select("k", "v"), new)
+    assert (local_path(table.path) / "_SUCCESS").exists()
 
 
 def test_a_failed_check_leaves_the_table_as_it_was(lake, table, rows):
@@ -77,7 +119,7 @@ def test_vacuum_removes_only_what_this_run_wrote(spark, lake, table, rows, monke
     table.patch(remove=frame(spark, [("old",), ("new",)], "k string"))
 
     left = [local_path(folder) for folder in table.vacuum()]
-    assert left and bystander.exists() and earlier_files.items() <= data_files(table.path).items()
+    assert left and bystander.exists() and Counter(earlier_files.values()) <= Counter(data_files(table.path).values())
     in_use = [str(path) for path in data_files(table.path) if not any(folder in path.parents for folder in left)]
     assert_same_rows(spark.read.parquet(*in_use).select("v"), [(2,), (4,)])
     assert_holds(lake, table, [("kept", 2), ("kept", 4)])
@@ -124,6 +166,15 @@ def test_a_new_catalog_finds_the_stored_tables(spark, tmp_path, rows):
     assert spark.catalog.currentDatabase() == "default"
 
 
+def test_sql_never_changes_the_database_of_the_session(spark, lake):
+    seen = []
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(lambda: [lake.sql("SELECT current_database()").first()[0] for _ in range(5)])
+        while not running.done():
+            seen.append(spark.catalog.currentDatabase())
+    assert set(running.result()) == {lake.database} and set(seen) == {"default"}
+
+
 def test_two_writers_cannot_both_commit_the_same_version(lake, rows):
     table = lake.snapshot("t", SCHEMA)
     with pytest.raises(FileExistsError):
