@@ -2,17 +2,20 @@
 
 Spark's JSON reader loses data without a word: it matches keys case-sensitively, turns numbers into strings and
 ignores whatever follows the first value on a line. These expressions use its parser but close those gaps.
+Unless they say otherwise, the functions take and return SQL text, so that a view can use them too.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from stridelake.sources.catalog import literal
+
 # Parts of Java patterns. Their repeats are possessive (*+), so a line of any length is matched without backtracking.
 _AFTER_LAST_MATCH = r"\G"
 _SPACE = r"[ \t\r\n]*+"
@@ -45,71 +48,71 @@ _STRICT_OPTIONS = {
 }
 
 
-def is_blank(line: Column) -> Column:
+def _matches(text: str, pattern: str) -> str:
+    return f"({text} RLIKE {literal(pattern)})"
+
+
+def is_blank(line: str) -> str:
     """Whether `line` holds nothing but JSON white space."""
-    return line.rlike(rf"\A{_SPACE}\z")
+    return _matches(line, rf"\A{_SPACE}\z")
 
 
-def _null_unless(value: Column, test: Callable[[Column], Column]) -> Column:
-    """`value` if it passes `test`. Unlike `F.when`, this computes `value` once however often `test` uses it."""
-    return F.get(F.filter(F.array(value), test), 0)
+def _null_unless(value: str, name: str, test: str) -> str:
+    """`value` if it passes `test`, in which it goes by `name`. Unlike CASE, this computes `value` only once."""
+    return f"get(filter(array({value}), {name} -> {test}), 0)"
 
 
-def _parse_whole(text: Column, value_type: str) -> Column:
+def _parse_whole(text: str, value_type: str) -> str:
     """An array that starts with the value of `text`; null unless `text` is exactly one value of `value_type`.
 
     Every string gets a mark in front, which tells "12" from 12 once both are read as text. The value is then
     parsed in an array, ahead of an unmarked closing element that it cannot imitate. That element comes second
     and last only if nothing follows the value.
     """
-    marked = F.regexp_replace(text, rf'(?s)"({_STRING_BODY}"?)', f'"{_STRING_MARK}$1')
-    document = F.concat(F.lit('{"values":['), marked, F.lit(',{"end":0}]}'))
-    parsed = F.from_json(document, f"values array<{value_type}>, corrupt string", _STRICT_OPTIONS)
-
-    def is_whole(result: Column) -> Column:
-        last = F.get(result["values"], 1)
-        closes = last == '{"end":0}' if value_type == "string" else F.map_contains_key(last, "end")
-        return result["corrupt"].isNull() & (F.size(result["values"]) == 2) & closes
-
-    return _null_unless(parsed, is_whole)["values"]
+    string, marked_string = literal(rf'(?s)"({_STRING_BODY}"?)'), literal(f'"{_STRING_MARK}$1')
+    opening, end = literal('{"items":['), literal('{"end":0}')
+    document = f"concat({opening}, regexp_replace({text}, {string}, {marked_string}), ',', {end}, ']}}')"
+    options = ", ".join(f"{literal(name)}, {literal(value)}" for name, value in _STRICT_OPTIONS.items())
+    parsed = f"from_json({document}, 'items array<{value_type}>, corrupt string', map({options}))"
+    last = "get(parsed.items, 1)"
+    closes = f"{last} = {end}" if value_type == "string" else f"array_contains(map_keys({last}), 'end')"
+    return _null_unless(parsed, "parsed", f"parsed.corrupt IS NULL AND size(parsed.items) = 2 AND {closes}") + ".items"
 
 
-def is_one_value(text: Column) -> Column:
+def is_one_value(text: str) -> str:
     """Whether `text` is exactly one JSON value of any kind."""
-    return _parse_whole(text, "string").isNotNull()
+    return f"({_parse_whole(text, 'string')} IS NOT NULL)"
 
 
-def _unmarked(text: Column) -> Column:
-    return F.substr(text, F.lit(2))
+def _value_type(value: str) -> str:
+    first, is_integer = f"substring({value}, 1, 1)", _matches(value, rf"\A{_INTEGER}\z")
+    return f"""CASE
+        WHEN {value} IS NULL THEN 'null'
+        WHEN {first} = '{_STRING_MARK}' THEN 'string'
+        WHEN {first} = '{{' THEN 'struct'
+        WHEN {first} = '[' THEN 'array'
+        WHEN {first} IN ('t', 'f') THEN 'boolean'
+        WHEN {is_integer} AND try_cast({value} AS bigint) IS NOT NULL THEN 'bigint'
+        ELSE 'double'
+    END"""
 
 
-def _value_type(value: Column) -> Column:
-    first = F.substring(value, 1, 1)
-    return (
-        F.when(value.isNull(), "null")
-        .when(first == _STRING_MARK, "string")
-        .when(first == "{", "struct")
-        .when(first == "[", "array")
-        .when(first.isin("t", "f"), "boolean")
-        .when(value.rlike(rf"\A{_INTEGER}\z") & value.try_cast("bigint").isNotNull(), "bigint")
-        .otherwise("double")
-    )
-
-
-def object_members(text: Column) -> Column:
+def object_members(text: str) -> str:
     """The top-level members of `text` in order, repeats included; null unless it is exactly one object.
 
     A member has its `key`, the `type` of its value (null, string, boolean, array, struct, bigint or double)
     and the value as `literal`, for `literal_value`.
     """
+    # The parser puts quotes around the infinity that it makes of an enormous number.
+    value = f"""if(startswith(pair.value, '{_STRING_MARK}'), pair.value, btrim(pair.value, '"'))"""
+    member = f"named_struct('key', substr(pair.key, 2), 'type', {_value_type('pair.value')}, 'literal', {value})"
+    return f"transform(map_entries(get({_parse_whole(text, 'map<string,string>')}, 0)), pair -> {member})"
 
-    def member(entry: Column) -> Column:
-        key, value = entry["key"], entry["value"]
-        # The parser puts quotes around the infinity that it makes of an enormous number.
-        literal = F.when(value.startswith(_STRING_MARK), value).otherwise(F.btrim(value, F.lit('"')))
-        return F.struct(_unmarked(key).alias("key"), _value_type(value).alias("type"), literal.alias("literal"))
 
-    return F.transform(F.map_entries(F.get(_parse_whole(text, "map<string,string>"), 0)), member)
+def string_values(text: str) -> str:
+    """The values of all JSON strings in `text`, which need not be valid JSON; the last may be cut off."""
+    bodies = f"""regexp_extract_all({text}, {literal(f'(?s)"({_STRING_BODY})"?')}, 1)"""
+    return f"""transform({bodies}, body -> coalesce(get_json_object(concat('["', body, '"]'), '$[0]'), body))"""
 
 
 def _flat_object(keys: Sequence[str], types: Sequence[DataType]) -> str:
@@ -123,32 +126,34 @@ def _flat_object(keys: Sequence[str], types: Sequence[DataType]) -> str:
     return rf"{_SPACE}\{{{_SPACE}(?:{member})*+(?=\}}{_SPACE}\z)(\}})"
 
 
-def is_flat(line: Column, keys: Sequence[str], types: Sequence[DataType]) -> Column:
+def is_flat(line: str, keys: Sequence[str], types: Sequence[DataType]) -> str:
     """Whether `line` is of the usual kind: a flat object without escapes whose `keys` surely have their `types`.
 
     Keys match in any ASCII case. One pattern can check and read such a line, which is far cheaper than parsing it.
     """
-    return line.rlike(rf"\A{_flat_object(keys, types)}")
+    return _matches(line, rf"\A{_flat_object(keys, types)}")
 
 
-def flat_literals(line: Column, keys: Sequence[str], types: Sequence[DataType]) -> Column:
+def flat_literals(line: str, keys: Sequence[str], types: Sequence[DataType]) -> str:
     """If `line` `is_flat`, an array of the last literal of each key and then "}". Otherwise it ends with ""."""
-    captured = "\n".join(f"${group}" for group in range(1, len(keys) + 2))
-    return F.split(F.regexp_replace(line, rf"(?s)\A(?:{_flat_object(keys, types)})?.*+", captured), "\n")
+    pattern, separator = rf"(?s)\A(?:{_flat_object(keys, types)})?.*+", "\n"
+    captured = separator.join(f"${group}" for group in range(1, len(keys) + 2))
+    return f"split(regexp_replace({line}, {literal(pattern)}, {literal(captured)}), {literal(separator)})"
 
 
-def literal_value(literal: Column, data_type: DataType) -> Column:
+def literal_value(text: str, data_type: DataType) -> str:
     """The value of a literal that fits `data_type`.
 
     A number's literal is its text, a string's is its unescaped text after one extra character, and that of null
     or of an absent key is empty.
     """
     kind = data_type.simpleString()
-    return F.when(literal != "", _unmarked(literal) if kind == "string" else literal.cast(kind))
+    value = f"substr({text}, 2)" if kind == "string" else f"CAST({text} AS {kind})"
+    return f"CASE WHEN {text} != '' THEN {value} END"
 
 
 def with_uniform_values(line: Column) -> Column:
-    """`line` with its leading simple values replaced by one fixed value per type: "11", 11 or 1.1.
+    """The column `line` with its leading simple values replaced by one fixed value per type: "11", 11 or 1.1.
 
     The result has the keys, value types and validity of `line`, and is shared by most lines of a feed.
     """
@@ -160,7 +165,7 @@ def with_uniform_values(line: Column) -> Column:
     return F.regexp_replace(line, pattern, "${kept}${quote}1${point}1${quote}")
 
 
-def packed_objects(line: Column) -> Column:
+def packed_objects(line: str) -> str:
     """The texts of the objects on a line that consists of two or more valid objects; otherwise null.
 
     Outside strings, "}" is followed by "{" only where one top-level object ends and the next begins.
@@ -169,9 +174,7 @@ def packed_objects(line: Column) -> Column:
     inner_brace = rf"\}}(?!{_SPACE}(?:\{{|\z))"
     piece = rf'(?:{string}|[^"}}]++|{inner_brace})*+\}}?'
     next_piece = f"(?s){_AFTER_LAST_MATCH}{_SPACE}(?=.)({piece})"
-    pieces = F.when(line.rlike(rf"\}}{_SPACE}\{{"), F.regexp_extract_all(line, F.lit(next_piece), 1))
-
-    def are_objects(texts: Column) -> Column:
-        return (F.size(texts) > 1) & F.forall(texts, lambda text: text.startswith("{") & is_one_value(text))
-
-    return _null_unless(pieces, are_objects)
+    has_seam = _matches(line, rf"\}}{_SPACE}\{{")
+    pieces = f"CASE WHEN {has_seam} THEN regexp_extract_all({line}, {literal(next_piece)}, 1) END"
+    are_objects = f"size(pieces) > 1 AND forall(pieces, piece -> startswith(piece, '{{') AND {is_one_value('piece')})"
+    return _null_unless(pieces, "pieces", are_objects)

@@ -11,6 +11,7 @@ from stridelake.landing.parse import by_feed
 from stridelake.operators.rows import as_rows
 from stridelake.schemas import FEEDS
 from stridelake.sources import files
+from stridelake.sources.catalog import literal
 
 
 def _object_layouts(lines: DataFrame, *by: str) -> DataFrame:
@@ -19,7 +20,7 @@ def _object_layouts(lines: DataFrame, *by: str) -> DataFrame:
     Lines are counted by layout first, so only a few of them are parsed.
     """
     layouts = lines.groupBy(*by, with_uniform_values(F.col("rawline")).alias("layout")).count()
-    parsed = as_rows([{"members": object_members(F.col("layout"))}])
+    parsed = as_rows([{"members": F.expr(object_members("layout"))}])
     return layouts.select(*by, F.col("count").alias("lines"), parsed).where(F.col("members").isNotNull())
 
 
@@ -63,8 +64,8 @@ def schema_drift(lines: DataFrame) -> DataFrame:
 
     A key is missing if none of the file's objects has it in any case.
     """
-    pinned = by_feed(lambda feed: F.lit(list(feed.keys)))
-    known = by_feed(lambda feed: F.lit([key.lower() for key in feed.keys]))
+    pinned = F.expr(by_feed(lambda feed: f"array({', '.join(map(literal, feed.keys))})"))
+    known = _lower_cased(pinned)
     keys = F.col("members.key")
     findings = {
         "respelled": F.array_intersect("unpinned", known),

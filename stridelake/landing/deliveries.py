@@ -21,7 +21,8 @@ _LINES_PER_BLOCK_BITS = 16
 def feed_statistics(lines: DataFrame) -> DataFrame:
     """Per feed: its files, its non-blank lines, its bytes with line ends, their ratio, and its largest file."""
     per_file = lines.groupBy(*_FILE).agg(
-        F.count_if(~is_blank(F.col("rawline"))).alias("records"), F.sum(F.octet_length("rawline") + 1).alias("bytes")
+        F.count_if(~F.expr(is_blank("rawline"))).alias("records"),
+        F.sum(F.octet_length("rawline") + 1).alias("bytes"),
     )
     return per_file.groupBy("feed").agg(
         F.count("*").alias("object_count"),

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from stridelake.functions.strict_json import packed_objects
-from stridelake.landing.parse import good_records, judge_lines, rejected_lines, suspect_lines
+from stridelake.landing.parse import BLANK, is_rejected, judge_lines, rejected_lines, suspect_lines
+from stridelake.operators.rows import no_rows
 from stridelake.schemas import FEEDS, Feed
 from stridelake.sources import files
 from stridelake.sources.lake import Lake
-from stridelake.sources.scratch import cached
 
 
 def read_feed_lines(reader: DataFrameReader | DataStreamReader, landing_folder: str, feed: Feed) -> DataFrame:
@@ -52,12 +52,30 @@ def write_landing_folder(lines: DataFrame, parent: str, feeds: Iterable[Feed] =
 def ingest_feed(lake: Lake, landing_folder: str, feed: Feed) -> DataFrame:
     """Load a feed's files as the table `<feed>_landing`, and its rejected lines as `<feed>_quarantine`.
 
-    Every line is parsed once. A rerun replaces both tables, so it adds no rows.
+    One pass parses every line and writes both. A rerun replaces both tables, so it adds no rows.
     """
-    lines = read_feed_lines(lake.spark.read, landing_folder, feed)
-    with cached(judge_lines(lines, [feed])) as judged:
-        lake.save(f"{feed.name}_quarantine", rejected_lines(judged))
-        lake.snapshot(feed.table, feed.schema).replace(good_records(judged, feed))
+    judged = judge_lines(read_feed_lines(lake.spark.read, landing_folder, feed), [feed])
+    records = lake.snapshot(feed.table, feed.schema)
+    rejects = lake.snapshot(f"{feed.name}_quarantine", rejected_lines(judged).schema)
+    # The files of each table also get the other's columns, null throughout, which take up next to no room.
+    about = {"filepath": "filepath", "feed": "feed", "reason": "verdict"}
+    both = judged.where(F.col("verdict") != BLANK).select(
+        f"{feed.name}.*",
+        *(F.when(is_rejected(), F.col(column)).alias(name) for name, column in about.items()),
+        "bad_keys",
+        "rawline",
+        F.when(is_rejected(), rejects.name).otherwise(records.name).alias("table"),
+    )
+    folder = files.new_folder(lake.path("_ingest"), feed.name)
+    both.write.partitionBy("table").parquet(folder)
+    for table in (rejects, records):
+        written = files.join(folder, f"table={table.name}")
+        if files.exists(lake.spark, written):
+            table.adopt(written)
+        else:
+            table.replace(no_rows(lake.spark, table.schema))
+        table.vacuum()
+    files.remove_if_own(lake.spark, folder)
     return lake.table(feed.table)
 
 
@@ -68,7 +86,7 @@ def quarantine_lines(lake: Lake, lines: DataFrame) -> DataFrame:
 
 def split_packed_lines(lines: DataFrame) -> DataFrame:
     """One row per object, with its exact text, of each line on which objects were written back to back."""
-    objects = F.posexplode(packed_objects(F.col("rawline"))).alias("place", "object_text")
+    objects = F.posexplode(F.expr(packed_objects("rawline"))).alias("place", "object_text")
     return lines.select("filepath", "linenumber", "feed", objects).select(
         "filepath", "linenumber", (F.col("place") + 1).alias("object_number"), "feed", "object_text"
     )

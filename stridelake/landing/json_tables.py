@@ -1,27 +1,51 @@
-"""The delivered files as external JSON tables, and how far such a table can be trusted."""
+"""Querying the delivered JSON lines by table name, without loading them."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.landing.ingest import read_feed_lines
-from stridelake.landing.parse import good_records, judge_lines
-from stridelake.operators.rows import as_rows, union_all
-from stridelake.schemas import FEEDS, Feed, schema_of
+from stridelake.landing.parse import good_records_sql
+from stridelake.operators.rows import as_rows, present, union_all
+from stridelake.schemas import FEEDS, READING_TIMES, Feed, owner_key, schema_of
 from stridelake.sources import catalog, files
 from stridelake.sources.lake import Lake
 
 
 def register_json_feeds(lake: Lake, landing_folder: str) -> None:
-    """Declare each feed's landing table as an external JSON table over its files, without loading them.
+    """Declare each feed's landing table as a view of its files, with the rows that `ingest_feed` would load.
 
-    This is for a first look. Spark reads a respelled key as null here; `ingest_feed` does not.
+    Nothing is copied: every query lists the folder and parses its lines anew, so new files show at once.
     """
     for feed in FEEDS.values():
-        schema = schema_of(**dict(zip(feed.keys, feed.types)))
-        folder = files.join(landing_folder, feed.name)
-        catalog.register_table(lake.spark, lake.database, feed.table, folder, schema, file_format="json")
+        folder = catalog.quoted("text", files.absolute(lake.spark, files.join(landing_folder, feed.name)))
+        options = r"WITH ('lineSep' = '\n', 'recursiveFileLookup' = 'true')"
+        lines = f"SELECT {catalog.literal(feed.name)} AS feed, value AS rawline FROM {folder} {options}"
+        catalog.register_view(lake.spark, lake.database, feed.table, good_records_sql(lines, feed))
+
+
+def register_archived_feeds(lake: Lake, archive: str = "landing_lines") -> None:
+    """Like `register_json_feeds`, for lines that are kept in the lake's table `archive`."""
+    for feed in FEEDS.values():
+        source = catalog.quoted(lake.database, archive)
+        lines = f"SELECT feed, rawline FROM {source} WHERE feed = {catalog.literal(feed.name)}"
+        catalog.register_view(lake.spark, lake.database, feed.table, good_records_sql(lines, feed))
+
+
+def deliveries_by_key(lake: Lake) -> DataFrame:
+    """Per feed and email, user or serial: the landing table's rows, those without nulls, and their span of time."""
+
+    def summary(feed: Feed) -> DataFrame:
+        time = READING_TIMES.get(feed.table, "registrationdate")
+        key = F.lit(feed.name).alias("feed"), F.col(owner_key(feed.schema)).alias("key_value")
+        return lake.table(feed.table).groupBy(*key).agg(
+            F.count("*").alias("record_count"),
+            F.count_if(present(*feed.schema.names)).alias("complete_count"),
+            F.min(time).alias("first_time"),
+            F.max(time).alias("last_time"),
+        )
+
+    return union_all(map(summary, FEEDS.values()))
 
 
 def _value_counts(records: DataFrame, feed: Feed, name: str) -> DataFrame:
@@ -30,16 +54,17 @@ def _value_counts(records: DataFrame, feed: Feed, name: str) -> DataFrame:
 
 
 def json_table_losses(lake: Lake, landing_folder: str) -> DataFrame:
-    """Per feed and column, the non-null values that the JSON table shows and those that a strict load finds.
+    """Per feed and column, the non-null values that a table of Spark's own JSON source would show, and those that
+    the strict views of `register_json_feeds` find.
 
-    `lost_values` is the difference. It is positive where keys are respelled, and negative where the table shows
-    parts of lines that the load rejects. The tables come from `register_json_feeds`.
+    `lost_values` is the difference. It is positive where keys are respelled, and negative where Spark's source shows
+    parts of lines that are rejected here.
     """
     counts = []
     for feed in FEEDS.values():
-        loaded = good_records(judge_lines(read_feed_lines(lake.spark.read, landing_folder, feed), [feed]), feed)
-        counts.append(_value_counts(loaded, feed, "loaded_values"))
-        counts.append(_value_counts(lake.table(feed.table), feed, "table_values"))
+        schema = schema_of(**dict(zip(feed.keys, feed.types)))
+        lax = lake.spark.read.json(files.join(landing_folder, feed.name), schema, recursiveFileLookup=True)
+        counts += [_value_counts(lake.table(feed.table), feed, "loaded_values"), _value_counts(lax, feed, "table_values")]
     return (
         union_all(counts)
         .groupBy("feed", "column_name")

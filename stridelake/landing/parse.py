@@ -8,15 +8,15 @@ Nearly all lines are flat objects, which one pattern checks and reads. Only the
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.functions import strict_json
-from stridelake.functions.text import ascii_lower
-from stridelake.operators.rows import as_rows
 from stridelake.schemas import FEEDS, Feed
+from stridelake.sources.catalog import literal, quoted
 
 GOOD, BLANK = "good", "blank"
 
@@ -26,61 +26,65 @@ def is_rejected() -> Column:
     return ~F.col("verdict").isin(GOOD, BLANK)
 
 
-def by_feed(expression: Callable[[Feed], Column], feeds: Iterable[Feed] = FEEDS.values()) -> Column:
-    """The `expression` for each line's own feed; null for lines of other feeds."""
-    return F.coalesce(*(F.when(F.col("feed") == feed.name, expression(feed)) for feed in feeds))
+def by_feed(expression: Callable[[Feed], str], feeds: Iterable[Feed] = FEEDS.values()) -> str:
+    """The SQL `expression` for each line's own feed; null for lines of other feeds."""
+    return f"CASE feed {' '.join(f'WHEN {literal(feed.name)} THEN {expression(feed)}' for feed in feeds)} END"
 
 
-def _is_flat(feed: Feed) -> Column:
-    return strict_json.is_flat(F.col("rawline"), feed.keys, feed.types)
-
-
-def _flat_literals(feed: Feed) -> Column:
-    return strict_json.flat_literals(F.col("rawline"), feed.keys, feed.types)
-
-
-def _pinned_keys(feed: Feed) -> Column:
+def _pinned_keys(feed: Feed) -> str:
     """The feed's keys as an array of lower-case `name` and column `type`."""
     pairs = zip(feed.keys, feed.types)
     keys = (f"named_struct('name', '{key.lower()}', 'type', '{kind.simpleString()}')" for key, kind in pairs)
-    return F.expr(f"array({', '.join(keys)})")
-
+    return f"array({', '.join(keys)})"
 
-def _fits(member: Column, column_type: Column) -> Column:
-    """Whether a member's value may go into a column of `column_type`; null if there is no such member."""
-    is_small = member["literal"].try_cast("int").isNotNull()
-    takes_integer = (column_type == "double") | ((column_type == "int") & is_small)
-    return member["type"].isin("null", column_type) | ((member["type"] == "bigint") & takes_integer)
 
-
-def _with_known_members(lines: DataFrame, feeds: Sequence[Feed], wanted: Column) -> DataFrame:
-    """Add to the `wanted` one-object lines each pinned key's member, as `_known`, and the `_mistyped` keys."""
-    pinned = by_feed(_pinned_keys, feeds)
-
-    def last_member(key: Column) -> Column:
-        return F.get("_last_first", (F.array_position("_names", key["name"]) - 1).cast("int"))
-
-    def name_if_mistyped(key: Column, member: Column) -> Column:
-        return F.when(~_fits(member, key["type"]), key["name"])
-
-    return (
-        lines.withColumn("_last_first", F.when(wanted, F.reverse(strict_json.object_members(F.col("rawline")))))
-        .withColumn("_names", F.transform("_last_first", lambda member: ascii_lower(member["key"])))
-        .withColumn("_known", F.when(F.col("_names").isNotNull(), F.transform(pinned, last_member)))
-        .withColumn("_mistyped", F.array_join(F.sort_array(F.zip_with(pinned, "_known", name_if_mistyped)), ","))
-    )
+def _is_record_of(feed: Feed) -> str:
+    return f"feed = {literal(feed.name)} AND verdict = '{GOOD}'"
 
 
-def _is_record_of(feed: Feed) -> Column:
-    return (F.col("feed") == feed.name) & (F.col("verdict") == GOOD)
-
-
-def _record(feed: Feed, literals: Column) -> Column:
-    values = [
-        strict_json.literal_value(F.get(literals, place), field.dataType).alias(field.name)
+def _record(feed: Feed) -> str:
+    values = (
+        f"'{field.name}', {strict_json.literal_value(f'get(_literals, {place})', field.dataType)}"
         for place, field in enumerate(feed.schema)
+    )
+    return f"CASE WHEN {_is_record_of(feed)} THEN named_struct({', '.join(values)}) END AS {feed.name}"
+
+
+def _judging_steps(columns: Sequence[str], feeds: Sequence[Feed]) -> list[list[str]]:
+    """The select lists that turn lines with `columns` into judged lines, each applied to the result of the last."""
+    pinned, is_flat = by_feed(_pinned_keys, feeds), "element_at(_flat, -1) = '}'"
+    lower_key = f"translate(member.key, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+    last_member = "get(_last_first, int(array_position(_names, pin.name) - 1))"
+    takes_integer = "pin.type = 'double' OR (pin.type = 'int' AND try_cast(member.literal AS int) IS NOT NULL)"
+    fits = f"member.type IN ('null', pin.type) OR (member.type = 'bigint' AND ({takes_integer}))"
+    mistyped = f"zip_with({pinned}, _known, (pin, member) -> CASE WHEN NOT ({fits}) THEN pin.name END)"
+    findings = {
+        "_flat": by_feed(lambda feed: strict_json.flat_literals("rawline", feed.keys, feed.types), feeds),
+        "_last_first": f"CASE WHEN NOT ({is_flat}) THEN reverse({strict_json.object_members('rawline')}) END",
+        "_names": f"transform(_last_first, member -> {lower_key})",
+        "_known": f"CASE WHEN _names IS NOT NULL THEN transform({pinned}, pin -> {last_member}) END",
+        "_mistyped": f"array_join(sort_array({mistyped}), ',')",
+    }
+    # Behind a generator, a filter on the verdict cannot be pushed down, where it would parse each line again.
+    judgement = f"""inline(array(named_struct(
+        'verdict', CASE
+            WHEN {is_flat} OR _mistyped = '' THEN '{GOOD}'
+            WHEN _mistyped IS NOT NULL THEN 'wrong_type'
+            WHEN {strict_json.is_blank("rawline")} THEN '{BLANK}'
+            WHEN {strict_json.packed_objects("rawline")} IS NOT NULL THEN 'multiple_objects'
+            WHEN {strict_json.is_one_value("rawline")} THEN 'not_object'
+            ELSE 'malformed'
+        END,
+        'bad_keys', nullif(_mistyped, ''),
+        '_literals', CASE WHEN {is_flat} THEN _flat ELSE _known.literal END
+    )))"""
+    if_rejected = f"CASE WHEN verdict NOT IN ('{GOOD}', '{BLANK}') THEN rawline END AS rawline"
+    kept = [if_rejected if name == "rawline" else quoted(name) for name in columns]
+    return [
+        *(["*", f"{expression} AS {name}"] for name, expression in findings.items()),
+        [*map(quoted, columns), judgement],
+        [*kept, "verdict", "bad_keys", *map(_record, feeds)],
     ]
-    return F.when(_is_record_of(feed), F.struct(*values))
 
 
 def judge_lines(lines: DataFrame, feeds: Iterable[Feed] = FEEDS.values()) -> DataFrame:
@@ -91,29 +95,22 @@ def judge_lines(lines: DataFrame, feeds: Iterable[Feed] = FEEDS.values()) -> Dat
     rejected line keeps its `rawline`.
     """
     feeds = list(feeds)
-    line, flat, mistyped = F.col("rawline"), F.col("_flat"), F.col("_mistyped")
-    is_flat = F.element_at(flat, -1) == "}"
-    judgement = {
-        "verdict": F.when(is_flat | (mistyped == ""), GOOD)
-        .when(mistyped.isNotNull(), "wrong_type")
-        .when(strict_json.is_blank(line), BLANK)
-        .when(strict_json.packed_objects(line).isNotNull(), "multiple_objects")
-        .when(strict_json.is_one_value(line), "not_object")
-        .otherwise("malformed"),
-        "bad_keys": F.nullif(mistyped, F.lit("")),
-        "_literals": F.when(is_flat, flat).otherwise(F.col("_known.literal")),
-    }
-    scanned = lines.where(F.col("feed").isin(*(feed.name for feed in feeds)))
-    parsed = _with_known_members(scanned.withColumn("_flat", by_feed(_flat_literals, feeds)), feeds, ~is_flat)
-    # Behind a generator, a filter on the verdict cannot be pushed down, where it would parse each line again.
-    judged = parsed.select(*lines.columns, as_rows([judgement]))
-    records = {feed.name: _record(feed, F.col("_literals")) for feed in feeds}
-    return judged.withColumns({**records, "rawline": F.when(is_rejected(), line)}).drop("_literals")
+    judged = lines.where(F.col("feed").isin(*(feed.name for feed in feeds)))
+    for step in _judging_steps(lines.columns, feeds):
+        judged = judged.selectExpr(*step)
+    return judged
+
+
+def good_records_sql(lines: str, feed: Feed) -> str:
+    """A query for the `good_records` of a feed, given a query `lines` for the `feed` and `rawline` of its lines."""
+    for step in _judging_steps(["feed", "rawline"], [feed]):
+        lines = f"SELECT {', '.join(step)} FROM ({lines})"
+    return f"SELECT {feed.name}.* FROM ({lines}) WHERE {_is_record_of(feed)}"
 
 
 def suspect_lines(lines: DataFrame) -> DataFrame:
     """The lines of known feeds that are not plainly good. Every rejected line is among them."""
-    return lines.where(~by_feed(_is_flat))
+    return lines.where(~F.expr(by_feed(lambda feed: strict_json.is_flat("rawline", feed.keys, feed.types))))
 
 
 def good_records(judged: DataFrame, feed: Feed, *extra: str) -> DataFrame:

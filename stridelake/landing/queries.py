@@ -58,15 +58,22 @@ def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_table_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files, records and bytes per feed, also stored as properties of the feeds' catalog tables."""
-    lake, lines = Lake.scratch(spark), LandingData(spark, data_dir).lines
-    json_tables.register_json_feeds(lake, ingest.write_landing_folder(lines, lake.root))
-    statistics = materialize(deliveries.feed_statistics(lines))
+    lake = LandingData(spark, data_dir).attach(Lake.scratch(spark), "landing_lines")
+    json_tables.register_archived_feeds(lake)
+    statistics = materialize(deliveries.feed_statistics(lake.table("landing_lines")))
     deliveries.store_feed_statistics(lake, statistics)
     return statistics
 
 
+def landing_json_in_place(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each account and trainer has delivered, queried straight from the JSON files by table name."""
+    lake = Lake.scratch(spark)
+    json_tables.register_json_feeds(lake, ingest.write_landing_folder(LandingData(spark, data_dir).lines, lake.root))
+    return json_tables.deliveries_by_key(lake)
+
+
 def landing_json_table_losses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many values of each column are lost by querying the JSON files in place instead of loading them."""
+    """How many values of each column Spark's own JSON source would lose, compared with the strict reading."""
     lake = Lake.scratch(spark)
     landing_folder = ingest.write_landing_folder(LandingData(spark, data_dir).lines, lake.root)
     json_tables.register_json_feeds(lake, landing_folder)

@@ -10,11 +10,13 @@ from stridelake.plans.build import build_lake, build_zones
 from stridelake.plans.queries import lake_build_from_json
 from stridelake.schemas import FEEDS, MOTION_FEED, ZONE_SCHEMAS
 from stridelake.sources import catalog
+from stridelake.sources.lake import Lake
+from stridelake.sources.landing import LandingData
 from stridelake.sql_definitions import definition
 from stridelake.streaming.queries import lake_update_from_json, stream_landing_ingest
 from tests import line_rules
 from tests.awkward import ODD_LINES
-from tests.support import assert_matches_sql, assert_same_rows, frame, local_path, read_rows, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, data_files, frame, local_path, read_rows, write_tables
 
 
 def as_lines(texts, feed="accelerometer", path="a.json", landedat=0):
@@ -153,7 +155,7 @@ def test_statistics_become_table_properties(spark, lake):
         "largest_file_bytes": "15",
     }
     assert catalog.describe(spark, lake.database, "customer_landing")["table_properties"]["object_count"] == "0"
-    assert lake.table("accelerometer_landing").first().user == "é"
+    assert lake.table("accelerometer_landing").first().user_ == "é"
 
 
 def test_a_json_table_loses_respelled_keys_and_shows_parts_of_bad_lines(spark, tmp_path):
@@ -164,18 +166,34 @@ def test_a_json_table_loses_respelled_keys_and_shows_parts_of_bad_lines(spark, t
     assert_same_rows(seen, [("user_", 2, 2, 0), ("timestamp_", 1, 2, 1), ("x", 1, 0, -1)])
 
 
-def test_the_zones_can_be_built_straight_from_json_tables(spark, lake):
-    lines = [
-        *as_lines(['{"email":"a","serialNumber":"S","shareWithResearchAsOfDate":0}'], "customer"),
-        *as_lines(['{"user":"a","timestamp":7,"x":1.5}'], "accelerometer"),
-        *as_lines(['{"sensorReadingTime":7,"serialNumber":"S","distanceFromObject":210}'], "step_trainer"),
-    ]
-    json_tables.register_json_feeds(lake, ingest.write_landing_folder(frame(spark, lines, "landing_lines"), lake.root))
+def test_json_queried_in_place_shows_the_good_lines_and_new_files(lake, awkward, awkward_dir):
+    folder = ingest.write_landing_folder(awkward.lines, lake.root)
+    json_tables.register_json_feeds(lake, folder)
+    for feed in FEEDS.values():
+        assert lake.table(feed.table).dtypes == [(field.name, field.dataType.simpleString()) for field in feed.schema]
+        assert_same_rows(lake.table(feed.table), line_rules.records(read_rows(awkward_dir, "landing_lines"), feed))
+    later = local_path(folder) / "accelerometer" / "later"
+    later.mkdir()
+    (later / "a.json").write_bytes(b'{"USER":"new",\r"timeStamp":4,"x":1,"y":1,"z":1}\n{"user":"new","timestamp":9}')
+    assert_same_rows(json_tables.deliveries_by_key(lake).where("key_value = 'new'"), [("accelerometer", "new", 2, 1, 4, 9)])
+    assert not data_files(lake.root)
+
+
+def test_ingest_caches_nothing_and_statistics_copy_no_lines(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(type(spark.range(0)), "persist", None)
+    assert queries.customer_landing_ingest(spark, awkward_dir).count()
+    monkeypatch.setattr(type(spark.range(0).write), "text", None)
+    assert queries.landing_table_statistics(spark, awkward_dir).count()
+
+
+def build_over_json_in_place(spark, folder):
+    lake = Lake.scratch(spark)
+    json_tables.register_json_feeds(lake, ingest.write_landing_folder(LandingData(spark, folder).lines, lake.root))
     build_zones(lake)
-    assert_same_rows(lake.table("machine_learning_curated"), [(7, "S", 210, 7, "a", 1.5, None, None)])
+    return lake.table("machine_learning_curated")
 
 
-@pytest.mark.parametrize("query", [lake_build_from_json, lake_update_from_json])
+@pytest.mark.parametrize("query", [lake_build_from_json, lake_update_from_json, build_over_json_in_place])
 def test_a_lake_from_json_equals_the_joins_over_the_good_lines(spark, any_dir, tmp_path, query):
     lines = read_rows(any_dir, "landing_lines")
     parsed = write_tables(tmp_path, **{feed.table: line_rules.records(lines, feed) for feed in FEEDS.values()})
