@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from stridelake.schemas import STRING, ZONE_SCHEMAS, owner_key, require_schema
 from stridelake.session import side_by_side
 from stridelake.sources.lake import Lake
 
-# The landing columns on which the consent gate and the joins depend.
+# The landing columns on which the consent gate and the joins depend. A renamed key leaves one null.
 VITAL_COLUMNS = {
     "customer_landing": ["email", "serialnumber", "sharewithresearchasofdate"],
     "accelerometer_landing": ["user_", "timestamp_"],
@@ -68,15 +69,28 @@ def column_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def lost_vital_columns(lake: Lake) -> list[str]:
-    """The `VITAL_COLUMNS` that are null in all rows, as after a renamed key. Each leaves the training table empty."""
-    return [
-        f"{name}.{column}"
-        for name, columns in VITAL_COLUMNS.items()
-        if not lake.table(name).isEmpty()
-        for column in columns
-        if lake.table(name).where(present(column)).isEmpty()
-    ]
+def vital_column_counts(lake: Lake, tables: Iterable[str] = VITAL_COLUMNS) -> DataFrame:
+    """For each of the `VITAL_COLUMNS`: its table's rows, its values, and whether it is `lost`: null in every row."""
+
+    def counted(table: str, column: str) -> dict[str, object]:
+        rows, values = F.count("*"), F.count(column)
+        names = {"table_name": table, "column_name": column}
+        return names | {"row_count": rows, "value_count": values, "lost": (rows > 0) & (values == 0)}
+
+    return union_all(
+        lake.table(table).select(as_rows(counted(table, column) for column in VITAL_COLUMNS[table])) for table in tables
+    )
+
+
+def lost_vital_columns(lake: Lake, tables: Iterable[str] = VITAL_COLUMNS) -> list[str]:
+    """The lost columns as `table.column`. A table is read only up to its first row that has all its vital columns."""
+
+    def lost_in(table: str) -> list[str]:
+        if not lake.table(table).where(present(*VITAL_COLUMNS[table])).isEmpty():
+            return []
+        return [f"{table}.{row.column_name}" for row in vital_column_counts(lake, [table]).collect() if row.lost]
+
+    return list(chain.from_iterable(side_by_side(lake.spark, lost_in, tables)))
 
 
 def check_zone_schemas(lake: Lake) -> DataFrame:

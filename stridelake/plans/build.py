@@ -9,6 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stridelake.audits.tables import lost_vital_columns
 from stridelake.landing.ingest import ingest_feed
 from stridelake.operators.rows import union_all
 from stridelake.plans.jobs import ZONE_JOBS, WriteOptions
@@ -22,6 +23,17 @@ log = logging.getLogger(__name__)
 
 LANDING_TABLES = [feed.table for feed in FEEDS.values()]
 
+# The landing table that each of these jobs is the first to read.
+_FIRST_READS = {
+    "customer_trusted": "customer_landing",
+    "accelerometer_trusted": "accelerometer_landing",
+    "step_trainer_trusted": "step_trainer_landing",
+}
+
+
+class BuildRefused(ValueError):
+    """The input has lost a consent or join column, so the training table would come out empty."""
+
 
 def finishing_attempt(lake: Lake, name: str, build_id: str) -> int | None:
     """The attempt in which a build finished a table. It is recorded in the very step that publishes the table."""
@@ -43,13 +55,16 @@ def build_zones(
 
     Calling this again with the same `build_id` continues that build and leaves its finished tables untouched.
     Without one, every table is built anew. `checks` can veto a table after it is written and before it is seen.
+    Raises `BuildRefused`, before any table is touched, if a vital column of the input is null in every row.
     """
+    names = list(ZONE_JOBS)[: list(ZONE_JOBS).index(through) + 1]
+    if lost := lost_vital_columns(lake, [_FIRST_READS[name] for name in names if name in _FIRST_READS]):
+        raise BuildRefused(f"nothing was built, since these columns are null in every row: {', '.join(lost)}")
     build_id = build_id or uuid.uuid4().hex
     attempts = Journal(lake.spark, lake.path("_builds", build_id))
     attempt = len(attempts) + 1
     attempts.append({"application": lake.spark.sparkContext.applicationId}, attempt)
-    names = list(ZONE_JOBS)
-    for name in names[: names.index(through) + 1]:
+    for name in names:
         if attempt > 1 and finishing_attempt(lake, name, build_id):
             log.info("%s is already finished", name)
             lake.open(name).register()

@@ -2,14 +2,28 @@
 
 import logging
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from stridelake.audits.tables import check_zone_schemas
 from stridelake.plans import build, jobs, queries, zones
 from stridelake.schemas import TRAINER, ZONE_SCHEMAS, SchemaMismatch
-from stridelake.sources import catalog
+from stridelake.sources import catalog, files
 from stridelake.sql_definitions import definition, with_zone_tables
-from tests.support import assert_matches_sql, assert_same_rows, customer, data_files, frame, local_path, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    customer,
+    data_files,
+    frame,
+    local_path,
+    plan_of,
+    read_rows,
+    rows_in_files,
+    run_sql,
+    write_tables,
+)
 
 
 def trusted_serials(spark, *records):
@@ -17,10 +31,6 @@ def trusted_serials(spark, *records):
     return {row.email: row.serialnumber for row in rows.collect()}
 
 
-def plan_of(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 def test_which_record_is_trusted(spark):
     assert trusted_serials(
         spark,
@@ -78,10 +88,49 @@ def test_jobs_take_other_table_names_and_replace_their_output(spark, lake, awkwa
     assert_same_rows(lake.table("customer_trusted"), result)
     entry = catalog.describe(spark, lake.database, "customer_trusted")
     assert (entry["type"], entry["provider"], entry.get("partition_columns")) == ("EXTERNAL", "parquet", None)
-    assert local_path(entry["location"]).parent == output
+    assert local_path(entry["location"]) == output
     assert (output / "unrelated.txt").exists()
 
 
+def test_a_rerun_leaves_only_its_own_rows_in_plain_folders(spark, awkward_dir, tmp_path):
+    readings = {name: read_rows(awkward_dir, name) for name in ("accelerometer_landing", "step_trainer_landing")}
+    exported = write_tables(tmp_path, customer_landing=read_rows(awkward_dir, "customer_refresh"), **readings)
+    expected = []
+    for name in ZONE_SCHEMAS:
+        columns, rows = run_sql(definition("plans", name), exported)
+        expected.append((name, *map(",".join, zip(*columns)), len(rows)))
+    crawled = queries.zone_folder_crawl(spark, awkward_dir)
+    assert_same_rows(crawled, expected)
+    root = crawled.inputFiles()[0].rsplit("/", 2)[0]
+    assert rows_in_files(data_files(root)) == sum(table[-1] for table in expected)
+
+
+def test_a_rerun_hides_and_reports_the_files_of_another_run(spark, lake, awkward, tmp_path, monkeypatch, caplog):
+    awkward.attach(lake, "customer_landing", "customer_refresh")
+    jobs.build_customer_trusted(spark, lake.database, str(tmp_path))
+    monkeypatch.setattr(files, "_made_in_this_run", set())
+    result = jobs.build_customer_trusted(spark, lake.database, str(tmp_path), customer_landing="customer_refresh")
+    assert_same_rows(spark.read.parquet(str(tmp_path)), result)
+    assert pq.read_table(tmp_path).num_rows == result.count() < rows_in_files(data_files(str(tmp_path)))
+    assert "customer_trusted has 1 unused folders of other runs" in caplog.text
+
+
+def test_a_build_that_has_lost_a_vital_column_is_refused(spark, awkward, awkward_dir):
+    lake = queries.built_lake(spark, awkward_dir)
+    built = {name: lake.open(name).version() for name in ZONE_SCHEMAS}
+    lake.save("accelerometer_landing", awkward.motion.withColumn("timestamp_", F.lit(None).cast("long")))
+    lake.save("customer_landing", awkward.customers.withColumn("email", F.lit(None).cast("string")))
+    with pytest.raises(build.BuildRefused, match="customer_landing.email, accelerometer_landing.timestamp_"):
+        build.build_zones(lake)
+    assert {name: lake.open(name).version() for name in ZONE_SCHEMAS} == built
+
+
+def test_the_jobs_give_the_same_tables_with_salted_joins(spark, awkward_dir, salted):
+    lake = queries.built_lake(spark, awkward_dir)
+    for name in ZONE_SCHEMAS:
+        assert_matches_sql(lake.table(name), definition("plans", name), awkward_dir)
+
+
 def test_a_job_can_partition_its_output(spark, lake, awkward):
     awkward.attach(lake, "customer_landing")
     options = jobs.WriteOptions(partition_by=["sharewithfriendsasofdate"])
@@ -117,7 +166,7 @@ def test_own_sql_sees_all_tables_by_name(spark, any_dir):
 
 
 def test_the_schema_check_flags_lost_values_and_refuses_retyped_files(spark, tmp_path):
-    timeless = [("a", None, 1.0, 1.0, 1.0, 0)]
+    timeless = [("a", None, 1.0, 1.0, 1.0, 0), ("stranger", 1, 1.0, 1.0, 1.0, 0)]
     folder = write_tables(tmp_path, customer_landing=[customer("a")], accelerometer_landing=timeless)
     lake = queries.built_lake(spark, folder)
     lost = check_zone_schemas(lake).where("all_null AND table_name NOT LIKE 'customer%'")
@@ -125,6 +174,6 @@ def test_the_schema_check_flags_lost_values_and_refuses_retyped_files(spark, tmp
 
     table = lake.open("step_trainer_trusted")
     foreign = frame(spark, [(1, "S", 1)], TRAINER).selectExpr("*", "1 AS battery")
-    foreign.write.mode("append").parquet(f"{table.path}/{table.version().folders[0]}")
+    foreign.write.mode("append").parquet(table.path)
     with pytest.raises(SchemaMismatch, match="step_trainer_trusted: column battery"):
         check_zone_schemas(lake)
