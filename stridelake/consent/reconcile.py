@@ -31,11 +31,16 @@ def apply_consent_changes(
     history: DataFrame,
     admitted: DataFrame | None = None,
     load: str | None = None,
+    purge: bool = True,
 ) -> None:
-    """In one step, delete the readings of those who withdrew, backfill those who agreed, and add `admitted`."""
+    """In one step, delete the readings of those who withdrew, backfill those who agreed, and add `admitted`.
+
+    Without `purge`, deleted readings are hidden at once but leave the files only with `StoredTable.purge`.
+    """
     added = backfill(history, changes)
     withdrawn = changes.where(~F.col("granted")).select("user_")
-    table.patch(withdrawn, added if admitted is None else added.unionByName(admitted), load)
+    change = table.patch if purge else table.supersede
+    change(withdrawn, added if admitted is None else added.unionByName(admitted), load)
 
 
 def reconcile_motion(table: StoredTable, motion: DataFrame, customers: DataFrame) -> list[str]:

@@ -7,19 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stridelake.operators.joins import fits_broadcast, keep_keys
 from stridelake.operators.rows import keep_first
+from stridelake.operators.sieve import sieve
 from stridelake.plans.zones import RECORD_ORDER, consents
 from stridelake.schemas import CUSTOMER
-from stridelake.sources.scratch import materialized
+from stridelake.sources.scratch import working_tables
 from stridelake.sources.tables import StoredTable
 
 
-def _stored_rivals(table: StoredTable, arrivals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    stored, arrived = table.read(table.partitions_of(arrivals)), arrivals.select(*keys)
-    return keep_keys(stored, arrived) if fits_broadcast(arrived) else stored
-
-
 def _winners(best: DataFrame, rivals: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The rows of `best` that come before their key's rival, with whether there is one that each `_displaces`."""
     contest = Window.partitionBy(*keys).orderBy(*order, "_new")
@@ -41,7 +36,7 @@ def upsert_first(
 ) -> None:
     """Make `table` hold each key's first row in `order`, out of what it holds and `arrivals`.
 
-    New keys are appended, and a segment is rewritten only if one of its rows is beaten. Only the partitions that
+    The winning arrivals are appended, and the rows that they beat are superseded. Only the partitions that
     the arrivals belong in are read, so partition values have to follow from the keys. A caller that can narrow
     the search further passes `rivals`: stored rows that include all with an arrival's key.
     """
@@ -52,15 +47,14 @@ def upsert_first(
         table.append(best, load)
         return
 
-    if rivals is None:
-        rivals = _stored_rivals(table, arrivals, keys)
-    with materialized(_winners(best, rivals, keys, order)) as winners:
-        inserts, displaces = winners.agg(F.count("*") > 0, F.bool_or("_displaces")).first()
-        if displaces:
-            beaten = winners.where("_displaces").select(*keys)
-            table.patch(beaten, winners.select(*columns), load, table.partitions_of(beaten))
+    with working_tables() as store:
+        if rivals is None:
+            rivals, _ = sieve(table.read(table.partitions_of(arrivals)), arrivals, keys, store)
+        winners = store(_winners(best, rivals, keys, order))
+        if winners.isEmpty():
+            table.patch(load=load)
         else:
-            table.patch(add=winners.select(*columns) if inserts else None, load=load)
+            table.supersede(winners.where("_displaces").select(*keys), winners.select(*columns), load)
 
 
 def merge_customers(table: StoredTable, delivery: DataFrame, load: str | None = None) -> None:

@@ -1,8 +1,10 @@
-"""Bringing all five zone tables up to date by patching what a change affects.
+"""Bringing all five zone tables up to date at the cost of what has changed.
 
 The tables end up as a full build would leave them: a late reading finds its old partner, late consent admits
-old readings, and a changed serial or number of holders corrects old copies. Every update has a load name,
-which each table takes once. An update that was stopped is therefore finished by running it again.
+old readings, and a changed serial or number of holders corrects old copies. An update writes only new and corrected
+rows; those that they supersede are hidden, and leave the files when the table is compacted. Of the landed readings
+it reads only the days that a change concerns. Every update has a load name, which each table takes once. An update
+that was stopped is therefore finished by running it again.
 """
 
 from __future__ import annotations
@@ -15,13 +17,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.consent.reconcile import apply_consent_changes, consent_changes
+from stridelake.functions.instants import DAY
+from stridelake.maintenance.periods import PeriodIndex, Periods, covering, listed, period_of, read_periods
 from stridelake.maintenance.upsert import merge_customers
 from stridelake.operators.joins import join_readings, lookup_join
-from stridelake.operators.rows import count_copies, repeat_rows, union_all
+from stridelake.operators.rows import count_copies, present, repeat_rows, union_all
 from stridelake.plans import zones
 from stridelake.plans.build import LANDING_TABLES
-from stridelake.schemas import BIGINT, TRAINING, ZONE_SCHEMAS, extended
+from stridelake.schemas import BIGINT, READING_TIMES, TRAINING, ZONE_SCHEMAS, extended, owner_key
 from stridelake.session import side_by_side
+from stridelake.sources import catalog
 from stridelake.sources.journal import Journal
 from stridelake.sources.lake import Lake
 from stridelake.sources.scratch import materialized
@@ -29,21 +34,14 @@ from stridelake.sources.tables import SHARDS, StoredTable
 
 CHANGE_TABLE = "machine_learning_curated_changes"
 
+_CUSTOMERS, _MOTION, _TRAINER = LANDING_TABLES
 
-@dataclass(frozen=True)
-class _Arrivals:
-    """Rows that landed before `start` are in the zones already; those from there until `end` are new."""
+# For each landing table that has had rows, the instant before which its rows count as taken in.
+_Marks = dict[str, int]
 
-    start: int | None
-    end: int
 
-    @property
-    def is_old(self) -> Column:
-        return F.lit(False) if self.start is None else F.col("landedat") < self.start
-
-    @property
-    def is_new(self) -> Column:
-        return F.lit(False) if self.start == self.end else ~self.is_old & (F.col("landedat") < self.end)
+def _landed_before(marks: _Marks | None, table: str) -> Column:
+    return F.col("landedat") < marks[table] if marks and table in marks else F.lit(False)
 
 
 def _zone(lake: Lake, name: str) -> StoredTable:
@@ -54,26 +52,64 @@ def _progress(lake: Lake) -> Journal:
     return Journal(lake.spark, lake.path("_zone_updates"))
 
 
-@contextmanager
-def _recorded(lake: Lake, arrivals: _Arrivals, load: str) -> Iterator[None]:
-    """Note that an update has begun and, only if the block gets to its end, that its input is processed."""
-    progress = _progress(lake)
-    last = progress.latest()
-    if last and not last["done"] and last["load"] != load:
-        raise RuntimeError(f"the update '{last['load']}' was stopped and has to be run again first")
-    entry = {"load": load, "start": arrivals.start, "end": arrivals.end}
-    progress.append({**entry, "done": False})
-    yield
-    progress.append({**entry, "done": True})
+@dataclass
+class _Update:
+    """One update. Rows that landed before their table's `start` are in the zones; from there until `end`, new."""
+
+    lake: Lake
+    load: str
+    start: _Marks | None
+    end: _Marks
+
+    def __post_init__(self) -> None:
+        self.zones = {name: _zone(self.lake, name) for name in ZONE_SCHEMAS}
+        self.landing = {name: self.lake.table(name) for name in LANDING_TABLES}
+        self.days = {
+            name: PeriodIndex(self.lake, f"{name}_days", owner_key(self.landing[name].schema), time, DAY)
+            for name, time in READING_TIMES.items()
+        }
 
+    def is_old(self, table: str) -> Column:
+        return _landed_before(self.start, table)
 
-def _create_zones(lake: Lake, arrivals: _Arrivals, load: str) -> None:
+    def new_rows(self, table: str) -> DataFrame:
+        if self.start == self.end:
+            return self.landing[table].where(F.lit(False))
+        return self.landing[table].where(~self.is_old(table) & _landed_before(self.end, table))
+
+    def readings_on(self, table: str, days: Periods) -> DataFrame:
+        """The old and new readings of a landing table on `days`, and perhaps on some others."""
+        stored, time = self.lake.find(table), READING_TIMES[table]
+        if stored and catalog.kind_of(self.lake.spark, self.lake.database, table) == "VIEW":
+            rows = read_periods(stored, time, DAY, days)
+        else:
+            rows = self.landing[table].where(covering(time, DAY, days))
+        return rows.where(_landed_before(self.end, table))
+
+    def note_days(self, table: str) -> None:
+        index, landed = self.days[table], self.landing[table].where(_landed_before(self.end, table))
+        index.note(self.new_rows(table) if index.table.version().number else landed, self.load)
+
+    @contextmanager
+    def recorded(self) -> Iterator[None]:
+        """Note that the update has begun and, only if the block gets to its end, that its input is processed."""
+        progress = _progress(self.lake)
+        last = progress.latest()
+        if last and not last["done"] and last["load"] != self.load:
+            raise RuntimeError(f"the update '{last['load']}' was stopped and has to be run again first")
+        entry = {"load": self.load, "start": self.start, "end": self.end}
+        progress.append({**entry, "done": False})
+        side_by_side(self.lake.spark, self.note_days, self.days)
+        yield
+        progress.append({**entry, "done": True})
+
+
+def _create_zones(update: _Update) -> None:
     def stored(name: str, rows: DataFrame) -> DataFrame:
-        table = _zone(lake, name)
-        table.append(rows, load)
-        return table.read()
+        update.zones[name].append(rows, update.load)
+        return update.zones[name].read()
 
-    customers, motion, trainer = (lake.table(name).where(arrivals.is_new) for name in LANDING_TABLES)
+    customers, motion, trainer = map(update.new_rows, LANDING_TABLES)
     trusted = stored("customer_trusted", zones.trusted_customers(customers))
     curated = stored("customers_curated", zones.curated_customers(trusted, motion))
     with materialized(zones.with_holders(curated)) as owners:
@@ -82,108 +118,119 @@ def _create_zones(lake: Lake, arrivals: _Arrivals, load: str) -> None:
             "step_trainer_trusted": zones.trusted_trainer_readings(trainer, curated),
             "machine_learning_curated": zones.matches_per_holder(trainer, motion, owners),
         }
-        side_by_side(lake.spark, lambda name: stored(name, readings[name]), readings)
+        side_by_side(update.lake.spark, lambda name: stored(name, readings[name]), readings)
 
 
-def _update_motion(lake: Lake, arrivals: _Arrivals, load: str) -> None:
-    customers, motion = _zone(lake, "customer_trusted"), lake.table("accelerometer_landing")
-    was, now = customers.read(before=load), customers.read()
-    admitted = zones.trusted_motion(motion.where(arrivals.is_new), now)
-    history = motion.where(arrivals.is_old)
+def _update_motion(update: _Update) -> None:
+    customers = update.zones["customer_trusted"]
+    was, now = customers.read(before=update.load), customers.read()
+    admitted = zones.trusted_motion(update.new_rows(_MOTION), now)
     with materialized(consent_changes(zones.consenting_users(was), zones.consenting_users(now))) as changes:
-        apply_consent_changes(_zone(lake, "accelerometer_trusted"), changes, history, admitted, load)
+        days = listed(update.days[_MOTION].of(changes.where("granted")))
+        history = update.readings_on(_MOTION, days).where(update.is_old(_MOTION))
+        apply_consent_changes(update.zones["accelerometer_trusted"], changes, history, admitted, update.load, purge=False)
+
 
+def _update_curated(update: _Update) -> None:
+    """Correct the customers whose trusted record has changed, and add those whose first reading is now trusted."""
+    trusted, curated = update.zones["customer_trusted"], update.zones["customers_curated"]
+    known = curated.read(before=update.load).select("email")
+    senders = zones.sending_emails(update.zones["accelerometer_trusted"].written_by(update.load))
+    with materialized(known.join(trusted.written_by(update.load), "email", "left_semi")) as revised:
+        due = revised.union(senders.join(known, "email", "left_anti")).toDF("user_")
+        curated.supersede(revised, zones.curated_customers(trusted.read(), due), update.load)
 
-def _update_curated(lake: Lake, load: str) -> None:
-    curated = _zone(lake, "customers_curated")
-    known_senders = curated.read(before=load).select(F.col("email").alias("user_"))
-    senders = union_all([known_senders, _zone(lake, "accelerometer_trusted").written_by(load)])
-    curated.replace(zones.curated_customers(_zone(lake, "customer_trusted").read(), senders), load)
 
+def _replace_curated(update: _Update) -> None:
+    curated = update.zones["customers_curated"]
+    known_senders = curated.read(before=update.load).select(F.col("email").alias("user_"))
+    senders = union_all([known_senders, update.zones["accelerometer_trusted"].written_by(update.load)])
+    curated.replace(zones.curated_customers(update.zones["customer_trusted"].read(), senders), update.load)
 
-def _owner_changes(lake: Lake, load: str) -> DataFrame:
-    """Each email, serial and holder count of before or after `load`: is it `current`, and has it `changed`?"""
-    curated = _zone(lake, "customers_curated")
-    compared = count_copies(was=zones.with_holders(curated.read(before=load)), now=zones.with_holders(curated.read()))
+
+def _owner_changes(update: _Update) -> DataFrame:
+    """Each email, serial and holder count of before or after the update: is it `current`, and has it `changed`?"""
+    curated = update.zones["customers_curated"]
+    was, now = (zones.with_holders(rows) for rows in (curated.read(before=update.load), curated.read()))
+    compared = count_copies(was=was, now=now)
     return compared.withColumns({"current": F.col("now") > 0, "changed": F.col("was") != F.col("now")})
 
 
-def _update_trainer(lake: Lake, arrivals: _Arrivals, owners: DataFrame, load: str) -> None:
-    trainer = lake.table("step_trainer_landing")
-    serials = owners.where("changed").select("serialnumber").distinct()
-    redone = lookup_join(trainer.where(arrivals.is_old), serials, ["serialnumber"], "left_semi")
-    rows = zones.trusted_trainer_readings(redone.unionByName(trainer.where(arrivals.is_new)), owners.where("current"))
-    _zone(lake, "step_trainer_trusted").patch(serials, rows, load)
+def _update_trainer(update: _Update, owners: DataFrame) -> None:
+    changed = owners.where("changed")
+    history = update.readings_on(_TRAINER, listed(update.days[_TRAINER].of(changed))).where(update.is_old(_TRAINER))
+    redone = lookup_join(history, changed.select("serialnumber"), ["serialnumber"], "left_semi")
+    rows = zones.trusted_trainer_readings(redone.unionByName(update.new_rows(_TRAINER)), owners.where("current"))
+    update.zones["step_trainer_trusted"].supersede(changed.where("was > 0").select("serialnumber"), rows, update.load)
 
 
-def _update_training(lake: Lake, arrivals: _Arrivals, owners: DataFrame, load: str) -> None:
-    landed = arrivals.is_old | arrivals.is_new
-    motion = lake.table("accelerometer_landing").where(landed).withColumn("new_phone", arrivals.is_new)
-    trainer = lake.table("step_trainer_landing").where(landed).withColumn("new_trainer", arrivals.is_new)
+def _update_training(update: _Update, owners: DataFrame) -> None:
     current = owners.where("current").select("email", "serialnumber", "holders", "changed")
-
-    # A serial is matched again over the span of time of its new readings, or over all time if an owner changed.
-    time = F.col("sensorreadingtime")
-    triggers = [trainer.where("new_trainer"), zones.on_own_trainer(motion.where("new_phone"), current)]
-    scope = (
-        union_all([*(rows.select(*zones.MATCH_KEYS) for rows in triggers), current.where("changed")])
-        .groupBy("serialnumber")
-        .agg(F.min(time).alias("earliest"), F.max(time).alias("latest"), F.bool_or("changed").alias("all_time"))
-    )
-    in_scope = F.col("all_time") | time.between(F.col("earliest"), F.col("latest"))
-    with materialized(scope) as serials, materialized(lookup_join(current, serials, ["serialnumber"])) as users:
-        phone = zones.on_own_trainer(motion, users).where(in_scope)
-        device = lookup_join(trainer, serials, ["serialnumber"]).where(in_scope)
-        pairs = join_readings(device, phone, zones.MATCH_KEYS).where("new_phone OR new_trainer OR changed")
-        stale = owners.where("changed").select(F.col("email").alias("accelerometer_user"))
+    day, serial_day = period_of("sensorreadingtime", DAY), ["serialnumber", "period"]
+
+    # A serial is matched again on the days of its new readings, or on all its days if an owner changed.
+    triggers = [update.new_rows(_TRAINER), zones.on_own_trainer(update.new_rows(_MOTION), current)]
+    touched = [rows.select("serialnumber", day) for rows in triggers]
+    touched.append(update.days[_TRAINER].of(current.where("changed")))
+    with materialized(union_all(touched).where(present(*serial_day)).distinct()) as scope:
+        days = listed(scope)
+        motion = update.readings_on(_MOTION, days).withColumn("old_phone", update.is_old(_MOTION))
+        trainer = update.readings_on(_TRAINER, days).withColumn("old_trainer", update.is_old(_TRAINER))
+        device, phone = (
+            lookup_join(rows.withColumn("period", day), scope, serial_day, "left_semi").drop("period")
+            for rows in (trainer, zones.on_own_trainer(motion, current))
+        )
+        pairs = join_readings(device, phone, zones.MATCH_KEYS).where("changed OR NOT (old_phone AND old_trainer)")
+        stale = owners.where("changed AND was > 0").select(F.col("email").alias("accelerometer_user"))
         rows = repeat_rows(zones.as_training_rows(pairs, "holders"), "holders")
-        _zone(lake, "machine_learning_curated").patch(stale, rows, load)
+        update.zones["machine_learning_curated"].supersede(stale, rows, update.load)
 
 
-def _follow_customers(lake: Lake, arrivals: _Arrivals, load: str) -> None:
-    """Bring the other four tables in line with what `load` did to customer_trusted, and with the new readings."""
-    _update_motion(lake, arrivals, load)
-    _update_curated(lake, load)
-    with materialized(_owner_changes(lake, load)) as owners:
-        side_by_side(lake.spark, lambda step: step(lake, arrivals, owners, load), [_update_trainer, _update_training])
+def _follow_owners(update: _Update) -> None:
+    """Bring the last two tables in line with what the update did to customers_curated, and with the new readings."""
+    with materialized(_owner_changes(update)) as owners:
+        side_by_side(update.lake.spark, lambda step: step(update, owners), [_update_trainer, _update_training])
 
 
-def _take_in(lake: Lake, arrivals: _Arrivals) -> str:
-    load = f"landed before {arrivals.end}"
-    with _recorded(lake, arrivals, load):
-        if arrivals.start is None:
-            _create_zones(lake, arrivals, load)
+def _take_in(lake: Lake, start: _Marks | None, end: _Marks) -> str:
+    update = _Update(lake, f"landed before {'/'.join(str(end.get(name, '-')) for name in LANDING_TABLES)}", start, end)
+    with update.recorded():
+        if start is None:
+            _create_zones(update)
         else:
-            delivery = lake.table("customer_landing").where(arrivals.is_new)
-            merge_customers(_zone(lake, "customer_trusted"), delivery, load)
-            _follow_customers(lake, arrivals, load)
-    return load
-
-
-def _after_last_arrival(lake: Lake, start: int | None = None) -> int | None:
-    """The instant just after the latest arrival, if there is one from `start` on. Older files are skipped."""
-    arrivals = union_all(lake.table(name).select("landedat") for name in LANDING_TABLES)
-    if start is not None:
-        arrivals = arrivals.where(F.col("landedat") >= start)
-    return arrivals.agg(F.max("landedat") + 1).first()[0]
+            merge_customers(update.zones["customer_trusted"], update.new_rows(_CUSTOMERS), update.load)
+            _update_motion(update)
+            _update_curated(update)
+            _follow_owners(update)
+    return update.load
+
+
+def _after_last_arrivals(lake: Lake, start: _Marks) -> _Marks:
+    """Each table's mark, moved to just after its latest arrival. Files from before the mark are skipped."""
+    arrivals = union_all(
+        lake.table(name).where(~_landed_before(start, name)).select(F.lit(name).alias("name"), "landedat")
+        for name in LANDING_TABLES
+    )
+    return start | dict(arrivals.groupBy("name").agg(F.max("landedat") + 1).collect())
 
 
 def update_zones(lake: Lake, landed_before: int | None = None) -> str | None:
     """Take in the rows of the lake's landing tables that arrived since the last update, and before `landed_before`.
 
-    The first call creates the zone tables. Rows count as processed only once all five tables have them. Returns
-    the update's load name, or None if nothing has arrived. While files are still landing, pass a `landed_before`
-    up to which the deliveries are complete.
+    The first call creates the zone tables. Each feed has its own mark, so one may lag behind the others. Rows count
+    as processed only once all five tables have them. Returns the update's load name, or None if nothing has arrived.
+    While files are still landing, pass a `landed_before` up to which the deliveries of all feeds are complete.
     """
     last = _progress(lake).latest()
     if last is None and lake.find("customer_trusted"):
         raise RuntimeError("these zones come from a full build, which does not record the arrivals it covered")
-    load = _take_in(lake, _Arrivals(last["start"], last["end"])) if last and not last["done"] else None
-    start = last["end"] if last else None
-    end = _after_last_arrival(lake, start) if landed_before is None else landed_before
-    if end is not None and (start is None or start < end):
-        load = _take_in(lake, _Arrivals(start, end))
-    return load
+    load = _take_in(lake, last["start"], last["end"]) if last and not last["done"] else None
+    marks = last["end"] if last else {}
+    if landed_before is None:
+        end = _after_last_arrivals(lake, marks)
+    else:
+        end = {name: max(marks.get(name, landed_before), landed_before) for name in LANDING_TABLES}
+    return load if end == marks else _take_in(lake, marks if last else None, end)
 
 
 def _changed_copies(training: StoredTable, users: DataFrame, load: str) -> DataFrame:
@@ -200,18 +247,23 @@ def refresh_zones(lake: Lake, export: DataFrame, export_name: str) -> DataFrame:
     """Let a full `export` take the place of all earlier customer records, over the readings taken in so far.
 
     Returns the training rows whose number of copies changed, with `copies_delta`. They are also stored, as
-    `CHANGE_TABLE`, for the owners of models that were trained on the old rows.
+    `CHANGE_TABLE`, for the owners of models that were trained on the old rows. An export can withdraw consent, so
+    the rows that it supersedes are purged at once.
     """
     last = _progress(lake).latest()
-    end = last["end"] if last else _after_last_arrival(lake) or 0
-    nothing_new, load = _Arrivals(end, end), f"export {export_name}"
-    with _recorded(lake, nothing_new, load):
-        _zone(lake, "customer_trusted").replace(zones.trusted_customers(export), load)
-        _follow_customers(lake, nothing_new, load)
+    marks = last["end"] if last else _after_last_arrivals(lake, {})
+    update = _Update(lake, f"export {export_name}", marks, marks)
+    with update.recorded():
+        update.zones["customer_trusted"].replace(zones.trusted_customers(export), update.load)
+        _update_motion(update)
+        _replace_curated(update)
+        _follow_owners(update)
+        side_by_side(lake.spark, lambda table: table.purge(), update.zones.values())
     changes = lake.snapshot(CHANGE_TABLE, extended(TRAINING, copies_delta=BIGINT))
-    changed = _owner_changes(lake, load).where("changed").select(F.col("email").alias("accelerometer_user"))
-    with materialized(changed) as users:
-        changes.replace(_changed_copies(_zone(lake, "machine_learning_curated"), users, load), load)
+    if not changes.has_load(update.load):
+        changed = _owner_changes(update).where("changed").select(F.col("email").alias("accelerometer_user"))
+        with materialized(changed) as users:
+            changes.replace(_changed_copies(update.zones["machine_learning_curated"], users, update.load), update.load)
     return changes.read()
 
 

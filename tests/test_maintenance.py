@@ -1,6 +1,8 @@
 """Merges, backfills, compaction and updates: what they touch, and that they survive stops and repeats."""
 
 import datetime
+from collections import Counter
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,11 +10,13 @@ from pyspark.sql import functions as F
 from stridelake.functions.instants import DAY
 from stridelake.maintenance import by_day, zone_updates
 from stridelake.maintenance.compaction import compact
+from stridelake.maintenance.periods import covering, period_of, read_periods
 from stridelake.maintenance.upsert import merge_customers
 from stridelake.plans.queries import built_lake, scratch_lake
 from stridelake.plans.zones import trusted_customers
-from stridelake.schemas import CUSTOMER, TRUSTED_MOTION, ZONE_SCHEMAS
-from stridelake.sources.landing import CUTOFF
+from stridelake.schemas import CUSTOMER, READING_TIMES, TRUSTED_MOTION, ZONE_SCHEMAS
+from stridelake.sources.landing import CUTOFF, LANDING_SCHEMAS
+from stridelake.sources.tables import by_period
 from stridelake.sql_definitions import definition
 from tests.support import (
     assert_matches_sql,
@@ -20,7 +24,9 @@ from tests.support import (
     customer,
     data_files,
     frame,
+    local_path,
     read_rows,
+    rows_in_files,
     stop_at_commit,
     write_tables,
 )
@@ -47,7 +53,7 @@ def test_reading_some_days_opens_only_their_folders(spark, lake):
     motion = frame(spark, [("a", -1), ("a", 0), ("a", DAY - 1), ("a", DAY), ("a", None)], "accelerometer_landing")
     for _ in range(2):
         by_day.publish_by_day(lake, motion, customers, day_column="day")
-    assert by_day.read_days(lake, "", "day").count() == 5
+    assert by_day.read_days(lake, "", "day").count() == rows_in_files(data_files(lake.root)) == 5
     assert lake.sql(f"SHOW PARTITIONS {by_day.TABLE}").count() == 4
 
     for path in data_files(lake.root):
@@ -60,7 +66,7 @@ def test_a_backfill_keeps_stored_files_and_is_added_once(spark, lake):
     customers = frame(spark, [customer("a")], "customer_landing")
     first = frame(spark, [("a", 0), ("a", DAY)], "accelerometer_landing")
     second = frame(spark, [("a", 0), ("a", 2 * DAY), ("a", None)], "accelerometer_landing")
-    by_day.add_delivery(lake, first, customers, "first")
+    by_day.publish_by_day(lake, first, customers)
     stored, in_use = data_files(lake.root), set(lake.open(by_day.TABLE).version().folders)
     with stop_at_commit(by_day.TABLE):
         by_day.add_delivery(lake, second, customers, "second")
@@ -71,6 +77,9 @@ def test_a_backfill_keeps_stored_files_and_is_added_once(spark, lake):
     assert stored.items() <= data_files(lake.root).items()
     assert in_use <= set(lake.open(by_day.TABLE).version().folders)
     assert by_day.read_days(lake, "reading_day = DATE'1970-01-03'").count() == 1
+    assert lake.sql(f"SHOW PARTITIONS {by_day.TABLE}").count() == 4
+    assert_same_rows(spark.read.parquet(lake.path(by_day.TABLE)), by_day.read_days(lake))
+    assert rows_in_files(map(local_path, by_day.read_days(lake).inputFiles())) == 5
     days = [datetime.date(1970, 1, day) for day in (1, 2, 3)]
     expected = [(days[0], 1, 1, 2), (days[1], 1, 0, 1), (days[2], 0, 1, 1), (None, 0, 1, 1)]
     assert_same_rows(by_day.delivery_report(lake, "second"), expected)
@@ -152,6 +161,56 @@ def test_new_readings_alone_rewrite_nothing(spark, tmp_path):
     assert_same_rows(lake.table("machine_learning_curated").select("sensorreadingtime"), [(1,), (2,), (3,)])
 
 
+def land(lake, **deliveries):
+    for name, rows in deliveries.items():
+        days = by_period(READING_TIMES[name], DAY) if name in READING_TIMES else ()
+        lake.growing(name, LANDING_SCHEMAS[name], days).append(frame(lake.spark, rows, name))
+
+
+def test_an_update_reads_and_writes_only_what_a_changed_owner_affects(lake, tmp_path):
+    bouts = [(f"u{n}", f"s{n}", (1 + n % 10) * DAY + tick) for n in range(100) for tick in range(10)]
+    tables = {
+        "customer_landing": [customer(f"u{n}", f"s{n}") for n in range(100)],
+        "accelerometer_landing": [(user, instant, 0.0, 0.0, 0.0, 0) for user, _, instant in bouts],
+        "step_trainer_landing": [(instant, serial, 0, 0) for _, serial, instant in bouts],
+    }
+    land(lake, **tables)
+    zone_updates.update_zones(lake)
+
+    moves_in = customer("u0", "s10", registered=1, landedat=5)
+    land(lake, customer_landing=[moves_in])
+    before = data_files(lake.root)
+    with mock.patch.object(zone_updates, "read_periods", wraps=read_periods) as reads:
+        zone_updates.update_zones(lake)
+    assert set().union(*(call.args[-1] for call in reads.call_args_list)) == {1}
+    written = {name: rows_in_files(data_files(lake.path(name)).keys() - before.keys()) for name in ZONE_SCHEMAS}
+    assert list(written.values()) == [1 + 1, 0, 1 + 1, 20 + 2, 40 + 2]
+    tables["customer_landing"].append(moves_in)
+    assert_zones_are_built_from(lake, write_tables(tmp_path, **tables))
+
+    for path in data_files(lake.path("accelerometer_landing")):
+        if path.parent.name != "period=1":
+            path.write_bytes(b"ruined on purpose for this test")
+    assert len(read_periods(lake.open("accelerometer_landing"), "timestamp_", DAY, {1}).collect()) == 100
+
+
+def test_a_feed_that_lags_behind_the_others_is_still_taken_in(lake):
+    phone = [("a", 1, 0.0, 0.0, 0.0, 100)]
+    land(lake, customer_landing=[customer("a")], accelerometer_landing=phone, step_trainer_landing=[(7, "S", 0, 10)])
+    zone_updates.update_zones(lake)
+    land(lake, step_trainer_landing=[(1, "S", 0, 20)])
+    zone_updates.update_zones(lake)
+    assert lake.table("machine_learning_curated").count() == 1
+
+
+@pytest.mark.parametrize("periods", [set(), {None, -3, 0, 2, 3}, set(range(-90, 90, 2))])
+def test_ranges_of_time_cover_their_periods(spark, periods):
+    rows = frame(spark, [(None,), *((instant,) for instant in range(-400, 400))], "t long")
+    found = Counter(row.period for row in rows.where(covering("t", 4, periods)).select(period_of("t", 4)).collect())
+    wanted = Counter(row.period for row in rows.select(period_of("t", 4)).collect() if row.period in periods)
+    assert found == wanted if len(periods) < 10 else found >= wanted
+
+
 def test_a_refresh_ends_like_a_build_from_the_export_and_can_be_repeated(spark, awkward, awkward_dir, tmp_path):
     lake = built_lake(spark, awkward_dir)
     with stop_at_commit("machine_learning_curated"):
