@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stridelake.functions.strict_json import string_values
 from stridelake.operators.joins import lookup_join
 from stridelake.operators.rows import count_copies, present, union_all
 from stridelake.schemas import BIGINT, STRING, owner_key, schema_of
@@ -17,6 +18,10 @@ from stridelake.sources.tables import StoredTable
 
 LOG_SCHEMA = schema_of(request=STRING, table_name=STRING, rows_before=BIGINT, rows_deleted=BIGINT, rows_after=BIGINT)
 
+# In tables without an owner: a column that holds emails and serials alike, and those that hold delivered text.
+_ANY_KEY = "key_value"
+_RAW_TEXTS = ("rawline", "object_text")
+
 
 @dataclass(frozen=True)
 class Erasure:
@@ -45,10 +50,28 @@ def closed_share(customers: DataFrame, export: DataFrame) -> float:
     return accounts.where(present("email") & (F.col("known") > 0)).agg(F.avg(is_closed)).first()[0] or 0.0
 
 
+def _naming_column(table: StoredTable) -> str | None:
+    """The column that can name an account: the owner's, a key of either kind, or raw text."""
+    others = (name for name in (_ANY_KEY, *_RAW_TEXTS) if name in table.schema.names)
+    return owner_key(table.schema) or next(others, None)
+
+
+def _texts_naming(rows: DataFrame, text: str, keys: DataFrame) -> DataFrame:
+    """The values of the column `text` that hold one of `keys`, as a JSON string or standing free."""
+    free = F.split(text, r"""[\s"',;:=|<>(){}\[\]\\]+""")
+    terms = rows.select(text, F.explode(F.array_union(F.expr(string_values(text)), free)).alias("key"))
+    return lookup_join(terms.where(F.col("key") != ""), keys.toDF("key"), ["key"], "left_semi").select(text)
+
+
 def _erase(table: StoredTable, closed: DataFrame, load: str) -> None:
-    key = owner_key(table.schema)
-    kind = "serialnumber" if key == "serialnumber" else "email"
-    table.patch(remove=closed.where(present(kind)).select(F.col(kind).alias(key)), load=load)
+    column = _naming_column(table)
+    kinds = ["serialnumber"] if column == "serialnumber" else ["email"] if owner_key(table.schema) else closed.columns
+    keys = closed.select(F.coalesce(*kinds).alias(column)).where(present(column))
+    if column in _RAW_TEXTS:
+        with materialized(_texts_naming(table.read(), column, keys)) as texts:
+            table.patch(remove=texts, load=load)
+    else:
+        table.patch(remove=keys, load=load)
 
 
 def _row_counts(table: StoredTable, request: str, load: str) -> DataFrame:
@@ -59,18 +82,27 @@ def _row_counts(table: StoredTable, request: str, load: str) -> DataFrame:
 
 
 def erase_closed_accounts(lake: Lake, export: DataFrame, request: str) -> Erasure:
-    """Delete the accounts that `export` no longer has from every stored table with an email or serial column.
+    """Delete the accounts that `export` no longer has from every stored table that can name them.
 
-    Trainer readings go if their serial was listed by closed accounts only. Nothing is rebuilt, so other rows
-    keep their copies. The counts are added to the table erasure_log. Running the same `request` again finishes
-    an erasure that was stopped, and otherwise changes nothing.
+    That covers the tables under the root and those that jobs wrote elsewhere, with the quarantined lines and the
+    keys in consent_leaks. Trainer readings go if their serial was listed by closed accounts only. Nothing is
+    rebuilt, so other rows keep their copies. The counts are added to the table erasure_log. Running the same
+    `request` again finishes an erasure that was stopped, and otherwise changes nothing.
     """
-    load = f"erasure {request}"
-    tables = [table for table in lake.stored_tables() if owner_key(table.schema)]
-    log = lake.growing("erasure_log", LOG_SCHEMA)
+    load, named = f"erasure {request}", lake.catalog_paths()
+    inside, outside = (list(filter(_naming_column, found)) for found in (lake.stored_tables(), lake.tables_elsewhere()))
+    tables, log = inside + outside, lake.growing("erasure_log", LOG_SCHEMA)
     if not log.has_load(load):
         with materialized(closed_keys(lake.open("customer_landing").read(before=load), export)) as closed:
-            side_by_side(lake.spark, lambda table: _erase(table, closed, load), tables)
+            for table in outside:
+                lake.note_output(table.name, table.path)
+            side_by_side(lake.spark, lambda table: _erase(table, closed, load), inside)
+            for table in outside:
+                _erase(table, closed, load)
+        # Tables at several paths can share a name, which goes back to the one that had it.
+        for table in tables:
+            if named.get(table.name) == table.path and sum(other.name == table.name for other in tables) > 1:
+                table.register()
         log.append(union_all(_row_counts(table, request, load) for table in tables), load)
     left = [folder for table in tables for folder in table.vacuum()]
     return Erasure(log.read().where(F.col("request") == request).drop("request"), left)

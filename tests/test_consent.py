@@ -4,9 +4,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from stridelake.consent import erasure, exposure, history, reconcile
+from stridelake.landing.ingest import quarantine_lines
 from stridelake.maintenance import by_day
 from stridelake.plans import zones
 from stridelake.plans.build import LANDING_TABLES, build_zones
+from stridelake.plans.jobs import build_customer_trusted
 from stridelake.schemas import TRUSTED_MOTION
 from stridelake.sources import files
 from stridelake.sources.landing import LandingData
@@ -63,8 +65,8 @@ def test_erasure_names_the_folders_of_earlier_runs_instead_of_removing_them(smal
     outcome = erasure.erase_closed_accounts(small_lake, export, "april")
     to_purge = [local_path(folder) for folder in outcome.folders_to_purge]
     assert len(to_purge) == 9 and all(folder.exists() for folder in to_purge)
-    for folder in {path.parent for path in data_files(small_lake.root)} - set(to_purge):
-        assert "closed-" not in stored_text(str(folder))
+    for path in data_files(small_lake.root):
+        assert path.parent in to_purge or "closed-" not in str(pq.ParquetFile(path).read().to_pylist())
 
 
 def test_erasure_reaches_derived_tables_that_name_an_owner(small_lake, export):
@@ -75,6 +77,22 @@ def test_erasure_reaches_derived_tables_that_name_an_owner(small_lake, export):
     assert "closed-" not in stored_text(small_lake.root)
 
 
+def test_erasure_reaches_outputs_elsewhere_quarantines_and_the_leak_table(spark, small_lake, export, tmp_path):
+    elsewhere = str(tmp_path / "elsewhere")
+    build_customer_trusted(spark, small_lake.database, elsewhere)
+    exposure.audit_leaks(small_lake, {"now": export})
+    # These lines are broken on purpose.
+    texts = ['{"user":"closed-alone","x":', '{"user":"closed\\u002dsharing"}{}', "id=lone-serial", '{"user":"staying"']
+    quarantine_lines(small_lake, frame(spark, [("f", 1, "accelerometer", text, 0) for text in texts], "landing_lines"))
+
+    assert erasure.erase_closed_accounts(small_lake, export, "april").folders_to_purge == []
+    text = stored_text(small_lake.root) + stored_text(elsewhere)
+    assert "closed" not in text and "lone-serial" not in text
+    assert_same_rows(small_lake.table("landing_quarantine").select("rawline"), [(texts[-1],)])
+    assert small_lake.catalog_paths()["customer_trusted"] == f"file:{elsewhere}"
+    assert_same_rows(spark.read.parquet(elsewhere).select("email"), [("staying",)])
+
+
 def test_the_leak_audit_stores_the_leaking_keys(small_lake, export):
     exposure.audit_leaks(small_lake, {"then": small_lake.table("customer_landing"), "now": export})
     leaks = small_lake.table("consent_leaks")
