@@ -2,15 +2,13 @@
 
 Both inputs have two columns without nulls, a sender and `instant`; repeated rows count once. Senders meet through
 a join on the instant. An instant that many senders of both kinds report, such as the time a reset clock starts
-from, would pair them all with each other. Such crowded instants are kept out of that join. They nominate only
-the pairs that could not be found without them, and are then counted exactly for every pair found.
+from, would pair them all with each other. Such crowded instants are joined in tiles, and where that saves work they
+are kept out of the join and looked up for the pairs found without them. The counts are exact either way.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridelake.operators.joins import HOT_KEY_ROWS, join_readings, lookup_join
@@ -20,9 +18,6 @@ from stridelake.sources.scratch import materialize
 # An instant is crowded if it has more rows than this on both sides, or is a hot key on one. No result depends on it.
 CROWD = 16
 
-# Given both sides' rows at crowded instants, returns those rows whose pairs have to be examined.
-_Nominate = Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]]
-
 
 def _sender(rows: DataFrame) -> str:
     return rows.columns[0]
@@ -48,59 +43,85 @@ def _crowded_instants(left: DataFrame, right: DataFrame, crowd: int) -> DataFram
 def _quiet_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
     """One row per pair and common instant. No instant has many rows, so one shuffle can serve dedupe and join."""
     sides = (rows.repartition("instant").distinct() for rows in (left, right))
-    return join_readings(*sides, ["instant"]).select(_sender(left), _sender(right), F.lit(1).alias("shared"))
+    return join_readings(*sides, ["instant"]).select(_sender(left), _sender(right))
 
 
-def _shared_instants(left: DataFrame, right: DataFrame, nominate: _Nominate, crowd: int) -> DataFrame:
-    pair = [_sender(left), _sender(right)]
+def _counted(*pairs: DataFrame) -> DataFrame:
+    return union_all(pairs).groupBy(*pairs[0].columns).agg(F.count("*").alias("shared"))
 
-    def total(*parts: DataFrame) -> DataFrame:
-        return union_all(parts).groupBy(*pair).agg(F.sum("shared").alias("shared"))
 
+def _divide(left: DataFrame, right: DataFrame, crowd: int) -> tuple[DataFrame, list[DataFrame]]:
+    """The `_quiet_pairs`, and both sides' distinct rows at crowded instants if there are any."""
     crowded = materialize(_crowded_instants(left, right, crowd))
     if crowded.isEmpty():
-        return total(_quiet_pairs(left, right))
-
+        return _quiet_pairs(left, right), []
     quiet = _quiet_pairs(*(lookup_join(rows, crowded, ["instant"], "left_anti") for rows in (left, right)))
-    busy_left, busy_right = (materialize(lookup_join(rows, crowded, ["instant"]).distinct()) for rows in (left, right))
-    found = materialize(total(quiet, _spread_pairs(*nominate(busy_left, busy_right)).withColumn("shared", F.lit(0))))
+    return quiet, [materialize(lookup_join(rows, crowded, ["instant"]).distinct()) for rows in (left, right)]
 
-    probes = lookup_join(found.select(*pair), busy_left.drop("rows"), [_sender(left)])
-    confirmed = join_readings(probes, busy_right, ["instant", _sender(right)], "left_semi")
-    return total(found, confirmed.select(*pair, F.lit(1).alias("shared")))
+
+def _outstanding(busy: DataFrame, most: int) -> DataFrame:
+    """Of each sender's `most` most crowded instants, those that would cost more to join than to look up.
+
+    Looking up costs a row for each partner that the sender's other instants bring.
+    """
+    sender = _sender(busy)
+    own = Window.partitionBy(sender)
+    top = busy.withColumn("_place", F.row_number().over(own.orderBy(F.desc("rows"), "instant")))
+    top = top.where(F.col("_place") <= most).withColumn("_top", F.sum("rows").over(own))
+    totals = busy.groupBy(sender).agg(F.sum("rows").alias("_all"))
+    worth_it = F.col("rows") > most * (F.col("_all") - F.col("_top"))
+    return materialize(top.join(totals, sender).where(worth_it).select(sender, "instant"))
 
 
 def frequent_partners(left: DataFrame, right: DataFrame, at_least: int, crowd: int = CROWD) -> DataFrame:
     """Every pair of a left and a right sender with `at_least` instants in common, and that number as `shared`.
 
-    Not all of a pair's common instants can be among a sender's `at_least - 1` most crowded ones, so those need
-    not nominate anything (the prefix filter of set-similarity joins).
+    Not all of a pair's common instants can be among its senders' `at_least - 1` most crowded ones, so those may be
+    withheld from the join (the prefix filter of set-similarity joins). Where instants are about equally crowded
+    none is, and the work is that of a plain join.
     """
+    pair = [_sender(left), _sender(right)]
+    quiet, busy = _divide(left, right, crowd)
+    if not busy:
+        return _counted(quiet).where(F.col("shared") >= at_least)
+    withheld = [_outstanding(rows, at_least - 1) for rows in busy]
+    kept = [rows.join(held, held.columns, "left_anti") for rows, held in zip(busy, withheld)]
+    found = materialize(_counted(quiet, _spread_pairs(*kept)))
 
-    def without_most_crowded(busy: DataFrame) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy(_sender(busy)).orderBy(F.desc("rows"), "instant"))
-        most_crowded = busy.withColumn("_place", place).where(F.col("_place") < at_least)
-        return busy.join(most_crowded, [_sender(busy), "instant"], "left_anti")
+    def looked_up(held: DataFrame, others: DataFrame) -> DataFrame:
+        probes = lookup_join(found.select(*pair), held, [_sender(held)])
+        confirmed = join_readings(probes, others, ["instant", _sender(others)], "left_semi")
+        return confirmed.select(*pair, F.lit(1).alias("shared"))
 
-    counted = _shared_instants(left, right, lambda *sides: tuple(map(without_most_crowded, sides)), crowd)
-    return counted.where(F.col("shared") >= at_least)
+    parts = union_all([found, looked_up(withheld[0], busy[1]), looked_up(withheld[1], kept[0])])
+    return parts.groupBy(*pair).agg(F.sum("shared").alias("shared")).where(F.col("shared") >= at_least)
 
 
 def best_partners(left: DataFrame, right: DataFrame, count: int, crowd: int = CROWD) -> DataFrame:
     """For each left sender, the `count` right senders with most instants in common, ties going to the least.
 
     The result has both senders, `shared` and `place`, from 1. Right senders with the same set of crowded instants
-    tie on those, so only the `count` least of each such class need to be nominated.
+    form a class. Only its least member is joined on those instants, and that count holds for the whole class.
     """
-    partner = _sender(right)
-
-    def least_of_each_class(busy_left: DataFrame, busy_right: DataFrame) -> tuple[DataFrame, DataFrame]:
-        digests = [F.sum(F.xxhash64("instant", F.lit(seed)).cast("decimal(38,0)")) for seed in range(2)]
-        classes = busy_right.groupBy(partner).agg(F.struct(F.count("*"), *digests).alias("_class"))
-        place = F.row_number().over(Window.partitionBy("_class").orderBy(partner))
-        least = classes.withColumn("_place", place).where(F.col("_place") <= count).select(partner)
-        return busy_left, lookup_join(busy_right, least, [partner], "left_semi")
-
-    place = F.row_number().over(Window.partitionBy(_sender(left)).orderBy(F.desc("shared"), partner))
-    counted = _shared_instants(left, right, least_of_each_class, crowd)
-    return counted.withColumn("place", place).where(F.col("place") <= count)
+    sender, partner = _sender(left), _sender(right)
+
+    def first(rows: DataFrame, key: str, *order: Column | str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+        return rows.withColumn("place", place).where(F.col("place") <= count)
+
+    quiet, busy = _divide(left, right, crowd)
+    if not busy:
+        return first(_counted(quiet), sender, F.desc("shared"), partner)
+    digests = [F.sum(F.xxhash64("instant", F.lit(seed)).cast("decimal(38,0)")) for seed in range(2)]
+    signed = materialize(busy[1].groupBy(partner).agg(F.concat_ws(":", F.count("*"), *digests).alias("_instants")))
+    names = signed.groupBy("_instants").agg(F.min(partner).alias("_class"))
+    members = materialize(lookup_join(signed, names, ["_instants"]).drop("_instants"))
+    deputies = lookup_join(busy[1], members.where(F.col(partner) == F.col("_class")), [partner], "left_semi")
+    by_class = materialize(_counted(_spread_pairs(busy[0], deputies)).toDF(sender, "_class", "_crowded"))
+
+    met = _counted(quiet)
+    met = lookup_join(met, members, [partner], "left", like=right).join(by_class, [sender, "_class"], "left")
+    best_classes = first(by_class, sender, F.desc("_crowded"), "_class").drop("place")
+    unmet = lookup_join(best_classes, first(members, "_class", partner).drop("place"), ["_class"], like=by_class)
+    total = F.max(F.zeroifnull("shared") + F.zeroifnull("_crowded")).alias("shared")
+    return first(union_all([met, unmet]).groupBy(sender, partner).agg(total), sender, F.desc("shared"), partner)

@@ -2,18 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridelake.operators.joins import lookup_join
 from stridelake.operators.rows import as_rows, union_all
-from stridelake.sources.scratch import materialize
-
-# The most pairs that one task is given to finish a matching with. No result depends on the number.
-SEQUENTIAL_PAIRS = 2_000_000
+from stridelake.sources.scratch import materialize, materialized
 
 
 def _contract(edges: DataFrame, seed: int) -> DataFrame:
@@ -51,47 +45,53 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _first_at_both_ends(pairs: DataFrame) -> DataFrame:
-    left, right, weight = pairs.columns
-    turn = F.struct((-F.col(weight)).alias("rank"), left, right, weight)
-    firsts = [pairs.groupBy(end).agg(F.min(turn).alias("turn")).select("turn") for end in (left, right)]
-    return firsts[0].join(firsts[1], "turn").select("turn.*").drop("rank")
+def _leading_pairs(pairs: DataFrame) -> DataFrame:
+    """The pairs (l, r, w) that no pair at either end outweighs.
+
+    For each end they get its number of pairs of that weight, and the least partner in those.
+    """
+    leading = pairs
+    for end, other in (("l", "r"), ("r", "l")):
+        by_weight = pairs.groupBy(end, "w").agg(F.count("*").alias(f"{end}_ties"), F.min(other).alias(f"least_{other}"))
+        heaviest = by_weight.groupBy(end).agg(F.max(F.struct(*by_weight.columns[1:])).alias("top")).select(end, "top.*")
+        leading = lookup_join(leading, heaviest, [end, "w"], like=pairs)
+    return leading
+
 
+def _sure_pairs(leading: DataFrame) -> DataFrame:
+    """Those of the leading pairs that are accepted whatever happens elsewhere.
 
-def _visit_in_turn(pairs: DataFrame) -> DataFrame:
-    left, right, weight = pairs.columns
+    Pairs with the same least partners form a block. Its corner, the pair of those two, comes first at both its ends.
+    If the block holds every tie of its ends and links all its lefts with all its rights, the visit goes on down the
+    diagonal: the n-th left takes the n-th right.
+    """
+    block = ["least_l", "least_r", "w"]
+    in_first_row, in_first_column = F.col("l") == F.col("least_l"), F.col("r") == F.col("least_r")
+    blocks = leading.where("l_ties > 1 AND r_ties > 1").groupBy(*block)
+    is_complete = F.bool_or(in_first_row & in_first_column) & (F.count("*") == F.max("l_ties") * F.max("r_ties"))
+    complete = blocks.agg(is_complete.alias("complete")).where("complete")
 
-    def accept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        taken = set()
-        for batch in batches:
-            verdicts = []
-            for pair in batch.to_pylist():
-                ends = {(left, pair[left]), (right, pair[right])}
-                verdicts.append(taken.isdisjoint(ends))
-                if verdicts[-1]:
-                    taken |= ends
-            yield batch.filter(pa.array(verdicts, pa.bool_()))
+    def numbered(end: str, once_each: Column) -> DataFrame:
+        ends = leading.where(once_each).join(complete, block, "left_semi")
+        return ends.select(*block, end, F.row_number().over(Window.partitionBy(*block).orderBy(end)).alias("place"))
 
-    return pairs.repartition(1).sortWithinPartitions(F.desc(weight), left, right).mapInArrow(accept, pairs.schema)
+    diagonal = numbered("l", in_first_column).join(numbered("r", in_first_row), [*block, "place"]).where("place > 1")
+    return union_all(pairs.select("l", "r", "w") for pairs in (leading.where(in_first_row & in_first_column), diagonal))
 
 
 def greedy_matching(pairs: DataFrame, left: str, right: str, weight: str) -> DataFrame:
-    """The pairs accepted by going through them by descending `weight`, then `left`, then `right`, and accepting
-    each whose two ends are both still free.
+    """The distinct `pairs` accepted by going through them by descending `weight`, then `left`, then `right`, and
+    accepting each whose two ends are both still free.
 
-    A pair that comes first at both its ends is accepted whatever happens elsewhere. Each pass takes all such
-    pairs at once and drops their rivals, which usually removes most of what is left. A block of tied pairs yields
-    only one match per pass; once passes stall like that, a rest of at most `SEQUENTIAL_PAIRS` is visited in turn.
+    Each pass takes all pairs that are sure, which settles whole blocks of ties at once, and drops their rivals. That
+    usually removes most of what is left. A chain in which every pair waits for the one before takes a pass per match.
     """
-    remaining = materialize(pairs.select(left, right, weight))
-    accepted, count, stalled = [remaining.limit(0)], remaining.count(), False
-    while count:
-        if stalled and count <= SEQUENTIAL_PAIRS:
-            return union_all([*accepted, _visit_in_turn(remaining)])
-        winners = materialize(_first_at_both_ends(remaining))
+    remaining = materialize(pairs.select(left, right, weight).toDF("l", "r", "w"))
+    accepted = [remaining.limit(0)]
+    while not remaining.isEmpty():
+        with materialized(_leading_pairs(remaining)) as leading:
+            winners = materialize(_sure_pairs(leading))
         accepted.append(winners)
-        free_left = lookup_join(remaining, winners.select(left), [left], "left_anti")
-        remaining = materialize(lookup_join(free_left, winners.select(right), [right], "left_anti", like=remaining))
-        before, count = count, remaining.count()
-        stalled = count > before / 2
-    return union_all(accepted)
+        free_left = lookup_join(remaining, winners.select("l"), ["l"], "left_anti")
+        remaining = materialize(lookup_join(free_left, winners.select("r"), ["r"], "left_anti", like=remaining))
+    return union_all(accepted).toDF(left, right, weight)

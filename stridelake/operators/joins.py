@@ -16,17 +16,34 @@ SALT = "_salt"
 HOT_KEY_ROWS = 10_000
 HOT_KEY_COUNT = 1_000
 
+_KNOWN_INPUTS = 256
+_known_hot_keys: dict[tuple[int, int], list[int]] = {}
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's estimate of the size of `rows` is within the session's broadcast threshold."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    return _estimated_bytes(rows) <= threshold
 
 
 def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The hashes of the hot keys, from one pre-aggregated pass over the key columns."""
+    """The hashes of the hot keys, from one pre-aggregated pass over the key columns.
+
+    The answer is reused for as long as plan and size of the input stay the same. A stale one costs only balance.
+    """
     counts = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).count().where(F.col("count") >= HOT_KEY_ROWS)
-    return [row.key_hash for row in counts.orderBy(F.desc("count")).take(HOT_KEY_COUNT)]
+    question = counts._jdf.queryExecution().optimizedPlan().semanticHash(), _estimated_bytes(counts)
+    hashes = _known_hot_keys.get(question)
+    if hashes is None:
+        hashes = [row.key_hash for row in counts.orderBy(F.desc("count")).take(HOT_KEY_COUNT)]
+        if len(_known_hot_keys) >= _KNOWN_INPUTS:
+            _known_hot_keys.clear()
+        _known_hot_keys[question] = hashes
+    return hashes
 
 
 def salt_hot_keys(
@@ -62,11 +79,11 @@ def lookup_join(
 
     A `lookup` within the broadcast threshold is left to Spark, which then does not shuffle `facts` at all.
     Beyond it, the hot keys are found and salted. `like` is a frame to find them in instead: one that is
-    cheaper to compute than `facts`, or static where `facts` is a stream. The columns of `facts` come first.
+    cheaper to compute than `facts`. The columns of `facts` come first.
     """
     added = [name for name in lookup.columns if name not in keys] if how in ("inner", "left") else []
     columns, on = facts.columns + added, list(keys)
-    if not (fits_broadcast(lookup) or (facts.isStreaming and like is None)):
+    if not fits_broadcast(lookup):
         if how in ("inner", "left_semi"):
             facts = facts.where(present(*keys))
         facts, lookup, on = salt_hot_keys(facts, lookup, keys, like)

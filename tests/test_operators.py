@@ -10,14 +10,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from stridelake.functions.instants import DAY, HOUR, at_most_after, period_index, period_start, utc_day
-from stridelake.operators import graphs, joins
+from stridelake.operators import coincidence, graphs, joins
 from stridelake.operators.coincidence import best_partners, frequent_partners
 from stridelake.operators.graphs import connected_components, greedy_matching
 from stridelake.operators.ordered import BlockedWindow, as_of_join, lag_within
 from stridelake.operators.percentiles import exact_percentiles
 from stridelake.operators.proximity import join_nearest, join_within
+from stridelake.operators.sieve import sieve
 from stridelake.operators.spans import merge_spans, short_spans, split_at_blocks
-from tests.support import assert_same_rows, frame, visit_greedily
+from tests.support import assert_same_rows, frame, plan_of, visit_greedily
 
 SMALLEST, LARGEST = -(2**63), 2**63 - 1
 
@@ -192,10 +193,11 @@ def test_components_follow_long_chains_and_big_stars(spark, draw):
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, [chain, star, pair, loop]))
 
 
-@pytest.mark.parametrize("sequential_pairs", [0, 1_000])
-def test_greedy_matching_equals_a_sequential_visit(spark, draw, monkeypatch, sequential_pairs):
-    monkeypatch.setattr(graphs, "SEQUENTIAL_PAIRS", sequential_pairs)
+def test_greedy_matching_equals_a_sequential_visit(spark, draw):
     tangle = [(f"n{a}", f"n{b}", draw.randint(1, 3)) for a in range(12) for b in range(12) if draw.random() < 0.3]
+    for block in range(150):
+        cells = [(a, b) for a in range(1 + block % 4) for b in range(1 + block % 5) if draw.random() < 0.93]
+        tangle += [(f"b{block}.{a}", f"b{block}.{b}", draw.choice([1, 3, *[2] * 20])) for a, b in cells]
     staircase = [(f"s{step // 2}", f"s{(step + 1) // 2}", 100 - step) for step in range(9)]
     result = greedy_matching(frame(spark, tangle + staircase, "l string, r string, w long"), "l", "r", "w")
     assert_same_rows(result, visit_greedily(tangle + staircase))
@@ -207,6 +209,7 @@ def test_a_block_of_tied_pairs_does_not_take_a_pass_per_match(spark):
         result = greedy_matching(frame(spark, tied, "l string, r string, w long"), "l", "r", "w")
     assert_same_rows(result, visit_greedily(tied))
     assert written.call_count == 3
+    assert not any("SinglePartition" in plan_of(call.args[0]) for call in written.call_args_list)
 
 
 @pytest.mark.parametrize("crowd", [0, 3, 1000])
@@ -237,3 +240,37 @@ def test_an_instant_that_everyone_reports_does_not_pair_everyone(spark):
     assert tuple(partners.agg(F.count("*"), F.bool_and(F.col("l") == F.col("r"))).first()) == (100_000, True)
     best = best_partners(senders("l"), senders("r"), 2)
     assert dict(best.groupBy("shared").count().collect()) == {3: 100_000, 1: 100_000}
+
+
+@pytest.mark.parametrize("partners", [frequent_partners, best_partners])
+def test_evenly_crowded_instants_make_no_more_rows_than_a_plain_join(spark, draw, monkeypatch, partners):
+    sides = [[(sender, instant) for sender in range(800) for instant in draw.sample(range(4000), 100)] for _ in "lr"]
+    left, right = (frame(spark, rows, f"{name} long, instant long") for name, rows in zip("lr", sides))
+    made = []
+
+    def counting(join):
+        def counted(*arguments, **options):
+            rows = join(*arguments, **options)
+            if {"l", "r", "instant"} <= set(rows.columns):
+                made.append(rows.count())
+            return rows
+
+        return counted
+
+    for name in ("join_readings", "lookup_join"):
+        monkeypatch.setattr(coincidence, name, counting(getattr(coincidence, name)))
+    found, plain = partners(left, right, 3), left.join(right, "instant")
+    assert 0 < sum(made) <= plain.count()
+    assert found.select("l", "r", "shared").exceptAll(plain.groupBy("l", "r").count()).isEmpty()
+
+
+def test_hot_keys_are_sought_once_per_input(awkward, salted):
+    known = joins.hot_key_hashes(awkward.motion, ["user_"])
+    with mock.patch.object(type(awkward.motion), "take", side_effect=AssertionError):
+        assert known and joins.hot_key_hashes(awkward.motion.select("x", "user_"), ["user_"]) == known
+
+
+def test_a_sieve_passes_all_wanted_keys_and_few_others(spark):
+    maybe, others = sieve(spark.range(20_000), spark.range(0, 20_000, 10), ["id"])
+    passed = {row.id for row in maybe.collect()}
+    assert passed >= set(range(0, 20_000, 10)) and len(passed) < 2020 and others.count() == 20_000 - len(passed)
