@@ -60,12 +60,17 @@ def clock_offsets(trainer: DataFrame, motion: DataFrame, owners: DataFrame, reac
     return owners.select("email", "serialnumber").join(offsets, "email")
 
 
-def corrected_matches(trainer: DataFrame, motion: DataFrame, owners: DataFrame, min_support: int = 10) -> DataFrame:
+def corrected_matches(
+    trainer: DataFrame, motion: DataFrame, owners: DataFrame, min_support: int = 10, min_percent: int = 2
+) -> DataFrame:
     """One training row per match, after allowing for the `offset_ms` between each trainer and its owner's phone.
 
-    An offset is believed if it has `min_support` votes in `clock_offsets`. Otherwise the clocks count as equal.
+    An offset is believed if it has `min_support` votes in `clock_offsets` and `min_percent` of all votes; chance
+    gives a difference more votes the more readings there are, but not a greater share. Otherwise the clocks count
+    as equal. A shared serial makes no copies here.
     """
-    offsets = clock_offsets(trainer, motion, owners).where(F.col("support") >= min_support)
+    believed = (F.col("support") >= min_support) & (100 * F.col("support") >= min_percent * F.col("pair_count"))
+    offsets = clock_offsets(trainer, motion, owners).where(believed)
     clocks = materialize(owners.join(offsets.select("email", "offset_ms"), "email", "left").fillna({"offset_ms": 0}))
     phone = zones.on_own_trainer(motion.select(*TRUSTED_MOTION.names), clocks)
     shifted = phone.withColumn("sensorreadingtime", F.try_add("timestamp_", "offset_ms"))

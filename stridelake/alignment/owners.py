@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from stridelake.operators.coincidence import best_partners, frequent_partners
 from stridelake.operators.graphs import greedy_matching
 from stridelake.operators.joins import join_readings, lookup_join
-from stridelake.operators.rows import present
-from stridelake.plans.zones import MATCH_KEYS, holder_counts, of_consenting_users, on_own_trainer
+from stridelake.operators.rows import present, union_all
+from stridelake.plans.zones import MATCH_KEYS, holder_counts, matched_readings, of_consenting_users, on_own_trainer
 from stridelake.sources.scratch import materialize
 
 
@@ -87,3 +87,13 @@ def assign_owners(trainer: DataFrame, motion: DataFrame, customers: DataFrame, m
         .join(recorded, ["serialnumber", "email"], "left")
         .fillna({"on_record": False})
     )
+
+
+def reassigned_matches(trainer: DataFrame, motion: DataFrame, recorded: DataFrame, assigned: DataFrame) -> DataFrame:
+    """One training row per match of a customer with their `recorded` serial or the one `assigned` to them.
+
+    Several holders really do train on a shared serial, so every recorded pair that the readings confirm is kept.
+    The assignment adds the trainers that the records get wrong.
+    """
+    owners = union_all(pairs.select("email", "serialnumber") for pairs in (recorded, assigned))
+    return matched_readings(trainer, motion, materialize(owners.distinct()))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.alignment import clocks, identities, owners
-from stridelake.plans.zones import curated_serials, matched_readings, trusted_serials
+from stridelake.plans.zones import curated_serials, trusted_serials
 from stridelake.sources.lake import Lake
 from stridelake.sources.landing import LandingData
 
@@ -55,10 +55,11 @@ def device_owner_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def machine_learning_curated_reassigned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training table with owners taken from the readings' evidence instead of the serials on record."""
+    """The training table with the trainers that the readings assign to customers added to those on record."""
     lake, data = Lake.scratch(spark), LandingData(spark, data_dir)
     assignment = lake.save("device_owner_assignment", owners.assign_owners(data.trainer, data.motion, data.customers))
-    return lake.save("machine_learning_curated_reassigned", matched_readings(data.trainer, data.motion, assignment))
+    rows = owners.reassigned_matches(data.trainer, data.motion, trusted_serials(data.customers), assignment)
+    return lake.save("machine_learning_curated_reassigned", rows)
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,8 @@ WITH votes AS (
 ), offsets AS (
     SELECT email, first(difference ORDER BY support DESC, abs(difference), difference) AS offset_ms
     FROM votes
-    WHERE support >= 10
     GROUP BY email
+    HAVING max(support) >= 10 AND 100 * max(support) >= 2 * sum(support)
 ), shifted AS (
     SELECT serialnumber, timestamp_ + coalesce(offset_ms, 0) AS sensorreadingtime, timestamp_, user_, x, y, z
     FROM accelerometer_landing

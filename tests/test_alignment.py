@@ -1,9 +1,10 @@
 """Repairing owners and clocks, against brute force and planted faults."""
 
+import random
 from collections import defaultdict
 
 from stridelake.alignment import queries
-from stridelake.sql_definitions import definition
+from stridelake.sql_definitions import definition, with_zone_tables
 from tests.support import assert_same_rows, customer, read_rows, run_sql, visit_greedily, write_tables
 
 
@@ -17,20 +18,35 @@ def test_owners_are_assigned_as_by_a_sequential_visit(spark, any_dir):
     assert_same_rows(queries.device_owner_assignment(spark, any_dir), expected)
 
 
-def test_reassigned_training_rows_pair_each_trainer_with_its_assigned_owner(spark, any_dir):
-    owner_of = {serial: email for serial, email, _ in assigned_by_hand(any_dir)}
+def test_reassigned_training_rows_keep_recorded_holders_and_add_assigned_owners(spark, any_dir):
+    recorded = run_sql(with_zone_tables("SELECT serialnumber, email FROM customers_curated"), any_dir)[1]
+    owners = {*recorded, *(pair[:2] for pair in assigned_by_hand(any_dir))}
     axes_at = defaultdict(list)
     for user, instant, *axes, _ in map(dict.values, read_rows(any_dir, "accelerometer_landing")):
         axes_at[user, instant].append(axes)
     expected = [
-        (instant, serial, distance, instant, owner_of[serial], *axes)
+        (instant, serial, distance, instant, email, *axes)
         for instant, serial, distance, _ in map(dict.values, read_rows(any_dir, "step_trainer_landing"))
-        if serial in owner_of and instant is not None
-        for axes in axes_at[owner_of[serial], instant]
+        for held, email in owners
+        if held == serial and None not in (serial, instant)
+        for axes in axes_at[email, instant]
     ]
     assert_same_rows(queries.machine_learning_curated_reassigned(spark, any_dir), expected)
 
 
+def test_long_unrelated_series_get_no_offset(spark, tmp_path):
+    draw = random.Random(3)
+    phone, trainer = (sorted(draw.sample(range(600_000), 3000)) for _ in range(2))
+    folder = write_tables(
+        tmp_path,
+        customer_landing=[customer("unrelated", "U"), customer("shifted", "S")],
+        accelerometer_landing=[(name, instant) for name in ("unrelated", "shifted") for instant in phone],
+        step_trainer_landing=[*((instant, "U") for instant in trainer), *((instant + 400, "S") for instant in phone)],
+    )
+    rows = queries.machine_learning_curated_clock_corrected(spark, folder)
+    assert_same_rows(rows.select("accelerometer_user", "offset_ms").distinct(), [("unrelated", 0), ("shifted", 400)])
+
+
 def test_a_clock_is_corrected_only_on_enough_evidence(spark, tmp_path):
     bouts = {"proven": [tick * 200 + tick**2 for tick in range(10)], "doubtful": [tick * 5_000 for tick in range(9)]}
     folder = write_tables(
