@@ -19,6 +19,8 @@ from stridelake.sources.scratch import materialize
 
 PERCENT_POINTS = (1, 5, 25, 50, 75, 95, 99)
 
+_MERGE_LANES = 512
+
 
 def _keyed_feeds(motion: DataFrame, trainer: DataFrame) -> list[DataFrame]:
     """Each feed's rows that have a key and a time, with `feed`, `key_value` and `reading_time` for those."""
@@ -89,27 +91,29 @@ def lateness(motion: DataFrame, trainer: DataFrame) -> DataFrame:
 
 
 def sensor_quantiles(
-    motion: DataFrame, trainer: DataFrame, percent_points: Sequence[int] = PERCENT_POINTS, rank_error: float = 0.0002
+    motion: DataFrame, trainer: DataFrame, percent_points: Sequence[int] = PERCENT_POINTS, sketch_size: int = 16_384
 ) -> DataFrame:
-    """Estimate percentiles of each sensor column's finite values.
+    """Estimate percentiles of each sensor column's finite values, with KLL sketches that keep `sketch_size` per level.
 
-    An estimate is one of the values, and its rank is off by at most `rank_error` times their number.
+    An estimate is one of the values. At the default size its rank is off by less than 0.0002 times their number in
+    99 of 100 cases, and by five times that practically never. Every task of the scan makes its own sketches. They
+    are merged in two rounds, so no task gets those of all files.
     """
     columns = [(motion, AXES), (trainer, ["distancefromobject"])]
     values = union_all(
         rows.select(*(F.col(name).cast("double") for name in names)).unpivot([], list(names), "column_name", "value")
         for rows, names in columns
     )
-    estimates = F.percentile_approx("value", [point / 100 for point in percent_points], round(1 / rank_error))
-    points = F.map_from_arrays(F.lit(list(percent_points)), estimates)
-    # A column's summaries are merged in one task, so there should be a few per core rather than one per file.
-    summaries = 4 * motion.sparkSession.sparkContext.defaultParallelism
+    estimates = F.kll_sketch_get_quantile_double("sketch", F.lit([point / 100 for point in percent_points]))
+    points = F.explode(F.map_from_arrays(F.lit(list(percent_points)), estimates)).alias("percent_point", "estimate")
     return (
         values.where(is_finite("value"))
-        .coalesce(summaries)
+        .withColumn("lane", F.spark_partition_id() % _MERGE_LANES)
+        .groupBy("column_name", "lane")
+        .agg(F.count("*").alias("value_count"), F.kll_sketch_agg_double("value", sketch_size).alias("sketch"))
         .groupBy("column_name")
-        .agg(F.count("*").alias("value_count"), points.alias("points"))
-        .select("column_name", F.explode("points").alias("percent_point", "estimate"), "value_count")
+        .agg(F.sum("value_count").alias("value_count"), F.kll_merge_agg_double("sketch", sketch_size).alias("sketch"))
+        .select("column_name", points, "value_count")
         .select("column_name", "percent_point", "value_count", "estimate")
     )
 

@@ -15,33 +15,40 @@ from stridelake.functions.instants import MINUTE
 from stridelake.models.distance import valid_matches
 from stridelake.operators.joins import lookup_join
 from stridelake.operators.ordered import BlockedWindow
+from stridelake.operators.rows import union_all
 from stridelake.operators.spans import merge_spans, short_spans
 from stridelake.sources.lake import Lake
 from stridelake.sources.scratch import materialize
 
 FEATURES = ("mean_magnitude", "magnitude_swing", "mean_distance", "distance_swing", "coupling")
 
-# In m/s². A phone's sensor saturates far below this; the cap only keeps corrupt values from overflowing the sums.
+# In m/s². A phone's sensor saturates far below this, so a greater magnitude is a corrupt value.
 _MAX_MAGNITUDE = 1000.0
 
 
+def _sound_readings() -> Column:
+    return F.col("reading_count") - F.col("corrupt_readings")
+
+
 def _mean(total: str) -> Column:
-    return F.col(total) / F.col("reading_count")
+    return F.try_divide(total, _sound_readings())
 
 
 def _swing(name: str) -> Column:
     return F.sqrt(F.greatest(_mean(f"{name}_squares") - F.pow(_mean(f"{name}_sum"), 2), F.lit(0.0)))
 
 
-def session_features(matches: DataFrame, gap: int = MINUTE, min_readings: int = 10) -> DataFrame:
-    """The `FEATURES` of each session of matched readings that has `min_readings`, enough to show a pattern.
+def session_features(matches: DataFrame, gap: int = MINUTE) -> DataFrame:
+    """The `FEATURES` of every session of matched readings. Its `corrupt_readings` are counted but describe nothing.
 
     The swings are standard deviations. `coupling` is the correlation of magnitude and distance, which is strongly
     negative while the phone really moves with the steps.
     """
-    magnitude, distance = F.least("magnitude", F.lit(_MAX_MAGNITUDE)), F.col("distancefromobject").cast("double")
+    is_sound = F.col("magnitude") <= _MAX_MAGNITUDE
+    magnitude, distance = (F.when(is_sound, F.col(name).cast("double")) for name in ("magnitude", "distancefromobject"))
     terms = {
         "reading_count": F.lit(1),
+        "corrupt_readings": (~is_sound).cast("int"),
         "magnitude_sum": magnitude,
         "magnitude_squares": magnitude * magnitude,
         "distance_sum": distance,
@@ -51,8 +58,7 @@ def session_features(matches: DataFrame, gap: int = MINUTE, min_readings: int =
     readings = valid_matches(matches).withColumnRenamed("accelerometer_user", "user_")
     sums = [F.sum(term).alias(name) for name, term in terms.items()]
     spans = short_spans(readings, "user_", "sensorreadingtime", gap, sums)
-    is_long = F.col("reading_count") >= min_readings
-    sessions = merge_spans(spans, "user_", gap, dict.fromkeys(terms, F.sum), keep=is_long)
+    sessions = merge_spans(spans, "user_", gap, dict.fromkeys(terms, F.sum))
 
     covariance = _mean("products") - _mean("magnitude_sum") * _mean("distance_sum")
     swings = _swing("magnitude") * _swing("distance")
@@ -61,6 +67,7 @@ def session_features(matches: DataFrame, gap: int = MINUTE, min_readings: int =
         F.col("start").alias("session_start"),
         F.col("end").alias("session_end"),
         "reading_count",
+        "corrupt_readings",
         _mean("magnitude_sum").alias("mean_magnitude"),
         _swing("magnitude").alias("magnitude_swing"),
         _mean("distance_sum").alias("mean_distance"),
@@ -93,13 +100,18 @@ def _departure(feature: str, population: Row, prior_sessions: float) -> Column:
     return F.when(variance > 1e-9, (value - expected) / F.sqrt(variance)).otherwise(0.0)
 
 
-def rank_sessions(lake: Lake, matches: DataFrame, prior_sessions: float = 2.0, threshold: float = 2.0) -> DataFrame:
+def rank_sessions(
+    lake: Lake, matches: DataFrame, prior_sessions: float = 2.0, threshold: float = 2.0, min_readings: int = 10
+) -> DataFrame:
     """Score every session against its customer's profile, and rank each customer's sessions, oddest first.
 
     `anomaly_score` is the root mean square of the features' departures, `main_departure` names the greatest,
-    and `is_anomaly` marks a score above `threshold`. The profiles are stored as stepping_profiles.
+    and `is_anomaly` marks a score above `threshold`. The profiles are stored as stepping_profiles. A session with
+    fewer than `min_readings` sound readings shows no pattern: it shapes no profile, and its verdicts are null.
     """
-    sessions = materialize(session_features(matches))
+    described = materialize(session_features(matches))
+    shows_pattern = _sound_readings() >= max(min_readings, 1)
+    sessions = described.where(shows_pattern)
     profiles = lake.save("stepping_profiles", learn_profiles(sessions))
     population = sessions.agg(*_moments()).first()
     squares = {f"_{name}": F.pow(_departure(name, population, prior_sessions), 2) for name in FEATURES}
@@ -112,4 +124,4 @@ def rank_sessions(lake: Lake, matches: DataFrame, prior_sessions: float = 2.0, t
         .withColumns({"is_anomaly": F.col("anomaly_score") > threshold, "_calm": -F.col("anomaly_score")})
     )
     oddest_first = BlockedWindow(["user_"], ["_calm", "session_start"], F.floor(F.col("_calm") * 100))
-    return oddest_first.row_number(scored, "anomaly_rank").drop("_calm")
+    return union_all([oddest_first.row_number(scored, "anomaly_rank").drop("_calm"), described.where(~shows_pattern)])

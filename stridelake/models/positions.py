@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
@@ -16,7 +18,9 @@ from stridelake.sources.scratch import materialize
 
 MEANS = [f"mean_{axis}" for axis in AXES]
 
-# Only corrupt readings get this large. Learning treats greater values as this, so that squared distances stay finite.
+log = logging.getLogger(__name__)
+
+# Only corrupt readings get this large, and their squared distances would overflow.
 _HUGE = 1e100
 
 
@@ -35,11 +39,18 @@ def window_means(
 
 
 def learn_centres(points: DataFrame, count: int, restarts: int = 4) -> list[tuple[float, ...]]:
-    """Up to `count` distinct centres, sorted. k-means can settle in a poor optimum, so the best of several is kept."""
-    if points.isEmpty():
+    """Up to `count` distinct centres, sorted. k-means can settle in a poor optimum, so the best of several is kept.
+
+    Corrupt points are counted in a warning and teach nothing.
+    """
+    is_corrupt = F.greatest(*map(F.abs, MEANS)) > _HUGE
+    sound, corrupt = points.agg(F.count_if(~is_corrupt), F.count_if(is_corrupt)).first()
+    if corrupt:
+        log.warning("%d windows have corrupt means and are not learnt from", corrupt)
+    if not sound:
         return []
-    bounded = points.withColumns({mean: F.greatest(F.least(mean, F.lit(_HUGE)), F.lit(-_HUGE)) for mean in MEANS})
-    vectors = VectorAssembler(inputCols=MEANS, outputCol="features").transform(bounded).select("features")
+    assembler = VectorAssembler(inputCols=MEANS, outputCol="features")
+    vectors = assembler.transform(points.where(~is_corrupt)).select("features")
 
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=count, seed=seed, initSteps=count, tol=1e-3).fit(vectors)

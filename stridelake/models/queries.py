@@ -37,6 +37,6 @@ def phone_position_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return positions.position_clusters(data.motion, data.customers)
 
 
-def motion_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def motion_anomaly_model(spark: SparkSession, data_dir: str, min_readings: int = 10) -> DataFrame:
     """Each consenting customer's sessions, ranked by how far they depart from that customer's usual pattern."""
-    return anomalies.rank_sessions(Lake.scratch(spark), _matches(spark, data_dir))
+    return anomalies.rank_sessions(Lake.scratch(spark), _matches(spark, data_dir), min_readings=min_readings)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from stridelake.activity.motion import active_users
 from stridelake.activity.queries import approx_active_users
 from stridelake.audits.queries import approx_sensor_quantiles
+from stridelake.audits.readings import sensor_quantiles
 from stridelake.functions.instants import DAY, HOUR
 from stridelake.models import anomalies, distance, positions, queries, steps
 from stridelake.schemas import MOTION, TRAINING
@@ -18,7 +19,7 @@ from stridelake.sources.lake import Lake
 from stridelake.sources.landing import CUTOFF
 from stridelake.sql_definitions import definition, with_zone_tables
 from stridelake.streaming.queries import stream_step_scoring
-from tests.support import assert_same_rows, customer, frame, read_rows, run_sql
+from tests.support import assert_same_rows, customer, frame, plan_of, read_rows, run_sql
 
 VALID_MATCHES = "FROM matches WHERE distancefromobject BETWEEN 0 AND 4000 AND magnitude IS NOT NULL"
 
@@ -158,7 +159,7 @@ def test_a_corrupt_axis_does_not_stop_the_clustering(spark):
     readings = [("a", window * 10_000 + tick, x, 0.0, 0.0) for window, x in enumerate(levels) for tick in range(10)]
     motion = frame(spark, readings, "accelerometer_landing")
     rows = positions.position_clusters(motion, frame(spark, [customer("a")], "customer_landing")).collect()
-    assert len(rows) == len(levels) and all(math.isfinite(row.centre_x) for row in rows)
+    assert len(rows) == len(levels) and {row.centre_x for row in rows} == {0.0, 1.0, 2.0, 3.0}
 
 
 def test_planted_odd_sessions_rank_first_for_their_customer(spark, lake):
@@ -175,7 +176,9 @@ def test_planted_odd_sessions_rank_first_for_their_customer(spark, lake):
     rows += [*session("gentle", 77, 4.0), *session("brisk", 77, 1.0), *session("steady", 77, 2.0, swing=0)]
     rows += [*session("newcomer", 0, 2.5), match(5, None, 1.0), match(6, 300, math.nan), match(7, 300, 1e200)]
     ranked = anomalies.rank_sessions(lake, frame(spark, rows, TRAINING)).collect()
-    assert len(ranked) == 124
+    assert len(ranked) == 125
+    (unscored,) = (row for row in ranked if row.anomaly_score is None)
+    assert (unscored.reading_count, unscored.corrupt_readings, unscored.mean_magnitude) == (1, 1, None)
     flagged = {(row.user_, row.session_start, row.anomaly_rank) for row in ranked if row.is_anomaly}
     assert flagged == {(user, 77 * HOUR, 1) for user in ("gentle", "brisk", "steady")}
     assert lake.table("stepping_profiles").count() == 5
@@ -183,8 +186,10 @@ def test_planted_odd_sessions_rank_first_for_their_customer(spark, lake):
 
 def test_each_customers_sessions_are_ranked_by_their_score(spark, any_dir):
     ranked = queries.motion_anomaly_model(spark, any_dir).orderBy("user_", "anomaly_rank").collect()
+    assert [(sum(row.reading_count for row in ranked),)] == select(any_dir, f"SELECT count(*) {VALID_MATCHES}")
+    assert all((row.anomaly_score is None) == (row.reading_count - row.corrupt_readings < 10) for row in ranked)
     for user in {row.user_ for row in ranked}:
-        own = [row for row in ranked if row.user_ == user]
+        own = [row for row in ranked if row.user_ == user and row.anomaly_score is not None]
         assert [row.anomaly_rank for row in own] == list(range(1, len(own) + 1))
         scores = [row.anomaly_score for row in own]
         assert all(map(math.isfinite, scores)) and scores == sorted(scores, reverse=True)
@@ -205,6 +210,14 @@ def test_many_active_users_are_estimated_closely_and_repeats_change_nothing(spar
     assert np.array(estimates[0]) == pytest.approx(np.array([(75_000, 75_000), (75_000, 150_000)]), rel=0.03)
 
 
+def test_quantiles_of_many_files_are_sketched_without_narrowing_the_scan(spark):
+    values = spark.range(0, 2_000_000, numPartitions=100).select((F.col("id") * 7919 % 2_000_000).alias("value"))
+    trainer = values.toDF("distancefromobject")
+    estimates = sensor_quantiles(frame(spark, [], MOTION), trainer)
+    assert "Coalesce" not in plan_of(estimates)
+    assert all(abs(row.estimate - 20_000 * row.percent_point) <= 1000 for row in estimates.collect())
+
+
 def test_quantiles_are_within_their_rank_error(spark, any_dir):
     tables = dict.fromkeys("xyz", "accelerometer_landing") | {"distancefromobject": "step_trainer_landing"}
     estimates = approx_sensor_quantiles(spark, any_dir).orderBy("percent_point").collect()
