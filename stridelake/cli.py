@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,15 +12,17 @@ from stridelake.audits.tables import check_zone_schemas, lost_vital_columns, row
 from stridelake.consent.erasure import closed_share, erase_closed_accounts
 from stridelake.consent.exposure import audit_leaks
 from stridelake.landing.ingest import ingest_feed
+from stridelake.landing.json_tables import register_json_feeds
 from stridelake.maintenance.compaction import TARGET_FILE_BYTES, compact
 from stridelake.maintenance.zone_updates import refresh_zones, update_zones
-from stridelake.plans.build import LANDING_TABLES, build_lake, build_zones
+from stridelake.plans.build import LANDING_TABLES, BuildRefused, build_lake, build_zones
 from stridelake.plans.jobs import ZONE_JOBS, WriteOptions
 from stridelake.ready_made import all_queries
 from stridelake.schemas import FEEDS, ZONE_SCHEMAS
 from stridelake.session import build_session
 from stridelake.sources.lake import Lake
 from stridelake.sources.landing import LandingData
+from stridelake.sources.tables import StoredTable
 from stridelake.streaming.jobs import STREAM_JOBS, start_job
 from stridelake.streaming.landing import take_in_deliveries
 
@@ -28,6 +30,12 @@ from stridelake.streaming.landing import take_in_deliveries
 NEEDS_ATTENTION = 3
 
 
+def _list_superseded(tables: Iterable[StoredTable]) -> None:
+    for table in tables:
+        for folder in table.unused_folders():
+            print("superseded", folder)
+
+
 def _ingest(lake: Lake, arguments: Namespace) -> None:
     """Load one feed's JSON files into its landing table."""
     ingest_feed(lake, arguments.landing_folder, FEEDS[arguments.feed])
@@ -37,15 +45,24 @@ def _job(lake: Lake, arguments: Namespace) -> None:
     """Run one of the five zone jobs."""
     options = dict(pair.split("=", 1) for pair in arguments.input) | ({"once": True} if arguments.once else {})
     path = arguments.output_path or lake.path(arguments.table)
+    if arguments.output_path:
+        lake.note_output(arguments.table, path)
     ZONE_JOBS[arguments.table](lake.spark, lake.database, path, options=WriteOptions(arguments.partition_by), **options)
+    _list_superseded([lake.find(arguments.table, path)])
 
 
-def _build(lake: Lake, arguments: Namespace) -> None:
+def _build(lake: Lake, arguments: Namespace) -> int:
     """Build all zone tables, from JSON files if a landing folder is given and else from the landing tables."""
-    if arguments.landing_folder:
-        build_lake(lake.spark, lake.database, arguments.landing_folder, lake.root, arguments.build_id)
-    else:
-        build_zones(lake, arguments.build_id)
+    try:
+        if arguments.landing_folder:
+            build_lake(lake.spark, lake.database, arguments.landing_folder, lake.root, arguments.build_id)
+        else:
+            build_zones(lake, arguments.build_id)
+    except BuildRefused as refusal:
+        print(refusal)
+        return NEEDS_ATTENTION
+    _list_superseded(lake.stored_tables())
+    return 0
 
 
 def _update(lake: Lake, arguments: Namespace) -> None:
@@ -59,13 +76,16 @@ def _update(lake: Lake, arguments: Namespace) -> None:
 
 def _stream(lake: Lake, arguments: Namespace) -> None:
     """Keep one table current from delivered Parquet files, resuming where the last run stopped."""
-    start_job(lake, arguments.table, arguments.inbox, arguments.every).awaitTermination()
+    options = {name: vars(arguments)[name] for name in ("every", "disorder", "model_path")}
+    given = {name: value for name, value in options.items() if value is not None}
+    start_job(lake, arguments.table, arguments.inbox, **given).awaitTermination()
 
 
 def _refresh(lake: Lake, arguments: Namespace) -> None:
     """Carry a full customer export through all zone tables."""
     changes = refresh_zones(lake, lake.spark.read.parquet(arguments.export), arguments.name)
     print(changes.count(), "training rows changed")
+    _list_superseded(map(lake.open, ZONE_SCHEMAS))
 
 
 def _erase(lake: Lake, arguments: Namespace) -> int:
@@ -83,7 +103,7 @@ def _erase(lake: Lake, arguments: Namespace) -> int:
 
 
 def _compact(lake: Lake, arguments: Namespace) -> None:
-    """Merge the small files of a table that grows by appends."""
+    """Purge a table's superseded rows and merge its small files."""
     print("compacted" if compact(lake.open(arguments.table), arguments.target_file_bytes) else "nothing to compact")
 
 
@@ -128,6 +148,7 @@ def _parser() -> ArgumentParser:
     parser.add_argument("--database", required=True, help="the catalog database of the lake's tables")
     parser.add_argument("--root", required=True, help="the folder under which the lake's tables are stored")
     parser.add_argument("--landing-tables", help="a folder of Parquet landing tables to register first")
+    parser.add_argument("--landing-json", help="a folder of JSON feeds to register in place as the landing tables")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(run: Callable[[Lake, Namespace], int | None]) -> ArgumentParser:
@@ -158,6 +179,8 @@ def _parser() -> ArgumentParser:
     stream.add_argument("table", choices=STREAM_JOBS)
     stream.add_argument("--inbox", required=True, help="holds one subfolder of Parquet files per landing table")
     stream.add_argument("--every", help="keep running, with a batch at this interval, such as '15 minutes'")
+    stream.add_argument("--disorder", type=int, help="for the training table: milliseconds a file may be out of turn")
+    stream.add_argument("--model-path", help="for accelerometer_scored, which needs it: the saved step model")
 
     refresh, erase = command(_refresh), command(_erase)
     erase.add_argument("--max-closed-share", type=float, default=0.5, help="refuse an export that lacks more accounts")
@@ -193,4 +216,6 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     lake.register_all()
     if arguments.landing_tables:
         LandingData(spark, arguments.landing_tables).attach(lake, *LANDING_TABLES)
+    if arguments.landing_json:
+        register_json_feeds(lake, arguments.landing_json)
     return arguments.run(lake, arguments) or 0

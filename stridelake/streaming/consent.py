@@ -8,6 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType
 
 from stridelake.consent.reconcile import apply_consent_changes, consent_changes
+from stridelake.functions.instants import WEEK
+from stridelake.maintenance.periods import PeriodIndex, listed, read_periods
 from stridelake.maintenance.upsert import upsert_first
 from stridelake.operators.joins import lookup_join
 from stridelake.operators.rows import present, union_all
@@ -16,26 +18,35 @@ from stridelake.schemas import BIGINT, STRING, TRUSTED_MOTION, schema_of
 from stridelake.session import side_by_side
 from stridelake.sources.lake import Lake
 from stridelake.sources.scratch import materialized
-from stridelake.sources.tables import SHARDS
+from stridelake.sources.tables import SHARDS, by_period
 from stridelake.streaming.runner import start_batches
 
 CURRENT_CONSENT = schema_of(user_=STRING, lastupdatedate=BIGINT, consenting=BooleanType())
 
 
-def follow_consent(lake: Lake, customers: DataFrame, motion: DataFrame, every: str | None = None) -> StreamingQuery:
+def follow_consent(
+    lake: Lake, customers: DataFrame, motion: DataFrame, every: str | None = None, purge: bool | None = None
+) -> StreamingQuery:
     """Keep in accelerometer_trusted all readings of the users whose newest records consent, and no others.
 
     The table current_consent has each user's newest statement; on a tie refusal wins. Every reading is also kept
-    in accelerometer_received, from which a late consent is backfilled. A withdrawal deletes the user's trusted
-    readings and rewrites only the segments that held them.
+    in accelerometer_received, from which a late consent is backfilled; only the weeks in which those users have
+    readings are opened. A withdrawal hides the user's trusted readings at once. With `purge` they leave the files
+    in the same batch, which is the default for a run that catches up and ends. A stream that keeps running purges
+    during its upkeep, so that a batch writes only what it adds.
     """
+    purge = every is None if purge is None else purge
     statements = lake.growing("current_consent", CURRENT_CONSENT)
-    received = lake.growing("accelerometer_received", TRUSTED_MOTION)
+    received = lake.growing("accelerometer_received", TRUSTED_MOTION, by_period("timestamp_", WEEK))
+    weeks = PeriodIndex(lake, "accelerometer_received_weeks", "user_", "timestamp_", WEEK)
     trusted = lake.growing("accelerometer_trusted", TRUSTED_MOTION, SHARDS)
 
     def keep_readings(batch: DataFrame, load: str) -> None:
         received.append(batch.where(~present("consenting")).select(*TRUSTED_MOTION.names), load)
 
+    def note_weeks(batch: DataFrame, load: str) -> None:
+        weeks.note(batch.where(~present("consenting")), load)
+
     def note_statements(batch: DataFrame, load: str) -> None:
         newest_first = [F.desc_nulls_last("lastupdatedate"), "consenting"]
         upsert_first(statements, batch.where(present("consenting")), ["user_"], newest_first, load)
@@ -44,14 +55,16 @@ def follow_consent(lake: Lake, customers: DataFrame, motion: DataFrame, every: s
         return statements.read(F.col("consenting"), before).select("user_")
 
     def apply(batch: DataFrame, load: str) -> None:
-        side_by_side(lake.spark, lambda step: step(batch, load), [keep_readings, note_statements])
+        side_by_side(lake.spark, lambda step: step(batch, load), [keep_readings, note_weeks, note_statements])
         admitted = lookup_join(received.written_by(load), consenting(), ["user_"], "left_semi")
         with materialized(consent_changes(consenting(before=load), consenting())) as changes:
-            apply_consent_changes(trusted, changes, received.read(before=load), admitted, load)
-        trusted.vacuum()
+            history = read_periods(received, "timestamp_", WEEK, listed(weeks.of(changes.where("granted"))), load)
+            apply_consent_changes(trusted, changes, history, admitted, load, purge)
+        if purge:
+            trusted.vacuum()
 
     records = customers.where(present("email")).select(
         F.col("email").alias("user_"), "lastupdatedate", consents().alias("consenting")
     )
     both = union_all([motion.select(*TRUSTED_MOTION.names), records])
-    return start_batches(both, apply, [statements, received, trusted], every)
+    return start_batches(both, apply, [statements, received, weeks.table, trusted], every)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -12,16 +13,14 @@ from stridelake.sources import files
 from stridelake.sources.lake import Lake
 from stridelake.sources.landing import LANDING_SCHEMAS
 from stridelake.sources.scratch import materialize
-from stridelake.streaming import consent, readings, zones
+from stridelake.streaming import consent, matching, readings, zones
 from stridelake.streaming.runner import read_deliveries
 
 
 def _match_readings(
-    lake: Lake, trainer: DataFrame, motion: DataFrame, curated: DataFrame, every: str | None = None
+    lake: Lake, trainer: DataFrame, motion: DataFrame, curated: DataFrame, **options: Any
 ) -> StreamingQuery:
-    history = lake.find("accelerometer_trusted")
-    owners = materialize(with_holders(curated))
-    return zones.match_readings(lake, trainer, motion, owners, motion_like=history and history.read(), every=every)
+    return matching.match_readings(lake, trainer, motion, materialize(with_holders(curated)), **options)
 
 
 # Each table's job and its inputs. Landing tables are streamed; the others are read as they are when the job starts.
@@ -38,11 +37,15 @@ STREAM_JOBS: dict[str, tuple[Callable[..., StreamingQuery], list[str]]] = {
     "accelerometer_deduplicated": (readings.drop_resends, ["accelerometer_landing", "customer_trusted"]),
     "hourly_motion": (readings.total_by_hour, ["accelerometer_landing", "customer_trusted"]),
     "trainer_sessions": (readings.track_sessions, ["step_trainer_landing"]),
+    "accelerometer_scored": (readings.detect_steps, ["accelerometer_landing", "customer_trusted"]),
 }
 
 
-def start_job(lake: Lake, table: str, inbox: str, every: str | None = None) -> StreamingQuery:
-    """Start the job that keeps `table` current. `inbox` has one subfolder of Parquet files per landing table."""
+def start_job(lake: Lake, table: str, inbox: str, **options: Any) -> StreamingQuery:
+    """Start the job that keeps `table` current. `inbox` has one subfolder of Parquet files per landing table.
+
+    `options` go to the job: `every` for all, and its own, such as `disorder` or `model_path`.
+    """
 
     def source(name: str) -> DataFrame:
         if name in LANDING_SCHEMAS:
@@ -50,4 +53,4 @@ def start_job(lake: Lake, table: str, inbox: str, every: str | None = None) -> S
         return lake.table(name)
 
     job, inputs = STREAM_JOBS[table]
-    return job(lake, *map(source, inputs), every=every)
+    return job(lake, *map(source, inputs), **options)

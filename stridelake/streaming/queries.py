@@ -15,7 +15,7 @@ from stridelake.sources import files
 from stridelake.sources.lake import Lake
 from stridelake.sources.landing import CUTOFF, LandingData, two_loads
 from stridelake.sources.scratch import materialize
-from stridelake.streaming import consent, landing, readings, zones
+from stridelake.streaming import consent, landing, matching, readings, zones
 from stridelake.streaming.runner import replay
 
 
@@ -73,11 +73,7 @@ def stream_machine_learning_curated(spark: SparkSession, data_dir: str) -> DataF
     """The training rows whose two readings landed within a day of each other, from a join of both streams."""
     lake, data = Lake.scratch(spark), LandingData(spark, data_dir)
     owners = materialize(with_holders(curated_serials(data.customers, data.motion)))
-    replay(
-        lake,
-        [data.trainer, data.motion],
-        lambda trainer, motion: zones.match_readings(lake, trainer, motion, owners, motion_like=data.motion),
-    )
+    replay(lake, [data.trainer, data.motion], lambda *streams: matching.match_readings(lake, *streams, owners))
     return lake.growing("machine_learning_curated", TRAINING).read()
 
 
@@ -87,9 +83,12 @@ def stream_consent_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     replay(
         lake,
         [data.customers.unionByName(data.export), data.motion],
-        lambda customers, motion: consent.follow_consent(lake, customers, motion),
+        lambda customers, motion: consent.follow_consent(lake, customers, motion, purge=False),
     )
-    return lake.growing("accelerometer_trusted", TRUSTED_MOTION).read()
+    trusted = lake.growing("accelerometer_trusted", TRUSTED_MOTION)
+    trusted.purge()
+    trusted.vacuum()
+    return trusted.read()
 
 
 def stream_reading_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,17 +14,19 @@ from pyspark.sql.streaming import StreamingQuery
 from stridelake.activity.motion import intensity_totals, mean_magnitude, merged_intensity_totals
 from stridelake.functions.instants import DAY, HOUR, MINUTE, WEEK, at_most_after, period_start
 from stridelake.functions.sensors import AXES
+from stridelake.maintenance.periods import covering, listed, period_of
 from stridelake.maintenance.upsert import upsert_first
 from stridelake.models import steps
-from stridelake.operators.joins import fits_broadcast, keep_keys, lookup_join
+from stridelake.operators.joins import keep_keys, lookup_join
 from stridelake.operators.rows import present
+from stridelake.operators.sieve import sieve
 from stridelake.operators.spans import merge_spans, short_spans, split_at_blocks
-from stridelake.plans.zones import of_consenting_users
+from stridelake.plans.zones import consenting_users, of_consenting_users
 from stridelake.schemas import BIGINT, DOUBLE, INT, MOTION, STRING, TRUSTED_MOTION, extended, schema_of
 from stridelake.session import side_by_side
 from stridelake.sources.lake import Lake
-from stridelake.sources.scratch import materialized
-from stridelake.sources.tables import by_period
+from stridelake.sources.scratch import materialize, materialized, working_tables
+from stridelake.sources.tables import by_period, is_among
 from stridelake.streaming.runner import start_batches
 
 DELIVERED_MOTION = extended(MOTION, landedat=BIGINT)
@@ -58,17 +60,20 @@ def drop_resends(lake: Lake, motion: DataFrame, customers: DataFrame, every: str
     A resend is recognised however late it comes. Within one delivery the least axes win.
     """
     table = lake.growing("accelerometer_deduplicated", DELIVERED_MOTION, by_period("timestamp_", DAY))
-    instant = F.col("timestamp_")
-    minute = instant - instant % MINUTE
+    table.sorted_by = ["timestamp_"]
+    users, minute = materialize(consenting_users(customers)), period_of("timestamp_", MINUTE)
 
     def apply(batch: DataFrame, load: str) -> None:
-        # Late readings touch many stored days but few of their minutes, and only those need to be shuffled.
-        with materialized(batch.select("user_", minute.alias("minute")).distinct()) as touched:
-            rivals = table.read(table.partitions_of(touched.withColumnRenamed("minute", "timestamp_")))
-            if fits_broadcast(touched):
-                rivals = keep_keys(rivals.withColumn("minute", minute), touched).drop("minute")
-            trusted = of_consenting_users(batch, customers)
-            upsert_first(table, trusted, ["timestamp_", "user_"], ["landedat", *AXES], load, rivals)
+        # Late readings touch many stored days but little of each. The files are in order of time, so the scan skips
+        # the other hours, and only the minutes in which a user has a new reading are shuffled.
+        with working_tables() as store:
+            touched = store(batch.select("user_", minute).distinct())
+            hours = listed(touched.select(period_of("period", HOUR // MINUTE)))
+            days = {int(hour * HOUR / DAY) for hour in hours}
+            stored = table.read(is_among("period", days) & covering("timestamp_", HOUR, hours))
+            rivals, _ = sieve(stored.select("*", minute), touched, touched.columns, store)
+            trusted = lookup_join(batch, users, ["user_"], "left_semi")
+            upsert_first(table, trusted, ["timestamp_", "user_"], ["landedat", *AXES], load, rivals.drop("period"))
 
     return start_batches(motion.where(present("timestamp_")), apply, [table], every)
 

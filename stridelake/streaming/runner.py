@@ -11,12 +11,12 @@ from pyspark.sql.types import StructType
 
 from stridelake.maintenance.compaction import compact
 from stridelake.operators.rows import union_all
-from stridelake.session import session_settings, side_by_side
+from stridelake.session import side_by_side
 from stridelake.sources import files
 from stridelake.sources.lake import Lake
 from stridelake.sources.tables import StoredTable, batch_load
 
-# After this many batches a stream compacts its tables, and frees the files that as many versions have not used.
+# After this many batches a stream purges and compacts its tables, and frees the files of older versions.
 UPKEEP_BATCHES = 50
 
 
@@ -49,19 +49,12 @@ def start_batches(
                 compact(table)
                 table.vacuum(keep_versions=UPKEEP_BATCHES)
 
-    writer = (
+    return (
         stream.writeStream.foreachBatch(process)
         .option("checkpointLocation", files.join(main.path, "_checkpoint"))
         .trigger(**({"availableNow": True} if every is None else {"processingTime": every}))
+        .start()
     )
-    # State keeps its number of partitions for good and is not adapted. Unless the session names one, use the cores.
-    spark, partitions = main.spark, "spark.sql.shuffle.partitions"
-    settings = {
-        partitions: spark.conf.get(partitions, None) or str(spark.sparkContext.defaultParallelism),
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    }
-    with session_settings(spark, settings):
-        return writer.start()
 
 
 def replay(lake: Lake, tables: Sequence[DataFrame], start: Callable[..., StreamingQuery], deliveries: int = 3) -> None:

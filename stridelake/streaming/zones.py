@@ -5,17 +5,16 @@ Batch boundaries and restarts never affect the tables. `every` is explained at `
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stridelake.functions.instants import DAY, HOUR
 from stridelake.maintenance.upsert import merge_customers, upsert_first
-from stridelake.operators.joins import fits_broadcast, lookup_join
-from stridelake.operators.rows import repeat_rows
+from stridelake.operators.joins import lookup_join
 from stridelake.plans import zones
-from stridelake.schemas import BIGINT, CURATED_CUSTOMER, CUSTOMER, TRAINER, TRAINING, TRUSTED_MOTION, extended
+from stridelake.schemas import BIGINT, CURATED_CUSTOMER, CUSTOMER, TRAINER, TRUSTED_MOTION, extended
 from stridelake.sources.lake import Lake
+from stridelake.sources.scratch import materialize
 from stridelake.sources.tables import SHARDS
 from stridelake.streaming.runner import start_batches
 
@@ -31,9 +30,10 @@ def trust_customers(lake: Lake, customers: DataFrame, every: str | None = None)
 def trust_motion(lake: Lake, motion: DataFrame, customers: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append to accelerometer_trusted the phone readings of those who consent in the static `customers`."""
     table = lake.growing("accelerometer_trusted", TRUSTED_MOTION)
+    users = materialize(zones.consenting_users(customers))
 
     def apply(batch: DataFrame, load: str) -> None:
-        table.append(zones.trusted_motion(batch, customers), load)
+        table.append(lookup_join(batch, users, ["user_"], "left_semi"), load)
 
     return start_batches(motion.select(*TRUSTED_MOTION.names), apply, [table], every)
 
@@ -59,47 +59,3 @@ def trust_trainer_readings(
         table.append(zones.trusted_trainer_readings(batch, curated, once), load)
 
     return start_batches(trainer.select(*TRAINER.names), apply, [table], every)
-
-
-def _with_arrival(readings: DataFrame, name: str, disorder: int) -> DataFrame:
-    # A watermark starts at the epoch and drops what is not after it, so arrivals are moved well clear of that.
-    arrival = F.timestamp_millis(F.col("landedat") + 36_500 * DAY)
-    return readings.withColumn(name, arrival).drop("landedat").withWatermark(name, f"{disorder} milliseconds")
-
-
-def _interval(milliseconds: int) -> Column:
-    return F.expr(f"INTERVAL {milliseconds} MILLISECONDS")
-
-
-def match_readings(
-    lake: Lake,
-    trainer: DataFrame,
-    motion: DataFrame,
-    owners: DataFrame,
-    patience: int = DAY,
-    disorder: int = HOUR,
-    motion_like: DataFrame | None = None,
-    every: str | None = None,
-) -> StreamingQuery:
-    """Join the two reading streams into machine_learning_curated, whichever side of a match lands first.
-
-    `owners` comes from `zones.with_holders`. A reading waits `patience` milliseconds of arrival time for its
-    partners and is then forgotten. The watermark follows `landedat`, not the devices' unreliable clocks, and allows
-    for files that are seen up to `disorder` out of turn. `motion_like` is a static table with the stream's hot users.
-    """
-    table = lake.growing("machine_learning_curated", TRAINING)
-    if fits_broadcast(owners):
-        # Readings of other serials can never match. Without a shuffle to pay for, keep them out of the state.
-        trainer = lookup_join(trainer, owners, ["serialnumber"], "left_semi")
-    phone = _with_arrival(zones.on_own_trainer(motion, owners, motion_like), "phone_arrival", disorder)
-    device = _with_arrival(trainer, "trainer_arrival", disorder)
-    arrival, wait = F.col("trainer_arrival"), _interval(patience)
-    pairs = device.join(phone, zones.MATCH_KEYS).where(F.col("phone_arrival").between(arrival - wait, arrival + wait))
-
-    def apply(batch: DataFrame, load: str) -> None:
-        if table.has_load(load):
-            # The join saves its state only if the batch is computed.
-            batch.write.format("noop").mode("append").save()
-        table.append(repeat_rows(batch, "holders"), load)
-
-    return start_batches(zones.as_training_rows(pairs, "holders"), apply, [table], every)

@@ -8,6 +8,7 @@ import pytest
 
 from stridelake import cli
 from stridelake.schemas import FEEDS, ZONE_SCHEMAS
+from stridelake.sources import files
 from tests.support import customer, write_tables
 
 
@@ -18,7 +19,7 @@ def run(spark, tmp_path):
     return lambda *command: cli.main(["--database", f"cli_{uuid.uuid4().hex}", *root, *command], spark)
 
 
-def test_build_query_audit_and_erase(run, tmp_path, capsys):
+def test_build_query_audit_and_erase(run, tmp_path, capsys, monkeypatch):
     feeds = {
         "customer": [{"email": email, "serialNumber": "S", "shareWithResearchAsOfDate": 1} for email in "ab"],
         "accelerometer": [{"user": "a", "timeStamp": 1}, {"user": "b", "timeStamp": 2}],
@@ -38,8 +39,7 @@ def test_build_query_audit_and_erase(run, tmp_path, capsys):
     assert run("job", "machine_learning_curated", "--once") == 0
     assert "rows=1" in training_rows()
     run("unused", "--keep-versions", "1")
-    (superseded,) = capsys.readouterr().out.splitlines()
-    assert "/machine_learning_curated/write-" in superseded
+    assert capsys.readouterr().out == ""
     assert run("audit") == 0
 
     export = write_tables(tmp_path / "export", customer_refresh=[customer("b")])
@@ -55,6 +55,13 @@ def test_build_query_audit_and_erase(run, tmp_path, capsys):
     report = capsys.readouterr().out
     assert "customer_landing.sharewithresearchasofdate is null in every row" in report
     assert re.search(r"\|customer_trusted +\|customer_landing\|1 +\|1 +\|1 ", report)
+    assert run("build") == cli.NEEDS_ATTENTION
+    assert "nothing was built" in capsys.readouterr().out
+
+    monkeypatch.setattr(files, "_made_in_this_run", set())
+    run("job", "customer_trusted")
+    (superseded,) = capsys.readouterr().out.splitlines()
+    assert re.fullmatch("superseded .*/customer_trusted/_writes/write-.*", superseded)
 
 
 def test_update_compact_and_refresh(run, tmp_path, capsys):
@@ -71,8 +78,8 @@ def test_update_compact_and_refresh(run, tmp_path, capsys):
     run("compact", "accelerometer_trusted")
     run("--landing-tables", folder, "refresh", f"{folder}/customer_refresh.parquet", "--name", "april")
     assert capsys.readouterr().out.splitlines() == [
-        "landed before 5",
-        "landed before 10",
+        "landed before 5/5/5",
+        "landed before 5/10/5",
         "nothing new has landed",
         "compacted",
         "1 training rows changed",

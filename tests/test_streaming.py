@@ -1,16 +1,15 @@
 """The streaming jobs: stops in the middle of a batch, runs without new files, and hand-made arrival orders."""
 
-import json
-
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from stridelake.functions.instants import DAY, HOUR, MINUTE
+from stridelake.models import steps
 from stridelake.plans.zones import curated_serials, trusted_customers, with_holders
 from stridelake.schemas import FEEDS
-from stridelake.sources.landing import LANDING_SCHEMAS
+from stridelake.sources.landing import CUTOFF, LANDING_SCHEMAS
 from stridelake.sql_definitions import definition
-from stridelake.streaming import consent, landing, readings, runner, zones
+from stridelake.streaming import consent, landing, matching, readings, runner, zones
 from stridelake.streaming.runner import read_deliveries, replay
 from tests import line_rules
 from tests.support import (
@@ -20,6 +19,7 @@ from tests.support import (
     data_files,
     frame,
     read_rows,
+    rows_in_files,
     stop_at_commit,
 )
 
@@ -93,7 +93,7 @@ JOBS = {
     ),
     "machine_learning_curated": lambda lake, data: (
         [data.trainer, data.motion],
-        lambda trainer, motion: zones.match_readings(lake, trainer, motion, with_holders(curated(data))),
+        lambda trainer, motion: matching.match_readings(lake, trainer, motion, with_holders(curated(data))),
         ("streaming", "matches_landed_within_a_day"),
     ),
     "accelerometer_deduplicated": lambda lake, data: (
@@ -167,10 +167,56 @@ def test_the_stream_join_waits_exactly_a_day_and_then_forgets(spark, lake, tmp_p
     for landedat in (5 * DAY, 5 * DAY + HOUR):
         trainer.deliver((3, "S", 0, landedat))
         motion.deliver(("a", 4, 0.0, 0.0, 0.0, landedat))
-    query = zones.match_readings(lake, trainer.stream(), motion.stream(), owners)
-    query.awaitTermination()
+    matching.match_readings(lake, trainer.stream(), motion.stream(), owners).awaitTermination()
     assert_same_rows(lake.table("machine_learning_curated").select("sensorreadingtime"), [(1,)])
-    assert json.loads(query.lastProgress.json)["stateOperators"][0]["numRowsTotal"] == 4
+    assert lake.table("step_trainer_waiting").count() == lake.table("accelerometer_waiting").count() == 2
+
+
+def test_a_file_out_of_turn_is_matched_or_else_set_aside(spark, lake, tmp_path, salted, caplog):
+    trainer, motion = Inbox(spark, tmp_path, "step_trainer_landing"), Inbox(spark, tmp_path, "accelerometer_landing")
+    owners = frame(spark, [("a", "S", 1)], "email string, serialnumber string, holders long")
+    trainer.deliver((1, "S", 0, 0), (2, "S", 0, 5 * DAY), (3, "S", 0, 5 * DAY + 2 * HOUR), (2, "other", 0, 5 * DAY))
+    motion.deliver(("a", 4, 0.0, 0.0, 0.0, 5 * DAY + 2 * HOUR))
+    motion.deliver(("a", 1, 0.0, 0.0, 0.0, 0), ("a", 2, 0.0, 0.0, 0.0, 5 * DAY))
+    matching.match_readings(lake, trainer.stream(), motion.stream(), owners).awaitTermination()
+    assert_same_rows(lake.table("machine_learning_curated").select("sensorreadingtime"), [(2,)])
+    assert_same_rows(lake.table("accelerometer_out_of_turn").select("timestamp_"), [(1,)])
+    assert lake.table("step_trainer_waiting").count() == 2 and "1 readings of batch 1" in caplog.text
+
+
+def test_scoring_survives_stops(lake, awkward):
+    usable = steps.scorable_motion(awkward.motion, awkward.customers)
+    model_path = steps.train_step_model(lake, usable, awkward.labels, steps.PHONE_FEATURES, CUTOFF)
+
+    def start(motion):
+        return readings.detect_steps(lake, motion, awkward.customers, model_path)
+
+    replay_with_stops(lake, [awkward.motion], start, "accelerometer_scored")
+    at_once = steps.score_steps(usable, steps.load_step_model(lake.spark, model_path))
+    assert_same_rows(lake.table("accelerometer_scored"), at_once.drop("step_probability"))
+
+
+def test_a_batch_that_changes_one_row_writes_about_one_row(spark, lake, tmp_path):
+    customers, motion = Inbox(spark, tmp_path, "customer_landing"), Inbox(spark, tmp_path, "accelerometer_landing")
+    everyone = [customer(f"u{number}", lastupdatedate=1) for number in range(50)]
+    jobs = {
+        "customer_trusted": lambda: zones.trust_customers(lake, customers.stream()),
+        "accelerometer_trusted": lambda: consent.follow_consent(lake, customers.stream(), motion.stream(), purge=False),
+        "accelerometer_deduplicated": lambda: readings.drop_resends(lake, motion.stream(), lake.table("customer_trusted")),
+    }
+    deliveries = [
+        (everyone, [(record["email"], 1, 0.0, 0.0, 0.0, 5) for record in everyone]),
+        ([customer("u1", registered=1), customer("u2", consent=None, lastupdatedate=2)], [("u3", 1, 1.0, 0.0, 0.0, 4)]),
+    ]
+    for records, rows in deliveries:
+        customers.deliver(*records)
+        motion.deliver(*rows)
+        before = data_files(lake.root)
+        for start in jobs.values():
+            start().awaitTermination()
+    for name in jobs:
+        assert rows_in_files(data_files(lake.path(name)).keys() - before.keys()) == 2
+        assert lake.table(name).count() == 50
 
 
 def test_a_long_running_stream_keeps_its_table_small(spark, lake, tmp_path, monkeypatch):
