@@ -12,9 +12,9 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.llm.sieve import sieve
 from stridelake.operators.joins import lookup_join
 from stridelake.operators.rows import keep_first
+from stridelake.operators.sieve import sieve
 from stridelake.sources.scratch import materialize
 
 Keep = Literal["smallest", "largest"]
@@ -59,7 +59,7 @@ def mark_exact_duplicates(
     groups = _groups(rows, ["hash"])
     marked = lookup_join(rows, groups, ["hash"], "left")
 
-    suspects, _ = sieve(hashed, groups, "hash")
+    suspects, _ = sieve(hashed, groups, ["hash"])
     collisions = materialize(_repeated(suspects.select("hash", "content").distinct()))
     if not collisions.isEmpty():
         colliding = materialize(lookup_join(suspects, collisions, ["hash"], like=rows).withColumn("row", row))
@@ -84,7 +84,7 @@ def drop_exact_duplicates(docs: DataFrame, keep: Keep = "smallest") -> DataFrame
     """
     blank = F.when(F.col("text").isNotNull(), F.lit(""))
     hashed = _hashed(docs, _rank(keep), F.struct("*").withField("text", blank).alias("doc"))
-    suspects, unique = sieve(hashed, _repeated(hashed), "hash")
+    suspects, unique = sieve(hashed, _repeated(hashed), ["hash"])
     kept = unique.unionByName(keep_first(suspects, ["hash", "content"], ["rank", F.col("doc").cast("string")]))
     text = F.when(F.col("doc.text").isNotNull(), F.col("content").cast("string"))
     return kept.select(F.col("doc").withField("text", text).alias("doc")).select("doc.*")

@@ -18,10 +18,10 @@ from stridelake.llm.arrays import Batches, slices
 from stridelake.llm.chosen_paths import ChosenPaths, candidate_edges, sample_tokens
 from stridelake.llm.components import components
 from stridelake.llm.neighbourhoods import exact_links
-from stridelake.llm.sieve import sieve
 from stridelake.llm.words import long_id, readable, shingles
 from stridelake.operators.joins import lookup_join
 from stridelake.operators.rows import keep_first
+from stridelake.operators.sieve import sieve
 from stridelake.sources.scratch import materialize, working_tables
 
 BLOCK_SHINGLES = 500_000
@@ -53,7 +53,7 @@ def _linked_texts(docs: DataFrame, width: int, search: ChosenPaths, block_shingl
         texts = store(_distinct_texts(docs, width, search.seed))
         nodes = texts.drop("samples", "signature")
         candidates = store(nodes.join(components(candidate_edges(texts, search, store), store), "node"))
-        wanted, _ = sieve(docs.select(_digest(), readable()), candidates, "digest")
+        wanted, _ = sieve(docs.select(_digest(), readable()), candidates, ["digest"], store)
         bodies = store(wanted.dropDuplicates(["digest"]).join(candidates, "digest").drop("digest", "doc_id"))
 
         findings = exact_links(bodies, search.threshold, width, block_shingles, store)
@@ -91,7 +91,7 @@ def jaccard_join(
 def drop_near_duplicates(docs: DataFrame, width: int = 5, search: ChosenPaths = ChosenPaths()) -> DataFrame:
     """One row of each class of `jaccard_join`, that with the smallest id, with all its columns whatever their names."""
     linked = _linked_texts(docs, width, search, BLOCK_SHINGLES)
-    suspects, alone = sieve(docs.select(_digest(), F.struct("*").alias("doc")), linked, "digest")
+    suspects, alone = sieve(docs.select(_digest(), F.struct("*").alias("doc")), linked, ["digest"])
     order = [F.asc_nulls_last("doc.doc_id"), F.xxhash64(F.col("doc").cast("string"))]
     kept = keep_first(suspects, ["digest"], order).join(linked.where(~F.col("first")), "digest", "left_anti")
     return alone.unionByName(kept).select("doc.*")

@@ -7,7 +7,6 @@ from hypothesis import strategies as st
 
 from stridelake.llm.arrays import slices
 from stridelake.llm.components import components
-from stridelake.llm.sieve import sieve
 from stridelake.llm.words import ALPHANUMERIC, Words, readable, shingles
 from stridelake.sources.scratch import working_tables
 
@@ -44,12 +43,6 @@ def test_broken_utf8_is_made_readable(spark):
     assert spark.sql("SELECT CAST(X'61FF62' AS STRING) AS text").select(readable()).first().text == "a\ufffdb"
 
 
-def test_a_sieve_passes_all_wanted_keys_and_few_others(spark):
-    maybe, others = sieve(spark.range(20_000), spark.range(0, 20_000, 10), "id")
-    passed = {row.id for row in maybe.collect()}
-    assert passed >= set(range(0, 20_000, 10)) and len(passed) < 2020 and others.count() == 20_000 - len(passed)
-
-
 def test_components_of_a_long_chain_and_a_star(spark):
     chain = np.random.default_rng(0).permutation(300).tolist()
     edges = [*zip(chain, chain[1:]), *((2000, node) for node in range(1000, 1500))]
