@@ -20,6 +20,7 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: i
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES
         for start, end in pairwise([*run_starts(np.cumsum(sizes) // max_bytes), len(batch)]):
             yield batch.slice(start, end - start)
+        pa.default_memory_pool().release_unused()
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:
@@ -37,7 +38,9 @@ def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The ranges `start, ..., start + length - 1`, one after another."""
     offsets = offsets_of(lengths)
-    return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
+    values = np.repeat(starts - offsets[:-1], lengths)
+    values += np.arange(offsets[-1])
+    return values
 
 
 def owners(offsets: np.ndarray) -> np.ndarray:

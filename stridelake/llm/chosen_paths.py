@@ -20,13 +20,14 @@ from pyspark.sql import functions as F
 
 from stridelake.llm.arrays import Batches, as_binary
 from stridelake.llm.components import EDGES, stars
-from stridelake.operators.joins import lookup_join
+from stridelake.operators.joins import fits_broadcast, lookup_join
 from stridelake.operators.rows import union_all
 from stridelake.sources.scratch import Store
 
 SAMPLES = 128
 
 _DENSITY_PROBES = 12
+_COMPARISONS_AT_ONCE = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -86,7 +87,8 @@ def _split(members: DataFrame, threshold: float) -> DataFrame:
     branches = (F.pmod(F.xxhash64("path"), F.lit(1 << 20)) < extra * (1 << 20)).cast("int") + int(sure)
     chosen = F.pmod(F.xxhash64("path", "branch"), F.lit(SAMPLES)).cast("int")
     branched = members.withColumn("branch", F.explode(F.sequence(F.lit(1), branches)))
-    return branched.select("node", F.xxhash64("path", "branch", _sample(F.col("samples"), chosen)).alias("path"))
+    child = F.xxhash64("path", "branch", _sample(F.col("samples"), chosen))
+    return branched.select("node", "samples", child.alias("path"))
 
 
 def _dense(members: DataFrame, min_agreement: int) -> DataFrame:
@@ -103,6 +105,13 @@ def _dense(members: DataFrame, min_agreement: int) -> DataFrame:
     return buckets.where(enough & F.forall("probes", resembles_first)).select("path")
 
 
+def _agreements(signatures: np.ndarray) -> np.ndarray:
+    """How many samples each two signatures share. A large bucket is compared a few samples at a time."""
+    by_sample, step = np.ascontiguousarray(signatures.T), _COMPARISONS_AT_ONCE // len(signatures) ** 2 + 1
+    parts = (by_sample[start : start + step] for start in range(0, SAMPLES, step))
+    return sum((part[:, :, None] == part[:, None, :]).view("u1").sum(axis=0, dtype="u1") for part in parts)
+
+
 def _brute_force(members: DataFrame, sets: DataFrame, min_agreement: int) -> DataFrame:
     """Edges that connect the members of small buckets whose signatures agree."""
 
@@ -113,9 +122,7 @@ def _brute_force(members: DataFrame, sets: DataFrame, min_agreement: int) -> Dat
             signatures = np.frombuffer(b"".join(bucketed.field("signature").to_pylist()), "u1").reshape(-1, SAMPLES)
             edges = [np.empty((2, 0), np.int64)]
             for start, end in pairwise(batch["bucket"].offsets.to_pylist()):
-                by_sample = np.ascontiguousarray(signatures[start:end].T)
-                shared = (by_sample[:, :, None] == by_sample[:, None, :]).view("u1").sum(axis=0, dtype="u1")
-                left, right = np.nonzero(shared >= min_agreement)
+                left, right = np.nonzero(_agreements(signatures[start:end]) >= min_agreement)
                 if len(left) > end - start:
                     edges.append(stars(nodes[start + left], nodes[start + right]))
             yield pa.record_batch(list(stars(*np.concatenate(edges, axis=1))), names=["node", "parent"])
@@ -142,7 +149,7 @@ def candidate_edges(sets: DataFrame, search: ChosenPaths, store: Store) -> DataF
         buckets = children.groupBy("path").agg(F.count("*").alias("members"), F.min("node").alias("parent"))
         crowded = store(buckets.where(F.col("members") > search.bucket_size))
         if crowded.isEmpty():
-            small.append(children)
+            small.append(children.select("node", "path"))
             break
         placed = lookup_join(children, crowded, ["path"], "left")
         small.append(placed.where(F.isnull("members")).select("node", "path"))
@@ -150,10 +157,12 @@ def candidate_edges(sets: DataFrame, search: ChosenPaths, store: Store) -> DataF
         if depth == search.max_depth:
             whole.append(inside)
             break
-        inside = store(inside.join(samples, "node"))
+        if depth == 1 and not fits_broadcast(crowded):
+            # All sets are then shuffled once per path, so they go without their samples, which few of them need.
+            inside = inside.drop("samples").join(samples, "node")
+        inside = store(inside)
         dense = store(_dense(inside, search.min_agreement()))
         whole.append(lookup_join(inside, dense, ["path"], "left_semi"))
         splitting = lookup_join(inside, dense, ["path"], "left_anti")
-        samples = splitting.select("node", "samples").dropDuplicates(["node"])
     spokes = [members.select("node", "parent").where("node != parent") for members in whole]
     return store(union_all([_brute_force(union_all(small), sets, search.min_agreement()), *spokes]))

@@ -26,7 +26,7 @@ FAR, RIM, CORE = range(3)
 
 _BLOCK_TEXTS = 512
 _CENTRE_TEXTS = 9
-_MATRIX_CELLS = 1 << 22
+_MATRIX_CELLS = 1 << 20
 _ROUNDING = 1e-9
 _FINDINGS = "node long, parent long, links long"
 
