@@ -7,7 +7,9 @@ shuffled once and tokenized once, and token ids are never shuffled.
 
 from __future__ import annotations
 
-from itertools import chain
+import os
+from collections.abc import Iterable
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -27,32 +29,49 @@ _PLACE = np.dtype([("key", np.int64), ("lot", np.int64)])
 _MAX_RANGES = 100_000
 _PROBES_PER_RANGE = 32
 _KNOWN_WORDS = 1_000_000
-_WORDS_PER_CALL = 2000
-_TOKENIZE_SLICE_BYTES = 4 << 20
+_TEXTS_PER_CALL = 64
+_JOINED_WORDS = 64
+_TOKENIZE_SLICE_BYTES = 2 << 20
+
+# Latin letters, perhaps followed by one punctuation mark.
+_SIMPLE_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,;:!?]?$"
 
 
 class Encoder:
     """Token ids of many texts. If the tokenizer treats words between white space apart, each is tokenized once."""
 
     def __init__(self, definition: str) -> None:
+        # A task has one core, and every further thread of the library would keep a cache of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         probe = " One  two,\tthree\n\n4\x0bfive\x0c'six\r\nseven. "
         self.by_word = np.array_equal(self._encode([probe])[0], self._encode(probe.split())[0])
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self.tokenizer.get_vocab() if suffix else {}
+        self.word_ends = np.array([code for token, code in vocabulary.items() if token.endswith(suffix)], np.int64)
         self._forget()
 
     def _forget(self) -> None:
-        self.words, self.ids, self.counts = pa.array([], pa.string()), np.empty(0, "<u4"), np.empty(0, np.int64)
+        self.words, self.ids, self.counts = pa.array([], pa.string()), np.empty(0, "<u4"), np.empty(0, np.int32)
 
-    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids, counts = [np.empty(0, "<u4")], []
-        for start in range(0, len(texts), _WORDS_PER_CALL):
-            part = texts[start : start + _WORDS_PER_CALL]
-            encoded = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+    def _encode(self, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+        texts, ids, counts = iter(texts), [np.empty(0, "<u4")], []
+        while some := list(islice(texts, _TEXTS_PER_CALL)):
+            encoded = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
             ids.append(np.fromiter(chain.from_iterable(encoded), "<u4"))
             counts.extend(map(len, encoded))
-        return np.concatenate(ids), np.array(counts, np.int64)
+        return np.concatenate(ids), np.array(counts, np.int32)
+
+    def _encode_simple(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Like `_encode`, in half the time: the words are joined, and told apart by the tokens that end a word."""
+        ids, _ = self._encode(" ".join(words[at : at + _JOINED_WORDS]) for at in range(0, len(words), _JOINED_WORDS))
+        ends = np.flatnonzero(np.isin(ids, self.word_ends)) + 1
+        parts = 2 - np.fromiter(map(str.isalpha, words), np.int64)
+        if len(ends) != parts.sum():
+            return self._encode(words)
+        return ids, np.diff(ends[np.cumsum(parts) - 1], prepend=0).astype(np.int32)
 
     def _look_up(self, words: pa.Array) -> np.ndarray:
         """The place of each of these distinct words among the known ones, after learning those that are new."""
@@ -61,11 +80,13 @@ class Encoder:
         found = pc.index_in(self.words, words).fill_null(-1).to_numpy()
         places = np.full(len(words), -1)
         places[found[found >= 0]] = np.flatnonzero(found >= 0)
-        new = words.filter(places < 0)
-        places[places < 0] = len(self.words) + np.arange(len(new))
-        ids, counts = self._encode(new.to_pylist())
-        self.words = pa.concat_arrays([self.words, new])
-        self.ids, self.counts = np.concatenate([self.ids, ids]), np.concatenate([self.counts, counts])
+        unknown = np.flatnonzero(places < 0)
+        simple = pc.match_substring_regex(words.take(unknown), _SIMPLE_WORD).to_numpy(zero_copy_only=False)
+        for new, encode in ((unknown[simple], self._encode_simple), (unknown[~simple], self._encode)):
+            ids, counts = encode(words.take(new).to_pylist())
+            places[new] = len(self.words) + np.arange(len(new))
+            self.words = pa.concat_arrays([self.words, words.take(new)])
+            self.ids, self.counts = np.concatenate([self.ids, ids]), np.concatenate([self.counts, counts])
         return places
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
