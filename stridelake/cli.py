@@ -32,7 +32,7 @@ NEEDS_ATTENTION = 3
 
 def _list_superseded(tables: Iterable[StoredTable]) -> None:
     for table in tables:
-        for folder in table.unused_folders():
+        for folder in table.vacuum():
             print("superseded", folder)
 
 

@@ -64,7 +64,8 @@ def json_table_losses(lake: Lake, landing_folder: str) -> DataFrame:
     for feed in FEEDS.values():
         schema = schema_of(**dict(zip(feed.keys, feed.types)))
         lax = lake.spark.read.json(files.join(landing_folder, feed.name), schema, recursiveFileLookup=True)
-        counts += [_value_counts(lake.table(feed.table), feed, "loaded_values"), _value_counts(lax, feed, "table_values")]
+        counts.append(_value_counts(lake.table(feed.table), feed, "loaded_values"))
+        counts.append(_value_counts(lax, feed, "table_values"))
     return (
         union_all(counts)
         .groupBy("feed", "column_name")

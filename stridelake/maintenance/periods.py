@@ -46,7 +46,9 @@ def covering(instant: str, length: int, periods: Periods) -> Column:
     return reduce(or_, conditions, F.lit(False))
 
 
-def read_periods(table: StoredTable, instant: str, length: int, periods: Periods, before: str | None = None) -> DataFrame:
+def read_periods(
+    table: StoredTable, instant: str, length: int, periods: Periods, before: str | None = None
+) -> DataFrame:
     """At least the table's rows of `periods`. If it is partitioned by them, only their folders are opened."""
     wanted = covering(instant, length, periods)
     if table.partition_by == by_period(instant, length):

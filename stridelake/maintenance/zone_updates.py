@@ -122,13 +122,13 @@ def _create_zones(update: _Update) -> None:
 
 
 def _update_motion(update: _Update) -> None:
-    customers = update.zones["customer_trusted"]
+    customers, table = update.zones["customer_trusted"], update.zones["accelerometer_trusted"]
     was, now = customers.read(before=update.load), customers.read()
     admitted = zones.trusted_motion(update.new_rows(_MOTION), now)
     with materialized(consent_changes(zones.consenting_users(was), zones.consenting_users(now))) as changes:
         days = listed(update.days[_MOTION].of(changes.where("granted")))
         history = update.readings_on(_MOTION, days).where(update.is_old(_MOTION))
-        apply_consent_changes(update.zones["accelerometer_trusted"], changes, history, admitted, update.load, purge=False)
+        apply_consent_changes(table, changes, history, admitted, update.load, purge=False)
 
 
 def _update_curated(update: _Update) -> None:
@@ -248,22 +248,26 @@ def refresh_zones(lake: Lake, export: DataFrame, export_name: str) -> DataFrame:
 
     Returns the training rows whose number of copies changed, with `copies_delta`. They are also stored, as
     `CHANGE_TABLE`, for the owners of models that were trained on the old rows. An export can withdraw consent, so
-    the rows that it supersedes are purged at once.
+    the rows that it supersedes are purged and vacuumed at once.
     """
+    changes, load = lake.snapshot(CHANGE_TABLE, extended(TRAINING, copies_delta=BIGINT)), f"export {export_name}"
+    if changes.has_load(load):
+        changes.register()
+        return changes.read()
     last = _progress(lake).latest()
     marks = last["end"] if last else _after_last_arrivals(lake, {})
-    update = _Update(lake, f"export {export_name}", marks, marks)
+    update = _Update(lake, load, marks, marks)
     with update.recorded():
-        update.zones["customer_trusted"].replace(zones.trusted_customers(export), update.load)
+        update.zones["customer_trusted"].replace(zones.trusted_customers(export), load)
         _update_motion(update)
         _replace_curated(update)
         _follow_owners(update)
         side_by_side(lake.spark, lambda table: table.purge(), update.zones.values())
-    changes = lake.snapshot(CHANGE_TABLE, extended(TRAINING, copies_delta=BIGINT))
-    if not changes.has_load(update.load):
-        changed = _owner_changes(update).where("changed").select(F.col("email").alias("accelerometer_user"))
-        with materialized(changed) as users:
-            changes.replace(_changed_copies(update.zones["machine_learning_curated"], users, update.load), update.load)
+    changed = _owner_changes(update).where("changed").select(F.col("email").alias("accelerometer_user"))
+    with materialized(changed) as users:
+        changes.replace(_changed_copies(update.zones["machine_learning_curated"], users, load), load)
+    for table in update.zones.values():
+        table.vacuum()
     return changes.read()
 
 

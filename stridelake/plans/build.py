@@ -67,7 +67,7 @@ def build_zones(
     for name in names:
         if attempt > 1 and finishing_attempt(lake, name, build_id):
             log.info("%s is already finished", name)
-            lake.open(name).register()
+            lake.open(name).finish_publishing()
         else:
             log.info("building %s", name)
             options = WriteOptions(load=f"build {build_id} attempt {attempt}", check=(checks or {}).get(name))

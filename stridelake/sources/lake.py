@@ -59,10 +59,9 @@ class Lake:
 
     def catalog_paths(self) -> dict[str, str]:
         """The path of each table of the database by its name, as far as the catalog shows one."""
-        located = catalog.locations(self.spark, self.database)
-        paths = {name: location.partition(f"/{WRITES}/")[0] for name, location in located.items()}
-        of_views = {name.removesuffix("_segments"): path for name, path in paths.items()}
-        return of_views | {name: path for name, path in paths.items() if name in of_views}
+        # A view of segments goes by their table's path, unless a table has taken the view's name since.
+        located = sorted(catalog.locations(self.spark, self.database).items(), reverse=True)
+        return {name.removesuffix("_segments"): location.partition(f"/{WRITES}/")[0] for name, location in located}
 
     def tables_elsewhere(self) -> list[StoredTable]:
         """The stored tables outside the root that the catalog names or that `note_output` was told of."""

@@ -14,6 +14,7 @@ from stridelake.sources import catalog, files
 from stridelake.sources.tables import SEGMENT, WRITE_PREFIX, Check, StoredTable, Version
 
 _MARKER = "_SUCCESS"
+_Move = tuple[str, str]
 
 
 def _write_of(file: str) -> str:
@@ -36,6 +37,16 @@ class PlainTable(StoredTable):
 
     layout = "plain"
 
+    def register(self) -> None:
+        """Name the latest version that is all in place, if any. Nothing is moved, since a writer may be at work."""
+        version = self.version()
+        arriving, leaving = self._pending_moves(version) if version.number else ([], [])
+        if arriving:
+            version = self._version_at(version.number - 1)
+            arriving, leaving = self._pending_moves(version)
+        if version.number and not (arriving or (leaving and self.partition_by)):
+            self._declare(version)
+
     def usage(self, folder: str) -> tuple[int, int]:
         return files.parquet_usage(self.spark, self.path, f"{folder}.")
 
@@ -57,7 +68,8 @@ class PlainTable(StoredTable):
         write = self._write_folder(rows, check)
         return [write] if self._partition_folders(write) else []
 
-    def _publish(self, version: Version) -> None:
+    def _pending_moves(self, version: Version) -> tuple[list[_Move], list[_Move]]:
+        """The files that have to arrive in the path for it to show `version`, and those that have to leave."""
         arriving, leaving = [], []
         for write in version.folders:
             for file in files.parquet_files(self.spark, self._at(write)):
@@ -66,7 +78,14 @@ class PlainTable(StoredTable):
         for file in files.parquet_files(self.spark, self.path):
             if (write := _write_of(file)).startswith(WRITE_PREFIX) and write not in version.folders:
                 leaving.append((files.join(self.path, file), self._at(f"{write}/{file}")))
+        return arriving, leaving
+
+    def _declare(self, version: Version) -> None:
+        only, partitions = None if self.partition_by else _files_of(version.folders), list(self.partition_by)
+        catalog.register_table(self.spark, self.database, self.name, self.path, self.schema, partitions, only)
 
+    def _publish(self, version: Version) -> None:
+        arriving, leaving = self._pending_moves(version)
         marker, set_aside = files.join(self.path, _MARKER), self._at(_MARKER)
         if (arriving or leaving) and files.exists(self.spark, marker) and not files.exists(self.spark, set_aside):
             files.move(self.spark, marker, set_aside)
@@ -74,8 +93,7 @@ class PlainTable(StoredTable):
             catalog.withdraw(self.spark, self.database, self.name)
             arriving, leaving = arriving + leaving, []
         self._move(arriving)
-        only, partitions = None if self.partition_by else _files_of(version.folders), list(self.partition_by)
-        catalog.register_table(self.spark, self.database, self.name, self.path, self.schema, partitions, only)
+        self._declare(version)
         self._move(leaving)
         if not files.exists(self.spark, marker):
             if files.exists(self.spark, set_aside):
@@ -83,7 +101,7 @@ class PlainTable(StoredTable):
             else:
                 files.create_text(self.spark, marker, "")
 
-    def _move(self, moves: Sequence[tuple[str, str]]) -> None:
+    def _move(self, moves: Sequence[_Move]) -> None:
         for folder in {target.rpartition("/")[0] for _, target in moves}:
             files.make_folder(self.spark, folder)
         side_by_side(self.spark, lambda move: files.move(self.spark, *move), moves)

@@ -237,6 +237,10 @@ class StoredTable(ABC):
 
     def register(self) -> None:
         """Point the catalog at the current version, for instance in a session with an empty catalog."""
+        self.finish_publishing()
+
+    def finish_publishing(self) -> None:
+        """Do what a writer that was stopped right after its commit has left undone. This is for writers only."""
         version = self.version()
         if version.number:
             self._publish(version)

@@ -73,5 +73,6 @@ def take_in_deliveries(lake: Lake, landing_folder: str) -> str | None:
 
     This is the job to schedule. It returns the update's load name, or None if nothing was new.
     """
-    load_lines(lake, read_delivered_lines(lake.spark, landing_folder), keep=["landedat"], by_day=True).awaitTermination()
+    lines = read_delivered_lines(lake.spark, landing_folder)
+    load_lines(lake, lines, keep=["landedat"], by_day=True).awaitTermination()
     return update_zones(lake) if lake.find("landing_ledger") else None

@@ -38,6 +38,10 @@ _KEPT = {
 _NEVER = -(2**62)
 
 
+def _tagged(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    return union_all(rows.withColumn("feed", F.lit(feed)) for feed, rows in feeds.items())
+
+
 def _of_feed(rows: DataFrame, feed: str, *extra: str) -> DataFrame:
     return rows.where(F.col("feed") == feed).select(*_KEPT[feed].names, *extra)
 
@@ -46,8 +50,8 @@ def _matchable(batch: DataFrame, owners: DataFrame) -> DataFrame:
     """The readings that have a time and belong to an owner, with the keys on which they match."""
     trainer = batch.where((F.col("feed") == _TRAINER) & present("sensorreadingtime"))
     motion = batch.where(F.col("feed") == _PHONE).drop(*TRAINER.names)
-    serials = owners.select("serialnumber")
-    return union_all([lookup_join(trainer, serials, ["serialnumber"], "left_semi"), zones.on_own_trainer(motion, owners)])
+    held = lookup_join(trainer, owners.select("serialnumber"), ["serialnumber"], "left_semi")
+    return union_all([held, zones.on_own_trainer(motion, owners)])
 
 
 def _advance(clock: Journal, newest: Mapping[str, int], load: str) -> tuple[int, int]:
@@ -103,16 +107,15 @@ def match_readings(
             usable = store(_matchable(batch, owners))
             arrived, late = usable.where(in_turn), usable.where(~in_turn)
             in_reach = F.col("period") >= (earliest - patience) // DAY
-            stored = union_all(rows.read(in_reach, load).withColumn("feed", F.lit(feed)) for feed, rows in waiting.items())
+            stored = _tagged({feed: rows.read(in_reach, load) for feed, rows in waiting.items()})
             additions = {table: _matches(arrived, stored, patience, store)}
             additions |= {waiting[feed]: _of_feed(arrived, feed).where(F.col("landedat") >= horizon) for feed in _KEPT}
             if earliest < before - disorder and (count := late.count()):
-                log.warning("%d readings of %s came more than %d ms out of turn and are set aside", count, load, disorder)
+                log.warning("%d readings of %s came over %d ms out of turn and are set aside", count, load, disorder)
                 additions |= {set_aside[feed]: _of_feed(late, feed) for feed in _KEPT}
             side_by_side(lake.spark, lambda target: target.append(additions[target], load), additions)
         for rows in waiting.values():
             rows.drop_periods_before(horizon // DAY)
 
     feeds = {_TRAINER: trainer.select(*TRAINER.names, "landedat"), _PHONE: motion.select(*MOTION.names, "landedat")}
-    both = union_all(rows.withColumn("feed", F.lit(feed)) for feed, rows in feeds.items())
-    return start_batches(both, apply, [table, *waiting.values(), *set_aside.values()], every)
+    return start_batches(_tagged(feeds), apply, [table, *waiting.values(), *set_aside.values()], every)

@@ -7,6 +7,8 @@ batch reads and rewrites only the periods it concerns.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -69,7 +71,7 @@ def drop_resends(lake: Lake, motion: DataFrame, customers: DataFrame, every: str
         with working_tables() as store:
             touched = store(batch.select("user_", minute).distinct())
             hours = listed(touched.select(period_of("period", HOUR // MINUTE)))
-            days = {int(hour * HOUR / DAY) for hour in hours}
+            days = {math.trunc(hour * HOUR / DAY) for hour in hours}
             stored = table.read(is_among("period", days) & covering("timestamp_", HOUR, hours))
             rivals, _ = sieve(stored.select("*", minute), touched, touched.columns, store)
             trusted = lookup_join(batch, users, ["user_"], "left_semi")

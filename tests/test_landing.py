@@ -175,7 +175,8 @@ def test_json_queried_in_place_shows_the_good_lines_and_new_files(lake, awkward,
     later = local_path(folder) / "accelerometer" / "later"
     later.mkdir()
     (later / "a.json").write_bytes(b'{"USER":"new",\r"timeStamp":4,"x":1,"y":1,"z":1}\n{"user":"new","timestamp":9}')
-    assert_same_rows(json_tables.deliveries_by_key(lake).where("key_value = 'new'"), [("accelerometer", "new", 2, 1, 4, 9)])
+    delivered = json_tables.deliveries_by_key(lake)
+    assert_same_rows(delivered.where("key_value = 'new'"), [("accelerometer", "new", 2, 1, 4, 9)])
     assert not data_files(lake.root)
 
 

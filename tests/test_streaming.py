@@ -199,10 +199,11 @@ def test_scoring_survives_stops(lake, awkward):
 def test_a_batch_that_changes_one_row_writes_about_one_row(spark, lake, tmp_path):
     customers, motion = Inbox(spark, tmp_path, "customer_landing"), Inbox(spark, tmp_path, "accelerometer_landing")
     everyone = [customer(f"u{number}", lastupdatedate=1) for number in range(50)]
+    known = frame(spark, everyone, "customer_landing")
     jobs = {
         "customer_trusted": lambda: zones.trust_customers(lake, customers.stream()),
         "accelerometer_trusted": lambda: consent.follow_consent(lake, customers.stream(), motion.stream(), purge=False),
-        "accelerometer_deduplicated": lambda: readings.drop_resends(lake, motion.stream(), lake.table("customer_trusted")),
+        "accelerometer_deduplicated": lambda: readings.drop_resends(lake, motion.stream(), known),
     }
     deliveries = [
         (everyone, [(record["email"], 1, 0.0, 0.0, 0.0, 5) for record in everyone]),

@@ -74,7 +74,7 @@ def test_superseded_rows_are_gone_for_readers_and_leave_the_files_when_purged(sp
 
 @pytest.mark.parametrize("partition_by", [(), ["k"]])
 @pytest.mark.parametrize("moves", [3, 5])
-def test_a_plain_table_stopped_while_its_files_move_shows_no_mixture(spark, lake, rows, monkeypatch, partition_by, moves):
+def test_a_plain_table_stopped_while_files_move_shows_no_mixture(spark, lake, rows, monkeypatch, partition_by, moves):
     table, old, new = lake.plain("t", SCHEMA, partition_by), [("a", 1), ("b", 2)], [("b", 3), ("c", 4)]
     table.replace(rows(*old))
     allowed, move = iter(range(moves)), files.move
@@ -82,10 +82,14 @@ def test_a_plain_table_stopped_while_its_files_move_shows_no_mixture(spark, lake
         stopped.setattr(files, "move", lambda *paths: refuse() if next(allowed, None) is None else move(*paths))
         table.replace(rows(*new), "load")
     assert not (local_path(table.path) / "_SUCCESS").exists()
-    if partition_by:
-        assert catalog.kind_of(spark, lake.database, "t") is None
-    else:
-        assert sorted(lake.table("t").collect()) in (old, new)
+    halfway, newcomer = data_files(table.path), Lake(spark, f"{lake.database}_too", lake.root)
+    newcomer.register_all()
+    assert data_files(table.path) == halfway
+    for reader in (lake, newcomer):
+        if partition_by:
+            assert catalog.kind_of(spark, reader.database, "t") is None
+        else:
+            assert sorted(reader.table("t").collect()) in (old, new)
     assert_same_rows(table.read(), new)
 
     table.replace(rows(*new), "load")
