@@ -1,78 +1,80 @@
 """Finding the training sessions that depart from their customer's usual stepping pattern.
 
-A session is described by a few features. A customer's profile holds the mean and variance of each over their
-sessions. Most customers have few sessions, so a profile is blended with the population's, which counts as
-`prior_sessions` more of them. A session is compared with the profile of the customer's *other* sessions, so an
-odd one cannot hide by widening its own yardstick.
+A session is described by its force and its pace, and a customer's profile holds their means. How far sessions
+usually stray from a profile is learnt from all customers together, since each has few. A session is compared with the
+profile of the customer's *other* sessions, so an odd one cannot hide by shifting its own yardstick. The fewer of those
+there are, the more the profile leans on the population's.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from stridelake.functions.instants import MINUTE
+from stridelake.functions.instants import MINUTE, SECOND
 from stridelake.models.distance import valid_matches
 from stridelake.operators.joins import lookup_join
-from stridelake.operators.ordered import BlockedWindow
-from stridelake.operators.rows import union_all
+from stridelake.operators.ordered import BlockedWindow, lag_within
+from stridelake.operators.rows import present, union_all
 from stridelake.operators.spans import merge_spans, short_spans
 from stridelake.sources.lake import Lake
 from stridelake.sources.scratch import materialize
 
-FEATURES = ("mean_magnitude", "magnitude_swing", "mean_distance", "distance_swing", "coupling")
-
-# In m/s². A phone's sensor saturates far below this, so a greater magnitude is a corrupt value.
-_MAX_MAGNITUDE = 1000.0
-
-
-def _sound_readings() -> Column:
-    return F.col("reading_count") - F.col("corrupt_readings")
+FEATURES = ("force", "pace")
 
+# In m/s². Stepping stays well below this, so a greater magnitude is a knock or a corrupt value.
+_MAX_MAGNITUDE = 25.0
 
-def _mean(total: str) -> Column:
-    return F.try_divide(total, _sound_readings())
+# In milliseconds. Readings further apart than this say little about the slope between them.
+_MAX_INTERVAL = 300
+_NOISE = 1e-9
 
 
-def _swing(name: str) -> Column:
-    return F.sqrt(F.greatest(_mean(f"{name}_squares") - F.pow(_mean(f"{name}_sum"), 2), F.lit(0.0)))
+def _instants(matches: DataFrame) -> DataFrame:
+    """One row per user and instant, with the `slope` of the magnitude since the instant before."""
+    is_sound, time = F.col("magnitude") <= _MAX_MAGNITUDE, F.col("sensorreadingtime")
+    instants = valid_matches(matches).groupBy(F.col("accelerometer_user").alias("user_"), time).agg(
+        F.count("*").alias("readings"),
+        F.count_if(~is_sound).alias("faulty"),
+        F.avg(F.when(is_sound, F.col("magnitude"))).alias("magnitude"),
+    )
+    sample = F.when(present("magnitude"), F.struct(time.alias("time"), "magnitude"))
+    paired = lag_within(instants, "user_", "sensorreadingtime", sample, _MAX_INTERVAL, "last")
+    slope = (F.col("magnitude") - F.col("last.magnitude")) / (time - F.col("last.time")) * SECOND
+    return paired.withColumn("slope", slope)
 
 
 def session_features(matches: DataFrame, gap: int = MINUTE) -> DataFrame:
-    """The `FEATURES` of every session of matched readings. Its `corrupt_readings` are counted but describe nothing.
+    """The `FEATURES` of every session of matched readings. Its `faulty_readings` are counted but describe nothing.
 
-    The swings are standard deviations. `coupling` is the correlation of magnitude and distance, which is strongly
-    negative while the phone really moves with the steps.
+    `force` is the standard deviation of the acceleration's magnitude. `pace` is the frequency, in hertz, of the wave
+    that has that spread and the same mean square slope. Either is null if the readings cannot show it.
     """
-    is_sound = F.col("magnitude") <= _MAX_MAGNITUDE
-    magnitude, distance = (F.when(is_sound, F.col(name).cast("double")) for name in ("magnitude", "distancefromobject"))
-    terms = {
-        "reading_count": F.lit(1),
-        "corrupt_readings": (~is_sound).cast("int"),
-        "magnitude_sum": magnitude,
-        "magnitude_squares": magnitude * magnitude,
-        "distance_sum": distance,
-        "distance_squares": distance * distance,
-        "products": magnitude * distance,
+    magnitude, slope = F.col("magnitude"), F.col("slope")
+    totals = {
+        "reading_count": F.sum("readings"),
+        "faulty_readings": F.sum("faulty"),
+        "magnitudes": F.count(magnitude),
+        "magnitude_sum": F.sum(magnitude),
+        "magnitude_squares": F.sum(magnitude * magnitude),
+        "slopes": F.count(slope),
+        "slope_squares": F.sum(slope * slope),
     }
-    readings = valid_matches(matches).withColumnRenamed("accelerometer_user", "user_")
-    sums = [F.sum(term).alias(name) for name, term in terms.items()]
-    spans = short_spans(readings, "user_", "sensorreadingtime", gap, sums)
-    sessions = merge_spans(spans, "user_", gap, dict.fromkeys(terms, F.sum))
-
-    covariance = _mean("products") - _mean("magnitude_sum") * _mean("distance_sum")
-    swings = _swing("magnitude") * _swing("distance")
-    return sessions.select(
+    sums = [total.alias(name) for name, total in totals.items()]
+    spans = short_spans(_instants(matches), "user_", "sensorreadingtime", gap, sums)
+    mean, mean_square = (F.try_divide(name, "magnitudes") for name in ("magnitude_sum", "magnitude_squares"))
+    variance = F.abs(mean_square - mean * mean)
+    pace = F.sqrt(F.try_divide("slope_squares", "slopes") / (variance + _NOISE)) / (2 * math.pi)
+    return merge_spans(spans, "user_", gap, dict.fromkeys(totals, F.sum)).select(
         "user_",
         F.col("start").alias("session_start"),
         F.col("end").alias("session_end"),
         "reading_count",
-        "corrupt_readings",
-        _mean("magnitude_sum").alias("mean_magnitude"),
-        _swing("magnitude").alias("magnitude_swing"),
-        _mean("distance_sum").alias("mean_distance"),
-        _swing("distance").alias("distance_swing"),
-        F.when(swings > 1e-3, covariance / swings).otherwise(0.0).alias("coupling"),
+        "faulty_readings",
+        F.sqrt(variance).alias("force"),
+        pace.alias("pace"),
     )
 
 
@@ -89,32 +91,36 @@ def learn_profiles(sessions: DataFrame) -> DataFrame:
     return sessions.groupBy("user_").agg(F.count("*").alias("sessions"), *_moments())
 
 
-def _departure(feature: str, population: Row, prior_sessions: float) -> Column:
+def _variance_within_customers(profiles: DataFrame) -> Row:
+    count = F.col("sessions")
+    pooled = (F.try_divide(F.sum(count * F.col(f"{name}_variance")), F.sum(count - 1)).alias(name) for name in FEATURES)
+    return profiles.agg(*pooled).first()
+
+
+def _departure(feature: str, population: Row, within: float | None) -> Column:
     """By how many standard deviations a session's feature differs from what the user's other sessions suggest."""
-    value, usual, count = F.col(feature), F.col(f"{feature}_usual"), F.col("sessions")
+    if within is None or within < _NOISE:
+        return F.lit(0.0)
+    prior_sessions = within / max(population[f"{feature}_variance"] - within, _NOISE)
+    value, count = F.col(feature), F.col("sessions")
     weight = count - 1 + prior_sessions
-    own_share = F.zeroifnull(F.try_divide(count * F.pow(value - usual, 2), count - 1))
-    squares_of_others = F.greatest(count * F.col(f"{feature}_variance") - own_share, F.lit(0.0))
-    expected = (count * usual - value + prior_sessions * (population[f"{feature}_usual"] or 0.0)) / weight
-    variance = (squares_of_others + prior_sessions * (population[f"{feature}_variance"] or 0.0)) / weight
-    return F.when(variance > 1e-9, (value - expected) / F.sqrt(variance)).otherwise(0.0)
+    expected = (count * F.col(f"{feature}_usual") - value + prior_sessions * population[f"{feature}_usual"]) / weight
+    return (value - expected) / F.sqrt(within * (1 + 1 / weight))
 
 
-def rank_sessions(
-    lake: Lake, matches: DataFrame, prior_sessions: float = 2.0, threshold: float = 2.0, min_readings: int = 10
-) -> DataFrame:
+def rank_sessions(lake: Lake, matches: DataFrame, threshold: float = 1.4, min_readings: int = 10) -> DataFrame:
     """Score every session against its customer's profile, and rank each customer's sessions, oddest first.
 
     `anomaly_score` is the root mean square of the features' departures, `main_departure` names the greatest,
-    and `is_anomaly` marks a score above `threshold`. The profiles are stored as stepping_profiles. A session with
-    fewer than `min_readings` sound readings shows no pattern: it shapes no profile, and its verdicts are null.
+    and `is_anomaly` marks a score above `threshold`. The profiles are stored as stepping_profiles. A session without
+    a pace, or with fewer than `min_readings` sound readings, shapes no profile and gets nulls for all of these.
     """
     described = materialize(session_features(matches))
-    shows_pattern = _sound_readings() >= max(min_readings, 1)
+    shows_pattern = present("pace") & (F.col("reading_count") - F.col("faulty_readings") >= min_readings)
     sessions = described.where(shows_pattern)
     profiles = lake.save("stepping_profiles", learn_profiles(sessions))
-    population = sessions.agg(*_moments()).first()
-    squares = {f"_{name}": F.pow(_departure(name, population, prior_sessions), 2) for name in FEATURES}
+    population, within = sessions.agg(*_moments()).first(), _variance_within_customers(profiles)
+    squares = {f"_{name}": F.pow(_departure(name, population, within[name]), 2) for name in FEATURES}
     score = F.round(F.sqrt(sum(map(F.col, squares)) / len(FEATURES)), 6)
     greatest = F.greatest(*(F.struct(F.col(f"_{name}").alias("size"), F.lit(name).alias("name")) for name in FEATURES))
     scored = materialize(

@@ -3,6 +3,7 @@
 import bisect
 import math
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -14,6 +15,7 @@ from stridelake.audits.queries import approx_sensor_quantiles
 from stridelake.audits.readings import sensor_quantiles
 from stridelake.functions.instants import DAY, HOUR
 from stridelake.models import anomalies, distance, positions, queries, steps
+from stridelake.plans.zones import matched_readings, trusted_serials
 from stridelake.schemas import MOTION, TRAINING
 from stridelake.sources.lake import Lake
 from stridelake.sources.landing import CUTOFF
@@ -165,29 +167,40 @@ def test_a_corrupt_axis_does_not_stop_the_clustering(spark):
 def test_planted_odd_sessions_rank_first_for_their_customer(spark, lake):
     draw = random.Random(5)
 
-    def session(user, number, vigour, swing=150):
+    def session(user, number, vigour, pace=1.3):
         for tick in range(40):
-            wave = math.sin(tick * 1.3)
-            clearance = round(300 - swing * wave + draw.gauss(0, 9))
+            wave = math.sin(tick * pace)
+            clearance = round(300 - 150 * wave + draw.gauss(0, 9))
             yield match(number * HOUR + tick * 200, clearance, 9.8 + vigour * wave + draw.gauss(0, 0.2), user=user)
 
     usual = {"gentle": 1.0, "brisk": 4.0, "steady": 2.0, "unremarkable": 3.0}
     rows = [row for user, vigour in usual.items() for number in range(30) for row in session(user, number, vigour)]
-    rows += [*session("gentle", 77, 4.0), *session("brisk", 77, 1.0), *session("steady", 77, 2.0, swing=0)]
+    rows += [*session("gentle", 77, 4.0), *session("brisk", 77, 1.0), *session("steady", 77, 2.0, pace=0.7)]
     rows += [*session("newcomer", 0, 2.5), match(5, None, 1.0), match(6, 300, math.nan), match(7, 300, 1e200)]
     ranked = anomalies.rank_sessions(lake, frame(spark, rows, TRAINING)).collect()
     assert len(ranked) == 125
     (unscored,) = (row for row in ranked if row.anomaly_score is None)
-    assert (unscored.reading_count, unscored.corrupt_readings, unscored.mean_magnitude) == (1, 1, None)
+    assert (unscored.reading_count, unscored.faulty_readings, unscored.force) == (1, 1, None)
     flagged = {(row.user_, row.session_start, row.anomaly_rank) for row in ranked if row.is_anomaly}
     assert flagged == {(user, 77 * HOUR, 1) for user in ("gentle", "brisk", "steady")}
     assert lake.table("stepping_profiles").count() == 5
 
 
+def test_the_sessions_that_coaches_find_unusual_score_higher(spark, lake, sample_dir):
+    names = ["step_trainer_followup", "accelerometer_followup", "customer_landing", "session_reviews"]
+    folder = Path(sample_dir).with_name("sf0.1")
+    trainer, motion, customers, reviews = (spark.read.parquet(f"{folder}/{name}.parquet") for name in names)
+    ranked = anomalies.rank_sessions(lake, matched_readings(trainer, motion, trusted_serials(customers)))
+    judged = ranked.join(reviews, "user_").where("timestamp_ BETWEEN session_start AND session_end").dropna().collect()
+    usual, unusual = (np.array([row.anomaly_score for row in judged if row.isunusual == label]) for label in (0, 1))
+    assert np.mean(unusual[:, None] > usual) > 0.85
+
+
 def test_each_customers_sessions_are_ranked_by_their_score(spark, any_dir):
     ranked = queries.motion_anomaly_model(spark, any_dir).orderBy("user_", "anomaly_rank").collect()
     assert [(sum(row.reading_count for row in ranked),)] == select(any_dir, f"SELECT count(*) {VALID_MATCHES}")
-    assert all((row.anomaly_score is None) == (row.reading_count - row.corrupt_readings < 10) for row in ranked)
+    for row in ranked:
+        assert (row.anomaly_score is None) == (row.pace is None or row.reading_count - row.faulty_readings < 10)
     for user in {row.user_ for row in ranked}:
         own = [row for row in ranked if row.user_ == user and row.anomaly_score is not None]
         assert [row.anomaly_rank for row in own] == list(range(1, len(own) + 1))
