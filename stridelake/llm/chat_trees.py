@@ -171,5 +171,5 @@ def read_chat_trees(trees: DataFrame, rank_file_path: str) -> DataFrame:
                         "tree_conversations": len(conversations),
                     }
 
-    needed = trees.select("input_ids", "loss_mask", "turns", "conversations")
-    return needed.mapInArrow(lambda batches: _in_batches(read(batches), CONVERSATIONS), from_arrow_schema(CONVERSATIONS))
+    needed, schema = trees.select("input_ids", "loss_mask", "turns", "conversations"), from_arrow_schema(CONVERSATIONS)
+    return needed.mapInArrow(lambda batches: _in_batches(read(batches), CONVERSATIONS), schema)

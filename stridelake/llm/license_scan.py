@@ -116,7 +116,8 @@ class NoticeFinder:
             if edits == 0 or taken.isdisjoint(covered):
                 taken |= covered
                 notice, similarity = self.notices[number], 1 - edits / len(self.wordings[number].strip())
-                matches.append((first, spans[first][0], spans[last][1], edits, notice.label, notice.wording, similarity))
+                place = first, spans[first][0], spans[last][1]
+                matches.append((*place, edits, notice.label, notice.wording, similarity))
         return len(spans), sorted(matches)
 
 

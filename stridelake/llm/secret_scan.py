@@ -55,7 +55,8 @@ DETECTORS = (
     Detector("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----\s*([A-Za-z0-9+/=]+(?:\s+[A-Za-z0-9+/=]+)*)", 32),
 )
 
-_PLACEHOLDER = re.compile(r"example|sample|dummy|change_?me|placeholder|your|redacted|xxxx|123456|[$<{*]", re.IGNORECASE)
+# What gives a stand-in for a credential away.
+_PLACEHOLDER = re.compile(r"(?i)example|sample|dummy|change_?me|placeholder|your|redacted|xxxx|123456|[$<{*]")
 _MIN_BITS = 24
 _SPANS = dict.fromkeys(["start", "end", "value_start", "value_end"], pa.int64())
 _CANDIDATES = pa.list_(pa.struct({"kind": pa.string()} | _SPANS | {"fingerprint": pa.binary(), "random": pa.bool_()}))

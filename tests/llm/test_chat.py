@@ -63,7 +63,8 @@ def test_shared_turns_are_emitted_once_with_positions_and_ancestors(spark, ranks
 
 def test_digests_and_no_rows(spark, ranks):
     def digests(rows):
-        return conversation_digests(read_chat_trees(build_chat_trees(frame(spark, rows, TURNS), ranks), ranks)).collect()
+        trees = build_chat_trees(frame(spark, rows, TURNS), ranks)
+        return conversation_digests(read_chat_trees(trees, ranks)).collect()
 
     turns, loss = (hashlib.sha256(text.encode()).hexdigest() for text in ("user\nq\nassistant\n😀\n", "😀"))
     assert digests(conversation(1, "q", "😀"))[0][:6] == (1, 2, turns, 1, loss, len("[INST]q[/INST]<s>😀</s>"))

@@ -28,8 +28,8 @@ def brute_force(rows, queries, k):
         hits = []
         for (doc_id, terms), norm in zip(bags, norms.tolist()):
             if shared := wanted.keys() & terms.keys():
-                score = math.fsum(wanted[term] * idf[term] * terms[term] * 2.2 / (terms[term] + norm) for term in shared)
-                hits.append((-round(score, 6), doc_id))
+                parts = (wanted[term] * idf[term] * terms[term] * 2.2 / (terms[term] + norm) for term in shared)
+                hits.append((-round(math.fsum(parts), 6), doc_id))
         yield from ((query_id, rank, doc_id, -score) for rank, (score, doc_id) in enumerate(sorted(hits)[:k], 1))
 
 
