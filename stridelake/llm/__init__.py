@@ -1,6 +1,7 @@
 """Preparing text for training language models: cleaning, scanning, deduplicating, mixing, formatting and packing.
 
 Unless an operator says otherwise, `docs` has a long `doc_id` and a string `text`, and a null text counts as empty.
+Operators may read their input more than once, so it should be a stored table.
 """
 
 import sys

@@ -18,6 +18,9 @@ _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.
 _STATE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)[-_]\S*")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
+# Python refuses to convert thousands of digits. The first eight already lie beyond all characters.
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 # Elements by how they are parsed and shown.
 _RAW_TAGS = "script style title textarea noscript iframe noembed noframes".split()
 _VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -65,6 +68,13 @@ class Element:
     region: int = UNMARKED
     chars: int = 0
     holds_title: bool = False
+    claims_content: bool = False
+    in_densest: bool = False
+
+    @property
+    def container(self) -> Element:
+        """The box around this one; the page is its own."""
+        return self.parent.box if self.parent else self
 
 
 @dataclass(slots=True)
@@ -84,21 +94,23 @@ class Block:
 
 def _element(tag: str, attributes: str, parent: Element) -> Element:
     element = Element(tag, parent, parent.box, parent.invisible or tag in _INVISIBLE_TAGS, parent.in_link)
-    names: set[str] = set()
+    names: list[set[str]] = []
     for name, *values in _ATTRIBUTE.findall(attributes) if attributes else ():
         name, value = name.lower(), "".join(values)
         if name in ("class", "id", "role", "itemprop") and tag not in ("html", "body"):
-            names.update(map(str.lower, _NAME_PART.findall(_STATE_CLASS.sub("", value))))
+            names += (set(map(str.lower, _NAME_PART.findall(each))) for each in _STATE_CLASS.sub("", value).split())
         elif name == "hidden" or (name == "style" and _INVISIBLE_STYLE.search(value)):
             element.invisible = tag not in ("html", "body")
         elif name == "href":
             element.in_link = True
+    neutral = [words for words in names if words.isdisjoint(_FURNITURE_NAMES)]
+    element.claims_content = tag not in _PROSE_TAGS and any(words & _CONTENT_NAMES for words in neutral)
     # Headings take their ids from their words, and highlighted code has comments of its own.
-    named = tag not in _HEADING_TAGS and parent.box.tag != "pre" and not names.isdisjoint(_FURNITURE_NAMES)
+    named = tag not in _HEADING_TAGS and parent.box.tag != "pre" and len(neutral) < len(names)
     element.furniture = named or tag == "form" or tag in _FURNITURE_TAGS
     if element.furniture or tag in _BLOCK_TAGS:
         element.box = element
-        is_main = tag == "main" or (tag not in _PROSE_TAGS and not names.isdisjoint(_CONTENT_NAMES))
+        is_main = tag == "main" or element.claims_content
         element.region = IN_ARTICLE if tag == "article" else IN_MAIN if is_main else UNMARKED
     return element
 
@@ -115,7 +127,7 @@ class _Reader:
 
     def text(self, text: str) -> None:
         if text and not self.current.invisible:
-            self.pieces.append(html.unescape(text))
+            self.pieces.append(html.unescape(_LONG_NUMBER.sub(r"&#\1", text)))
             self.linked += len(self.pieces[-1].strip()) if self.current.in_link else 0
 
     def end_block(self) -> None:
@@ -156,14 +168,28 @@ def _inherit_marks(elements: list[Element], page_chars: int) -> None:
         element.parent.chars += element.chars
     for element in elements:
         above = element.parent
-        # A form or a layout box around the title and most of the text wraps the page, whatever it is called.
-        wraps = element.holds_title and 2 * element.chars > page_chars and element.tag not in _FURNITURE_TAGS
+        # A form or a box with most of the text wraps the page if it holds the title or also calls itself content.
+        may_wrap = (element.holds_title or element.claims_content) and element.tag not in _FURNITURE_TAGS
+        wraps = may_wrap and 2 * element.chars > page_chars
         in_own_header = above.tag == "header" and above.region == IN_ARTICLE and not above.parent.furniture
         is_headline = in_own_header and element.tag in _HEADING_TAGS
         element.furniture = (element.furniture and not wraps) or (above.furniture and not is_headline)
         element.region = max(element.region, above.region)
 
 
+def _mark_densest(elements: list[Element], blocks: list[Block]) -> None:
+    """Mark the element whose own text and children have the most plain text, and all that it holds."""
+    plain: Counter[Element] = Counter()
+    for block in blocks:
+        if not block.box.furniture:
+            for holder in dict.fromkeys([block.box, block.box.container]):
+                plain[holder] += len(block.text) * (1 - block.link_share)
+    for densest, _ in plain.most_common(1):
+        densest.in_densest = True
+    for element in elements:
+        element.in_densest |= element.parent.in_densest
+
+
 def text_blocks(page: str) -> list[Block]:
     """The blocks in page order, with references decoded and white space collapsed. Takes time linear in the page."""
     reader, position = _Reader(), 1 if page.startswith("\ufeff") else 0
@@ -179,4 +205,5 @@ def text_blocks(page: str) -> list[Block]:
     reader.text(page[position:])
     reader.end_block()
     _inherit_marks(reader.elements, sum(len(block.text) for block in reader.blocks))
+    _mark_densest(reader.elements, reader.blocks)
     return reader.blocks

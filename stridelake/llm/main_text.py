@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.llm.arrays import Batches, slices
-from stridelake.llm.html_blocks import UNMARKED, Block, Element, text_blocks
+from stridelake.llm.html_blocks import UNMARKED, Block, text_blocks
 from stridelake.llm.logistic import Sparse, fit_logistic
 from stridelake.llm.min_cut import source_side
 from stridelake.llm.words import long_id, readable
@@ -25,7 +25,9 @@ from stridelake.llm.words import long_id, readable
 DEFAULT_WEIGHTS = (-0.5, 1.0, -5.0, 1.0)
 
 # The log odds that markup adds, and the range that a block's shape alone can reach.
-_IN_MAIN_REGION, _OUTSIDE_MAIN_REGION, _IN_FURNITURE, _IN_PROSE_TAG = 4.0, -6.0, -20.0, 1.0
+_IN_MAIN_REGION, _OUTSIDE_MAIN_REGION = 4.0, -6.0
+_IN_DENSEST_PART, _OUTSIDE_DENSEST_PART = 3.5, -2.5
+_IN_PROSE_TAG, _IN_FURNITURE = 1.0, -20.0
 _LEAST_FOR_LINKS, _LEAST_FOR_TEXT, _LEAST_FOR_HEADINGS, _MOST_SHAPE = -6.0, -3.0, -1.5, 3.0
 
 # The cost of separating a block from the one before it: on the page, in its parent, and in its grandparent.
@@ -39,13 +41,16 @@ def _shape(block: Block) -> tuple[float, ...]:
 
 
 def _markup_odds(blocks: list[Block]) -> Iterator[float]:
-    """The main region is the page's articles or, failing those, what it calls its main part."""
+    """The main region is the page's articles or, failing those, what it calls its main part. A page without
+    either is likely to have its content where its text is densest."""
     main = max((block.box.region for block in blocks if not block.box.furniture), default=UNMARKED)
     for block in blocks:
         if block.box.furniture:
             yield _IN_FURNITURE
+        elif main == UNMARKED:
+            yield _IN_DENSEST_PART if block.box.in_densest else _OUTSIDE_DENSEST_PART
         elif block.box.region == UNMARKED:
-            yield 0.0 if main == UNMARKED else _OUTSIDE_MAIN_REGION
+            yield _OUTSIDE_MAIN_REGION
         else:
             yield _IN_MAIN_REGION if block.box.region == main else 0.0
 
@@ -56,13 +61,9 @@ def _preference(block: Block, markup: float, weights: Sequence[float]) -> int:
     return round((min(max(shape, least), _MOST_SHAPE) + markup + _IN_PROSE_TAG * block.is_prose) / _CAPACITY_UNIT)
 
 
-def _above(box: Element) -> Element:
-    return box.parent.box if box.parent else box
-
-
 def _smoothness_edges(blocks: list[Block]) -> Iterator[tuple[int, int, int]]:
-    containers = [[None] * len(blocks), [_above(block.box) for block in blocks]]
-    containers.append([_above(parent) for parent in containers[-1]])
+    containers = [[None] * len(blocks), [block.box.container for block in blocks]]
+    containers.append([parent.container for parent in containers[-1]])
     for level, cost in zip(containers, _SMOOTHNESS):
         last, capacity = {}, round(cost / _CAPACITY_UNIT)
         for number, container in enumerate(level):

@@ -25,6 +25,11 @@ CASES = {
         f"Title {A} {B}",
     ),
     "no marks": (f"<body><div>{LINKS}</div><div><p>{A}<p>Yes.<div>{B}</div></div><div>{LINKS}</div>", f"{A} Yes. {B}"),
+    "table layout": (f"<table><tr><td>{LINKS}<td><h2>Head</h2>{A}<br>{B}</table><div>(c) 2020</div>", f"Head {A} {B}"),
+    "short items": (f"<div>{LINKS}</div><div><p>{A}<ul><li>one<li>two</ul><p>{B}</div>", f"{A} one two {B}"),
+    "sections": (f"<div>{LINKS}</div><div><div><p>{A}<p>{B}</div><div><p>{C}</div></div>", f"{A} {B} {C}"),
+    "little text": ("<body>plain words", "plain words"),
+    "mixed names": (f"<div class='post comments-open'><p>{A}<p>{B}</div><div class=post-comments>{C}", f"{A} {B}"),
     "lone link stays": (
         f"<article><p>{A}<p><a href=x>see</a><p>{B}</p><div>{LINKS}</div></article>",
         f"{A} see {B}",
@@ -38,6 +43,7 @@ CASES = {
         A,
     ),
     "inline": ("<article><p>a<b>b</b> &amp;lt; c&nbsp;\n d<br>1 < 2 &#128512;<td>e<td>f", "ab &lt; c d 1 < 2 😀 e f"),
+    "endless numbers": (f"<article><p>&#{'0' * 5000}65;&#{'9' * 5000};", "A\ufffd"),
     "cut off": (f"<article><p><b>{A}<p>{B}<a href=\"x", f"{A} {B}"),
     "only furniture": (f"<nav>{LINKS}</nav><footer>{C}</footer>", ""),
     "deep": ("<article>" + "<div><b>" * 20_000 + A + "</i>" * 20_000, A),
