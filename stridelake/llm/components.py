@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import islice
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,44 +15,51 @@ from stridelake.sources.scratch import Store
 
 EDGES = "node long, parent long"
 
-_EDGES_PER_TASK = 2_000_000
+_BATCHES_AT_ONCE = 100
 
 
-def stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Fewest edges that connect the same nodes: each node but the smallest of its component, and that smallest."""
-    nodes, ends = np.unique(np.concatenate([left, right]), return_inverse=True)
-    left, right, roots = ends[: len(left)], ends[len(left) :], np.arange(len(nodes))
+def smallest_connected(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of the nodes below `count`, the smallest that the edges from `left` to `right` connect it to."""
+    roots = np.arange(count)
     while len(left):
         np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
         while not np.array_equal(above := roots[roots], roots):
             roots = above
         apart = roots[left] != roots[right]
         left, right = roots[left[apart]], roots[right[apart]]
+    return roots
+
+
+def stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Fewest edges that connect the same nodes: each node but the smallest of its component, and that smallest."""
+    nodes, ends = np.unique(np.concatenate([left, right]), return_inverse=True)
+    roots = smallest_connected(len(nodes), ends[: len(left)], ends[len(left) :])
     children = np.flatnonzero(roots != np.arange(len(nodes)))
     return nodes[children], nodes[roots[children]]
 
 
 def _contract(batches: Batches) -> Batches:
-    if batches := list(batches):
-        edges = pa.Table.from_batches(batches)
+    batches = iter(batches)
+    while some := list(islice(batches, _BATCHES_AT_ONCE)):
+        edges = pa.Table.from_batches(some)
         nodes, parents = stars(edges["node"].to_numpy(), edges["parent"].to_numpy())
         yield pa.record_batch({"node": nodes, "parent": parents})
 
 
 def components(edges: DataFrame, store: Store) -> DataFrame:
-    """Every `node` of the stored `edges` (node, parent), with the smallest node that it is connected to, `root`.
+    """Every `node` of `edges` (node, parent), with the smallest node that it is connected to, `root`.
 
-    In a pass each task contracts its share of the edges to stars, and edges then skip to their grandparents. Passes
-    go on until only stars are left, which takes one or two for cliques and logarithmically many for chains. Edges
-    are dealt out by their larger end, so the centre of a star never gathers its members.
+    In a pass each task contracts the edges that it reads to stars. Nodes on which the tasks disagree then link to
+    their least parent, and edges skip to their grandparents. Passes go on until only stars are left, which takes two
+    or three for cliques and logarithmically many for chains. The centre of a star never gathers its members.
     """
-    tasks = max(edges.sparkSession.sparkContext.defaultParallelism, edges.count() // _EDGES_PER_TASK + 1)
     while True:
-        edges = store(edges.repartition(tasks, "node").mapInArrow(_contract, EDGES))
-        ends = edges.select(F.expr("stack(2, node, parent, parent, NULL)").alias("parent", "above"))
-        roles = ends.groupBy("parent").agg(F.count("*").alias("ends"), F.min("above").alias("above"))
-        unsettled = store(roles.where((F.col("ends") > 1) & F.col("above").isNotNull()).drop("ends"))
+        edges = store(edges.mapInArrow(_contract, EDGES))
+        ends = edges.select(F.expr("stack(2, node, parent, parent, parent)").alias("node", "root"))
+        labels = ends.groupBy("node").agg(F.min("root").alias("root"), F.max("root").alias("worst"))
+        unsettled = store(labels.where("root != worst").drop("worst"))
         if unsettled.isEmpty():
-            return edges.union(edges.select("parent", "parent").distinct()).toDF("node", "root")
-        hopped = lookup_join(edges, unsettled, ["parent"], "left")
-        edges = hopped.select("node", F.coalesce("above", "parent").alias("parent"))
+            return labels.drop("worst")
+        looked_up = lookup_join(edges, unsettled.toDF("parent", "above"), ["parent"], "left")
+        parents = F.array_compact(F.array(F.coalesce("above", "parent"), "root"))
+        edges = looked_up.join(unsettled, "node", "left").select("node", F.explode(parents).alias("parent"))

@@ -9,12 +9,14 @@ to texts of the same words; null, empty and blank texts are all linked. Repeated
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.llm.arrays import Batches, slices
+from stridelake.llm.arrays import Batches, run_starts, slices
 from stridelake.llm.chosen_paths import ChosenPaths, candidate_edges, sample_tokens
 from stridelake.llm.components import components
 from stridelake.llm.neighbourhoods import exact_links
@@ -36,17 +38,29 @@ def _digest() -> Column:
 def _distinct_texts(docs: DataFrame, width: int, seed: int) -> DataFrame:
     def sketch(batches: Batches) -> Batches:
         for batch in slices(batches, max_bytes=_SKETCH_SLICE_BYTES):
-            tokens, offsets = shingles(batch["text"], width)
-            known = {"digest": batch["digest"], "doc_id": batch["doc_id"], "size": np.diff(offsets)}
-            yield pa.record_batch(known | sample_tokens(tokens, offsets, seed))
+            samples = sample_tokens(*shingles(batch["text"], width), seed)
+            yield pa.record_batch({"digest": batch["digest"], "doc_id": batch["doc_id"]} | samples)
 
-    schema = "digest binary, doc_id long, size long, samples binary, signature binary"
+    schema = "digest binary, doc_id long, samples binary, signature binary"
     sketches = docs.select(_digest(), long_id(), readable()).mapInArrow(sketch, schema)
-    alike = [F.first(name).alias(name) for name in ("size", "samples", "signature")]
+    alike = [F.first(name).alias(name) for name in ("samples", "signature")]
     texts = sketches.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), *alike)
     return texts.withColumn("node", F.monotonically_increasing_id())
 
 
+def _shingle_sets(texts: DataFrame, width: int) -> DataFrame:
+    def as_sets(batches: Batches) -> Batches:
+        for batch in slices(batches):
+            tokens, offsets = shingles(batch["text"], width)
+            ordered = (np.sort(tokens[start:end]) for start, end in pairwise(offsets))
+            sets = [run[run_starts(run)] for run in ordered]
+            found = {"size": [len(run) for run in sets], "tokens": [run.tobytes() for run in sets]}
+            yield pa.record_batch({name: batch[name] for name in ("root", "node", "copies")} | found)
+
+    schema = "root long, node long, copies long, size long, tokens binary"
+    return texts.select("root", "node", "copies", "text").mapInArrow(as_sets, schema)
+
+
 def _linked_texts(docs: DataFrame, width: int, search: ChosenPaths, block_shingles: int) -> DataFrame:
     """For each text that has a copy or a link: `digest`, `class_id`, `n_links`, and if it is its class's `first`."""
     with working_tables() as store:
@@ -54,9 +68,9 @@ def _linked_texts(docs: DataFrame, width: int, search: ChosenPaths, block_shingl
         nodes = texts.drop("samples", "signature")
         candidates = store(nodes.join(components(candidate_edges(texts, search, store), store), "node"))
         wanted, _ = sieve(docs.select(_digest(), readable()), candidates, ["digest"], store)
-        bodies = store(wanted.dropDuplicates(["digest"]).join(candidates, "digest").drop("digest", "doc_id"))
+        sets = store(_shingle_sets(wanted.dropDuplicates(["digest"]).join(candidates, "digest"), width))
 
-        findings = exact_links(bodies, search.threshold, width, block_shingles, store)
+        findings = exact_links(sets, search.threshold, block_shingles, store)
         roots = components(findings.where(F.col("parent").isNotNull()).select("node", "parent"), store)
         linked = nodes.join(findings.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         members = linked.join(roots, "node", "left").select(

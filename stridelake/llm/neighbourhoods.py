@@ -1,42 +1,36 @@
-"""Exact Jaccard links inside neighbourhoods of candidate texts, as counts and spanning edges instead of pairs.
+"""Exact Jaccard links inside neighbourhoods of candidate sets, as counts and spanning edges instead of pairs.
 
-A small neighbourhood is one tile. A large one is cut into blocks, and a tile compares two blocks. Before that its
-texts are zoned by their distance from a centre, since the Jaccard distance is a metric: with d = 1 - threshold, all
-texts within d / 2 (the core) are linked to one another, and none beyond 3 d / 2 (far) is linked to the core. Those
-tiles are never made, so a mass of close copies costs linear work. Only the texts between (the rim) meet all others.
+A small neighbourhood is one tile. A large one is cut into blocks, and a tile compares two blocks. Its sets travel as
+their differences from a centre, which are short for copies, and two sets differ exactly where their differences do.
+They are also zoned by their distance from the centre, since the Jaccard distance is a metric: with d = 1 - threshold,
+all sets within d / 2 (the core) are linked to one another, and none beyond 3 d / 2 (far) is linked to the core. Those
+tiles are never made, so a mass of close copies costs linear work. Only the sets between (the rim) meet all others.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import pairwise
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridelake.llm.arrays import Batches, offsets_of, owners, slices
-from stridelake.llm.components import stars
-from stridelake.llm.words import shingles
+from stridelake.llm.components import smallest_connected
 from stridelake.operators.joins import lookup_join
+from stridelake.operators.rows import union_all
 from stridelake.sources.scratch import Store
 
 FAR, RIM, CORE = range(3)
 
-_BLOCK_TEXTS = 512
-_CENTRE_TEXTS = 9
+_BLOCK_SETS = 1024
+_CENTRE_SETS = 9
 _MATRIX_CELLS = 1 << 20
 _ROUNDING = 1e-9
 _FINDINGS = "node long, parent long, links long"
 
 
-def _sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
-    for part in slices([pa.record_batch({"text": texts})]):
-        tokens, offsets = shingles(part["text"], width)
-        for start, end in pairwise(offsets):
-            ordered = np.sort(tokens[start:end])
-            yield ordered[np.concatenate([[True], ordered[1:] != ordered[:-1]])]
+def _sets(column: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
+    return [np.frombuffer(tokens, np.uint64) for tokens in column.to_pylist()]
 
 
 def overlaps(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -55,66 +49,64 @@ def overlaps(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.
     return shared
 
 
-def _zoned(texts: DataFrame, threshold: float, width: int, store: Store) -> DataFrame:
-    """Add each text's `zone`. A centre is the shingles that most of a few members have; any would be correct."""
+def _compare(tile: pa.Table, threshold: float) -> pa.Table:
+    nodes, copies, sizes, blocks = (tile[name].to_numpy() for name in ("node", "copies", "size", "block"))
+    _, low, high = tile["tile"][0].as_py().values()
+    left, right, sets = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high), _sets(tile["tokens"])
+    lengths = np.array([len(tokens) for tokens in sets])
+    differing = lengths[left, None] + lengths[right] - 2 * overlaps(sets, left, right)
+    linked = differing <= (1 - threshold) * (sizes[left, None] + sizes[right] + differing) / 2 + _ROUNDING
+    first, second = np.nonzero(np.triu(linked, 1) if low == high else linked)
+    first, second = left[first], right[second]
+    links = np.bincount(first, copies[second], len(nodes)) + np.bincount(second, copies[first], len(nodes))
+    parents = nodes[smallest_connected(len(nodes), first, second)]
+    found = {"node": nodes, "parent": pa.array(parents, mask=parents == nodes), "links": links.astype(np.int64)}
+    return pa.table(found).filter(links > 0)
+
 
-    def centre(members: pa.Table) -> pa.Table:
-        sets = list(_sets(members["text"].combine_chunks(), width))
-        tokens, holders = np.unique(np.concatenate(sets), return_counts=True)
-        return pa.table({"root": members["root"][:1], "centre": [tokens[2 * holders > len(sets)].tobytes()]})
+def _zoned(members: DataFrame, threshold: float, store: Store) -> DataFrame:
+    """Add each set's `zone`, and replace its tokens by those in which it differs from the centre.
 
-    def zone(tokens: np.ndarray, centre: bytes) -> int:
-        shared = len(np.intersect1d(tokens, np.frombuffer(centre, np.uint64), assume_unique=True))
-        union = len(tokens) + len(centre) // 8 - shared
-        radius, distance = (1 - threshold) / 2 * union, union - shared - _ROUNDING
-        return CORE if distance <= radius else RIM if distance <= 3 * radius else FAR
+    A centre is the tokens that most of a few members have. Any other would give the same links, only more slowly.
+    """
 
-    def zones(batches: Batches) -> Batches:
+    def centre(few: pa.Table) -> pa.Table:
+        tokens, holders = np.unique(np.concatenate(_sets(few["tokens"])), return_counts=True)
+        return pa.table({"root": few["root"][:1], "centre": [tokens[2 * holders > len(few)].tobytes()]})
+
+    def zone(batches: Batches) -> Batches:
         for batch in slices(batches, "centre"):
-            found = map(zone, _sets(batch["text"], width), batch["centre"].to_pylist())
-            yield batch.drop_columns("centre").append_column("zone", pa.array(found, pa.int32()))
+            centres = _sets(batch["centre"])
+            differences = [np.setxor1d(*pair, assume_unique=True) for pair in zip(_sets(batch["tokens"]), centres)]
+            differing = np.array([len(tokens) for tokens in differences])
+            unions = (batch["size"].to_numpy() + [len(tokens) for tokens in centres] + differing) / 2
+            radius, distance = (1 - threshold) / 2 * unions, differing - _ROUNDING
+            zones = np.where(distance <= radius, CORE, np.where(distance <= 3 * radius, RIM, FAR))
+            found = {"tokens": [tokens.tobytes() for tokens in differences], "zone": zones.astype(np.int32)}
+            yield pa.record_batch({name: batch[name] for name in ("root", "node", "copies", "size")} | found)
 
-    large = store(texts.groupBy("root").agg(F.sum("load").alias("load")).where("load > 1").select("root"))
-    small = lookup_join(texts, large, ["root"], "left_anti").withColumn("zone", F.lit(RIM))
-    if large.isEmpty():
-        return small
     turn = F.row_number().over(Window.partitionBy("root").orderBy(F.xxhash64("node")))
-    few = lookup_join(texts, large, ["root"]).withColumn("turn", turn).where(F.col("turn") <= _CENTRE_TEXTS)
-    centres = store(few.select("root", "text").groupBy("root").applyInArrow(centre, "root long, centre binary"))
-    return small.unionByName(store(lookup_join(texts, centres, ["root"]).mapInArrow(zones, small.schema)))
+    few = members.withColumn("turn", turn).where(F.col("turn") <= _CENTRE_SETS)
+    centres = store(few.select("root", "tokens").groupBy("root").applyInArrow(centre, "root long, centre binary"))
+    schema = "root long, node long, copies long, size long, tokens binary, zone int"
+    return store(lookup_join(members, centres, ["root"]).mapInArrow(zone, schema))
 
 
 def _by_zone(far: Column | int, rim: Column | int, core: Column | int) -> Column:
     return F.array(F.lit(far), F.lit(rim), F.lit(core))[F.col("zone")]
 
 
-def exact_links(texts: DataFrame, threshold: float, width: int, block_shingles: int, store: Store) -> DataFrame:
-    """Rows (node, parent, links) for the stored `texts` (node, root, copies, size, text), where `root` names the
-    neighbourhood.
+def _in_tile(members: DataFrame, block: Column, other: Column) -> DataFrame:
+    """The sets of `block` as members of the tile in which it meets `other`."""
+    tile = F.struct("root", F.least(block, other).alias("low"), F.greatest(block, other).alias("high"))
+    return members.select(tile.alias("tile"), block.alias("block"), "node", "copies", "size", "tokens")
 
-    A node's `links` add up to the copies of the other texts that are similar to it. The rows with a `parent` are
-    edges that connect exactly the linked texts. A block holds about `block_shingles`, and about 512 texts at most.
-    """
 
-    def compare(tile: pa.Table) -> pa.Table:
-        nodes, copies, blocks = (tile[name].to_numpy() for name in ("node", "copies", "block"))
-        low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
-        left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
-        sets = list(_sets(tile["text"].combine_chunks(), width))
-        sizes, shared = np.array([len(tokens) for tokens in sets]), overlaps(sets, left, right)
-        linked = shared >= threshold * (sizes[left, None] + sizes[right] - shared) - _ROUNDING
-        first, second = np.nonzero(np.triu(linked, 1) if low == high else linked)
-        first, second = left[first], right[second]
-        links = np.bincount(first, copies[second], len(nodes)) + np.bincount(second, copies[first], len(nodes))
-        parents = dict(zip(*stars(nodes[first], nodes[second])))
-        parent = pa.array([parents.get(node) for node in nodes], pa.int64())
-        return pa.table({"node": nodes, "parent": parent, "links": links.astype(np.int64)}).filter(links > 0)
-
-    load = F.greatest(F.col("size") / block_shingles, F.lit(1 / _BLOCK_TEXTS))
-    zoned = _zoned(texts.withColumn("load", F.least(load, F.lit(0.5))), threshold, width, store)
+def _lay_out(zoned: DataFrame, load: Column, store: Store) -> tuple[DataFrame, DataFrame]:
+    """The members of the tiles that large neighbourhoods need, and the findings within their cores."""
     in_core = F.col("zone") == CORE
     blocks = [
-        F.ceil(F.sum(F.when(F.col("zone") == zone, F.col("load")).otherwise(0))).alias(name)
+        F.ceil(F.sum(F.when(F.col("zone") == zone, load).otherwise(0))).alias(name)
         for zone, name in ((FAR, "far"), (RIM, "rim"), (CORE, "core"))
     ]
     layouts = zoned.groupBy("root").agg(
@@ -122,17 +114,35 @@ def exact_links(texts: DataFrame, threshold: float, width: int, block_shingles:
         F.min(F.when(in_core, F.col("node"))).alias("core_node"),
         F.sum(F.when(in_core, F.col("copies"))).alias("core_copies"),
     )
-    placed = lookup_join(zoned, store(layouts), ["root"], like=texts)
+    placed = lookup_join(zoned, store(layouts), ["root"])
+    within_core = placed.where(in_core).select(
+        "node", F.nullif("core_node", "node").alias("parent"), (F.col("core_copies") - F.col("copies")).alias("links")
+    )
 
     # Blocks are numbered far, then rim, then core, so that those which a zone has to meet are a range.
     far, rim, core = F.col("far"), F.col("rim"), F.col("core")
     block = _by_zone(0, far, far + rim) + F.pmod(F.xxhash64("node"), _by_zone(far, rim, core))
     first, end = _by_zone(0, 0, far), _by_zone(far + rim, far + rim + core, far + rim)
-    meetings = placed.where(first < end).withColumn("block", block)
-    meetings = meetings.withColumn("other", F.explode(F.sequence(first, end - 1)))
-    ends = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
-    tiles = meetings.withColumns(ends).select("root", "low", "high", "block", "node", "copies", "text")
-    within_core = placed.where(in_core).select(
-        "node", F.nullif("core_node", "node").alias("parent"), (F.col("core_copies") - F.col("copies")).alias("links")
-    )
-    return store(tiles.groupBy("root", "low", "high").applyInArrow(compare, _FINDINGS).unionByName(within_core))
+    meetings = placed.withColumn("other", F.explode(F.when(first < end, F.sequence(first, end - 1))))
+    return _in_tile(meetings, block, F.col("other")), within_core
+
+
+def exact_links(members: DataFrame, threshold: float, block_tokens: int, store: Store) -> DataFrame:
+    """Rows (node, parent, links) for the stored `members`: each one's `node`, its neighbourhood's `root`, its number
+    of `copies`, and its `size` distinct `tokens` as 64-bit integers.
+
+    A node's `links` add up to the copies of the other sets that are similar to it. The rows with a `parent` are
+    edges that connect exactly the linked sets. A block holds about `block_tokens`, and about 1,024 sets at most.
+    """
+
+    def compare(tile: pa.Table) -> pa.Table:
+        return _compare(tile.sort_by("node"), threshold)
+
+    load = F.least(F.greatest(F.length("tokens") / (8 * block_tokens), F.lit(1 / _BLOCK_SETS)), F.lit(0.5))
+    large = store(members.groupBy("root").agg(F.sum(load).alias("load")).where("load > 1").select("root"))
+    only_block = F.lit(0).cast("long")
+    tiles, findings = _in_tile(lookup_join(members, large, ["root"], "left_anti"), only_block, only_block), []
+    if not large.isEmpty():
+        more_tiles, within_core = _lay_out(_zoned(lookup_join(members, large, ["root"]), threshold, store), load, store)
+        tiles, findings = tiles.unionByName(more_tiles), [within_core]
+    return store(union_all([tiles.groupBy("tile").applyInArrow(compare, _FINDINGS), *findings]))

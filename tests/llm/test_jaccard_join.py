@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from stridelake.llm import neighbourhoods
 from stridelake.llm.chosen_paths import ChosenPaths, candidate_edges, sample_tokens
 from stridelake.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from stridelake.llm.neighbourhoods import overlaps
@@ -48,10 +49,16 @@ def test_crowded_buckets_and_large_groups_lose_no_link(spark):
     texts = [edited(hot, number, (1, 1, 1, 2, 3, 4, 8)[number % 7]) for number in range(210)] + [hot] * 30
     texts += [f"{passage} {edited(prose(number // 2, 50), number, number % 3)}" for number in range(200)]
     rows = list(enumerate(texts))
-    joined = jaccard_join(frame(spark, rows), search=ChosenPaths(bucket_size=24, max_depth=3), block_shingles=8000)
+    joined = jaccard_join(frame(spark, rows), search=ChosenPaths(bucket_size=24, max_depth=3), block_shingles=1000)
     assert Counter(tuples(joined)) == Counter(brute_force(rows))
 
 
+def test_a_mass_of_close_copies_is_linked_without_comparing_them(spark, monkeypatch):
+    rows = [(number, edited(prose("hot", 200), number, 1)) for number in range(3000)]
+    monkeypatch.setattr(neighbourhoods, "_compare", None)
+    assert set(tuples(jaccard_join(frame(spark, rows)))) == {(number, 0, 2999) for number in range(3000)}
+
+
 def test_one_whole_row_of_each_class_stays(spark):
     rows = varied_rows()
     docs = frame(spark, rows)
