@@ -88,21 +88,25 @@ def _split(members: DataFrame, threshold: float) -> DataFrame:
     chosen = F.pmod(F.xxhash64("path", "branch"), F.lit(SAMPLES)).cast("int")
     branched = members.withColumn("branch", F.explode(F.sequence(F.lit(1), branches)))
     child = F.xxhash64("path", "branch", _sample(F.col("samples"), chosen))
-    return branched.select("node", "samples", child.alias("path"))
+    return branched.select("node", "samples", "probed", child.alias("path"))
 
 
-def _dense(members: DataFrame, min_agreement: int) -> DataFrame:
-    """The buckets whose probed members all resemble the first of them. Splitting would hardly shrink those."""
-    probes = members.where(F.pmod(F.xxhash64("node", "path"), F.col("members")) < _DENSITY_PROBES)
-    buckets = probes.groupBy("path").agg(F.sort_array(F.collect_list("samples")).alias("probes"))
+def _crowded(members: DataFrame, search: ChosenPaths, probing: bool) -> DataFrame:
+    """The buckets that are too large for brute force, with their least node and whether they are `dense`.
+
+    In a dense bucket all probed members resemble the first of them, so splitting would hardly shrink it.
+    """
 
     def resembles_first(probe: Column) -> Column:
         places = F.sequence(F.lit(0), F.lit(SAMPLES - 1))
         shared = F.filter(places, lambda place: _sample(probe, place) == _sample(F.get("probes", 0), place))
-        return F.size(shared) >= min_agreement
+        return F.size(shared) >= search.min_agreement()
 
-    enough = F.size("probes") >= _DENSITY_PROBES // 2
-    return buckets.where(enough & F.forall("probes", resembles_first)).select("path")
+    probes = F.sort_array(F.collect_list(F.when(F.col("probed"), F.col("samples")))).alias("probes")
+    dense = (F.size("probes") >= _DENSITY_PROBES // 2) & F.forall("probes", resembles_first)
+    buckets = members.groupBy("path").agg(F.count("*").alias("members"), F.min("node").alias("parent"), probes)
+    crowded = buckets.where(F.col("members") > search.bucket_size)
+    return crowded.withColumn("dense", dense if probing else F.lit(False)).drop("probes")
 
 
 def _agreements(signatures: np.ndarray) -> np.ndarray:
@@ -143,26 +147,24 @@ def candidate_edges(sets: DataFrame, search: ChosenPaths, store: Store) -> DataF
     """
     roots = F.array(*(F.xxhash64(F.lit(search.seed), F.lit(run)) for run in range(search.runs())))
     samples = sets.select("node", "samples")
-    splitting, small, whole = samples.withColumn("path", F.explode(roots)), [], []
+    splitting, small, whole = samples.select("*", F.lit(False).alias("probed"), F.explode(roots).alias("path")), [], []
     for depth in range(1, search.max_depth + 1):
         children = _split(splitting, search.threshold)
-        buckets = children.groupBy("path").agg(F.count("*").alias("members"), F.min("node").alias("parent"))
-        crowded = store(buckets.where(F.col("members") > search.bucket_size))
+        crowded = store(_crowded(children, search, probing=depth > 1))
         if crowded.isEmpty():
             small.append(children.select("node", "path"))
             break
         placed = lookup_join(children, crowded, ["path"], "left")
         small.append(placed.where(F.isnull("members")).select("node", "path"))
-        inside = placed.where(F.isnotnull("members"))
-        if depth == search.max_depth:
-            whole.append(inside)
+        if depth == search.max_depth or crowded.where("NOT dense").isEmpty():
+            whole.append(placed)
             break
+        whole.append(placed.where("dense"))
+        loose = placed.where("NOT dense")
         if depth == 1 and not fits_broadcast(crowded):
             # All sets are then shuffled once per path, so they go without their samples, which few of them need.
-            inside = inside.drop("samples").join(samples, "node")
-        inside = store(inside)
-        dense = store(_dense(inside, search.min_agreement()))
-        whole.append(lookup_join(inside, dense, ["path"], "left_semi"))
-        splitting = lookup_join(inside, dense, ["path"], "left_anti")
+            loose = loose.drop("samples").join(samples, "node")
+        probed = F.pmod(F.xxhash64("node", "path"), F.col("members")) < _DENSITY_PROBES
+        splitting = store(loose.select("node", "samples", probed.alias("probed"), "path"))
     spokes = [members.select("node", "parent").where("node != parent") for members in whole]
     return store(union_all([_brute_force(union_all(small), sets, search.min_agreement()), *spokes]))
