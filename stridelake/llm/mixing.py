@@ -32,7 +32,7 @@ Weights = Mapping[Source, float] | Callable[[list[Source]], Sequence[float]]
 MAX_SOURCES = 200_000
 
 _LOT_BITS = 62
-_SLICE_BITS = 16
+_STEP_BITS = 8
 _MAX_BLOCKS = 500_000_000
 _MAX_DEFAULT_SHARDS = 1 << 16
 _DEFAULT_SHARD_WORDS = 4_000_000
@@ -89,16 +89,21 @@ def _with_quota(rows: DataFrame, quotas: list[dict]) -> DataFrame:
 def _find_cuts(sizes: DataFrame, quotas: list[dict]) -> list[dict]:
     """Add the lot at which each source's last epoch ends, and how many words of it are taken.
 
-    The first step finds the slice of lots that holds the cut, and the second looks only inside that slice.
+    Each step finds eight more bits of that lot, among the rows that have the bits found so far, until every source
+    is down to one lot. That takes about five passes over the narrow sizes for a billion documents.
     """
     quotas = [quota | {"cut_lot": 0, "cut_taken": quota["rest"], "cut_size": 1} for quota in quotas]
-    for known, sought in ((_LOT_BITS, _LOT_BITS - _SLICE_BITS), (_LOT_BITS - _SLICE_BITS, 0)):
-        inside = _with_quota(sizes, quotas).where(F.shiftright("lot", known) == F.col("cut_lot")).where("rest > 0")
-        parts = inside.groupBy("number", "cut_taken", F.shiftright("lot", sought).alias("part"))
+    for unknown in range(_LOT_BITS, 0, -_STEP_BITS):
+        near_cut = F.shiftright("lot", unknown) == F.shiftright("cut_lot", unknown)
+        part = F.shiftright("lot", max(unknown - _STEP_BITS, 0)).alias("part")
+        parts = _with_quota(sizes, quotas).where(near_cut & (F.col("rest") > 0)).groupBy("number", "cut_taken", part)
+        sums = parts.agg(F.sum("size").alias("words"), F.min("lot").alias("least"), F.max("lot").alias("greatest"))
         before = F.sum("words").over(Window.partitionBy("number").orderBy("part")) - F.col("words")
-        missing = parts.agg(F.sum("size").alias("words")).withColumn("missing", F.col("cut_taken") - before)
-        for cut in missing.where(F.col("missing").between(1, F.col("words"))).collect():
-            quotas[cut.number] |= {"cut_lot": cut.part, "cut_taken": cut.missing, "cut_size": cut.words}
+        cuts = sums.withColumn("missing", F.col("cut_taken") - before).where("missing BETWEEN 1 AND words").collect()
+        for cut in cuts:
+            quotas[cut.number] |= {"cut_lot": cut.least, "cut_taken": cut.missing, "cut_size": cut.words}
+        if all(cut.least == cut.greatest for cut in cuts):
+            break
     return quotas
 
 
