@@ -28,7 +28,9 @@ _RIDGE = 1.0
 _CHAIN_SCALE = 6.0
 _COUNT_SLICE_BYTES = 4 << 20
 
-# A cue is used for a category if its G statistic reaches this, which chance does about once in 100,000 cues.
+# A cue is used for a category if it multiplies the odds by this much, and its G statistic reaches a value that
+# chance does about once in 100,000 cues.
+_MIN_ODDS_RATIO = 3.0
 _MIN_EVIDENCE = 18.0
 
 
@@ -81,7 +83,7 @@ def _fit_link(cues: Sparse, context: np.ndarray, labels: np.ndarray, used: np.nd
     cells = ((hits, seen * rate), (seen - hits, seen * (1 - rate)))
     evidence = 2 * sum(found * np.log(np.maximum(found, 1) / np.maximum(expected, 1e-9)) for found, expected in cells)
     ratio = np.log((hits + rate) / (seen - hits + 1 - rate) * (1 - rate) / rate)
-    scale = np.where((evidence >= _MIN_EVIDENCE) & (ratio > 0), ratio, 0)
+    scale = np.where((evidence >= _MIN_EVIDENCE) & (ratio > np.log(_MIN_ODDS_RATIO)), ratio, 0)
 
     kept = used[cues.rows] & (scale[cues.columns] > 0)
     rows, columns = (np.cumsum(used) - 1)[cues.rows[kept]], cues.columns[kept]
@@ -145,7 +147,7 @@ def _marks(marks: pa.Array, categories: int) -> np.ndarray:
 
 
 def _choose_vocabulary(sample: DataFrame, categories: int, max_cues: int, store: Store) -> np.ndarray:
-    """Count all cues of the sample in Spark, and keep those that could pass the test of evidence in some fold."""
+    """Count all cues of the sample in Spark, and keep those that might count as telling in some fold."""
 
     def count_cues(batches: Batches) -> Batches:
         for batch in slices(batches, max_bytes=_COUNT_SLICE_BYTES):
@@ -170,7 +172,8 @@ def _choose_vocabulary(sample: DataFrame, categories: int, max_cues: int, store:
             hits, misses = F.col(f"hits{number}"), F.col(f"misses{number}")
             cells = ((hits, (hits + misses) * rate), (misses, (hits + misses) * (1 - rate)))
             evidence = 2 * sum(found * F.log(F.try_divide(F.greatest(found, F.lit(1)), mean)) for found, mean in cells)
-            telling = counts.where((hits > cells[0][1]) & (evidence >= _MIN_EVIDENCE / 2))
+            raises_odds = hits * (1 - rate) > misses * rate * _MIN_ODDS_RATIO
+            telling = counts.where(raises_odds & (evidence >= _MIN_EVIDENCE / 2))
             chosen += [row.cue for row in telling.orderBy(evidence.desc(), "cue").select("cue").take(max_cues)]
     return np.unique(np.array(chosen, np.int64).view(np.uint64))
 
@@ -198,7 +201,8 @@ def fit_chain(
                 cues, word_counts = _observe(batch["text"], vocabulary)
                 offsets = offsets_of(np.bincount(cues.rows, minlength=len(batch)))
                 seen = pa.ListArray.from_arrays(offsets, cues.columns.astype(np.int32))
-                yield batch.drop_columns("text").append_column("words", [*word_counts]).append_column("cues", seen)
+                counted = batch.drop_columns("text").append_column("words", pa.array(word_counts))
+                yield counted.append_column("cues", seen)
 
         schema = "doc_id long, marks array<double>, family long, words long, cues array<int>"
         observed = sample.mapInArrow(observe, schema).toArrow().sort_by("doc_id")
