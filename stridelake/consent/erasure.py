@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.functions.strict_json import string_values
+from stridelake.consent.suppression import note_erased, possible_keys
 from stridelake.operators.joins import lookup_join
 from stridelake.operators.rows import count_copies, present, union_all
 from stridelake.schemas import BIGINT, STRING, owner_key, schema_of
@@ -58,9 +58,8 @@ def _naming_column(table: StoredTable) -> str | None:
 
 def _texts_naming(rows: DataFrame, text: str, keys: DataFrame) -> DataFrame:
     """The values of the column `text` that hold one of `keys`, as a JSON string or standing free."""
-    free = F.split(text, r"""[\s"',;:=|<>(){}\[\]\\]+""")
-    terms = rows.select(text, F.explode(F.array_union(F.expr(string_values(text)), free)).alias("key"))
-    return lookup_join(terms.where(F.col("key") != ""), keys.toDF("key"), ["key"], "left_semi").select(text)
+    terms = rows.select(text, F.explode(possible_keys(text)).alias("key"))
+    return lookup_join(terms, keys.toDF("key"), ["key"], "left_semi").select(text)
 
 
 def _erase(table: StoredTable, closed: DataFrame, load: str) -> None:
@@ -87,13 +86,15 @@ def erase_closed_accounts(lake: Lake, export: DataFrame, request: str) -> Erasur
     That covers the tables under the root and those that jobs wrote elsewhere, with the quarantined lines and the
     keys in consent_leaks. Trainer readings go if their serial was listed by closed accounts only. Nothing is
     rebuilt, so other rows keep their copies. The counts are added to the table erasure_log. Running the same
-    `request` again finishes an erasure that was stopped, and otherwise changes nothing.
+    `request` again finishes an erasure that was stopped, and otherwise changes nothing. The erased keys are noted
+    first, so that loading the delivered JSON lines again does not bring the accounts back.
     """
     load, named = f"erasure {request}", lake.catalog_paths()
     inside, outside = (list(filter(_naming_column, found)) for found in (lake.stored_tables(), lake.tables_elsewhere()))
     tables, log = inside + outside, lake.growing("erasure_log", LOG_SCHEMA)
     if not log.has_load(load):
         with materialized(closed_keys(lake.open("customer_landing").read(before=load), export)) as closed:
+            note_erased(lake, closed, load)
             for table in outside:
                 lake.note_output(table.name, table.path)
             side_by_side(lake.spark, lambda table: _erase(table, closed, load), inside)

@@ -8,12 +8,14 @@ from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from stridelake.consent.suppression import erased_keys, without_erased
 from stridelake.functions.strict_json import packed_objects
 from stridelake.landing.parse import BLANK, is_rejected, judge_lines, rejected_lines, suspect_lines
 from stridelake.operators.rows import no_rows
 from stridelake.schemas import FEEDS, Feed
 from stridelake.sources import files
 from stridelake.sources.lake import Lake
+from stridelake.sources.scratch import working_tables
 
 
 def read_feed_lines(reader: DataFrameReader | DataStreamReader, landing_folder: str, feed: Feed) -> DataFrame:
@@ -52,7 +54,8 @@ def write_landing_folder(lines: DataFrame, parent: str, feeds: Iterable[Feed] =
 def ingest_feed(lake: Lake, landing_folder: str, feed: Feed) -> DataFrame:
     """Load a feed's files as the table `<feed>_landing`, and its rejected lines as `<feed>_quarantine`.
 
-    One pass parses every line and writes both. A rerun replaces both tables, so it adds no rows.
+    One pass parses every line and writes both. A rerun replaces both tables, so it adds no rows. In a lake that has
+    erased accounts, a second pass over the parsed rows leaves theirs out before anything is published.
     """
     judged = judge_lines(read_feed_lines(lake.spark.read, landing_folder, feed), [feed])
     records = lake.snapshot(feed.table, feed.schema)
@@ -67,15 +70,22 @@ def ingest_feed(lake: Lake, landing_folder: str, feed: Feed) -> DataFrame:
         F.when(is_rejected(), rejects.name).otherwise(records.name).alias("table"),
     )
     folder = files.new_folder(lake.path("_ingest"), feed.name)
-    both.write.partitionBy("table").parquet(folder)
-    for table in (rejects, records):
-        written = files.join(folder, f"table={table.name}")
-        if files.exists(lake.spark, written):
-            table.adopt(written)
-        else:
-            table.replace(no_rows(lake.spark, table.schema))
-        table.vacuum()
-    files.remove_if_own(lake.spark, folder)
+    erased = erased_keys(lake)
+    try:
+        both.write.partitionBy("table").parquet(folder)
+        for table in (rejects, records):
+            written = files.join(folder, f"table={table.name}")
+            if not files.exists(lake.spark, written):
+                table.replace(no_rows(lake.spark, table.schema))
+            elif erased is None:
+                table.adopt(written)
+            else:
+                rows = lake.spark.read.schema(table.schema).parquet(written)
+                with working_tables() as store:
+                    table.replace(without_erased(table.name, rows, erased, store))
+            table.vacuum()
+    finally:
+        files.remove_if_own(lake.spark, folder)
     return lake.table(feed.table)
 
 

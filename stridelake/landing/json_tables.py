@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stridelake.consent.suppression import without_erased_sql
 from stridelake.landing.parse import good_records_sql
 from stridelake.operators.rows import as_rows, present, union_all
 from stridelake.schemas import FEEDS, READING_TIMES, Feed, owner_key, schema_of
@@ -12,6 +13,11 @@ from stridelake.sources import catalog, files
 from stridelake.sources.lake import Lake
 
 
+def _register_lines(lake: Lake, feed: Feed, lines: str) -> None:
+    records = without_erased_sql(lake, good_records_sql(lines, feed), feed)
+    catalog.register_view(lake.spark, lake.database, feed.table, records)
+
+
 def register_json_feeds(lake: Lake, landing_folder: str) -> None:
     """Declare each feed's landing table as a view of its files, with the rows that `ingest_feed` would load.
 
@@ -21,7 +27,7 @@ def register_json_feeds(lake: Lake, landing_folder: str) -> None:
         folder = catalog.quoted("text", files.absolute(lake.spark, files.join(landing_folder, feed.name)))
         options = r"WITH ('lineSep' = '\n', 'recursiveFileLookup' = 'true')"
         lines = f"SELECT {catalog.literal(feed.name)} AS feed, value AS rawline FROM {folder} {options}"
-        catalog.register_view(lake.spark, lake.database, feed.table, good_records_sql(lines, feed))
+        _register_lines(lake, feed, lines)
 
 
 def register_archived_feeds(lake: Lake, archive: str = "landing_lines") -> None:
@@ -29,7 +35,7 @@ def register_archived_feeds(lake: Lake, archive: str = "landing_lines") -> None:
     for feed in FEEDS.values():
         source = catalog.quoted(lake.database, archive)
         lines = f"SELECT feed, rawline FROM {source} WHERE feed = {catalog.literal(feed.name)}"
-        catalog.register_view(lake.spark, lake.database, feed.table, good_records_sql(lines, feed))
+        _register_lines(lake, feed, lines)
 
 
 def deliveries_by_key(lake: Lake) -> DataFrame:

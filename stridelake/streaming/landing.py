@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stridelake.consent.suppression import erased_keys, without_erased
 from stridelake.functions.instants import DAY
 from stridelake.landing import parse
 from stridelake.landing.ingest import read_feed_lines
@@ -16,7 +17,7 @@ from stridelake.operators.rows import union_all
 from stridelake.schemas import BIGINT, FEEDS, READING_TIMES, STRING, schema_of
 from stridelake.session import side_by_side
 from stridelake.sources.lake import Lake
-from stridelake.sources.scratch import materialized
+from stridelake.sources.scratch import working_tables
 from stridelake.sources.tables import by_period
 from stridelake.streaming.runner import start_batches
 
@@ -47,7 +48,7 @@ def load_lines(
     """Append good lines to `<feed>_landing`, rejected ones to landing_quarantine, and counts to landing_ledger.
 
     `keep` names columns of `lines` that are stored with each record. `by_day` partitions the readings by their
-    own day, so that later updates open only the days that they concern.
+    own day, so that later updates open only the days that they concern. Lines of erased accounts are only counted.
     """
     judged = parse.judge_lines(lines)
     days = {name: by_period(time, DAY) for name, time in READING_TIMES.items() if by_day}
@@ -55,8 +56,10 @@ def load_lines(
     tables = [lake.growing(name, schema, days.get(name, ())) for name, schema in schemas.items()]
 
     def apply(batch: DataFrame, load: str) -> None:
-        with materialized(batch) as parsed:
-            outputs = _outputs(parsed, keep)
+        with working_tables() as store:
+            outputs = _outputs(store(batch), keep)
+            if (erased := erased_keys(lake)) is not None:
+                outputs = {name: without_erased(name, rows, erased, store) for name, rows in outputs.items()}
             side_by_side(lake.spark, lambda table: table.append(outputs[table.name], load), tables)
 
     return start_batches(judged, apply, tables, every)

@@ -68,6 +68,10 @@ def data_files(uri):
     return {path: path.stat().st_mtime_ns for path in local_path(uri).rglob("*.parquet")}
 
 
+def stored_text(uri):
+    return " ".join(str(pq.ParquetFile(path).read().to_pylist()) for path in data_files(uri))
+
+
 def rows_in_files(paths):
     return sum(pq.read_metadata(path).num_rows for path in paths)
 

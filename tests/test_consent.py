@@ -13,11 +13,16 @@ from stridelake.schemas import TRUSTED_MOTION
 from stridelake.sources import files
 from stridelake.sources.landing import LandingData
 from stridelake.sources.tables import SHARDS
-from tests.support import assert_same_rows, customer, data_files, frame, local_path, stop_at_commit, write_tables
-
-
-def stored_text(folder):
-    return " ".join(str(pq.ParquetFile(path).read().to_pylist()) for path in data_files(folder))
+from tests.support import (
+    assert_same_rows,
+    customer,
+    data_files,
+    frame,
+    local_path,
+    stop_at_commit,
+    stored_text,
+    write_tables,
+)
 
 
 @pytest.fixture
