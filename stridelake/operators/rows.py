@@ -37,6 +37,16 @@ def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     return rows.withColumn("_copy", repeats).drop("_copy", copies)
 
 
+def spread_repeats(rows: DataFrame, copies: str, at_once: int) -> DataFrame:
+    """Like `repeat_rows`, but a row's copies are dealt out to all tasks, `at_once` at a time, before they are made."""
+    spark, total = rows.sparkSession, F.col(copies)
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    portions = rows.where(total > 0).withColumn("_first", F.explode(F.sequence(F.lit(0), total - 1, F.lit(at_once))))
+    dealt = portions.repartition(tasks, *portions.columns)
+    sized = dealt.withColumn(copies, F.least(total - F.col("_first"), F.lit(at_once)))
+    return repeat_rows(sized.drop("_first"), copies)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, by column name. A column that a frame lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.operators.joins import join_readings, lookup_join
-from stridelake.operators.rows import keep_first, present, repeat_rows
+from stridelake.operators.rows import keep_first, present, repeat_rows, spread_repeats
 from stridelake.schemas import CURATED_CUSTOMER, CUSTOMER, TRAINER, TRAINING, TRUSTED_MOTION
 from stridelake.sources.scratch import materialize
 
@@ -20,6 +20,9 @@ RECORD_ORDER = _DECIDING + [name for name in CUSTOMER.names if name not in (*_DE
 # What a trainer reading shares with the phone reading that it matches. The time leads because it sorts faster.
 MATCH_KEYS = ["sensorreadingtime", "serialnumber"]
 
+# The most copies of a reading that the task which read it makes itself. This affects only the balance of tasks.
+COPIES_IN_PLACE = 64
+
 
 def consents() -> Column:
     """Whether a customer record agrees to research. Any date does, even 0."""
@@ -79,9 +82,18 @@ def curated_serials(customers: DataFrame, motion: DataFrame) -> DataFrame:
 
 
 def once_per_holder(rows: DataFrame, curated: DataFrame, serial: str = "serialnumber") -> DataFrame:
-    """Each row once for every curated customer who holds its serial."""
+    """Each row once for every curated customer who holds its serial.
+
+    The readings of a serial with very many holders, such as a placeholder, are shuffled so that all tasks share
+    the copying. The others are not.
+    """
     holders = holder_counts(curated).withColumnRenamed("serialnumber", serial)
-    return repeat_rows(lookup_join(rows, holders, [serial]), "holders")
+    crowded = F.col("holders") > COPIES_IN_PLACE
+    copies = repeat_rows(lookup_join(rows, holders.where(~crowded), [serial]), "holders")
+    if holders.where(crowded).isEmpty():
+        return copies
+    shared = lookup_join(rows, materialize(holders.where(crowded)), [serial])
+    return copies.unionByName(spread_repeats(shared, "holders", COPIES_IN_PLACE))
 
 
 def trusted_trainer_readings(trainer: DataFrame, curated: DataFrame, once: bool = False) -> DataFrame:

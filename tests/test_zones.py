@@ -177,3 +177,14 @@ def test_the_schema_check_flags_lost_values_and_refuses_retyped_files(spark, tmp
     foreign.write.mode("append").parquet(table.path)
     with pytest.raises(SchemaMismatch, match="step_trainer_trusted: column battery"):
         check_zone_schemas(lake)
+
+
+def test_the_copies_for_a_serial_with_very_many_holders_are_made_by_many_tasks(spark):
+    holders = {"placeholder": 100 * zones.COPIES_IN_PLACE + 1, "at the limit": zones.COPIES_IN_PLACE, "own": 1}
+    serials = [serial for serial, count in holders.items() for _ in range(count)]
+    curated = frame(spark, [(serial,) for serial in serials], "serialnumber string")
+    trainer = frame(spark, [(1, serial, 5, 0) for serial in [*holders, "unknown", None]], "step_trainer_landing")
+    copies = zones.trusted_trainer_readings(trainer.coalesce(1), curated)
+    assert_same_rows(copies, [(1, serial, 5) for serial in serials])
+    per_task = copies.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    assert max(row["count"] for row in per_task) < holders["placeholder"] / 3
