@@ -2,6 +2,7 @@
 
 Conversations are range-sorted by the hashes of their turns. That order is a depth-first walk of the prefix tree, so
 a task builds trees from a stream, and a very common opening is spread over as many tasks and trees as it needs.
+A conversation whose first turn occurs nowhere else is a tree of its own, so it is left out of that sort.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -19,6 +20,7 @@ from stridelake.llm.arrays import Batches
 from stridelake.llm.chat_template import ChatTokenizer, Turn, parse, unescape
 from stridelake.llm.vocabularies import share_vocabulary
 from stridelake.llm.words import long_id, readable
+from stridelake.operators.sieve import sieve
 
 _INTERVAL = {"start": pa.int32(), "end": pa.int32()}
 _NODE = pa.struct(_INTERVAL | {"ancestors": pa.list_(pa.struct(_INTERVAL)), "shared_by": pa.int32()})
@@ -90,12 +92,19 @@ def _in_batches(rows: Iterable[dict], schema: pa.Schema) -> Batches:
         yield pa.RecordBatch.from_pylist(some, schema)
 
 
-def _sorted_conversations(rows: DataFrame) -> DataFrame:
+def _turn_hash(turn: Column) -> Column:
+    return F.xxhash64(turn["role"], turn["text"])
+
+
+def _depth_first(rows: DataFrame) -> DataFrame:
+    """Whole conversations, in an order in which those that begin alike follow one another."""
     turn = F.struct(F.isnull("turn").alias("unnumbered"), "turn", readable("role"), readable("text"))
+    repeated = rows.groupBy(_turn_hash(turn).alias("opening")).count().where(F.col("count") > 1)
     whole = rows.groupBy(long_id("conv_id")).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    keyed = whole.withColumn("path", F.transform("turns", lambda turn: F.xxhash64(turn["role"], turn["text"])))
-    ordered = keyed.repartitionByRange("path", "conv_id").sortWithinPartitions("path", "conv_id")
-    return ordered.select("conv_id", "turns.role", "turns.text")
+    sharing, alone = sieve(whole.withColumn("opening", _turn_hash(F.col("turns")[0])), repeated, ["opening"])
+    keyed = sharing.withColumn("path", F.transform("turns", _turn_hash))
+    ordered = keyed.repartitionByRange("path", "conv_id").sortWithinPartitions("path", "conv_id").drop("path")
+    return ordered.unionByName(alone).select("conv_id", "turns.role", "turns.text")
 
 
 def build_chat_trees(
@@ -141,7 +150,7 @@ def build_chat_trees(
         if tree.path:
             yield tree.row
 
-    ordered = _sorted_conversations(rows)
+    ordered = _depth_first(rows)
     return ordered.mapInArrow(lambda batches: _in_batches(grow(batches), TREES), from_arrow_schema(TREES))
 
 

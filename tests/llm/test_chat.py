@@ -1,4 +1,5 @@
 import hashlib
+import re
 from collections import defaultdict
 
 import pyarrow as pa
@@ -12,6 +13,7 @@ from stridelake.llm.queries import conversation_digests
 from stridelake.llm.vocabularies import vocabulary_path
 from stridelake.session import session_settings
 from tests.llm.corpus import frame, prose
+from tests.support import plan_of
 
 TURNS = pa.schema({"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string()})
 
@@ -61,6 +63,15 @@ def test_shared_turns_are_emitted_once_with_positions_and_ancestors(spark, ranks
         assert seen == sorted(seen) and [tree.position_ids[place] for place in seen] == list(range(len(seen)))
 
 
+def test_lone_openings_are_assembled_once_and_do_not_part_those_that_are_shared(spark, ranks):
+    rows = [row for n in range(60) for row in conversation(n, "hello" if n % 3 == 0 else f"question {n}", f"reply {n}")]
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        trees = build_chat_trees(frame(spark, rows, TURNS), ranks)
+        members = sorted(sorted(member.conv_id for member in tree.conversations) for tree in trees.collect())
+    assert members == sorted([list(range(0, 60, 3)), *([n] for n in range(60) if n % 3)])
+    assert re.search(r"ReusedExchange .*, Exchange hashpartitioning", plan_of(trees))
+
+
 def test_digests_and_no_rows(spark, ranks):
     def digests(rows):
         trees = build_chat_trees(frame(spark, rows, TURNS), ranks)
