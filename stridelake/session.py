@@ -15,12 +15,21 @@ Result = TypeVar("Result")
 
 _CONCURRENT_JOBS = 16
 
+# Builds, updates and streams are many short jobs of a few shapes. These settings let them reuse generated code, and
+# compile it without asking a session's own class loader, which is remote, for every name.
+SHORT_JOB_SETTINGS = {
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 # No result depends on these; they only affect speed and memory.
 RECOMMENDED_SETTINGS = {
+    **SHORT_JOB_SETTINGS,
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

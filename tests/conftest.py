@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from stridelake.session import SHORT_JOB_SETTINGS
 from stridelake.sources.lake import Lake
 from stridelake.sources.landing import LandingData
 from tests.awkward import awkward_tables
@@ -24,10 +25,10 @@ def pytest_collection_modifyitems(config, items):
 def spark(tmp_path_factory):
     """A session whose time zone is far from UTC, so that any dependence on it shows."""
     settings = {
+        **SHORT_JOB_SETTINGS,
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "4g",
