@@ -92,7 +92,7 @@ def once_per_holder(rows: DataFrame, curated: DataFrame, serial: str = "serialnu
     copies = repeat_rows(lookup_join(rows, holders.where(~crowded), [serial]), "holders")
     if holders.where(crowded).isEmpty():
         return copies
-    shared = lookup_join(rows, materialize(holders.where(crowded)), [serial])
+    shared = lookup_join(rows, holders.where(crowded), [serial])
     return copies.unionByName(spread_repeats(shared, "holders", COPIES_IN_PLACE))
 
 
