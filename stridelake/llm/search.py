@@ -3,7 +3,9 @@
 All posting lists of a shard are cut at the same documents, 128 to a block. So WAND's question, whether the lists
 that reach a place can together beat a query's k-th best score, is asked for many queries at once: a block's postings
 are scored only for the queries whose block maxima pass. Shards score with the statistics of the whole corpus, which
-makes the best of their results the exact top k.
+makes the best of their results the exact top k. Blocks and batches of queries are both formed by topic, so the
+maxima rule out most blocks in another language, and the terms that a block and a batch have in common are dense.
+The leading blocks, which hold each topic's longest documents, are searched first. Their hits give every shard a floor.
 
 Terms are lower-cased runs of ASCII letters, digits and characters beyond ASCII. A document scores the sum, over a
 query's words, of ln(1 + (N - df + 0.5) / (df + 0.5)) * tf * (k1 + 1) / (tf + k1 * (1 - b + b * length / mean)).
@@ -11,35 +13,45 @@ query's words, of ln(1 + (N - df + 0.5) / (df + 0.5)) * tf * (k1 + 1) / (tf + k1
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stridelake.llm.arrays import Batches, offsets_of, owners, ranges, run_starts, slices
+from stridelake.llm.arrays import Batches, as_binary, offsets_of, owners, ranges, run_starts, slices
+from stridelake.llm.topics import Topics, fit_topics
 from stridelake.llm.words import ALPHANUMERIC, Words, long_id, readable
 from stridelake.operators.joins import lookup_join
 from stridelake.sources import files
-from stridelake.sources.scratch import materialize, scratch_folder, working_tables
+from stridelake.sources.scratch import materialize, materialized, scratch_folder, working_tables
 
 Saturation = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 RESULTS = "query_id long, rank int, doc_id long, score double"
 
-_BLOCKS = "doc_ids array<long>, lengths array<long>, terms binary, df binary, max_tf binary, slots binary, tf binary"
+_BLOCKS = (
+    "doc_ids array<long>, lengths array<long>, terms binary, df binary, max_tf binary, slots binary, tf binary,"
+    " leads boolean"
+)
+_HITS = "query_id long, doc_ids array<long>, scores array<double>"
+_QUERY_TERMS = "query_id long, topic long, term long, uses long, load double"
 _BLOCK_DOCUMENTS = 128
 _BLOCK_BYTES = 4 << 20
 _DECIMALS = 6
 _SLACK = 10.0**-_DECIMALS
 
-# Terms that this share of a batch's queries use are scored by a matrix product instead of posting by posting.
-_COMMON_SHARE = 1 / 16
+# Adding one posting to one query's score takes as long as this many cells of a matrix product. Each block scores
+# as many of a batch's most used terms by a matrix product as is cheapest for it.
+_POSTING_COST = 150
 _MAX_COMMON_TERMS = 768
 
+_USE = np.dtype([("query", np.int64), ("weight", np.float64)])
+
 
 def _postings(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The term, text and frequency of each posting, sorted by term, and the length of each text."""
@@ -57,12 +69,20 @@ def _widen(content: bytes, count: int) -> np.ndarray:
     return np.frombuffer(content, f"u{len(content) // count if count else 1}").astype(np.int64)
 
 
-def _invert(batches: Batches) -> Batches:
-    """Documents of similar length share a block, which makes its maxima tight."""
+def _grouped(batch: pa.RecordBatch, topics: Topics) -> Iterator[tuple[pa.RecordBatch, bool]]:
+    """The documents of each block, and whether they are the longest of their topic."""
+    topic = topics.of(batch["text"])
+    order = np.lexsort((-pc.binary_length(batch["text"]).to_numpy(), topic))
+    for rows in np.split(order, run_starts(topic[order])[1:]):
+        for start in range(0, len(rows), _BLOCK_DOCUMENTS):
+            for block in slices([batch.take(rows[start : start + _BLOCK_DOCUMENTS])], max_bytes=_BLOCK_BYTES):
+                yield block, start == 0
+
+
+def _invert(batches: Batches, topics: Topics) -> Batches:
+    """Documents of one topic and similar length share a block, which makes its maxima tight."""
     for batch in batches:
-        order = pc.array_sort_indices(pc.binary_length(batch["text"]), order="descending")
-        groups = (batch.take(order.slice(start, _BLOCK_DOCUMENTS)) for start in range(0, len(batch), _BLOCK_DOCUMENTS))
-        for block in slices(groups, max_bytes=_BLOCK_BYTES):
+        for block, leads in _grouped(batch, topics):
             terms, slots, frequencies, lengths = _postings(block["text"])
             lists = run_starts(terms)
             yield pa.record_batch(
@@ -74,6 +94,7 @@ def _invert(batches: Batches) -> Batches:
                     "max_tf": [_narrow(np.maximum.reduceat(frequencies, lists))],
                     "slots": [_narrow(slots)],
                     "tf": [_narrow(frequencies)],
+                    "leads": [leads],
                 }
             )
 
@@ -94,16 +115,18 @@ class Index:
     frequencies: DataFrame
     documents: int
     mean_length: float
+    topics: Topics
 
 
 def build_index(docs: DataFrame) -> Index:
     """Index every row that has an id. Empty texts and repeated rows count as documents; other columns are ignored."""
     rows = docs.select(long_id(), readable()).where(F.col("doc_id").isNotNull())
-    blocks = materialize(rows.mapInArrow(_invert, _BLOCKS))
+    topics = fit_topics(rows)
+    blocks = materialize(rows.mapInArrow(lambda batches: _invert(batches, topics), _BLOCKS))
     partial = blocks.select("terms", "df").mapInArrow(_list_lengths, "term long, df long")
     frequencies = materialize(partial.groupBy("term").agg(F.sum("df").alias("df")))
     documents, words = blocks.select(F.explode("lengths").alias("words")).agg(F.count("*"), F.sum("words")).first()
-    return Index(blocks, frequencies, documents, words / documents if words else 1.0)
+    return Index(blocks, frequencies, documents, words / documents if words else 1.0, topics)
 
 
 class TopK:
@@ -130,86 +153,137 @@ class TopK:
         return *self.parts[0], ranks[ranks <= self.k]
 
 
+@dataclass(frozen=True)
+class Uses:
+    """For each of some terms, from its entry of `starts` on, one of the `entries` (query, weight) per use."""
+
+    starts: np.ndarray
+    entries: np.ndarray
+
+    @cached_property
+    def _pieces(self) -> np.ndarray:
+        """Each term's entries as bytes, so that they can be copied in one piece."""
+        return as_binary(self.entries, self.starts).to_numpy(zero_copy_only=False)
+
+    def _gathered(self, terms: np.ndarray) -> np.ndarray:
+        return np.frombuffer(bytearray().join(self._pieces[terms].tolist()), _USE)
+
+    def counts(self, terms: np.ndarray) -> np.ndarray:
+        return self.starts[terms + 1] - self.starts[terms]
+
+    def of_terms(self, terms: np.ndarray) -> Uses:
+        return Uses(offsets_of(self.counts(terms)), self._gathered(terms))
+
+    def of_queries(self, wanted: np.ndarray) -> Uses:
+        """The uses by the queries that the mask `wanted` selects, numbered anew."""
+        kept = np.flatnonzero(wanted[self.entries["query"]])
+        entries = self.entries.take(kept)
+        entries["query"] = (np.cumsum(wanted) - 1)[entries["query"]]
+        return Uses(np.searchsorted(kept, self.starts), entries)
+
+    def add_to(self, scores: np.ndarray, terms: np.ndarray, slots: np.ndarray, impacts: np.ndarray) -> None:
+        """Add some postings to `scores`, which has a row for each slot and a column for each query.
+
+        Going slot by slot keeps the row in the cache. Most terms occur once in a document and so have its least
+        impact, by which their sum is multiplied once.
+        """
+        width = len(scores)
+        least = np.full(width, np.inf)
+        np.minimum.at(least, slots, impacts)
+        factors = impacts / least[slots]
+        parts = (2 * slots + (factors > 1)).astype(np.uint16)
+        order, edges = np.argsort(parts, kind="stable"), offsets_of(np.bincount(parts, minlength=2 * width)).tolist()
+        terms, factors = terms[order], factors[order]
+        counts = self.counts(terms)
+        for slot in np.flatnonzero(np.isfinite(least)).tolist():
+            start, middle, end = edges[2 * slot : 2 * slot + 3]
+            entries, greater = self._gathered(terms[start:end]), factors[middle:end].repeat(counts[middle:end])
+            entries["weight"][len(entries) - len(greater) :] *= greater
+            scores[slot] += least[slot] * np.bincount(entries["query"], entries["weight"], scores.shape[1])
+
+
 @dataclass(frozen=True)
 class QueryBatch:
-    """Queries inverted by term. A common term has a `column` in `common_weights`. Each other term has a number of
-    `uses`, which begin at its entry of `starts` in `queries` and `weights`."""
+    """Queries inverted by term. Terms have a `rank` by their uses, and the first ones a row in `common_weights`."""
 
     ids: np.ndarray
     terms: np.ndarray
-    column: np.ndarray
+    uses: Uses
+    rank: np.ndarray
     common_weights: np.ndarray
-    uses: np.ndarray
-    starts: np.ndarray
-    queries: np.ndarray
-    weights: np.ndarray
 
     @classmethod
     def of(cls, rows: pa.Table) -> QueryBatch:
         """The batch for rows (query_id, term, weight)."""
         rows = rows.sort_by([("term", "ascending"), ("query_id", "ascending")])
         ids, queries = np.unique(rows["query_id"].to_numpy(), return_inverse=True)
-        terms, uses = np.unique(rows["term"].to_numpy(), return_counts=True)
-        most_used = np.argsort(-uses, kind="stable")[:_MAX_COMMON_TERMS]
-        common = most_used[uses[most_used] > 1 + _COMMON_SHARE * len(ids)]
-        column = np.full(len(terms), -1)
-        column[common] = np.arange(len(common))
-
-        columns, weights = np.repeat(column, uses), rows["weight"].to_numpy()
-        rare, common_weights = columns < 0, np.zeros((len(ids), len(common)))
-        np.add.at(common_weights, (queries[~rare], columns[~rare]), weights[~rare])
-        uses[common] = 0
-        return cls(ids, terms, column, common_weights, uses, offsets_of(uses), queries[rare], weights[rare])
+        terms, counts = np.unique(rows["term"].to_numpy(), return_counts=True)
+        entries = np.empty(len(rows), _USE)
+        entries["query"], entries["weight"] = queries, rows["weight"].to_numpy()
+        rank = np.argsort(np.argsort(-counts, kind="stable"))
+        ranks, common_weights = rank.repeat(counts), np.zeros((min(len(terms), _MAX_COMMON_TERMS), len(ids)))
+        common = ranks < len(common_weights)
+        np.add.at(common_weights, (ranks[common], queries[common]), entries["weight"][common])
+        return cls(ids, terms, Uses(offsets_of(counts), entries), rank, common_weights)
+
+    def _cheapest_matrix(self, places: np.ndarray, df: np.ndarray, width: int) -> np.ndarray:
+        """The rows of `common_weights` that are worth multiplying out for a block with these terms."""
+        products, most = df * self.uses.counts(places), len(self.common_weights)
+        spared = np.bincount(np.minimum(self.rank[places], most), products, most)[:most]
+        gains = np.append(0, spared * _POSTING_COST - width * len(self.ids))
+        return self.common_weights[: gains.cumsum().argmax()]
 
     def score(self, block: dict, floors: np.ndarray, saturate: Saturation) -> tuple[np.ndarray, np.ndarray]:
-        """The queries for which a document of `block` might reach their floor, and their scores for its documents."""
+        """The queries for which a document of `block` reaches their floor, and their scores for its documents."""
         terms, lengths = np.frombuffer(block["terms"], np.int64), np.array(block["lengths"])
         places = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
         lists = np.flatnonzero(self.terms[places] == terms)
-        places, width = places[lists], len(lengths)
-        ceilings = saturate(_widen(block["max_tf"], len(terms)), lengths.min())
-
-        columns = self.column[places]
-        common_lists, columns = lists[columns >= 0], columns[columns >= 0]
-        common_bounds = self.common_weights @ np.bincount(columns, ceilings[common_lists], self.common_weights.shape[1])
-        uses = ranges(self.starts[places], self.uses[places])
-        lists, queries, weights = np.repeat(lists, self.uses[places]), self.queries[uses], self.weights[uses]
-        bounds = common_bounds + np.bincount(queries, weights * ceilings[lists], len(floors))
+        places, width, df = places[lists], len(lengths), _widen(block["df"], len(terms))
+        ceilings = saturate(_widen(block["max_tf"], len(terms))[lists], lengths.min())
+
+        weights, ranks = self._cheapest_matrix(places, df[lists], width), self.rank[places]
+        common = ranks < len(weights)
+        rare = self.uses.of_terms(places[~common])
+        bounds = np.bincount(ranks[common], ceilings[common], len(weights)) @ weights
+        shares = ceilings[~common].repeat(np.diff(rare.starts)) * rare.entries["weight"]
+        np.add.at(bounds, rare.entries["query"], shares)
         passes = (bounds > 0) & (bounds + _SLACK >= floors)
         live = np.flatnonzero(passes)
         if not len(live):
             return live, np.empty((0, width))
+        # Unless most queries are ruled out, taking them off the lists costs more than scoring them.
+        if 2 * len(live) > len(floors):
+            live, uses, numbers = np.arange(len(floors)), self.uses, places[~common]
+        else:
+            weights, uses, numbers = weights.take(live, axis=1), rare.of_queries(passes), np.arange((~common).sum())
 
-        df = _widen(block["df"], len(terms))
         starts = offsets_of(df)
-        slots = _widen(block["slots"], starts[-1])
-        impacts = saturate(_widen(block["tf"], starts[-1]), lengths[slots])
-        counts = df[lists] * passes[queries]
-        postings = ranges(starts[lists], counts)
-        cells = np.repeat((np.cumsum(passes) - 1)[queries] * width, counts) + slots[postings]
-        scores = np.bincount(cells, np.repeat(weights, counts) * impacts[postings], len(live) * width)
-        scores = scores.reshape(-1, width)
-
-        # With the other terms known exactly, the maxima of the common ones may rule out more queries.
-        hopeful = scores.max(axis=1) + common_bounds[live] + _SLACK >= floors[live]
-        postings = ranges(starts[common_lists], df[common_lists])
-        common_impacts = np.zeros((self.common_weights.shape[1], width))
-        common_impacts[np.repeat(columns, df[common_lists]), slots[postings]] = impacts[postings]
-        return live[hopeful], scores[hopeful] + self.common_weights[live[hopeful]] @ common_impacts
-
-
-def search_shard(blocks: Batches, batch: QueryBatch, k: int, saturate: Saturation) -> Batches:
-    """One row per query with the `doc_ids` and `scores` of its best hits in these blocks."""
-    best, floors = TopK(k), np.zeros(len(batch.ids))
+        slots, frequencies = _widen(block["slots"], starts[-1]), _widen(block["tf"], starts[-1])
+
+        def postings(chosen: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            found = ranges(starts[chosen], counts)
+            return slots[found], saturate(frequencies[found], lengths[slots[found]])
+
+        counts, common_impacts = df[lists[common]], np.zeros((width, len(weights)))
+        rows, impacts = postings(lists[common], counts)
+        common_impacts[rows, ranks[common].repeat(counts)] = impacts
+        scores = common_impacts @ weights
+        counts = df[lists[~common]] * (uses.counts(numbers) > 0)
+        uses.add_to(scores, numbers.repeat(counts), *postings(lists[~common], counts))
+        rising = passes[live] & (scores.max(axis=0) + _SLACK >= floors[live])
+        return live[rising], scores.T[rising]
+
+
+def search_shard(blocks: Batches, batch: QueryBatch, k: int, saturate: Saturation, floors: np.ndarray) -> Batches:
+    """One row per query with the `doc_ids` and `scores` of its best hits in these blocks that reach its floor."""
+    best, floors = TopK(k), floors.copy()
     for block in (block for part in slices(blocks, "terms") for block in part.to_pylist()):
         live, scores = batch.score(block, floors, saturate)
-        rising = scores.max(axis=1) + _SLACK >= floors[live]
-        live, scores = live[rising], scores[rising]
         needed = np.maximum(floors[live], np.partition(scores, -k)[:, -k] if k <= scores.shape[1] else 0)
         rows, slots = np.nonzero((scores + _SLACK >= needed[:, None]) & (scores > 0))
         if best.add(live[rows], np.array(block["doc_ids"])[slots], scores[rows, slots].round(_DECIMALS)):
             queries, _, kept, ranks = best.settle()
-            floors[queries[ranks == k]] = kept[ranks == k]
+            np.maximum.at(floors, queries[ranks == k], kept[ranks == k])
     queries, doc_ids, scores, _ = best.settle()
     offsets = np.append(run_starts(queries), len(queries))
     hits = {"doc_ids": pa.ListArray.from_arrays(offsets, doc_ids), "scores": pa.ListArray.from_arrays(offsets, scores)}
@@ -226,38 +300,58 @@ def _merge(batches: Batches, k: int) -> Batches:
     yield pa.record_batch({"query_id": queries, "rank": ranks.astype(np.int32), "doc_id": doc_ids, "score": scores})
 
 
-def _query_terms(batches: Batches) -> Batches:
+def _query_terms(batches: Batches, topics: Topics) -> Batches:
     """A query's `load` is its number of terms, plus the row that it takes up in every matrix of scores."""
     for batch in slices(batches):
         terms, rows, counts, _ = _postings(batch["text"])
         load = 1 + 2 * _BLOCK_DOCUMENTS / np.bincount(rows)[rows]
-        yield pa.record_batch({"query_id": batch["query_id"].take(rows), "term": terms, "uses": counts, "load": load})
+        query = {"query_id": batch["query_id"].take(rows), "topic": topics.of(batch["text"])[rows]}
+        yield pa.record_batch(query | {"term": terms, "uses": counts, "load": load})
+
+
+def _batches(terms: DataFrame, batch_load: int) -> list[Column]:
+    """Conditions that cut the queries, lined up by topic, into batches of about equal load."""
+    loads = dict(terms.groupBy("topic").agg(F.ceil(F.sum("load"))).collect())
+    starts = offsets_of([loads.get(topic, 0) for topic in range(max(loads, default=0) + 1)]).tolist()
+    start, end = (F.get(F.lit(starts), F.col("topic").cast("int") + step) for step in range(2))
+    place, count = start + F.pmod(F.xxhash64("query_id"), end - start), -(-starts[-1] // batch_load)
+    return [F.floor(place * count / starts[-1]) == number for number in range(count)]
 
 
 def _search_batch(index: Index, terms: pa.Table, k: int, saturate: Saturation, folder: str) -> None:
-    shared = index.blocks.sparkSession.sparkContext.broadcast(vars(QueryBatch.of(terms)))
+    batch = QueryBatch.of(terms)
+    shared = index.blocks.sparkSession.sparkContext.broadcast(vars(batch) | {"uses": vars(batch.uses)})
+
+    def hits(blocks: DataFrame, floors: np.ndarray) -> DataFrame:
+        def search(shard: Batches) -> Batches:
+            fields = shared.value | {"uses": Uses(**shared.value["uses"])}
+            return search_shard(shard, QueryBatch(**fields), k, saturate, floors)
+
+        return blocks.mapInArrow(search, _HITS)
 
-    def search(blocks: Batches) -> Batches:
-        return search_shard(blocks, QueryBatch(**shared.value), k, saturate)
+    def best(found: DataFrame) -> DataFrame:
+        return found.repartition("query_id").mapInArrow(lambda rows: _merge(rows, k), RESULTS)
 
-    hits = index.blocks.mapInArrow(search, "query_id long, doc_ids array<long>, scores array<double>")
-    hits.repartition("query_id").mapInArrow(lambda rows: _merge(rows, k), RESULTS).write.parquet(folder, mode="append")
+    with materialized(hits(index.blocks.where("leads"), np.zeros(len(batch.ids)))) as first:
+        last_scores = dict(best(first).where(F.col("rank") == k).select("query_id", "score").collect())
+        others = hits(index.blocks.where("NOT leads"), np.array([last_scores.get(query, 0.0) for query in batch.ids]))
+        best(first.unionByName(others)).write.parquet(folder, mode="append")
     shared.destroy()
 
 
 def top_k(
-    index: Index, queries: DataFrame, k: int = 10, k1: float = 1.2, b: float = 0.75, batch_load: int = 2_000_000
+    index: Index, queries: DataFrame, k: int = 10, k1: float = 1.2, b: float = 0.75, batch_load: int = 5_000_000
 ) -> DataFrame:
     """The `k` best documents for each of `queries` (query_id, text), as `query_id`, `rank`, `doc_id` and `score`.
 
     Scores are rounded to six decimals, and ties go to the smaller `doc_id`. Only documents that share a term with a
     query are hits, so an empty query has no rows. Queries without an id are skipped, repeated rows count once, and
     different texts of one id form one query. The queries are counted and dealt into batches of about `batch_load`
-    terms, some 40 MB. One batch at a time is broadcast to all shards; the index is never shuffled.
+    terms, some 100 MB. One batch at a time is broadcast to all shards; the index is never shuffled.
     """
     if k < 1 or k1 < 0 or not 0 <= b <= 1:
         raise ValueError("k must be positive, k1 not negative, and b between 0 and 1")
-    spark, mean_length = queries.sparkSession, index.mean_length
+    spark, mean_length, topics = queries.sparkSession, index.mean_length, index.topics
 
     def saturate(tf: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         return tf * (k1 + 1) / (tf + k1 * (1 - b + b * lengths / mean_length))
@@ -266,12 +360,11 @@ def top_k(
     files.make_folder(spark, folder)
     with working_tables() as store:
         texts = queries.select(long_id("query_id"), readable()).where(F.col("query_id").isNotNull()).distinct()
-        terms = store(texts.mapInArrow(_query_terms, "query_id long, term long, uses long, load double"))
+        terms = store(texts.mapInArrow(lambda batches: _query_terms(batches, topics), _QUERY_TERMS))
         idf = F.log1p((index.documents - F.col("df") + 0.5) / (F.col("df") + 0.5))
-        weighted = store(lookup_join(terms, index.frequencies, ["term"]).withColumn("weight", F.col("uses") * idf))
-        batches = weighted.agg(F.ceil(F.sum("load") / batch_load)).first()[0] or 0
-        for number in range(batches):
-            chosen = weighted.where(F.pmod(F.xxhash64("query_id"), F.lit(batches)) == number)
-            if len(batch := chosen.select("query_id", "term", "weight").toArrow()):
+        derived = {"weight": F.col("uses") * idf, "topic": F.min("topic").over(Window.partitionBy("query_id"))}
+        weighted = store(lookup_join(terms, index.frequencies, ["term"]).withColumns(derived))
+        for chosen in _batches(weighted, batch_load):
+            if len(batch := weighted.where(chosen).select("query_id", "term", "weight").toArrow()):
                 _search_batch(index, batch, k, saturate, folder)
     return spark.read.schema(RESULTS).parquet(folder)

@@ -71,3 +71,15 @@ def test_no_documents_or_no_queries(spark, index):
     assert top_k(build_index(frame(spark, [])), as_queries(spark, ROWS[:2])).isEmpty()
     assert top_k(build_index(frame(spark, ODD_ROWS[:3])), as_queries(spark, ROWS[:2])).isEmpty()
     assert top_k(index, as_queries(spark, [])).isEmpty()
+
+
+def test_blocks_hold_one_language_and_the_longest_documents_lead(spark):
+    # Two languages made up for the test, without a word in common.
+    rows = [(n, " ".join(f"{'ab'[n % 2]}{word % 20}" for word in range(20 + n // 2))) for n in range(600)]
+    index = build_index(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1))
+    blocks = index.blocks.collect()
+    assert all(len({doc_id % 2 for doc_id in block.doc_ids}) == 1 for block in blocks)
+    assert {doc_id for block in blocks if block.leads for doc_id in block.doc_ids} == set(range(600 - 256, 600))
+    found = top_k(index, spark.createDataFrame(rows[::45], "query_id long, text string"), 3, batch_load=2000)
+    expected = brute_force(rows, {number: bag(words) for number, words in rows[::45]}, 3)
+    assert sorted(hit[:3] for hit in tuples(found)) == sorted(hit[:3] for hit in expected)
