@@ -51,7 +51,7 @@ def sessions(motion: DataFrame, customers: DataFrame, gap: int = MINUTE) -> Data
     spans = short_spans(motion.where(present("user_", "timestamp_")), "user_", "timestamp_", gap, intensity_totals())
     everyone = materialize(merge_spans(spans, "user_", gap, INTENSITY_MEASURES))
     in_time = BlockedWindow.in_time(["user_"], "start")
-    return in_time.row_number(of_consenting_users(everyone, customers), "session_number").select(
+    return in_time.row_number(of_consenting_users(everyone, customers, like=everyone), "session_number").select(
         "user_",
         F.col("start").alias("session_start"),
         F.col("end").alias("session_end"),

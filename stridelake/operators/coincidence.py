@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from stridelake.operators.joins import HOT_KEY_ROWS, join_readings, lookup_join
 from stridelake.operators.rows import count_copies, union_all
+from stridelake.operators.stretches import STRETCH, by_stretch
 from stridelake.sources.scratch import materialize
 
 # An instant is crowded if it has more rows than this on both sides, or is a hot key on one. No result depends on it.
@@ -34,7 +35,7 @@ def _spread_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
 
 def _crowded_instants(left: DataFrame, right: DataFrame, crowd: int) -> DataFrame:
     return (
-        count_copies(left=left.select("instant"), right=right.select("instant"))
+        count_copies("instant", left=left.select("instant"), right=right.select("instant"))
         .where((F.least("left", "right") > crowd) | (F.greatest("left", "right") >= HOT_KEY_ROWS))
         .select("instant", (F.col("left") + F.col("right")).alias("rows"))
     )
@@ -42,8 +43,8 @@ def _crowded_instants(left: DataFrame, right: DataFrame, crowd: int) -> DataFram
 
 def _quiet_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
     """One row per pair and common instant. No instant has many rows, so one shuffle can serve dedupe and join."""
-    sides = (rows.repartition("instant").distinct() for rows in (left, right))
-    return join_readings(*sides, ["instant"]).select(_sender(left), _sender(right))
+    sides = (rows.distinct() for rows in by_stretch([left, right], "instant"))
+    return join_readings(*sides, ["instant", STRETCH]).select(_sender(left), _sender(right))
 
 
 def _counted(*pairs: DataFrame) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +12,9 @@ from stridelake.operators.joins import lookup_join
 from stridelake.operators.rows import as_rows, union_all
 from stridelake.sources.scratch import materialize, materialized
 
+# The most pairs that a pass of the matching visits one by one. This affects only the number of passes.
+VISITED_AT_ONCE = 250_000
+
 
 def _contract(edges: DataFrame, seed: int) -> DataFrame:
     """Add to each edge what its ends become: a node's least neighbour, or itself, in an order set by `seed`."""
@@ -79,19 +85,46 @@ def _sure_pairs(leading: DataFrame) -> DataFrame:
     return union_all(pairs.select("l", "r", "w") for pairs in (leading.where(in_first_row & in_first_column), diagonal))
 
 
+def _visit_first(pairs: DataFrame) -> DataFrame:
+    """Those accepted among the `VISITED_AT_ONCE` pairs that come first. No later pair has a say in that."""
+
+    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lefts, rights = set(), set()
+        for batch in batches:
+            ends = (batch[end].cast(pa.binary()) if batch[end].type == pa.string() else batch[end] for end in "lr")
+            accepted = []
+            for row, (left, right) in enumerate(zip(*(values.to_pylist() for values in ends))):
+                if left not in lefts and right not in rights:
+                    lefts.add(left)
+                    rights.add(right)
+                    accepted.append(row)
+            yield batch.take(pa.array(accepted, pa.int64()))
+
+    order = [F.desc("w"), "l", "r"]
+    first = pairs.orderBy(*order).limit(VISITED_AT_ONCE)
+    return first.coalesce(1).sortWithinPartitions(*order).mapInArrow(visit, pairs.schema)
+
+
 def greedy_matching(pairs: DataFrame, left: str, right: str, weight: str) -> DataFrame:
     """The distinct `pairs` accepted by going through them by descending `weight`, then `left`, then `right`, and
     accepting each whose two ends are both still free.
 
     Each pass takes all pairs that are sure, which settles whole blocks of ties at once, and drops their rivals. That
-    usually removes most of what is left. A chain in which every pair waits for the one before takes a pass per match.
+    usually removes most of what is left. In a chain, or a block of near ties, every match waits for the one before,
+    so the pass then visits a bounded number of the first remaining pairs in order, and drops their rivals too.
     """
     remaining = materialize(pairs.select(left, right, weight).toDF("l", "r", "w"))
     accepted = [remaining.limit(0)]
+
+    def without_rivals(rows: DataFrame, winners: DataFrame) -> DataFrame:
+        free_left = lookup_join(rows, winners.select("l"), ["l"], "left_anti")
+        return materialize(lookup_join(free_left, winners.select("r"), ["r"], "left_anti", like=rows))
+
     while not remaining.isEmpty():
         with materialized(_leading_pairs(remaining)) as leading:
-            winners = materialize(_sure_pairs(leading))
-        accepted.append(winners)
-        free_left = lookup_join(remaining, winners.select("l"), ["l"], "left_anti")
-        remaining = materialize(lookup_join(free_left, winners.select("r"), ["r"], "left_anti", like=remaining))
+            accepted.append(materialize(_sure_pairs(leading)))
+        remaining = without_rivals(remaining, accepted[-1])
+        if not remaining.isEmpty():
+            accepted.append(materialize(_visit_first(remaining)))
+            remaining = without_rivals(remaining, accepted[-1])
     return union_all(accepted).toDF(left, right, weight)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.operators.rows import present
+from stridelake.operators.sieve import sieve
 
 SALT = "_salt"
 
@@ -16,6 +17,9 @@ SALT = "_salt"
 HOT_KEY_ROWS = 10_000
 HOT_KEY_COUNT = 1_000
 
+# The milliseconds of one sender's readings that go through a join together. No result depends on it.
+CELL_LENGTH = 8192
+
 _KNOWN_INPUTS = 256
 _known_hot_keys: dict[tuple[int, int], list[int]] = {}
 
@@ -90,6 +94,39 @@ def lookup_join(
     return facts.join(lookup, on, how).select(*columns)
 
 
+def _split(facts: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """A `sieve` that is part of the plan and stores nothing."""
+    return sieve(facts, wanted.select(F.col(key).cast(facts.schema[key].dataType)), [key], store=lambda cells: cells)
+
+
+def join_customers(
+    facts: DataFrame, customers: DataFrame, key: str, how: str = "inner", like: DataFrame | None = None
+) -> DataFrame:
+    """An inner or left_semi `lookup_join` of readings with a table that grows only with the customers.
+
+    Beyond the broadcast threshold, readings that surely have no customer stay out of the shuffle. Each task hashes
+    its share of the customers, so the readings stream through without being sorted or spilled.
+    """
+    if fits_broadcast(customers):
+        return lookup_join(facts, customers, [key], how)
+    likely, _ = _split(facts, customers, key)
+    return lookup_join(likely, customers.hint("shuffle_hash"), [key], how, facts if like is None else like)
+
+
+def keep_listed(facts: DataFrame, listed: DataFrame, key: str) -> DataFrame:
+    """The readings whose `key` is `listed`, with next to none of them shuffled however long the list is.
+
+    The distinct keys of the readings are joined with the list to find those that are not on it. A reading whose key
+    is surely none of these is kept where it is, and only the doubtful ones go through the join. `facts` is read
+    several times, so it has to give the same rows each time, as a stored table does.
+    """
+    if fits_broadcast(listed):
+        return lookup_join(facts, listed, [key], "left_semi")
+    facts = facts.where(present(key))
+    doubtful, sure = _split(facts, facts.select(key).distinct().join(listed, key, "left_anti"), key)
+    return sure.unionByName(join_customers(doubtful, listed, key, "left_semi", like=facts))
+
+
 def _filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     packed = F.struct(*keys.columns).alias("_key")
     return lookup_join(rows.select("*", packed), keys.select(packed), ["_key"], how).drop("_key")
@@ -113,3 +150,16 @@ def join_readings(left: DataFrame, right: DataFrame, keys: Sequence[str], how: s
     Neither side is ever broadcast: readings compress so well that a small file says little about their size.
     """
     return left.join(right.hint("merge"), list(keys), how)
+
+
+def join_simultaneous(left: DataFrame, right: DataFrame, instant: str, sender: str) -> DataFrame:
+    """The pairs of a left and a right reading with the same `instant` and `sender`.
+
+    The shuffle is on cells of a few seconds, within which the instants are compared. A sender's consecutive readings
+    then travel together, and their repeated emails and serials compress to almost nothing.
+    """
+    cell = F.call_function("div", F.col(instant), F.lit(CELL_LENGTH))
+    left, right = (rows.withColumn("_cell", cell) for rows in (left, right))
+    pairs = join_readings(left, right.withColumnRenamed(instant, "_instant"), ["_cell", sender])
+    # Written as an equality, this would become one more key of the shuffle.
+    return pairs.where(F.col(instant).between(F.col("_instant"), F.col("_instant"))).drop("_cell", "_instant")

@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stridelake.operators.stretches import STRETCH, by_stretch
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
@@ -52,11 +54,16 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def count_copies(**frames: DataFrame) -> DataFrame:
-    """Every distinct row of the frames, with one column per frame that says how often it occurs there."""
+def count_copies(*reading_keys: str, **frames: DataFrame) -> DataFrame:
+    """Every distinct row of the frames, with one column per frame that says how often it occurs there.
+
+    For readings, `reading_keys` name the time and perhaps the sender, to shuffle them `by_stretch`.
+    """
     columns = next(iter(frames.values())).columns
     tagged = union_all(rows.withColumn("_frame", F.lit(number)) for number, rows in enumerate(frames.values()))
     counts = [F.count_if(F.col("_frame") == number).alias(name) for number, name in enumerate(frames)]
+    if reading_keys:
+        return by_stretch([tagged], *reading_keys)[0].groupBy(*columns, STRETCH).agg(*counts).drop(STRETCH)
     return tagged.groupBy(*columns).agg(*counts)
 
 

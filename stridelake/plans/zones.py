@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.operators.joins import join_readings, lookup_join
+from stridelake.operators.joins import join_customers, join_simultaneous, keep_listed, lookup_join
 from stridelake.operators.rows import keep_first, present, repeat_rows, spread_repeats
 from stridelake.schemas import CURATED_CUSTOMER, CUSTOMER, TRAINER, TRAINING, TRUSTED_MOTION
 from stridelake.sources.scratch import materialize
@@ -51,8 +51,12 @@ def trusted_serials(customers: DataFrame) -> DataFrame:
 
 
 def of_consenting_users(rows: DataFrame, customers: DataFrame, like: DataFrame | None = None) -> DataFrame:
-    """The consent gate: the rows whose `user_` has a consenting record, whenever that was given."""
-    return lookup_join(rows, consenting_users(customers), ["user_"], "left_semi", like)
+    """The consent gate: the rows whose `user_` has a consenting record, whenever that was given.
+
+    Rows that are costly to compute are read only once if `like` is given, as in `lookup_join`.
+    """
+    users = consenting_users(customers)
+    return keep_listed(rows, users, "user_") if like is None else lookup_join(rows, users, ["user_"], "left_semi", like)
 
 
 def trusted_motion(motion: DataFrame, customers: DataFrame) -> DataFrame:
@@ -111,7 +115,7 @@ def on_own_trainer(motion: DataFrame, owners: DataFrame, like: DataFrame | None
     rather than the holders to the trainer readings, therefore multiplies nothing.
     """
     timed = motion.where(present("timestamp_"))
-    keyed = lookup_join(timed, owners.withColumnRenamed("email", "user_"), ["user_"], like=like)
+    keyed = join_customers(timed, owners.withColumnRenamed("email", "user_"), "user_", like=like)
     return keyed.withColumn("sensorreadingtime", F.col("timestamp_"))
 
 
@@ -131,7 +135,7 @@ def matched_readings(trainer: DataFrame, motion: DataFrame, owners: DataFrame) -
     `owners` may be the trusted or the curated customers: whoever has a phone reading is in both.
     """
     phone = on_own_trainer(motion.select(*TRUSTED_MOTION.names), owners.select("email", "serialnumber"))
-    return as_training_rows(join_readings(trainer.select(*TRAINER.names), phone, MATCH_KEYS))
+    return as_training_rows(join_simultaneous(trainer.select(*TRAINER.names), phone, *MATCH_KEYS))
 
 
 def matches_per_holder(trainer: DataFrame, motion: DataFrame, owners: DataFrame) -> DataFrame:
