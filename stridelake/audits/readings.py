@@ -13,6 +13,8 @@ from stridelake.operators.joins import join_readings, lookup_join
 from stridelake.operators.ordered import BlockedWindow
 from stridelake.operators.percentiles import exact_percentiles
 from stridelake.operators.rows import present, union_all
+from stridelake.operators.sieve import sieve
+from stridelake.operators.stretches import task_count
 from stridelake.plans.zones import MATCH_KEYS, consents, curated_serials, holder_counts, on_own_trainer
 from stridelake.schemas import MOTION_FEED, TRAINER_FEED, Feed
 from stridelake.sources.scratch import materialize
@@ -38,17 +40,18 @@ def _keyed_feeds(motion: DataFrame, trainer: DataFrame) -> list[DataFrame]:
 def repeated_readings(motion: DataFrame, trainer: DataFrame) -> DataFrame:
     """The instants that a phone or trainer reported more than once. Over one `distinct_values` is a conflict.
 
-    Few instants repeat. Counting bare hashes finds the suspects, and only their rows are compared in full.
+    Few instants repeat. Counting bare hashes finds the suspects, and a sieve picks out their rows where they lie.
+    Only those are shuffled and compared in full, which also clears the few that were picked by chance.
     """
     instant = ["feed", "key_value", "reading_time"]
     feeds = [rows.withColumn("_hash", F.xxhash64(*instant)) for rows in _keyed_feeds(motion, trainer)]
-    hashes = union_all(rows.select("_hash") for rows in feeds).groupBy("_hash").count()
-    suspects = materialize(hashes.where(F.col("count") > 1).select("_hash"))
+    hashes = union_all(rows.select("_hash") for rows in feeds).repartition(task_count(*feeds), "_hash")
+    suspects = materialize(hashes.groupBy("_hash").count().where(F.col("count") > 1).select("_hash"))
 
     def compared(readings: DataFrame) -> DataFrame:
+        picked, _ = sieve(readings, suspects, ["_hash"])
         return (
-            lookup_join(readings, suspects, ["_hash"], "left_semi")
-            .groupBy(*readings.drop("landedat", "_hash").columns)
+            picked.groupBy(*readings.drop("landedat", "_hash").columns)
             .agg(F.count("*").alias("rows"), F.min("landedat").alias("first"), F.max("landedat").alias("last"))
             .groupBy(*instant)
             .agg(

@@ -70,6 +70,12 @@ def test_a_block_of_near_ties_does_not_take_a_pass_per_match(spark, monkeypatch,
     assert passes.call_count <= most_passes
 
 
+def test_only_hashes_are_shuffled_to_find_repeats(data):
+    report = readings.repeated_readings(data.motion, data.trainer)
+    assert not shuffles(report)
+    assert_same_rows(report, [("accelerometer", "u0", time, 2, 1, time, time) for time in (0, 200)])
+
+
 def test_the_consent_gate_is_exact_however_full_its_sieves_are(spark, salted, monkeypatch):
     monkeypatch.setattr(sieve, "_CELL_BITS", 2)
     rows = [(f"u{number}", copy) for number in range(400) for copy in (0, 0, 1)] + [(None, 0)]
