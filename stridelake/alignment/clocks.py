@@ -10,6 +10,7 @@ from stridelake.functions.sensors import AXES
 from stridelake.operators.joins import join_readings, lookup_join
 from stridelake.operators.proximity import join_nearest, join_within
 from stridelake.operators.rows import keep_first, present
+from stridelake.operators.stretches import by_stretch
 from stridelake.plans import zones
 from stridelake.schemas import TRUSTED_MOTION
 from stridelake.sources.scratch import materialize
@@ -80,15 +81,13 @@ def corrected_matches(
 def match_coverage(trainer: DataFrame, motion: DataFrame, curated: DataFrame) -> DataFrame:
     """Per curated customer: the distinct times of phone, trainer and both, and their part of the training table."""
     owners = curated.select("email", "serialnumber")
-    phone = (
-        zones.on_own_trainer(motion.select("user_", "timestamp_"), owners)
-        .groupBy(F.col("user_").alias("email"), *zones.MATCH_KEYS)
-        .agg(F.count("*").alias("phone_rows"))
-    )
-    device = _timed_trainer_readings(trainer, owners).groupBy(*zones.MATCH_KEYS).agg(F.count("*").alias("trainer_rows"))
+    phone = zones.on_own_trainer(motion.select("user_", "timestamp_"), owners)
+    phone, device = by_stretch([phone, trainer.where(present(*zones.MATCH_KEYS))], *zones.MATCH_KEYS)
+    phone = phone.groupBy("user_", *zones.STRETCH_KEYS).agg(F.count("*").alias("phone_rows"))
+    device = device.groupBy(*zones.STRETCH_KEYS).agg(F.count("*").alias("trainer_rows"))
     per_customer = (
-        join_readings(phone, device, zones.MATCH_KEYS, "left")
-        .groupBy("email")
+        join_readings(phone, device, zones.STRETCH_KEYS, "left")
+        .groupBy(F.col("user_").alias("email"))
         .agg(
             F.count("*").alias("motion_times"),
             F.count("trainer_rows").alias("shared_times"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from stridelake.operators.joins import join_customers, join_simultaneous, keep_listed, lookup_join
 from stridelake.operators.rows import keep_first, present, repeat_rows, spread_repeats
+from stridelake.operators.stretches import STRETCH
 from stridelake.schemas import CURATED_CUSTOMER, CUSTOMER, TRAINER, TRAINING, TRUSTED_MOTION
 from stridelake.sources.scratch import materialize
 
@@ -20,6 +21,9 @@ RECORD_ORDER = _DECIDING + [name for name in CUSTOMER.names if name not in (*_DE
 # What a trainer reading shares with the phone reading that it matches. The time leads because it sorts faster.
 MATCH_KEYS = ["sensorreadingtime", "serialnumber"]
 
+# The same, for readings that have been shuffled `by_stretch` on those.
+STRETCH_KEYS = [*MATCH_KEYS, STRETCH]
+
 # The most copies of a reading that the task which read it makes itself. This affects only the balance of tasks.
 COPIES_IN_PLACE = 64
 
@@ -104,7 +108,7 @@ def trusted_trainer_readings(trainer: DataFrame, curated: DataFrame, once: bool
     """The trainer readings whose serial a curated customer holds: once per holder or, with `once`, just once."""
     readings = trainer.select(*TRAINER.names)
     if once:
-        return lookup_join(readings, curated.select("serialnumber").distinct(), ["serialnumber"], "left_semi")
+        return keep_listed(readings, curated.select("serialnumber").distinct(), "serialnumber")
     return once_per_holder(readings, curated)
 
 

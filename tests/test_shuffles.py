@@ -76,6 +76,11 @@ def test_only_hashes_are_shuffled_to_find_repeats(data):
     assert_same_rows(report, [("accelerometer", "u0", time, 2, 1, time, time) for time in (0, 200)])
 
 
+def test_match_coverage_keeps_bouts_together(data, monkeypatch):
+    monkeypatch.setattr(clocks, "materialize", lambda rows: rows)
+    assert not scattering(clocks.match_coverage(data.trainer, data.motion, zones.trusted_serials(data.customers)))
+
+
 def test_the_consent_gate_is_exact_however_full_its_sieves_are(spark, salted, monkeypatch):
     monkeypatch.setattr(sieve, "_CELL_BITS", 2)
     rows = [(f"u{number}", copy) for number in range(400) for copy in (0, 0, 1)] + [(None, 0)]
