@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from stridelake.functions.instants import SECOND
 from stridelake.functions.sensors import AXES
-from stridelake.operators.joins import join_readings, lookup_join
+from stridelake.operators.joins import is_hot_key, join_readings, join_simultaneous, lookup_join
 from stridelake.operators.proximity import join_nearest, join_within
 from stridelake.operators.rows import keep_first, present
-from stridelake.operators.stretches import by_stretch
+from stridelake.operators.stretches import by_stretch, task_count
 from stridelake.plans import zones
 from stridelake.schemas import TRUSTED_MOTION
 from stridelake.sources.scratch import materialize
@@ -46,12 +46,16 @@ def clock_offsets(trainer: DataFrame, motion: DataFrame, owners: DataFrame, reac
     Every pair of their distinct times within `reach` votes for its difference. `offset_ms` has the most votes,
     `support` of `pair_count`; ties go to the difference nearest zero, then to the negative one.
     """
-    phone = zones.on_own_trainer(motion.select("user_", "timestamp_"), owners).drop("sensorreadingtime").distinct()
-    device = _timed_trainer_readings(trainer, owners).select(*zones.MATCH_KEYS).distinct()
+    phone = zones.on_own_trainer(motion.select("user_", "timestamp_"), owners, like=motion).drop("sensorreadingtime")
+    device = _timed_trainer_readings(trainer, owners).select(*zones.MATCH_KEYS)
+    pairs = join_within(device, phone, "serialnumber", "sensorreadingtime", "timestamp_", reach, distinct=True)
     difference = F.col("sensorreadingtime") - F.col("timestamp_")
+    # An owner's votes travel together, which compresses the email. Those of a hot one are dealt out by difference.
+    lane = F.when(is_hot_key(motion, "user_"), difference).otherwise(0)
     votes = (
-        join_within(device, phone, "serialnumber", "sensorreadingtime", "timestamp_", reach)
-        .groupBy(F.col("user_").alias("email"), difference.alias("difference"))
+        pairs.select(F.col("user_").alias("email"), lane.alias("_lane"), difference.alias("difference"))
+        .repartition(task_count(trainer, motion), "email", "_lane")
+        .groupBy("email", "_lane", "difference")
         .count()
     )
     best = F.min(F.struct(-F.col("count"), F.abs("difference"), "difference"))
@@ -75,7 +79,7 @@ def corrected_matches(
     clocks = materialize(owners.join(offsets.select("email", "offset_ms"), "email", "left").fillna({"offset_ms": 0}))
     phone = zones.on_own_trainer(motion.select(*TRUSTED_MOTION.names), clocks)
     shifted = phone.withColumn("sensorreadingtime", F.try_add("timestamp_", "offset_ms"))
-    return zones.as_training_rows(join_readings(trainer, shifted, zones.MATCH_KEYS), "offset_ms")
+    return zones.as_training_rows(join_simultaneous(trainer, shifted, *zones.MATCH_KEYS), "offset_ms")
 
 
 def match_coverage(trainer: DataFrame, motion: DataFrame, curated: DataFrame) -> DataFrame:

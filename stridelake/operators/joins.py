@@ -50,6 +50,11 @@ def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     return hashes
 
 
+def is_hot_key(rows: DataFrame, key: str) -> Column:
+    """Whether the column `key` holds one of the hot keys of `rows`."""
+    return F.xxhash64(key).isin(hot_key_hashes(rows, [key]))
+
+
 def salt_hot_keys(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], like: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame, list[str]]:

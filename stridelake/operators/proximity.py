@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridelake.functions.instants import period_index
-from stridelake.operators.joins import join_readings
+from stridelake.operators.joins import CELL_LENGTH, join_readings
+from stridelake.operators.stretches import task_count
 
 
 def _cell_length(tolerance: int) -> int:
-    # Longer cells copy fewer rows to a neighbour, but compare more rows that are too far apart.
-    return max(4 * tolerance, 1)
+    # Longer cells copy fewer rows to a neighbour and compress better, but compare more rows that are too far apart.
+    return max(8 * tolerance, CELL_LENGTH)
 
 
 def _in_own_cell(rows: DataFrame, instant: str, tolerance: int) -> DataFrame:
@@ -33,13 +34,23 @@ def _distance(left: str, right: str) -> Column:
     return F.abs(F.col(left) - F.col(right))
 
 
+def _by_cell(left: DataFrame, right: DataFrame, key: str) -> list[DataFrame]:
+    """One shuffle for the join and for what precedes it within a cell, over as many tasks as the input needs."""
+    tasks = task_count(left, right)
+    return [rows.repartition(tasks, "_cell", key) for rows in (left, right)]
+
+
 def join_within(
-    left: DataFrame, right: DataFrame, key: str, left_time: str, right_time: str, tolerance: int
+    left: DataFrame, right: DataFrame, key: str, left_time: str, right_time: str, tolerance: int, distinct: bool = False
 ) -> DataFrame:
-    """The pairs of a left and a right row with the same key whose times are at most `tolerance` apart."""
-    pairs = join_readings(
-        _in_cells_within_reach(left, left_time, tolerance), _in_own_cell(right, right_time, tolerance), ["_cell", key]
-    )
+    """The pairs of a left and a right row with the same key whose times are at most `tolerance` apart.
+
+    With `distinct`, repeated rows of either side count once.
+    """
+    sides = _in_cells_within_reach(left, left_time, tolerance), _in_own_cell(right, right_time, tolerance)
+    if distinct:
+        sides = (rows.distinct() for rows in _by_cell(*sides, key))
+    pairs = join_readings(*sides, ["_cell", key])
     return pairs.where(_distance(left_time, right_time) <= tolerance).drop("_cell")
 
 

@@ -81,6 +81,11 @@ def test_match_coverage_keeps_bouts_together(data, monkeypatch):
     assert not scattering(clocks.match_coverage(data.trainer, data.motion, zones.trusted_serials(data.customers)))
 
 
+def test_corrected_matches_keep_bouts_together(data):
+    matches = clocks.corrected_matches(data.trainer, data.motion, zones.trusted_serials(data.customers))
+    assert not scattering(matches) and matches.count() == READINGS / 2
+
+
 def test_the_consent_gate_is_exact_however_full_its_sieves_are(spark, salted, monkeypatch):
     monkeypatch.setattr(sieve, "_CELL_BITS", 2)
     rows = [(f"u{number}", copy) for number in range(400) for copy in (0, 0, 1)] + [(None, 0)]
