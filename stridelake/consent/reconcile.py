@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.operators.joins import lookup_join
+from stridelake.operators.joins import join_customers
 from stridelake.operators.rows import count_copies
 from stridelake.plans.zones import consenting_users
 from stridelake.schemas import TRUSTED_MOTION
@@ -22,7 +22,7 @@ def consent_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 def backfill(history: DataFrame, changes: DataFrame) -> DataFrame:
     """All readings in `history`, however old, of the users who have just given consent."""
     granted = changes.where("granted").select("user_")
-    return lookup_join(history.select(*TRUSTED_MOTION.names), granted, ["user_"], "left_semi")
+    return join_customers(history.select(*TRUSTED_MOTION.names), granted, "user_", "left_semi")
 
 
 def apply_consent_changes(

@@ -20,8 +20,9 @@ from stridelake.consent.reconcile import apply_consent_changes, consent_changes
 from stridelake.functions.instants import DAY
 from stridelake.maintenance.periods import PeriodIndex, Periods, covering, listed, period_of, read_periods
 from stridelake.maintenance.upsert import merge_customers
-from stridelake.operators.joins import join_readings, lookup_join
+from stridelake.operators.joins import join_customers, join_simultaneous, lookup_join
 from stridelake.operators.rows import count_copies, present, repeat_rows, union_all
+from stridelake.operators.sieve import sieve
 from stridelake.plans import zones
 from stridelake.plans.build import LANDING_TABLES
 from stridelake.schemas import BIGINT, READING_TIMES, TRAINING, ZONE_SCHEMAS, extended, owner_key
@@ -29,12 +30,13 @@ from stridelake.session import side_by_side
 from stridelake.sources import catalog
 from stridelake.sources.journal import Journal
 from stridelake.sources.lake import Lake
-from stridelake.sources.scratch import materialized
+from stridelake.sources.scratch import materialized, working_tables
 from stridelake.sources.tables import SHARDS, StoredTable
 
 CHANGE_TABLE = "machine_learning_curated_changes"
 
 _CUSTOMERS, _MOTION, _TRAINER = LANDING_TABLES
+_PHONE_READING = ["accelerometer_timestamp", "accelerometer_user"]
 
 # For each landing table that has had rows, the instant before which its rows count as taken in.
 _Marks = dict[str, int]
@@ -159,7 +161,7 @@ def _owner_changes(update: _Update) -> DataFrame:
 def _update_trainer(update: _Update, owners: DataFrame) -> None:
     changed = owners.where("changed")
     history = update.readings_on(_TRAINER, listed(update.days[_TRAINER].of(changed))).where(update.is_old(_TRAINER))
-    redone = lookup_join(history, changed.select("serialnumber"), ["serialnumber"], "left_semi")
+    redone = join_customers(history, changed.select("serialnumber"), "serialnumber", "left_semi")
     rows = zones.trusted_trainer_readings(redone.unionByName(update.new_rows(_TRAINER)), owners.where("current"))
     update.zones["step_trainer_trusted"].supersede(changed.where("was > 0").select("serialnumber"), rows, update.load)
 
@@ -168,19 +170,25 @@ def _update_training(update: _Update, owners: DataFrame) -> None:
     current = owners.where("current").select("email", "serialnumber", "holders", "changed")
     day, serial_day = period_of("sensorreadingtime", DAY), ["serialnumber", "period"]
 
-    # A serial is matched again on the days of its new readings, or on all its days if an owner changed.
-    triggers = [update.new_rows(_TRAINER), zones.on_own_trainer(update.new_rows(_MOTION), current)]
-    touched = [rows.select("serialnumber", day) for rows in triggers]
-    touched.append(update.days[_TRAINER].of(current.where("changed")))
-    with materialized(union_all(touched).where(present(*serial_day)).distinct()) as scope:
+    # A serial is matched again on the days of its new readings, or on all its days if an owner changed. Other
+    # readings that slip through the sieves form only old pairs of unchanged owners, which are left out.
+    phone_day = period_of("timestamp_", DAY)
+    phone_days = update.new_rows(_MOTION).select(F.col("user_").alias("email"), phone_day).distinct()
+    touched = [
+        update.new_rows(_TRAINER).select("serialnumber", day),
+        phone_days.join(current, "email").select(*serial_day),
+        update.days[_TRAINER].of(current.where("changed")),
+    ]
+    with working_tables() as store:
+        scope = store(union_all(touched).where(present(*serial_day)).distinct())
         days = listed(scope)
         motion = update.readings_on(_MOTION, days).withColumn("old_phone", update.is_old(_MOTION))
         trainer = update.readings_on(_TRAINER, days).withColumn("old_trainer", update.is_old(_TRAINER))
-        device, phone = (
-            lookup_join(rows.withColumn("period", day), scope, serial_day, "left_semi").drop("period")
-            for rows in (trainer, zones.on_own_trainer(motion, current))
-        )
-        pairs = join_readings(device, phone, zones.MATCH_KEYS).where("changed OR NOT (old_phone AND old_trainer)")
+        user_days = scope.join(current, "serialnumber").withColumnRenamed("email", "user_")
+        due, _ = sieve(motion.select("*", phone_day), user_days, ["user_", "period"], store)
+        device, _ = sieve(trainer.select("*", day), scope, serial_day, store)
+        phone = zones.on_own_trainer(due.drop("period"), current, like=motion)
+        pairs = join_simultaneous(device, phone, *zones.MATCH_KEYS).where("changed OR NOT (old_phone AND old_trainer)")
         stale = owners.where("changed AND was > 0").select(F.col("email").alias("accelerometer_user"))
         rows = repeat_rows(zones.as_training_rows(pairs, "holders"), "holders")
         update.zones["machine_learning_curated"].supersede(stale, rows, update.load)
@@ -274,4 +282,4 @@ def refresh_zones(lake: Lake, export: DataFrame, export_name: str) -> DataFrame:
 def training_copies(lake: Lake, load: str | None) -> DataFrame:
     """Each distinct training row with `copies_before` the latest update `load` and `copies_after` it."""
     training = _zone(lake, "machine_learning_curated")
-    return count_copies(copies_before=training.read(before=load), copies_after=training.read())
+    return count_copies(*_PHONE_READING, copies_before=training.read(before=load), copies_after=training.read())

@@ -97,10 +97,10 @@ def once_per_holder(rows: DataFrame, curated: DataFrame, serial: str = "serialnu
     """
     holders = holder_counts(curated).withColumnRenamed("serialnumber", serial)
     crowded = F.col("holders") > COPIES_IN_PLACE
-    copies = repeat_rows(lookup_join(rows, holders.where(~crowded), [serial]), "holders")
+    copies = repeat_rows(join_customers(rows, holders.where(~crowded), serial), "holders")
     if holders.where(crowded).isEmpty():
         return copies
-    shared = lookup_join(rows, holders.where(crowded), [serial])
+    shared = join_customers(rows, holders.where(crowded), serial)
     return copies.unionByName(spread_repeats(shared, "holders", COPIES_IN_PLACE))
 
 
@@ -149,7 +149,7 @@ def matches_per_holder(trainer: DataFrame, motion: DataFrame, owners: DataFrame)
     made after the join instead of being shuffled into it.
     """
     phone = on_own_trainer(motion.select(*TRUSTED_MOTION.names), owners)
-    pairs = join_readings(trainer.select(*TRAINER.names), phone, MATCH_KEYS)
+    pairs = join_simultaneous(trainer.select(*TRAINER.names), phone, *MATCH_KEYS)
     return repeat_rows(as_training_rows(pairs, "holders"), "holders")
 
 

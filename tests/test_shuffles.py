@@ -86,6 +86,12 @@ def test_corrected_matches_keep_bouts_together(data):
     assert not scattering(matches) and matches.count() == READINGS / 2
 
 
+def test_training_copies_are_counted_with_bouts_kept_together(data, lake):
+    rows = zones.matches_per_holder(data.trainer, data.motion, zones.with_holders(data.customers))
+    lake.growing("machine_learning_curated", TRAINING).append(rows)
+    assert not scattering(rows) and not scattering(zone_updates.training_copies(lake, None))
+
+
 def test_the_consent_gate_is_exact_however_full_its_sieves_are(spark, salted, monkeypatch):
     monkeypatch.setattr(sieve, "_CELL_BITS", 2)
     rows = [(f"u{number}", copy) for number in range(400) for copy in (0, 0, 1)] + [(None, 0)]
