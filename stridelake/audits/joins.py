@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from stridelake.operators.joins import join_readings
 from stridelake.operators.rows import as_rows, count_copies, present, union_all
-from stridelake.plans.zones import MATCH_KEYS, holder_counts, on_own_trainer, trusted_serials
+from stridelake.operators.stretches import by_stretch
+from stridelake.plans.zones import MATCH_KEYS, STRETCH_KEYS, holder_counts, on_own_trainer, trusted_serials
 from stridelake.sources.scratch import materialize
 
 JOIN_NAMES = ("motion_customer", "customer_motion", "device_customer", "device_owner", "owner_motion")
@@ -54,10 +55,11 @@ def _shares_by_serial(trainer: DataFrame, curated: DataFrame) -> DataFrame:
 
 def _shares_by_instant(trainer: DataFrame, motion: DataFrame, curated: DataFrame) -> DataFrame:
     phone = on_own_trainer(motion.select("user_", "timestamp_"), curated)
+    phone, device = by_stretch([phone, trainer], *MATCH_KEYS)
     instants = join_readings(
-        phone.groupBy("user_", *MATCH_KEYS).agg(F.count("*").alias("partners")),
-        trainer.groupBy(*MATCH_KEYS).agg(F.count("*").alias("readings")),
-        MATCH_KEYS,
+        phone.groupBy("user_", *STRETCH_KEYS).agg(F.count("*").alias("partners")),
+        device.groupBy(*STRETCH_KEYS).agg(F.count("*").alias("readings")),
+        STRETCH_KEYS,
     )
     share = _share("owner_motion", matched=F.col("readings") * F.col("holders"), partners=F.col("partners"))
     return (

@@ -92,6 +92,10 @@ def test_training_copies_are_counted_with_bouts_kept_together(data, lake):
     assert not scattering(rows) and not scattering(zone_updates.training_copies(lake, None))
 
 
+def test_join_multiplicities_keep_bouts_together(data):
+    assert not scattering(join_audit.join_multiplicities(data.customers, data.motion, data.trainer))
+
+
 def test_the_consent_gate_is_exact_however_full_its_sieves_are(spark, salted, monkeypatch):
     monkeypatch.setattr(sieve, "_CELL_BITS", 2)
     rows = [(f"u{number}", copy) for number in range(400) for copy in (0, 0, 1)] + [(None, 0)]
