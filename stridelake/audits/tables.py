@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from stridelake.functions.sensors import is_finite
-from stridelake.operators.rows import as_rows, present, union_all
-from stridelake.schemas import STRING, ZONE_SCHEMAS, owner_key, require_schema
+from stridelake.operators.rows import as_rows, count_copies, present, union_all
+from stridelake.schemas import READING_TIMES, STRING, ZONE_SCHEMAS, owner_key, require_schema
 from stridelake.session import side_by_side
 from stridelake.sources.lake import Lake
 
@@ -31,7 +31,9 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """For each of the lake's tables: its zone, rows, distinct rows apart from `landedat`, and distinct keys."""
 
     def counted(name: str, rows: DataFrame) -> DataFrame:
-        distinct = rows.groupBy(*rows.drop("landedat").columns).count()
+        times = [column for column in rows.columns if column in READING_TIMES.values()]
+        reading_keys = [times[0], owner_key(rows.schema)] if times else []
+        distinct = count_copies(*reading_keys, count=rows.drop("landedat"))
         return distinct.select(
             F.lit(name).alias("table_name"),
             F.lit(name.rpartition("_")[2]).alias("zone_name"),

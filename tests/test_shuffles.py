@@ -96,6 +96,12 @@ def test_join_multiplicities_keep_bouts_together(data):
     assert not scattering(join_audit.join_multiplicities(data.customers, data.motion, data.trainer))
 
 
+def test_row_counts_keep_bouts_together(data):
+    counts = tables.row_counts({"accelerometer_landing": data.motion})
+    assert not scattering(counts)
+    assert_same_rows(counts, [("accelerometer_landing", "landing", READINGS + 2, READINGS, USERS)])
+
+
 def test_the_consent_gate_is_exact_however_full_its_sieves_are(spark, salted, monkeypatch):
     monkeypatch.setattr(sieve, "_CELL_BITS", 2)
     rows = [(f"u{number}", copy) for number in range(400) for copy in (0, 0, 1)] + [(None, 0)]
