@@ -9,7 +9,7 @@ from stridelake.functions.instants import SECOND
 from stridelake.functions.sensors import AXES
 from stridelake.operators.joins import is_hot_key, join_readings, join_simultaneous, lookup_join
 from stridelake.operators.proximity import join_nearest, join_within
-from stridelake.operators.rows import keep_first, present
+from stridelake.operators.rows import present
 from stridelake.operators.stretches import by_stretch, task_count
 from stridelake.plans import zones
 from stridelake.schemas import TRUSTED_MOTION
@@ -29,12 +29,13 @@ def nearest_matches(trainer: DataFrame, motion: DataFrame, owners: DataFrame, to
     phone = zones.on_own_trainer(motion.select(*TRUSTED_MOTION.names), owners).drop("sensorreadingtime")
     pairs = join_nearest(
         _timed_trainer_readings(trainer, owners),
-        keep_first(phone, ["timestamp_", "user_"], AXES),
+        phone,
         key="serialnumber",
         left_time="sensorreadingtime",
         right_time="timestamp_",
         tolerance=tolerance,
         series="user_",
+        ties=AXES,
     )
     gap = F.col("timestamp_") - F.col("sensorreadingtime")
     return zones.as_training_rows(pairs.withColumn("gap_ms", gap), "gap_ms")

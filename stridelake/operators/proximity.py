@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,15 +57,28 @@ def join_within(
 
 
 def join_nearest(
-    left: DataFrame, right: DataFrame, key: str, left_time: str, right_time: str, tolerance: int, series: str
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    left_time: str,
+    right_time: str,
+    tolerance: int,
+    series: str,
+    ties: Sequence[str] = (),
 ) -> DataFrame:
     """Pair each left row with the nearest row, within `tolerance`, of every right `series` that has its key.
 
-    A series has one row per time, and of two equally near rows the earlier wins. Each right row is given the
-    times of its two neighbours, so the join itself can tell the nearest and emits no other candidates.
+    Of two equally near rows the earlier wins, and of a series' rows of one time the least in `ties`, nulls first.
+    Each right row is given the times of its two neighbours, so the join itself can tell the nearest and emits no
+    other candidates.
     """
-    in_order = Window.partitionBy("_cell", series, key).orderBy(right_time)
-    candidates = _in_cells_within_reach(right, right_time, tolerance).withColumns(
+    left, right = _by_cell(
+        _in_own_cell(left, left_time, tolerance), _in_cells_within_reach(right, right_time, tolerance), key
+    )
+    cell = Window.partitionBy("_cell", key, series)
+    in_order = cell.orderBy(right_time)
+    right = right.withColumn("_previous", F.lag(right_time).over(cell.orderBy(right_time, *ties)))
+    candidates = right.where(~F.col("_previous").eqNullSafe(F.col(right_time))).withColumns(
         {"_previous": F.lag(right_time).over(in_order), "_next": F.lead(right_time).over(in_order)}
     )
     distance = _distance(left_time, right_time)
@@ -72,5 +87,5 @@ def join_nearest(
         & (F.col("_previous").isNull() | (distance < _distance(left_time, "_previous")))
         & (F.col("_next").isNull() | (distance <= _distance(left_time, "_next")))
     )
-    pairs = join_readings(_in_own_cell(left, left_time, tolerance), candidates, ["_cell", key])
+    pairs = join_readings(left, candidates, ["_cell", key])
     return pairs.where(is_nearest).drop("_cell", "_previous", "_next")

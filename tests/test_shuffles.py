@@ -102,6 +102,11 @@ def test_row_counts_keep_bouts_together(data):
     assert_same_rows(counts, [("accelerometer_landing", "landing", READINGS + 2, READINGS, USERS)])
 
 
+def test_nearest_matches_take_one_shuffle_a_side_and_one_for_the_serials(data):
+    matches = clocks.nearest_matches(data.trainer, data.motion, zones.trusted_serials(data.customers))
+    assert len(shuffles(matches)) == 3
+
+
 def test_the_consent_gate_is_exact_however_full_its_sieves_are(spark, salted, monkeypatch):
     monkeypatch.setattr(sieve, "_CELL_BITS", 2)
     rows = [(f"u{number}", copy) for number in range(400) for copy in (0, 0, 1)] + [(None, 0)]
