@@ -70,6 +70,13 @@ def test_a_block_of_near_ties_does_not_take_a_pass_per_match(spark, monkeypatch,
     assert passes.call_count <= most_passes
 
 
+def test_the_number_of_tasks_follows_the_input(data, monkeypatch):
+    monkeypatch.setattr(stretches, "TASK_BYTES", 500)
+    one, both = ([data.motion], [data.motion] * 2)
+    few, many = (stretches.by_stretch(frames, "timestamp_")[0].rdd.getNumPartitions() for frames in (one, both))
+    assert few > 50 and many >= 2 * few - 1
+
+
 def test_only_hashes_are_shuffled_to_find_repeats(data):
     report = readings.repeated_readings(data.motion, data.trainer)
     assert not shuffles(report)
