@@ -73,7 +73,9 @@ def replay(lake: Lake, tables: Sequence[DataFrame], start: Callable[..., Streami
 
     def stage(table: DataFrame) -> str:
         folder = files.new_folder(lake.path("_replay"), "feed")
-        table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(files.join(folder, "waiting"))
+        # One partitioned write would have every task sort all its rows. These hold none.
+        for (number,) in table.select(delivery.alias("number")).dropna().distinct().collect():
+            table.where(delivery == number).write.parquet(files.join(folder, "waiting", f"delivery={number}"))
         files.make_folder(spark, files.join(folder, "inbox"))
         return folder
 

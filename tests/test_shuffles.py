@@ -114,6 +114,15 @@ def test_nearest_matches_take_one_shuffle_a_side_and_one_for_the_serials(data):
     assert len(shuffles(matches)) == 3
 
 
+def test_deliveries_are_staged_without_a_sorting_write(data, lake):
+    start = mock.Mock()
+    with mock.patch.object(DataFrameWriter, "partitionBy", side_effect=AssertionError):
+        replay(lake, [data.motion], start)
+    assert start.call_count == 3
+    staged = lake.spark.read.parquet(lake.path("_replay", "*", "inbox"), recursiveFileLookup=True)
+    assert_same_rows(staged, data.motion)
+
+
 def test_the_consent_gate_is_exact_however_full_its_sieves_are(spark, salted, monkeypatch):
     monkeypatch.setattr(sieve, "_CELL_BITS", 2)
     rows = [(f"u{number}", copy) for number in range(400) for copy in (0, 0, 1)] + [(None, 0)]
