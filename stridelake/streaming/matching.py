@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stridelake.functions.instants import DAY, MINUTE, at_most_after
 from stridelake.maintenance.periods import period_of
-from stridelake.operators.joins import join_readings, lookup_join
+from stridelake.operators.joins import join_customers, join_readings
 from stridelake.operators.rows import present, repeat_rows, union_all
 from stridelake.operators.sieve import sieve
 from stridelake.plans import zones
@@ -50,7 +50,7 @@ def _matchable(batch: DataFrame, owners: DataFrame) -> DataFrame:
     """The readings that have a time and belong to an owner, with the keys on which they match."""
     trainer = batch.where((F.col("feed") == _TRAINER) & present("sensorreadingtime"))
     motion = batch.where(F.col("feed") == _PHONE).drop(*TRAINER.names)
-    held = lookup_join(trainer, owners.select("serialnumber"), ["serialnumber"], "left_semi")
+    held = join_customers(trainer, owners.select("serialnumber"), "serialnumber", "left_semi")
     return union_all([held, zones.on_own_trainer(motion, owners)])
 
 
