@@ -20,7 +20,7 @@ from stridelake.consent.reconcile import apply_consent_changes, consent_changes
 from stridelake.functions.instants import DAY
 from stridelake.maintenance.periods import PeriodIndex, Periods, covering, listed, period_of, read_periods
 from stridelake.maintenance.upsert import merge_customers
-from stridelake.operators.joins import join_customers, join_simultaneous, lookup_join
+from stridelake.operators.joins import join_customers, join_simultaneous
 from stridelake.operators.rows import count_copies, present, repeat_rows, union_all
 from stridelake.operators.sieve import sieve
 from stridelake.plans import zones
@@ -244,11 +244,11 @@ def update_zones(lake: Lake, landed_before: int | None = None) -> str | None:
 def _changed_copies(training: StoredTable, users: DataFrame, load: str) -> DataFrame:
     """The training rows of `users` whose number of copies `load` changed, with `copies_delta`."""
     was, now = (
-        lookup_join(rows, users, ["accelerometer_user"], "left_semi")
+        join_customers(rows, users, "accelerometer_user", "left_semi")
         for rows in (training.read(before=load), training.read())
     )
     delta = (F.col("now") - F.col("was")).alias("copies_delta")
-    return count_copies(was=was, now=now).where("was != now").select(*TRAINING.names, delta)
+    return count_copies(*_PHONE_READING, was=was, now=now).where("was != now").select(*TRAINING.names, delta)
 
 
 def refresh_zones(lake: Lake, export: DataFrame, export_name: str) -> DataFrame:

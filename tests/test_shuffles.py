@@ -123,6 +123,14 @@ def test_deliveries_are_staged_without_a_sorting_write(data, lake):
     assert_same_rows(staged, data.motion)
 
 
+def test_only_the_rows_of_changed_users_are_shuffled_to_count_their_copies(data, lake):
+    table = lake.growing("machine_learning_curated", TRAINING)
+    table.append(zones.matched_readings(data.trainer, data.motion, data.customers), "all")
+    users = frame(lake.spark, [("u1",)], "accelerometer_user string")
+    changes = zone_updates._changed_copies(table, users, "all")
+    assert not shuffles(changes) and changes.count() == TICKS
+
+
 def test_the_consent_gate_is_exact_however_full_its_sieves_are(spark, salted, monkeypatch):
     monkeypatch.setattr(sieve, "_CELL_BITS", 2)
     rows = [(f"u{number}", copy) for number in range(400) for copy in (0, 0, 1)] + [(None, 0)]
