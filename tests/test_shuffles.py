@@ -131,6 +131,12 @@ def test_only_the_rows_of_changed_users_are_shuffled_to_count_their_copies(data,
     assert not shuffles(changes) and changes.count() == TICKS
 
 
+def test_the_zone_jobs_shuffle_readings_only_for_the_training_table(data):
+    trusted = zones.trusted_motion(data.motion, data.customers)
+    assert not shuffles(trusted) and trusted.count() == READINGS / 2
+    assert not scattering(zones.matched_readings(data.trainer, materialize(trusted), data.customers))
+
+
 def test_the_consent_gate_is_exact_however_full_its_sieves_are(spark, salted, monkeypatch):
     monkeypatch.setattr(sieve, "_CELL_BITS", 2)
     rows = [(f"u{number}", copy) for number in range(400) for copy in (0, 0, 1)] + [(None, 0)]
