@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from stridelake.functions.instants import utc_month
 from stridelake.operators.joins import join_readings
 from stridelake.operators.rows import present
-from stridelake.plans.zones import MATCH_KEYS, curated_serials, on_own_trainer
+from stridelake.operators.stretches import by_stretch
+from stridelake.plans.zones import MATCH_KEYS, STRETCH_KEYS, curated_serials, on_own_trainer
 
 SHARING_KINDS = ("research", "public", "friends")
 
@@ -25,7 +26,8 @@ def funnel_by_month(customers: DataFrame, motion: DataFrame, trainer: DataFrame)
     )
     curated = curated_serials(customers, motion)
     phone = on_own_trainer(motion.select("user_", "timestamp_"), curated).select("user_", *MATCH_KEYS)
-    matched = join_readings(phone.distinct(), trainer.select(*MATCH_KEYS).distinct(), MATCH_KEYS, "left_semi")
+    phone, device = by_stretch([phone, trainer.select(*MATCH_KEYS)], *MATCH_KEYS)
+    matched = join_readings(phone.distinct(), device.distinct(), STRETCH_KEYS)
     training = matched.select(F.col("user_").alias("email")).distinct()
     return (
         accounts.join(curated.select("email", F.lit(True).alias("curated")), "email", "left")

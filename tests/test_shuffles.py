@@ -143,3 +143,7 @@ def test_the_consent_gate_is_exact_however_full_its_sieves_are(spark, salted, mo
     listed = [(f"u{number}",) for number in range(0, 500, 2)] * 2 + [(None,)]
     kept = joins.keep_listed(frame(spark, rows, "k string, v int"), frame(spark, listed, "k string"), "k")
     assert_same_rows(kept, [row for row in rows[:-1] if row[:1] in listed])
+
+
+def test_the_funnel_keeps_bouts_together(data):
+    assert not scattering(funnel_by_month(data.customers, data.motion, data.trainer))
