@@ -14,8 +14,8 @@ from stridelake.operators.ordered import BlockedWindow
 from stridelake.operators.percentiles import exact_percentiles
 from stridelake.operators.rows import present, union_all
 from stridelake.operators.sieve import sieve
-from stridelake.operators.stretches import task_count
-from stridelake.plans.zones import MATCH_KEYS, consents, curated_serials, holder_counts, on_own_trainer
+from stridelake.operators.stretches import by_stretch, task_count
+from stridelake.plans.zones import MATCH_KEYS, STRETCH_KEYS, consents, curated_serials, holder_counts, on_own_trainer
 from stridelake.schemas import MOTION_FEED, TRAINER_FEED, Feed
 from stridelake.sources.scratch import materialize
 
@@ -124,12 +124,12 @@ def sensor_quantiles(
 def drop_reasons(customers: DataFrame, motion: DataFrame, trainer: DataFrame) -> DataFrame:
     """Count each arrival day's trainer rows, and their serials, by the first thing that keeps them from a match."""
     curated = curated_serials(customers, motion)
-    phone = on_own_trainer(motion.select("user_", "timestamp_"), curated).select(*MATCH_KEYS).distinct()
-    instants = trainer.groupBy(*MATCH_KEYS, utc_day("landedat").alias("landed_day")).count()
-    has_keys = present(*MATCH_KEYS)
+    phone = on_own_trainer(motion.select("user_", "timestamp_"), curated).select(*MATCH_KEYS)
+    device = trainer.select(*MATCH_KEYS, utc_day("landedat").alias("landed_day"))
+    phone, device = by_stretch([phone, device], *MATCH_KEYS)
+    instants = device.groupBy(*STRETCH_KEYS, "landed_day").count()
     per_serial = (
-        join_readings(instants.where(has_keys), phone.withColumn("has_motion", F.lit(True)), MATCH_KEYS, "left")
-        .unionByName(instants.where(~has_keys), allowMissingColumns=True)
+        join_readings(instants, phone.distinct().withColumn("has_motion", F.lit(True)), STRETCH_KEYS, "left")
         .groupBy("serialnumber", "landed_day", present("sensorreadingtime").alias("has_time"), "has_motion")
         .agg(F.sum("count").alias("count"))
     )

@@ -147,3 +147,7 @@ def test_the_consent_gate_is_exact_however_full_its_sieves_are(spark, salted, mo
 
 def test_the_funnel_keeps_bouts_together(data):
     assert not scattering(funnel_by_month(data.customers, data.motion, data.trainer))
+
+
+def test_drop_reasons_keep_bouts_together(data):
+    assert not scattering(readings.drop_reasons(data.customers, data.motion, data.trainer))
