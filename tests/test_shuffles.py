@@ -151,3 +151,9 @@ def test_the_funnel_keeps_bouts_together(data):
 
 def test_drop_reasons_keep_bouts_together(data):
     assert not scattering(readings.drop_reasons(data.customers, data.motion, data.trainer))
+
+
+def test_clock_offsets_keep_bouts_together(data):
+    offsets = clocks.clock_offsets(data.trainer, data.motion, zones.trusted_serials(data.customers))
+    assert not scattering(offsets)
+    assert_same_rows(offsets.select("offset_ms", "support"), [(0, TICKS)] * (USERS // 2))
