@@ -1,6 +1,5 @@
 """What the jobs shuffle, sort and hold when the customers are too many to broadcast."""
 
-import random
 from unittest import mock
 
 import pytest
@@ -18,7 +17,7 @@ from stridelake.session import session_settings
 from stridelake.sources.landing import LandingData
 from stridelake.sources.scratch import materialize
 from stridelake.streaming.runner import replay
-from tests.support import assert_same_rows, customer, frame, plan_of, visit_greedily, write_tables
+from tests.support import assert_same_rows, customer, frame, visit_greedily, write_tables
 
 USERS, TICKS = 20, 300
 READINGS = USERS * TICKS
@@ -153,7 +152,7 @@ def test_drop_reasons_keep_bouts_together(data):
     assert not scattering(readings.drop_reasons(data.customers, data.motion, data.trainer))
 
 
-def test_clock_offsets_keep_bouts_together(data):
+def test_clock_offsets_keep_bouts_together(data, salted):
     offsets = clocks.clock_offsets(data.trainer, data.motion, zones.trusted_serials(data.customers))
     assert not scattering(offsets)
     assert_same_rows(offsets.select("offset_ms", "support"), [(0, TICKS)] * (USERS // 2))
