@@ -79,7 +79,8 @@ def assign_owners(trainer: DataFrame, motion: DataFrame, customers: DataFrame, m
     Evidence is the number of distinct instants that both reported. `on_record` says whether fulfilment agrees.
     """
     instants = _trainer_instants(trainer).where(present("instant"))
-    candidates = frequent_partners(instants, _phone_instants(motion, customers), min_shared_times)
+    # The search reads its inputs three times, and each would pass all readings through the consent gate again.
+    candidates = frequent_partners(instants, materialize(_phone_instants(motion, customers)), min_shared_times)
     recorded = customers.select("serialnumber", "email").distinct().withColumn("on_record", F.lit(True))
     return (
         greedy_matching(candidates, "serialnumber", "email", "shared")

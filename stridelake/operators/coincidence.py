@@ -42,9 +42,12 @@ def _crowded_instants(left: DataFrame, right: DataFrame, crowd: int) -> DataFram
 
 
 def _quiet_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
-    """One row per pair and common instant. No instant has many rows, so one shuffle can serve dedupe and join."""
-    sides = (rows.distinct() for rows in by_stretch([left, right], "instant"))
-    return join_readings(*sides, ["instant", STRETCH]).select(_sender(left), _sender(right))
+    """One row per pair and common instant, from one shuffle.
+
+    No instant has many rows on both sides, so repeats are removed after the join, from just the rows that met.
+    """
+    met = join_readings(*by_stretch([left, right], "instant"), ["instant", STRETCH])
+    return met.distinct().select(_sender(left), _sender(right))
 
 
 def _counted(*pairs: DataFrame) -> DataFrame:

@@ -5,19 +5,19 @@ from unittest import mock
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from stridelake.alignment import clocks
+from stridelake.alignment import clocks, owners
 from stridelake.audits import joins as join_audit
 from stridelake.audits import readings, tables
 from stridelake.consent.funnel import funnel_by_month
 from stridelake.maintenance import zone_updates
-from stridelake.operators import graphs, joins, sieve, stretches
+from stridelake.operators import coincidence, graphs, joins, sieve, stretches
 from stridelake.plans import zones
 from stridelake.schemas import TRAINING
 from stridelake.session import session_settings
 from stridelake.sources.landing import LandingData
 from stridelake.sources.scratch import materialize
 from stridelake.streaming.runner import replay
-from tests.support import assert_same_rows, customer, frame, visit_greedily, write_tables
+from tests.support import assert_same_rows, customer, frame, plan_of, visit_greedily, write_tables
 
 USERS, TICKS = 20, 300
 READINGS = USERS * TICKS
@@ -156,3 +156,18 @@ def test_clock_offsets_keep_bouts_together(data, salted):
     offsets = clocks.clock_offsets(data.trainer, data.motion, zones.trusted_serials(data.customers))
     assert not scattering(offsets)
     assert_same_rows(offsets.select("offset_ms", "support"), [(0, TICKS)] * (USERS // 2))
+
+
+def test_owners_are_assigned_with_one_pass_through_the_consent_gate(data):
+    with mock.patch.object(owners, "frequent_partners", wraps=owners.frequent_partners) as search:
+        assigned = owners.assign_owners(data.trainer, data.motion, data.customers)
+    assert not any("Join" in plan_of(instants) for instants in search.call_args.args[:2])
+    assert_same_rows(assigned, [(f"s{user}", f"u{user}", TICKS, True) for user in range(1, USERS, 2)])
+
+
+def test_repeats_are_removed_only_from_the_instants_that_met(data):
+    left = frame(data.spark, [("a", 1), ("a", 1), ("a", 2), ("a", 3)], "l string, instant long")
+    right = frame(data.spark, [("b", 1), ("b", 1), ("b", 2), ("c", 2)], "r string, instant long")
+    pairs = coincidence._quiet_pairs(left, right)
+    assert "Aggregate" not in plan_of(pairs).partition("SortMergeJoin")[2]
+    assert_same_rows(pairs, [("a", "b"), ("a", "b"), ("a", "c")])
