@@ -8,8 +8,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.operators.joins import join_customers, join_simultaneous, keep_listed, lookup_join
+from stridelake.operators.joins import fits_broadcast, join_customers, join_simultaneous, keep_listed, lookup_join
 from stridelake.operators.rows import keep_first, present, repeat_rows, spread_repeats
+from stridelake.operators.sieve import sieve
 from stridelake.operators.stretches import STRETCH
 from stridelake.schemas import CURATED_CUSTOMER, CUSTOMER, TRAINER, TRAINING, TRUSTED_MOTION
 from stridelake.sources.scratch import materialize
@@ -27,6 +28,9 @@ STRETCH_KEYS = [*MATCH_KEYS, STRETCH]
 # The most copies of a reading that the task which read it makes itself. This affects only the balance of tasks.
 COPIES_IN_PLACE = 64
 
+# A trainer counts as in use for the whole of each period of 2^16 ms in which it reports. No result depends on it.
+_IN_USE_BITS = 16
+
 
 def consents() -> Column:
     """Whether a customer record agrees to research. Any date does, even 0."""
@@ -133,13 +137,40 @@ def as_training_rows(pairs: DataFrame, *extra: str) -> DataFrame:
     return pairs.withColumnsRenamed(names).select(*TRAINING.names, *extra)
 
 
+def _period(instant: str) -> Column:
+    return F.shiftright(F.col(instant).cast("long"), _IN_USE_BITS).alias("_period")
+
+
+def _while_trainer_in_use(motion: DataFrame, trainer: DataFrame, owners: DataFrame) -> DataFrame:
+    """The phone readings, less those taken when the user's trainer was surely idle. No reading is shuffled for this.
+
+    The periods of a serial with very many holders are not listed for each of them; they keep all their readings.
+    """
+    holders = materialize(with_holders(owners).withColumnRenamed("email", "user_"))
+    crowded = F.col("holders") > COPIES_IN_PLACE
+    periods = materialize(trainer.select("serialnumber", _period("sensorreadingtime")).distinct())
+    in_use = lookup_join(periods, holders.where(~crowded), ["serialnumber"])
+    likely, others = sieve(motion.select("*", _period("timestamp_")), in_use, ["user_", "_period"])
+    if not holders.where(crowded).isEmpty():
+        likely = likely.unionByName(sieve(others, holders.where(crowded), ["user_"])[0])
+    return likely.drop("_period")
+
+
+def _simultaneous_pairs(trainer: DataFrame, motion: DataFrame, owners: DataFrame) -> DataFrame:
+    """Each trainer row beside each phone row of that instant whose user holds the serial, and the owner's columns."""
+    trainer, motion = trainer.select(*TRAINER.names), motion.select(*TRUSTED_MOTION.names)
+    # Beyond the broadcast threshold a phone reading is shuffled twice: to get its serial, and to meet the trainer's.
+    likely = motion if fits_broadcast(owners) else _while_trainer_in_use(motion, trainer, owners)
+    phone = on_own_trainer(likely, owners, like=motion).drop("timestamp_")
+    return join_simultaneous(trainer, phone, *MATCH_KEYS).withColumn("timestamp_", F.col("sensorreadingtime"))
+
+
 def matched_readings(trainer: DataFrame, motion: DataFrame, owners: DataFrame) -> DataFrame:
     """One training row per trainer row and phone row of the same instant whose user holds the serial.
 
     `owners` may be the trusted or the curated customers: whoever has a phone reading is in both.
     """
-    phone = on_own_trainer(motion.select(*TRUSTED_MOTION.names), owners.select("email", "serialnumber"))
-    return as_training_rows(join_simultaneous(trainer.select(*TRAINER.names), phone, *MATCH_KEYS))
+    return as_training_rows(_simultaneous_pairs(trainer, motion, owners.select("email", "serialnumber")))
 
 
 def matches_per_holder(trainer: DataFrame, motion: DataFrame, owners: DataFrame) -> DataFrame:
@@ -148,9 +179,7 @@ def matches_per_holder(trainer: DataFrame, motion: DataFrame, owners: DataFrame)
     The rows equal `matched_readings` over the trusted trainer table, but the copies for a shared serial are
     made after the join instead of being shuffled into it.
     """
-    phone = on_own_trainer(motion.select(*TRUSTED_MOTION.names), owners)
-    pairs = join_simultaneous(trainer.select(*TRAINER.names), phone, *MATCH_KEYS)
-    return repeat_rows(as_training_rows(pairs, "holders"), "holders")
+    return repeat_rows(as_training_rows(_simultaneous_pairs(trainer, motion, owners), "holders"), "holders")
 
 
 def plan_zones(customers: DataFrame, motion: DataFrame, trainer: DataFrame) -> dict[str, DataFrame]:

@@ -171,3 +171,30 @@ def test_repeats_are_removed_only_from_the_instants_that_met(data):
     pairs = coincidence._quiet_pairs(left, right)
     assert "Aggregate" not in plan_of(pairs).partition("SortMergeJoin")[2]
     assert_same_rows(pairs, [("a", "b"), ("a", "b"), ("a", "c")])
+
+
+def test_phone_readings_are_not_shuffled_while_their_trainer_is_idle(data):
+    matches = zones.matched_readings(data.trainer.where("serialnumber = 's1'"), data.motion, data.customers)
+    assert not shuffles(matches) and matches.count() == TICKS
+
+
+@pytest.mark.parametrize("copies_in_place", [1, 64])
+def test_leaving_out_idle_periods_loses_no_match(spark, salted, monkeypatch, copies_in_place):
+    monkeypatch.setattr(zones, "COPIES_IN_PLACE", copies_in_place)
+    held = [("p", "S"), ("q", "S"), ("q", "T"), ("r", "U"), ("s", None), (None, "V")]
+    times = [None, -65537, -1, 0, 0, 65535, 65536]
+    trainer = [(time, serial, 5, 0) for time in times for serial in ("S", "T", "U", "V", None)]
+    motion = [(user, time, 1.0, 2.0, 3.0, 0) for time in [*times, 10**9] for user in ("p", "q", "r", "s", None)]
+    matches = zones.matched_readings(
+        frame(spark, trainer, "step_trainer_landing"),
+        frame(spark, motion, "accelerometer_landing"),
+        frame(spark, held, "email string, serialnumber string"),
+    )
+    expected = [
+        (serial, user, time)
+        for time, serial, *_ in trainer
+        for user, instant, *_ in motion
+        if time == instant and (user, serial) in held and None not in (time, user, serial)
+    ]
+    found = matches.select("step_trainer_serialnumber", "accelerometer_user", "accelerometer_timestamp")
+    assert_same_rows(found, expected)
