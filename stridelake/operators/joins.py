@@ -133,8 +133,14 @@ def keep_listed(facts: DataFrame, listed: DataFrame, key: str) -> DataFrame:
 
 
 def _filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """A left_semi or left_anti join. Beyond the broadcast threshold, rows that surely match no key are not shuffled."""
     packed = F.struct(*keys.columns).alias("_key")
-    return lookup_join(rows.select("*", packed), keys.select(packed), ["_key"], how).drop("_key")
+    rows, keys = rows.select("*", packed), keys.select(packed)
+    if fits_broadcast(keys) or rows.dtypes[-1] != keys.dtypes[-1]:
+        return lookup_join(rows, keys, ["_key"], how).drop("_key")
+    likely, others = sieve(rows, keys, ["_key"], store=lambda cells: cells)
+    decided = lookup_join(likely, keys, ["_key"], how)
+    return (others.unionByName(decided) if how == "left_anti" else decided).drop("_key")
 
 
 def keep_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -143,7 +149,7 @@ def keep_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def drop_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that `keep_keys` leaves out."""
+    """The rows that `keep_keys` leaves out. Both frames may be read twice, so their rows must not vary."""
     return _filter_by_keys(rows, keys, "left_anti")
 
 

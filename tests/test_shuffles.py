@@ -198,3 +198,20 @@ def test_leaving_out_idle_periods_loses_no_match(spark, salted, monkeypatch, cop
     ]
     found = matches.select("step_trainer_serialnumber", "accelerometer_user", "accelerometer_timestamp")
     assert_same_rows(found, expected)
+
+
+def test_deleting_a_few_accounts_does_not_shuffle_the_others(data):
+    closed = frame(data.spark, [("u1",), ("u1",), ("unknown",), (None,)], "user_ string")
+    deleted, kept = joins.keep_keys(data.motion, closed), joins.drop_keys(data.motion, closed)
+    assert not shuffles(deleted) and not shuffles(kept)
+    assert_same_rows(deleted, data.motion.where("user_ = 'u1'"))
+    assert_same_rows(kept, data.motion.where("user_ <> 'u1'"))
+
+
+def test_deleting_by_key_is_exact_however_full_the_sieve_is(spark, salted, monkeypatch):
+    monkeypatch.setattr(sieve, "_CELL_BITS", 2)
+    rows = [(name, copy) for name in [None, *(f"u{number}" for number in range(200))] for copy in (0, 0, 1, None)]
+    keys = rows[::7] + [(None, None)]
+    frames = [frame(spark, values, "k string, v int") for values in (rows, keys)]
+    assert_same_rows(joins.keep_keys(*frames), [row for row in rows if row in keys])
+    assert_same_rows(joins.drop_keys(*frames), [row for row in rows if row not in keys])
